@@ -9,7 +9,7 @@ from rampwise.schema import (
     DATE,
     FLIGHT_KEY,
     FLIGHT_NUMBER,
-    FLIGHT_NUMBERS,
+    FLIGHT_FIGURES,
     FLIGHT_TIMES,
     ROW_ID,
     SCHEDULED_DEPARTURE,
@@ -19,7 +19,7 @@ _KEY_READERS = {FLIGHT_NUMBER: parsing.flight_number, DATE: parsing.local_date}
 _FLIGHT_READERS = (
     _KEY_READERS
     | dict.fromkeys(FLIGHT_TIMES, parsing.local_time)
-    | dict.fromkeys(FLIGHT_NUMBERS, parsing.number)
+    | dict.fromkeys(FLIGHT_FIGURES, parsing.number)
 )
 
 

@@ -1,8 +1,10 @@
 """The flight master: every flight row with its booking, request and bag totals."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from rampwise.flights.bags import BAG_COUNTS, tag_totals
+from rampwise.flights.bags import BAG_COUNTS, bag_rollup
 from rampwise.flights.bookings import FALLBACKS, PASSENGER_MEASURES, booking_measures, leg_totals
 from rampwise.flights.cleaning import clean_flights
 from rampwise.flights.requests import REQUEST_COUNTS, attach_requests, can_match
@@ -26,15 +28,20 @@ def sum_per_flight(*shares: DataFrame) -> DataFrame:
 
 
 def flight_totals(feeds: Feeds) -> DataFrame:
-    """The measures of every flight key that has bookings or bags, whether or not it is flown."""
-    shares = []
+    """The measures of every flight key that has bookings or bags, whether or not it is flown.
+
+    The legs serve both the booking count and the remark match. Each feed shrinks to flights before
+    the two are stacked, which keeps the rows of the large shuffles narrow.
+    """
+    rollups = []
     if feeds.bookings is not None:
         legs = leg_totals(booking_measures(feeds.bookings))
-        matchable = can_match(legs, feeds.remarks)
-        shares.append(attach_requests(legs, feeds.remarks) if matchable else legs)
+        if can_match(legs, feeds.remarks):
+            legs = attach_requests(legs, feeds.remarks)
+        rollups.append(sum_per_flight(legs))
     if feeds.bags is not None:
-        shares.append(tag_totals(feeds.bags))
-    return sum_per_flight(*shares)
+        rollups.append(bag_rollup(feeds.bags))
+    return reduce(sum_per_flight, rollups)
 
 
 def attach_totals(flights: DataFrame, totals: DataFrame) -> DataFrame:

@@ -92,10 +92,8 @@ def with_standing(
     order = [score.isNull(), -score]
     for name in ties_by:
         order += [F.isnull(name), F.col(name)]
-    rows = materialize(scored) if grouping.oversized else scored
-    sized = with_group_aggregates(rows, grouping, {"_scores": F.count(score)})
-    ranked = scan_measured(sized, grouping, order, {RANK: RunningTotal(F.lit(1))})
-    ranked = materialize(ranked) if grouping.oversized else ranked
+    ranked = scan_measured(grouping.prepare(scored), grouping, order, {RANK: RunningTotal(F.lit(1))})
+    sized = with_group_aggregates(grouping.prepare(ranked), grouping, {"_scores": F.count(score)})
 
     size = F.col("_scores")
     low, high = (quantile_position(quantile, size) for quantile in quantiles)
@@ -110,7 +108,7 @@ def with_standing(
         .when(score.isNotNull() | (size == 0), MEDIUM)
     )
     standing = {RANK: F.when(dated & score.isNotNull(), F.col(RANK)), CLASS: F.when(dated, label)}
-    return with_group_aggregates(ranked, grouping, cuts).withColumns(standing).drop("_scores", *cuts)
+    return with_group_aggregates(sized, grouping, cuts).withColumns(standing).drop("_scores", *cuts)
 
 
 def daily_top(scored: DataFrame, flights: int = DAILY_TOP_FLIGHTS) -> DataFrame:

@@ -6,6 +6,8 @@ each type is recognised by byte comparisons and never reaches the regular expres
 raises, whatever the session's ANSI mode, and none depends on the session's time zone.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def number_or_null(name: str) -> Column:
     text = _text(name)
     return F.expr(
         f"""CASE
-          WHEN octet_length({text}) = 1 THEN nullif(instr('0123456789', {text}), 0) - 1.0D
+          WHEN octet_length({text}) = 1 THEN nullif(instr('{string.digits}', {text}), 0) - 1.0D
           WHEN {text} RLIKE r'{_NUMBER}' AND abs(try_cast({text} AS DOUBLE)) < double('inf')
             THEN try_cast({text} AS DOUBLE)
         END"""
@@ -55,11 +57,13 @@ def local_time(name: str) -> Column:
 def local_date(name: str) -> Column:
     """The date of `local_time`."""
     text = _text(name)
+    # The cast allows signs, long years, short months and days, padding and a trailing time. In ten
+    # bytes, each of those moves the first dash, needs a separator or does not end in a digit.
     return F.expr(
         f"""CASE
-          WHEN octet_length({text}) = 10 AND {text} >= '1'
-               AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-               AND substr({text}, 10, 1) >= '0' AND substr({text}, 10, 1) <= '9'
+          WHEN octet_length({text}) = 10 AND instr({text}, '-') = 5
+               AND NOT (contains({text}, ' ') OR contains({text}, 'T') OR startswith({text}, '0'))
+               AND contains('{string.digits}', substr({text}, 10))
             THEN try_cast({text} AS DATE)
           ELSE CAST({_wall_clock(text)} AS DATE)
         END"""

@@ -73,6 +73,10 @@ def publish_correctable(feeds: Feeds, store: Store, config: ScoringConfig = DEFA
         _score_days(commit, None, config)
 
 
+def is_correctable(store: Store) -> bool:
+    return _KEY_TOTALS in store
+
+
 def rescore(updates: DataFrame, store: Store, config: ScoringConfig = DEFAULT_CONFIG) -> None:
     """Apply flight updates, and score again only the days that valid ones name."""
     with scratch_scope(store.spark), store.commit() as commit:

@@ -122,8 +122,8 @@ def bag_feeders(flights: DataFrame, bags: DataFrame) -> DataFrame:
     # A flight back to its own origin may be listed as arriving before it leaves. It cannot feed
     # itself, so each event also learns of the arrival before the last.
     found = scan_measured(events, timelines, order, {"last": of_last_arrival(F.struct(ROW_ID, "time"))})
-    found = materialize(found) if timelines.oversized else found
-    found = scan_measured(found, timelines, order, {"before_last": of_last_arrival(F.col("last"))})
+    before_last = {"before_last": of_last_arrival(F.col("last"))}
+    found = scan_measured(timelines.prepare(found), timelines, order, before_last)
     fed = found.where("leaves").withColumn(
         "feeder", F.expr(f"IF(last.{ROW_ID} = {ROW_ID}, before_last, last)")
     )

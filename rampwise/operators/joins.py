@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import named, quoted
 from rampwise.session import task_rows
+from rampwise.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1_000
 
@@ -37,11 +38,12 @@ def with_aggregates(
     """Put each group's aggregates on all of its rows, without gathering the group in one task.
 
     Without keys, the whole table is the group. The aggregates are taken from a second reading of
-    `rows`, unless another table is named.
+    `rows`, unless another table is named. They are stored first, so that Spark can check their
+    true size and broadcast them instead of shuffling `rows`.
     """
     source = rows if taken_from is None else taken_from
     if keys:
-        return join_on(rows, source.groupBy(*keys).agg(*named(aggregates)), keys)
+        return join_on(rows, materialize(source.groupBy(*keys).agg(*named(aggregates))), keys)
     overall = source.agg(F.struct(*named(aggregates))).scalar()
     return rows.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
 

@@ -33,6 +33,10 @@ class Grouping:
     table_rows: int
     oversized: bool
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Store `rows` if the plans for this grouping will read them more than once."""
+        return materialize(rows) if self.oversized else rows
+
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Find whether a group is too large for one task. `rows` should be a stored table."""
@@ -116,7 +120,7 @@ def scan_measured(
     slice_keys = [*keys, "_slice"]
     carries = {name: f"_carry_{place}" for place, name in enumerate(scans)}
     summaries = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where("_is_cut")
         .groupBy(*slice_keys)
         .agg(*(scan.of_slice(position).alias(carries[name]) for name, scan in scans.items()))
     )
@@ -132,7 +136,7 @@ def scan_measured(
         .withColumns(
             {name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()}
         )
-        .drop("_slice", *carries.values())
+        .drop("_slice", "_is_cut", *carries.values())
     )
 
 
@@ -142,7 +146,8 @@ def count_below(
     """Add how many elements of the sorted array `ladder` lie below `value`.
 
     This is a binary search unrolled into projections, so it compiles into the surrounding stage.
-    `longest` bounds the array's length.
+    `longest` bounds the array's length. Store the result before filtering on it: pushed through
+    the projections, a filter would triple in size at every step.
     """
     comparison = "<=" if or_equal else "<"
     found = rows.withColumn(name, F.lit(0))
@@ -171,7 +176,7 @@ def _earlier_rows(keys: Sequence[str], order: Sequence[Column]):
 
 
 def _with_slice_numbers(rows: DataFrame, grouping: Grouping, position: Column) -> DataFrame:
-    """Add `_slice`, which rises with `position` in a group that is cut and is null in the others."""
+    """Add whether the row's group `_is_cut`, and its `_slice`, which rises with `position`."""
     keys = grouping.keys
     wanted = SLICES_PER_TASK * grouping.table_rows // task_rows(rows.sparkSession)
     cut_count = max(1, min(wanted, MAX_CUTS, grouping.table_rows // 2))
@@ -190,6 +195,6 @@ def _with_slice_numbers(rows: DataFrame, grouping: Grouping, position: Column) -
         with_cuts = placed.withColumn("_cuts", cuts.scalar())
     return (
         count_below(with_cuts, "_slice", "_cuts", "_position", cut_count)
-        .withColumn("_slice", F.when(F.col("_cuts").isNotNull(), F.col("_slice")))
+        .withColumn("_is_cut", F.col("_cuts").isNotNull())
         .drop("_cuts", "_position")
     )

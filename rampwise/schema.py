@@ -25,10 +25,11 @@ SEATS = "total_seats"
 GROUND_TIME = "scheduled_ground_time_minutes"
 ACTUAL_GROUND_TIME = "actual_ground_time_minutes"
 MINIMUM_TURN = "minimum_turn_minutes"
-FLIGHT_NUMBERS = (SEATS, GROUND_TIME, ACTUAL_GROUND_TIME, MINIMUM_TURN)
+FLIGHT_FIGURES = (SEATS, GROUND_TIME, ACTUAL_GROUND_TIME, MINIMUM_TURN)
 
 FLEET_TYPE = "fleet_type"
 TAIL_NUMBER = "tail_number"
+FLIGHT_COLUMNS = (*FLIGHT_KEY, *FLIGHT_TIMES, *FLIGHT_FIGURES, FLEET_TYPE, TAIL_NUMBER)
 
 LOCATOR = "record_locator"
 REQUEST_TEXT = "special_service_request"
@@ -59,23 +60,20 @@ def _text(*names: str) -> list[StructField]:
 
 
 _RECEIVED = StructField(RECEIVED_AT, TimestampNTZType())
-
-BOOKING_FEED = StructType(
-    [
-        *_text(LOCATOR, *FLIGHT_KEY),
-        *_text("total_pax", "lap_child_count", "is_child", "is_basic_economy", "is_stroller_user"),
-        _RECEIVED,
-    ]
-)
-BAG_FEED = StructType([*_text(BAG_TAG, *FLIGHT_KEY, BAG_TYPE), _RECEIVED])
-REMARK_FEED = StructType([*_text(LOCATOR, FLIGHT_NUMBER, DATE, REQUEST_TEXT), _RECEIVED])
-UPDATE_FEED = StructType(
-    [
-        StructField("update_id", LongType()),
-        StructField("updated_at", TimestampNTZType()),
-        *_text("change_type", *FLIGHT_KEY, *FLIGHT_TIMES, *FLIGHT_NUMBERS, FLEET_TYPE, TAIL_NUMBER),
-    ]
-)
+_BOOKING_FIELDS = ("total_pax", "lap_child_count", "is_child", "is_basic_economy", "is_stroller_user")
+
+STREAM_SCHEMAS = {
+    "bookings": StructType([*_text(LOCATOR, *FLIGHT_KEY, *_BOOKING_FIELDS), _RECEIVED]),
+    "bags": StructType([*_text(BAG_TAG, *FLIGHT_KEY, BAG_TYPE), _RECEIVED]),
+    "remarks": StructType([*_text(LOCATOR, FLIGHT_NUMBER, DATE, REQUEST_TEXT), _RECEIVED]),
+    "flight_updates": StructType(
+        [
+            StructField("update_id", LongType()),
+            StructField("updated_at", TimestampNTZType()),
+            *_text("change_type", *FLIGHT_COLUMNS),
+        ]
+    ),
+}
 
 
 class MissingColumnsError(KeyError):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rampwise.flights.cleaning import cleaned
 from rampwise.functions.csv_cells import raw_fields, unquoted, without_null_tokens
-from rampwise.schema import FLEET_TYPE, FLIGHT_KEY, FLIGHT_NUMBERS, FLIGHT_TIMES, TAIL_NUMBER
+from rampwise.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from rampwise.session import run_together
 from rampwise.sources.scratch import materialize
 from rampwise.sources.store import Store, partitions_of
@@ -17,8 +17,6 @@ from rampwise.sources.store import Store, partitions_of
 DELIVERED_FLIGHTS = "delivered_flights"
 QUARANTINED_LINES = "quarantined_lines"
 
-FLIGHT_COLUMNS = (*FLIGHT_KEY, *FLIGHT_TIMES, *FLIGHT_NUMBERS, FLEET_TYPE, TAIL_NUMBER)
-
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Give each line its `fields`, its `status` and what its file's header says.

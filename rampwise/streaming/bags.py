@@ -1,8 +1,4 @@
-"""The deduplicated bag table and the bag flow per station, from the bag stream.
-
-Both are streaming aggregations in update mode: rows are combined before the shuffle, and a batch
-emits only the groups that it changed.
-"""
+"""The deduplicated bag table and the bag flow per station, from the bag stream."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,40 +6,55 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rampwise.analysis.operations import COHORTS
 from rampwise.flights.bags import flag_transfers
+from rampwise.operators.joins import stack
 from rampwise.schema import BAG_TAG, DATE, DAY, FLIGHT_KEY, ORIGIN, RECEIVED_AT
-from rampwise.sources.store import Commit, Store
-from rampwise.streaming.sink import checkpointed, start_sink
+from rampwise.session import run_together
+from rampwise.sources.store import Commit, Store, partitions_of
+from rampwise.streaming.sink import start_sink
 
 TAGGED_BAGS = "tagged_bags"
 UNTAGGED_BAGS = "untagged_bags"
 BAG_WINDOWS = "bag_windows"
 
 
-def start_bag_dedup(
-    bags: DataFrame, store: Store, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Keep each tagged bag once per flight, however often and late it is sent.
+def start_bag_dedup(bags: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Keep each tagged bag once per flight, and set the rows without a tag aside as they were sent.
 
-    A second query appends the rows without a tag, as sent, to the Parquet folder `untagged_bags`.
+    A repeat must be recognised however late it comes. Stream state would hold every bag for ever,
+    so the bag table itself is the memory, and a batch opens only the days that it names.
     """
     key, has_tag = [*FLIGHT_KEY, BAG_TAG], F.col(BAG_TAG).isNotNull()
-    tagged = flag_transfers(bags.where(has_tag)).groupBy(*key)
-    changes = tagged.agg(
-        F.count("*").alias("messages"),
-        F.min(RECEIVED_AT).alias("first_received_at"),
-        F.max(RECEIVED_AT).alias("last_received_at"),
-        F.bool_or("is_transfer").alias("is_transfer"),
-    )
 
-    def upsert(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(TAGGED_BAGS, changed, key, DATE)
+    def merge_tagged(commit: Commit, batch: DataFrame) -> None:
+        sightings = flag_transfers(batch.where(has_tag)).selectExpr(
+            *key,
+            "1L AS messages",
+            f"{RECEIVED_AT} AS first_received_at",
+            f"{RECEIVED_AT} AS last_received_at",
+            "is_transfer",
+        )
+        days = partitions_of(sightings, DATE)
+        merged = (
+            stack(commit.read_or_empty(TAGGED_BAGS, days, like=sightings), sightings)
+            .groupBy(*key)
+            .agg(
+                F.sum("messages").alias("messages"),
+                F.min("first_received_at").alias("first_received_at"),
+                F.max("last_received_at").alias("last_received_at"),
+                F.bool_or("is_transfer").alias("is_transfer"),
+            )
+        )
+        commit.replace_partitions(TAGGED_BAGS, merged, DATE, days)
 
-    untagged = bags.where(~has_tag).writeStream.format("parquet")
-    quarantine = f"{store.folder.path}/{UNTAGGED_BAGS}"
-    return [
-        start_sink(changes, store, TAGGED_BAGS, upsert, interval, "update"),
-        checkpointed(untagged, store, UNTAGGED_BAGS, interval).start(quarantine),
-    ]
+    def add_batch(commit: Commit, batch: DataFrame) -> None:
+        untagged = batch.where(~has_tag).withColumn("received_on", F.col(RECEIVED_AT).cast("date"))
+        run_together(
+            store.spark,
+            lambda: merge_tagged(commit, batch),
+            lambda: commit.append(UNTAGGED_BAGS, untagged, "received_on"),
+        )
+
+    return start_sink(bags, store, TAGGED_BAGS, add_batch, interval)
 
 
 def start_bag_windows(
@@ -53,7 +64,11 @@ def start_bag_windows(
     length: str = "60 minutes",
     step: str = "15 minutes",
 ) -> StreamingQuery:
-    """Keep the bags and transfer bags received per departure station in sliding windows."""
+    """Keep the bags and transfer bags received per departure station in sliding windows.
+
+    This is a streaming aggregation in update mode: rows are combined before the shuffle, state
+    grows with stations and time but not with bags, and a batch emits only the windows it changed.
+    """
     _, high_share = COHORTS["transfer"]
     changes = (
         flag_transfers(bags)

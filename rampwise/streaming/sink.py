@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rampwise.sources.scratch import materialize, scratch_scope
@@ -43,13 +43,10 @@ def start_sink(
                     apply_batch(commit, arrived)
                     commit.set_mark(last_batch, batch_id)
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_once)
-    return checkpointed(writer, store, name, interval).start()
-
-
-def checkpointed(
-    writer: DataStreamWriter, store: Store, name: str, interval: str | None
-) -> DataStreamWriter:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{store.folder.path}/_streams/{name}"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return (
+        rows.writeStream.outputMode(output_mode)
+        .foreachBatch(apply_once)
+        .option("checkpointLocation", f"{store.folder.path}/_streams/{name}")
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .start()
+    )
