@@ -113,7 +113,7 @@ def standing_summary(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG
 
 
 def request_ratio_profile(features: DataFrame) -> DataFrame:
-    """The distribution of each request ratio over all flights."""
+    """The distribution of each request ratio over all flights. Reads its input twice."""
     return describe(features, REQUEST_RATIOS)
 
 

@@ -51,14 +51,13 @@ def scores_before_departure(
         "early_score": SCORE,
         "early_class": CLASS,
     }
-    return scored.groupBy(ROW_ID, DAY).agg(
-        *(F.expr(f"max({of}) FILTER (WHERE is_early) AS {name}") for name, of in early_figures.items()),
-        F.expr(f"max({CLASS}) FILTER (WHERE NOT is_early) AS final_class"),
-    )
+    figures = [f"max({of}) FILTER (WHERE is_early) AS {name}" for name, of in early_figures.items()]
+    figures.append(f"max({CLASS}) FILTER (WHERE NOT is_early) AS final_class")
+    return scored.groupBy(ROW_ID, DAY).agg(*map(F.expr, figures))
 
 
-def _arrivals(feeds: Feeds) -> DataFrame:
-    """What each flight key's measures gained, and when. A remark waits for its booking."""
+def _arrivals(feeds: Feeds) -> list[DataFrame]:
+    """Tables of what each flight key's measures gained, and when. A remark waits for its booking."""
     first_seen = F.min(RECEIVED_AT)
     legs = canonical_bookings(feeds.bookings).groupBy(*FLIGHT_KEY, LOCATOR)
     requests = join_on(
@@ -69,33 +68,34 @@ def _arrivals(feeds: Feeds) -> DataFrame:
     )
     bags = flag_transfers(feeds.bags)
     tags = bags.where(F.col(BAG_TAG).isNotNull()).groupBy(*FLIGHT_KEY, BAG_TAG)
-    return stack(
+    return [
         booking_measures(feeds.bookings, RECEIVED_AT),
         requests.withColumn(RECEIVED_AT, F.greatest(RECEIVED_AT, "booked_at")),
         tags.agg(first_seen.alias(RECEIVED_AT), F.lit(1).alias("total_bags")),
         bags.where("is_transfer").select(*FLIGHT_KEY, RECEIVED_AT, F.lit(1).alias("transfer_bags")),
-    ).select(*FLIGHT_KEY, RECEIVED_AT, *_MEASURES)
+    ]
 
 
-def _with_measures_at_cutoff(views: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _with_measures_at_cutoff(views: DataFrame, arrivals: list[DataFrame]) -> DataFrame:
     """Add to each view the sums of its key's arrivals up to its cutoff.
 
     Rows that repeat a key may have different cutoffs, and joining them to the arrivals would pair
     each with all. Views and arrivals are put on one timeline per key instead. Only the arrivals
     between a key's first and last early cutoff need their own time; the others merge into two rows.
     """
-    spans = (
+    spans = materialize(
         views.where("is_early")
         .groupBy(*FLIGHT_KEY)
         .agg(F.min("cutoff").alias("opens"), F.max("cutoff").alias("closes"))
     )
     counts_from = f"IF({RECEIVED_AT} <= closes, greatest({RECEIVED_AT}, opens), {_END_OF_TIME})"
     gains = (
-        join_on(arrivals, spans, FLIGHT_KEY, "inner")
+        join_on(rows, spans, FLIGHT_KEY, "inner")
         .groupBy(*FLIGHT_KEY, F.expr(f"{counts_from} AS cutoff"))
-        .agg(*sums(_MEASURES))
+        .agg(*sums(name for name in _MEASURES if name in rows.columns))
+        for rows in arrivals
     )
-    timeline = stack(views.drop(*_MEASURES), gains).fillna(0, _MEASURES)
+    timeline = stack(views.drop(*_MEASURES), *gains).fillna(0, _MEASURES)
     # Gains have no row_id, so they sort before the views with the same cutoff.
     order = [F.col("cutoff"), F.col(ROW_ID)]
     so_far = {f"_{name}": RunningTotal(F.col(name)) for name in _MEASURES}

@@ -33,16 +33,10 @@ class UsageError(Exception):
 
 
 def score(
-    spark: SparkSession,
-    data_dir: str,
-    cache_dir: str,
-    out_dir: str,
-    config: str | None = None,
-    single_line_cells: bool = False,
+    spark: SparkSession, data_dir: str, cache_dir: str, out_dir: str, config: str | None = None
 ) -> Store:
     """Score the flights of a folder of CSV files."""
-    settings = _config(spark, config)
-    return run_scoring(spark, data_dir, cache_dir, out_dir, settings, not single_line_cells)
+    return run_scoring(spark, data_dir, cache_dir, out_dir, _config(spark, config))
 
 
 def explain(
@@ -65,16 +59,17 @@ def run(
     spark: SparkSession, data_dir: str, out_dir: str, run_id: str, config: str | None = None
 ) -> Store:
     """Score, explain and take the headlines. Repeat with the same run id to resume after a stop."""
-    airports, outputs = read_airports(spark, f"{data_dir}/{AIRPORT_FILE}"), Store(spark, out_dir)
-    run_all(read_extract(spark, data_dir), airports, outputs, run_id, _config(spark, config))
-    return outputs
+    store, settings = Store(spark, out_dir), _config(spark, config)
+    airports = read_airports(spark, f"{data_dir}/{AIRPORT_FILE}")
+    run_all(read_extract(spark, data_dir, settings), airports, store, run_id, settings)
+    return store
 
 
 def export(spark: SparkSession, scored: str, out_dir: str) -> Store:
     """Write a scored table as the formatted hand-over file."""
-    outputs = Store(spark, out_dir)
-    export_scores(read_scored(spark, scored), outputs)
-    return outputs
+    store = Store(spark, out_dir)
+    export_scores(read_scored(spark, scored), store)
+    return store
 
 
 def publish(

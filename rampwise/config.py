@@ -27,12 +27,17 @@ class ScoringConfig:
     classification_quantiles: tuple[float, float] = (0.25, 0.75)
     late_departure_threshold_minutes: float = 0
     tight_turn_margin_minutes: float = 10
+    # Spark datetime patterns, for extracts whose dates and times are not ISO 8601.
+    time_formats: tuple[str, ...] = ()
+    # Without line breaks inside cells, Spark can split one large CSV file over many tasks.
+    line_breaks_in_cells: bool = True
 
     def __post_init__(self) -> None:
         low, high = self.classification_quantiles
         if not 0 <= low <= high <= 1:
             raise ValueError(f"classification_quantiles must rise within 0..1, not {low}, {high}")
         object.__setattr__(self, "classification_quantiles", (low, high))
+        object.__setattr__(self, "time_formats", tuple(self.time_formats))
 
     @classmethod
     def from_json(cls, text: str) -> "ScoringConfig":

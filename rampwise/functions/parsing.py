@@ -7,11 +7,12 @@ raises, whatever the session's ANSI mode, and none depends on the session's time
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rampwise.functions.columns import quoted
+from rampwise.functions.columns import column, quoted
 
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
@@ -70,6 +71,15 @@ def local_date(name: str) -> Column:
     )
 
 
+def iso_text(name: str, formats: Sequence[str]) -> Column:
+    """The cell as ISO text if it fits one of Spark's datetime patterns, and unchanged otherwise."""
+    # Read as UTC and counted from the epoch, since the session's zone may skip this clock time.
+    in_utc = F.concat(column(name), F.lit(" Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form} X")) for form in formats))
+    elapsed = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.coalesce((F.expr("TIMESTAMP_NTZ '1970-01-01'") + elapsed).cast("string"), column(name))
+
+
 def flag(name: str) -> Column:
     """1.0 for a yes-word with any outer white space, else 0.0."""
     text = _text(name)

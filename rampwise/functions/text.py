@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import column, quoted
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+_WORD_CHARACTERS = r"\p{L}\p{N}_"
 
 
 def contains_any(name: str, parts: Sequence[str]) -> Column:
@@ -21,7 +21,8 @@ def contains_word(name: str, words: Sequence[str]) -> Column:
 
     The byte search comes first, so only texts that hold a word at all meet the pattern.
     """
-    pattern = f"(?<!{_WORD_CHARACTER})(?:{'|'.join(words)})(?!{_WORD_CHARACTER})"
+    # A look-behind would see only half of a letter that takes two UTF-16 units.
+    pattern = f"(?:^|[^{_WORD_CHARACTERS}])(?:{'|'.join(words)})(?![{_WORD_CHARACTERS}])"
     return contains_any(name, words) & column(name).rlike(pattern)
 
 

@@ -16,7 +16,7 @@ from rampwise.operators.joins import stack
 from rampwise.operators.ordered import Neighbour, RunningTotal, scan_groups
 from rampwise.schema import DATE, DAY, FLIGHT_KEY, ROW_ID
 from rampwise.session import run_together
-from rampwise.sources.store import Commit, Store, partitions_of
+from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
 
 FLIGHT_VERSIONS = "flight_versions"
 FLIGHT_HISTORY = "flight_history"
@@ -64,7 +64,7 @@ def merge_in_batches(store: Store, updates: DataFrame, batches: int) -> None:
             merge_updates(commit, batch)
 
 
-def current_flights(store: Store, days: Collection[str] | None = None) -> DataFrame:
+def current_flights(store: Snapshot, days: Collection[str] | None = None) -> DataFrame:
     """The flights that are not cancelled, with the base row's `row_id` and the winner's `update_id`."""
     flights = store.read(FLIGHT_VERSIONS, days).where(~F.col("cancelled"))
     bookkeeping = (ROW_ID, "cancelled", *_PRECEDENCE)

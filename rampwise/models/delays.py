@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.analysis.operations import is_late
-from rampwise.operators.ordered import measure_groups
-from rampwise.operators.ranking import exact_quantiles, with_percent_ranks
+from rampwise.operators.ranking import exact_quantiles, percent_ranks_by_lookup
 from rampwise.operators.regression import huber_regression
 from rampwise.schema import DAY, DEPARTURE_DELAY, GROUND_TIME, MINIMUM_TURN, ROW_ID
 from rampwise.session import run_together
@@ -111,7 +110,7 @@ def run_lateness(features: DataFrame, store: Store) -> DataFrame:
 def lateness_quality(predictions: DataFrame, training_share: float | None) -> DataFrame:
     """The area under the ROC curve, by the rank sum of the late flights, and the squared errors."""
     known = predictions.dropna(subset="is_late").withColumn("late", F.col("is_late").cast("double"))
-    ranked = with_percent_ranks(known, measure_groups(known, []), {"late_probability": "rank"})
+    ranked = percent_ranks_by_lookup(known, [], {"late_probability": "rank"})
     totals = ranked.agg(
         F.count("*").alias("known_outcomes"),
         F.sum("late").alias("late"),

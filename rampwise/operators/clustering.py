@@ -45,14 +45,13 @@ def k_means(
             )
             .collect()
         )
-        if len(found) < len(centres):
-            # The seeds are points, so the first pass fills every cluster; keep the last that did.
-            return previous
-        if sum(row.moved for row in found) <= settled_share * sum(row.size for row in found):
+        # The seeds are points, so the first pass fills every cluster and moves every point.
+        settled = sum(row.moved for row in found) <= settled_share * sum(row.size for row in found)
+        if settled or len(found) < len(centres):
             break
         centres = [row.mean for row in sorted(found)]
         assignment, previous = _nearest(coordinates, centres), assignment
-    return assignment
+    return previous
 
 
 def _nearest(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import column, literal_rows, named, quoted
 from rampwise.operators.joins import join_on, with_aggregates
-from rampwise.operators.ordered import measure_groups
-from rampwise.operators.ranking import exact_quantiles, with_percent_ranks
+from rampwise.operators.ranking import exact_quantiles, percent_ranks_by_lookup
 from rampwise.operators.regression import is_complete
 from rampwise.sources.scratch import materialize
 
@@ -45,8 +44,7 @@ def histogram(rows: DataFrame, metrics: Sequence[str], bins: int = 30) -> DataFr
 
 
 def describe(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per metric: count, mean, sample deviation, range, and the exact median and 90th percentile."""
-    stored = materialize(rows.select(*map(column, metrics)))
+    """Per metric: count, mean, sample deviation, range and exact quantiles. Reads `rows` twice."""
     figures = (
         F.struct(
             F.lit(name).alias("metric"),
@@ -58,8 +56,8 @@ def describe(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
         )
         for name in metrics
     )
-    moments = stored.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    values = metric_values(stored, metrics)
+    moments = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    values = metric_values(rows, metrics)
     quantiles = exact_quantiles(values, ["metric"], "value", {"p50": 0.5, "p90": 0.9})
     return join_on(moments, quantiles, ["metric"])
 
@@ -96,7 +94,7 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     members = stored.withColumn("_population", F.explode(F.array_compact(F.array(*memberships))))
     ranks = {name: f"_rank_{place}" for place, name in enumerate(names)}
-    ranked = with_percent_ranks(members, measure_groups(members, ["_population"]), ranks)
+    ranked = percent_ranks_by_lookup(members, ["_population"], ranks)
 
     def figures(first: str, second: str) -> Column:
         fields = {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.operators.joins import join_on, with_aggregates
-from rampwise.session import task_rows
+from rampwise.session import task_edges
 from rampwise.sources.scratch import materialize
 
 MAX_STEPS = 10_000
@@ -51,7 +51,7 @@ def ridge_effects(
             F.expr("IF(unknown = other, sum(total - rows * overall), 0) AS goal"),
         )
     )
-    fits_one_task = equations.count() <= task_rows(rows.sparkSession)
+    fits_one_task = equations.count() <= task_edges(rows.sparkSession)
     solve = _solve_in_task if fits_one_task else _solve_by_joins
     return join_on(levels, solve(equations, penalty * tolerance), ["unknown"]).drop("unknown")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rampwise.operators.joins import stack, with_aggregates
 from rampwise.operators.ranking import with_places
-from rampwise.session import task_rows
+from rampwise.session import task_edges
 from rampwise.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes per pass whatever the shape, so long chains take logarithmically many passes
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    limit = task_rows(edges.sparkSession)
+    limit = task_edges(edges.sparkSession)
     remaining = edges.select("src", "dst")
     contractions = []
     while remaining.count() > limit:
@@ -89,7 +89,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     each block at once, then hands changed figures to the blocks they lead into. So the number of
     passes is at most the smaller of the depth and the number of blocks.
     """
-    limit = task_rows(edges.sparkSession)
+    limit = task_edges(edges.sparkSession)
     sources = (
         edges.selectExpr("stack(2, src, false, dst, true) AS (node, fed)")
         .groupBy("node")
@@ -159,7 +159,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
             visits = 1 + damping * np.bincount(dst, share * visits[src], len(nodes))
         return pd.DataFrame({"node": nodes, "rank": visits / visits.sum()})
 
-    if edges.count() <= task_rows(edges.sparkSession):
+    if edges.count() <= task_edges(edges.sparkSession):
         node_type = edges.schema["src"].dataType.simpleString()
         return edges.groupBy().applyInPandas(iterate, f"node {node_type}, rank double")
 

@@ -47,7 +47,7 @@ def with_percent_ranks(rows: DataFrame, grouping: Grouping, ranks: Mapping[str,
     row ranks 0; elsewhere a null value has a null rank.
     """
     if grouping.oversized and ranks:
-        return _percent_ranks_by_lookup(rows, grouping.keys, ranks)
+        return percent_ranks_by_lookup(rows, grouping.keys, ranks)
     group = f"PARTITION BY {', '.join(map(quoted, grouping.keys))}" if grouping.keys else ""
 
     def percent_rank(value: str) -> Column:
@@ -64,6 +64,34 @@ def with_percent_ranks(rows: DataFrame, grouping: Grouping, ranks: Mapping[str,
     return rows.withColumns({rank: percent_rank(quoted(name)) for name, rank in ranks.items()})
 
 
+def percent_ranks_by_lookup(
+    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]
+) -> DataFrame:
+    """`with_percent_ranks` for groups of any size. Reads `rows` twice, and sorts none of them.
+
+    The distinct values of all columns are ranked in one pass, and each row looks its values up.
+    Ratios of small counts have few distinct values. Large lookup tables are stored per column, so
+    that each one that passes Spark's broadcast size check spares the rows a shuffle.
+    """
+    cells = F.array(*(column(name).cast("double") for name in ranks))
+    values = rows.select(*keys, F.posexplode(cells).alias("_column", "_value"))
+    rank = F.expr(
+        """CASE WHEN _commonest = _size THEN 0.0D
+                WHEN _value IS NOT NULL THEN (2 * _through - _ties + 1) / 2.0D / _size END"""
+    )
+    ladder = _value_ladder(values, [*keys, "_column"])
+    lookup = materialize(ladder.select(*keys, "_column", "_value", rank.alias("_rank")))
+    whole_lookup = measure_groups(lookup, [])
+
+    ranked = rows
+    for place, (name, rank_name) in enumerate(ranks.items()):
+        entries = whole_lookup.prepare(lookup.where(F.col("_column") == place).drop("_column"))
+        keyed = ranked.withColumn("_value", column(name).cast("double"))
+        ranked = join_on(keyed, entries, [*keys, "_value"])
+        ranked = ranked.withColumn(rank_name, F.col("_rank")).drop("_value", "_rank")
+    return ranked
+
+
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -92,29 +120,3 @@ def _value_ladder(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     if grouping.oversized:
         return with_aggregates(counted, keys, sizes, taken_from=counts)
     return with_group_aggregates(counted, grouping, sizes)
-
-
-def _percent_ranks_by_lookup(
-    rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]
-) -> DataFrame:
-    """Rank the distinct values of all columns in one pass, then look each row's values up.
-
-    Ratios of small counts have few distinct values. Each column's lookup table is stored by
-    itself, so where it passes Spark's broadcast size check the rows do not move at all.
-    """
-    cells = F.array(*(column(name).cast("double") for name in ranks))
-    values = rows.select(*keys, F.posexplode(cells).alias("_column", "_value"))
-    rank = F.expr(
-        """CASE WHEN _commonest = _size THEN 0.0D
-                WHEN _value IS NOT NULL THEN (2 * _through - _ties + 1) / 2.0D / _size END"""
-    )
-    ladder = _value_ladder(values, [*keys, "_column"])
-    lookup = materialize(ladder.select(*keys, "_column", "_value", rank.alias("_rank")))
-
-    ranked = rows
-    for place, (name, rank_name) in enumerate(ranks.items()):
-        entries = materialize(lookup.where(F.col("_column") == place).drop("_column"))
-        keyed = ranked.withColumn("_value", column(name).cast("double"))
-        ranked = join_on(keyed, entries, [*keys, "_value"])
-        ranked = ranked.withColumn(rank_name, F.col("_rank")).drop("_value", "_rank")
-    return ranked

@@ -75,7 +75,8 @@ def tight_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ssr_ratio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each request ratio over all flights."""
-    return operations.request_ratio_profile(features_of(spark, data_dir, "bookings", "remarks"))
+    ratios = features_of(spark, data_dir, "bookings", "remarks").select(*REQUEST_RATIOS)
+    return operations.request_ratio_profile(materialize(ratios))
 
 
 def cohort_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session defaults, the one tuning setting that the library reads, and concurrent Spark jobs."""
+"""Session defaults, the two size settings that the library reads, and concurrent Spark jobs."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.rampwise.taskRows"
-DEFAULT_TASK_ROWS = 1_000_000
+TASK_EDGES_SETTING = "spark.rampwise.taskEdges"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,8 +34,13 @@ def build_session(
 
 
 def task_rows(spark: SparkSession) -> int:
-    """The most rows of one group, or edges of one graph, that a single task may be given."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    """The most rows of one group that a single task may be given to sort."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
+
+
+def task_edges(spark: SparkSession) -> int:
+    """The most edges of a graph, or entries of a sparse matrix, that a single task may hold."""
+    return int(spark.conf.get(TASK_EDGES_SETTING, "1000000"))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,10 +1,10 @@
 """A folder of named tables whose changes become visible together, or not at all.
 
-Every commit writes its files to a new numbered folder and then adds one small record, which lists
+Every commit has Spark write its files to a new folder, and then adds one small record that lists
 where the current version of each table, or of each partition of it, lies. Readers follow the
 latest record. So a job that stops half way leaves the last complete state readable, a table can be
-rewritten from its own rows, and replacing an output never deletes a file. A store takes one writer
-at a time.
+rewritten from its own rows, and replacing an output deletes no file. A store takes one writer at a
+time.
 """
 
 import json
@@ -23,33 +23,24 @@ from rampwise.sources.files import Location, OwnFolder
 from rampwise.sources.scratch import scratch_folder
 
 NULL_PARTITION = "none"
+# A partition that appends have spread over more folders than this is rewritten into one.
+MAX_PARTITION_FOLDERS = 32
+
 _WHOLE_TABLE = "*"
 _WRITE_OPTIONS = {"parquet": {}, "csv": WRITE_OPTIONS, "json": {"ignoreNullFields": False}}
 _READ_OPTIONS = {"parquet": {}, "csv": EXACT_READ_OPTIONS, "json": {}}
 
 
-def partition_label(name: str) -> Column:
-    """The partition of a row, from a date or integer column."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION))
-
+def partitions_of(rows: DataFrame, by: str) -> list[str]:
+    """The labels of the partitions that `rows` fall into, by a date or integer column."""
+    return sorted(row[0] for row in rows.select(_partition_label(by)).distinct().collect())
 
-def partitions_of(rows: DataFrame, name: str) -> list[str]:
-    """The labels of the partitions that `rows` fall into."""
-    return sorted(row[0] for row in rows.select(partition_label(name)).distinct().collect())
 
+class Snapshot:
+    """The tables and marks that one record lists."""
 
-class Store:
-    """The latest complete state of a folder of tables."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = Location(spark, folder)
-        records = (self.folder / "_commits").data_files()
-        self._record = (
-            json.loads(Location(spark, records[-1]).read_text())
-            if records
-            else {"number": 0, "tables": {}, "marks": {}}
-        )
+    def __init__(self, spark: SparkSession, folder: Location, record: dict):
+        self.spark, self.folder, self._record = spark, folder, record
 
     def __contains__(self, name: str) -> bool:
         return name in self._record["tables"]
@@ -62,12 +53,12 @@ class Store:
         return self._record["marks"].get(name, default)
 
     def partitions(self, name: str) -> list[str]:
-        return sorted(self._record["tables"][name]["paths"]) if name in self else []
+        return sorted(self._folders(name))
 
     def paths(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         if name not in self:
             raise FileNotFoundError(f"{self.folder.path} holds no {name}")
-        stored = self._record["tables"][name]["paths"]
+        stored = self._folders(name)
         wanted = stored if partitions is None else partitions
         return [f"{self.folder.path}/{path}" for label in wanted for path in stored.get(label, [])]
 
@@ -82,30 +73,9 @@ class Store:
     def read_text(self, name: str) -> str:
         return Location(self.spark, self.paths(name)[0]).read_text()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that hold nothing current, for a retention policy to clear while no job runs."""
-        current = {
-            path.partition("/")[0]
-            for table in self._record["tables"].values()
-            for paths in table["paths"].values()
-            for path in paths
-        }
-        ours = [name for name in self.folder.folder_names() if name.startswith("commit-")]
-        return [f"{self.folder.path}/{name}" for name in ours if name not in current]
-
-    @contextmanager
-    def commit(self) -> Iterator["Commit"]:
-        """Collect writes, and publish them all when the block ends without an error."""
-        record = deepcopy(self._record)
-        record["number"] += 1
-        files = OwnFolder(self.spark, self.folder.path, f"commit-{record['number']:06}")
-        try:
-            yield Commit(self, record, files)
-        except BaseException:
-            files.remove()
-            raise
-        (self.folder / f"_commits/{record['number']:012}.json").create_text(json.dumps(record))
-        self._record = record
+    def _folders(self, name: str) -> dict[str, list[str]]:
+        """By partition, where the table lies, relative to the store."""
+        return self._record["tables"][name]["paths"] if name in self else {}
 
     def _load(self, name: str, paths: list[str]) -> DataFrame:
         table = self._record["tables"][name]
@@ -113,12 +83,12 @@ class Store:
         return reader.options(**_READ_OPTIONS[table["format"]]).format(table["format"]).load(paths)
 
 
-class Commit(Store):
-    """The state that a commit is building. Reading it shows the commit's own writes."""
+class Commit(Snapshot):
+    """The state that a commit is building. Different tables may be written at the same time."""
 
-    def __init__(self, store: Store, record: dict, files: OwnFolder):
-        self.spark, self.folder = store.spark, store.folder
-        self._record, self._files = record, files
+    def __init__(self, store: Snapshot, record: dict, files: OwnFolder):
+        super().__init__(store.spark, store.folder, record)
+        self._files = files
 
     def set_mark(self, name: str, value: Any) -> None:
         self._record["marks"][name] = value
@@ -130,53 +100,109 @@ class Commit(Store):
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         """Replace a whole table."""
         writer = rows.write.options(**_WRITE_OPTIONS[file_format]).format(file_format)
-        writer.save(f"{self._files.path}/{name}")
-        self._describe(name, file_format, rows, {_WHOLE_TABLE: [f"{self._files.name}/{name}"]})
+        self._describe(name, file_format, rows, {_WHOLE_TABLE: [self._save(name, writer.save)]})
 
     def write_text(self, name: str, text: str) -> None:
         self.write_with(name, lambda path: Location(self.spark, path).create_text(text))
 
     def write_with(self, name: str, save: Callable[[str], None]) -> None:
         """Replace something that is no table, such as a model. `save` is given a new path."""
-        save(f"{self._files.path}/{name}")
-        self._record["tables"][name] = {"paths": {_WHOLE_TABLE: [f"{self._files.name}/{name}"]}}
+        self._record["tables"][name] = {"paths": {_WHOLE_TABLE: [self._save(name, save)]}}
 
     def replace_partitions(
         self, name: str, rows: DataFrame, by: str, partitions: Collection[str] | None = None
     ) -> None:
-        """Put `rows` in the place of the named partitions, or of all. One without rows ends empty."""
-        stored = self._record["tables"][name]["paths"] if name in self else {}
-        replaced = set(stored if partitions is None else partitions)
-        paths = {label: folders for label, folders in stored.items() if label not in replaced}
+        """Put `rows` in the place of the named partitions, or of all; some may end up empty."""
+        replaced = set(self._folders(name) if partitions is None else partitions)
+        kept = {label: paths for label, paths in self._folders(name).items() if label not in replaced}
 
         # The rebalance merges small partitions into few files and splits large ones over tasks.
         directory = f"for_{by}"
-        labelled = rows.withColumn(directory, partition_label(by)).hint("rebalance", directory)
-        labelled.write.partitionBy(directory).parquet(f"{self._files.path}/{name}")
-        for written in (self._files / name).folder_names():
-            label = written.removeprefix(f"{directory}=")
-            paths.setdefault(label, []).append(f"{self._files.name}/{name}/{written}")
-        self._describe(name, "parquet", rows, paths)
+        labelled = rows.withColumn(directory, _partition_label(by)).hint("rebalance", directory)
+        written = self._save(name, labelled.write.partitionBy(directory).parquet)
+        for folder in (self.folder / written).folder_names():
+            kept.setdefault(folder.removeprefix(f"{directory}="), []).append(f"{written}/{folder}")
+        self._describe(name, "parquet", rows, kept)
 
     def append(self, name: str, rows: DataFrame, by: str) -> DataFrame:
-        """Add rows without touching those already stored, and return them as stored."""
+        """Add rows to their partitions, and return them as stored."""
         before = set(self.paths(name)) if name in self else set()
         self.replace_partitions(name, rows, by, partitions=())
-        return self._load(name, [path for path in self.paths(name) if path not in before])
+        added = self._load(name, [path for path in self.paths(name) if path not in before])
+        spread = self._folders(name).items()
+        if crowded := [label for label, paths in spread if len(paths) > MAX_PARTITION_FOLDERS]:
+            self.replace_partitions(name, self.read(name, crowded), by, crowded)
+        return added
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by: str) -> None:
-        """Insert or replace rows by a key that decides their partition. Reads `rows` three times."""
+        """Insert or replace rows by a key that decides their partition. Reads `rows` thrice."""
         if name not in self:
             self.replace_partitions(name, rows, by)
         elif touched := partitions_of(rows, by):
             others = join_on(self.read(name, touched), rows.select(*key), key, "anti")
             self.replace_partitions(name, others.unionByName(rows), by, touched)
 
+    def _save(self, name: str, save: Callable[[str], None]) -> str:
+        """Call `save` with a path that this commit has not used, and return it as recorded."""
+        while (self._files / name).exists():
+            name += "_again"
+        save(f"{self._files.path}/{name}")
+        return f"{self._files.name}/{name}"
+
     def _describe(self, name: str, file_format: str, rows: DataFrame, paths: dict) -> None:
         schema = rows.schema.toNullable().jsonValue()
         self._record["tables"][name] = {"format": file_format, "schema": schema, "paths": paths}
 
 
+class Store(Snapshot):
+    """A folder of tables as of its latest commit when it was opened, and of its own commits."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        record = {"number": 0, "tables": {}, "marks": {}}
+        if records := Location(spark, f"{folder}/_commits").data_files():
+            record = json.loads(Location(spark, records[-1]).read_text())
+        super().__init__(spark, Location(spark, folder), record)
+        # The folders that this object made, with the number of the last commit that needed each.
+        self._last_needed: dict[OwnFolder, int] = {}
+
+    @contextmanager
+    def commit(self) -> Iterator[Commit]:
+        """Collect writes, and publish them all when the block ends without an error."""
+        number = self._record["number"] + 1
+        record = deepcopy(self._record) | {"number": number}
+        files = OwnFolder(self.spark, self.folder.path, f"commit-{number:06}")
+        try:
+            yield Commit(self, record, files)
+        except BaseException:
+            files.remove()
+            raise
+        (self.folder / f"_commits/{number:012}.json").create_text(json.dumps(record))
+        self._record = record
+        current = self._current_folders()
+        still_needed = [made for made in self._last_needed if made.name in current]
+        self._last_needed |= dict.fromkeys([*still_needed, files], number)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that hold nothing current, for a retention policy to clear while no job runs."""
+        stale = set(self.folder.folder_names()) - self._current_folders()
+        return sorted(f"{self.folder.path}/{name}" for name in stale if name.startswith("commit-"))
+
+    def remove_own_superseded(self, kept_versions: int) -> None:
+        """Remove the folders that this object made and that its latest versions do not need."""
+        for made, number in list(self._last_needed.items()):
+            if number <= self._record["number"] - max(kept_versions, 1):
+                made.remove()
+                del self._last_needed[made]
+
+    def _current_folders(self) -> set[str]:
+        partitions = (paths for name in self.names() for paths in self._folders(name).values())
+        return {path.partition("/")[0] for paths in partitions for path in paths}
+
+
 def open_store(spark: SparkSession, folder: str | None = None) -> Store:
     """The store in `folder`; without one, an empty store that lasts as long as a scratch folder."""
     return Store(spark, folder or scratch_folder(spark).path)
+
+
+def _partition_label(by: str) -> Column:
+    return F.coalesce(F.col(by).cast("string"), F.lit(NULL_PARTITION))

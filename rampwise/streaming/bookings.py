@@ -13,6 +13,7 @@ from rampwise.maintenance.running_totals import KEY_TOTALS, merge_load, record_l
 from rampwise.operators.joins import join_on, stack
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import DATE, FLIGHT_KEY, RECEIVED_AT, SEATS
+from rampwise.sources.scratch import materialize
 from rampwise.sources.store import Commit, Store, partitions_of
 from rampwise.streaming.sink import start_sink
 
@@ -32,10 +33,11 @@ def start_booking_rollup(
         amounts = amounts.withColumnRenamed(RECEIVED_AT, "last_received_at")
         days = partitions_of(amounts, DATE)
         earlier = commit.read_or_empty(BOOKING_TOTALS, days, like=amounts)
+        latest = F.max("last_received_at").alias("last_received_at")
         totals = (
             stack(earlier, amounts, record_legs(commit, batch, days))
             .groupBy(*FLIGHT_KEY)
-            .agg(*sums([*BOOKING_AMOUNTS, "pnr_count"]), F.expr("max(last_received_at) last_received_at"))
+            .agg(*sums([*BOOKING_AMOUNTS, "pnr_count"]), latest)
         )
         commit.replace_partitions(BOOKING_TOTALS, totals, DATE, days)
 
@@ -78,8 +80,8 @@ def start_oversale_alerts(
 ) -> StreamingQuery:
     """Keep one alert per flight whose passengers, in order of receipt, ever passed its seats.
 
-    A late row can move an alert or withdraw it, so passengers are kept per flight and instant, and
-    the running total of every flight in a batch is taken again. Seats are read at the first start.
+    A late row can move an alert or withdraw it, so the sales are kept with their times, and the
+    flights of each batch are checked again. Seats are read at the first start.
     """
     if _SEATS_ON_SALE not in store:
         seats = distinct_flights(flights).where(F.col(SEATS) > 0).select(*FLIGHT_KEY, SEATS)
@@ -87,11 +89,11 @@ def start_oversale_alerts(
             commit.replace_partitions(_SEATS_ON_SALE, seats, DATE)
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
-        sold = commit.append(_SALES, _per_instant(booking_amounts(batch, RECEIVED_AT)), DATE)
+        amounts = booking_amounts(batch, RECEIVED_AT).select(*FLIGHT_KEY, RECEIVED_AT, "total_pax")
+        sold = commit.append(_SALES, amounts, DATE)
         days, changed = partitions_of(sold, DATE), sold.select(*FLIGHT_KEY).distinct()
         seats = join_on(commit.read(_SEATS_ON_SALE, days), changed, FLIGHT_KEY, "semi")
-        sales = join_on(commit.read(_SALES, days), seats, FLIGHT_KEY, "inner")
-        revised = _alerts(_per_instant(sales, SEATS))
+        revised = _alerts(commit.read(_SALES, days), seats)
         earlier = commit.read_or_empty(OVERSALE_ALERTS, days, like=revised)
         alerts = stack(join_on(earlier, changed, FLIGHT_KEY, "anti"), revised)
         commit.replace_partitions(OVERSALE_ALERTS, alerts, DATE, days)
@@ -99,15 +101,19 @@ def start_oversale_alerts(
     return start_sink(bookings, store, "oversale_alerts", add_batch, interval)
 
 
-def _per_instant(sales: DataFrame, *keep: str) -> DataFrame:
-    return sales.groupBy(*FLIGHT_KEY, *keep, RECEIVED_AT).agg(*sums(["total_pax"]))
-
-
-def _alerts(sales: DataFrame) -> DataFrame:
+def _alerts(sales: DataFrame, seats: DataFrame) -> DataFrame:
+    # Only a flight that its positive sales would overfill needs its sales put in order.
+    at_most = sales.groupBy(*FLIGHT_KEY).agg(F.expr("sum(greatest(total_pax, 0)) AS at_most"))
+    suspects = join_on(seats, at_most, FLIGHT_KEY, "inner").where(F.col("at_most") > F.col(SEATS))
+    per_instant = (
+        join_on(sales, materialize(suspects), FLIGHT_KEY, "inner")
+        .groupBy(*FLIGHT_KEY, SEATS, RECEIVED_AT)
+        .agg(*sums(["total_pax"]))
+    )
     so_far = {"so_far": RunningTotal(F.col("total_pax"))}
     oversold_at = F.when(F.col("so_far") > F.col(SEATS), F.col(RECEIVED_AT))
     return (
-        scan_groups(sales, FLIGHT_KEY, [F.col(RECEIVED_AT)], so_far)
+        scan_groups(per_instant, FLIGHT_KEY, [F.col(RECEIVED_AT)], so_far)
         .groupBy(*FLIGHT_KEY, SEATS)
         .agg(
             F.min(oversold_at).alias("oversold_at"),

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from rampwise.sources.scratch import materialize, scratch_scope
 from rampwise.sources.store import Commit, Store
 
+# A reader may take this many batches to finish before the version that it reads is removed.
+KEPT_VERSIONS = 10
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -42,6 +45,7 @@ def start_sink(
                 with store.commit() as commit:
                     apply_batch(commit, arrived)
                     commit.set_mark(last_batch, batch_id)
+        store.remove_own_superseded(KEPT_VERSIONS)
 
     return (
         rows.writeStream.outputMode(output_mode)

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from rampwise.session import TASK_ROWS_SETTING, build_session
+from rampwise.session import TASK_EDGES_SETTING, TASK_ROWS_SETTING, build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import duck
 
@@ -50,8 +50,11 @@ def set_conf(spark):
         spark.conf.set(name, value)
 
     yield set_value
-    for name, value in before.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    for name, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(params=["whole groups", "split groups"])
@@ -59,3 +62,4 @@ def either_plan(request, set_conf):
     """Runs a test as it is, and again with tasks so small that its groups have to be split."""
     if request.param == "split groups":
         set_conf(TASK_ROWS_SETTING, 25)
+        set_conf(TASK_EDGES_SETTING, 25)
