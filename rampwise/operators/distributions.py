@@ -63,13 +63,17 @@ def describe(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def with_z_scores(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``<name>_z``, by the group's population deviation; 0 for a constant. Reads `rows` twice."""
+    """Add ``<name>_z``, by the group's population deviation. Reads `rows` twice.
+
+    The score is 0 where the group is constant, or so spread out that its variance overflows.
+    """
     moments, scores = {}, {}
     for place, name in enumerate(names):
         value, mean, spread = quoted(name), f"_mean_{place}", f"_spread_{place}"
         moments[mean] = F.avg(value)
         moments[spread] = F.expr(f"IF(min({value}) < max({value}), stddev_pop({value}), 0.0D)")
-        scores[f"{name}_z"] = F.expr(f"IF({spread} > 0, ({value} - {mean}) / {spread}, 0.0D)")
+        usable = f"{spread} > 0 AND {spread} < double('inf')"
+        scores[f"{name}_z"] = F.expr(f"IF({usable}, ({value} - {mean}) / {spread}, 0.0D)")
     return with_aggregates(rows, keys, moments).withColumns(scores).drop(*moments)
 
 

@@ -98,7 +98,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     }
     missing = F.concat_ws(",", *(F.when(_position(name).isNull(), name) for name in FLIGHT_KEY))
     return (
-        lines.where(F.col("line_no") == 1)
+        lines.where("line_no = 1 AND line_text != ''")
         .select("file_id", F.transform(raw_fields(F.col("line_text")), unquoted).alias("names"))
         .where(F.col("names").isNotNull())
         .withColumns(positions)

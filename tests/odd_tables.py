@@ -196,7 +196,7 @@ class OddAirline(random.Random):
             list(FLIGHT_COLUMNS[2:]),
         ]
         files = [[",".join(names), *(self.csv_line(names) for _ in range(40))] for names in layouts]
-        files += [[header, "a,b", ""] for header in (None, "", '"open,quote', " company_id")]
+        files += [[header, "a,b", "a", ""] for header in (None, "", '"open,quote', " company_id")]
         lines = [
             {"file_id": file_id, "line_no": line_no, "line_text": text}
             for file_id, texts in enumerate(files)

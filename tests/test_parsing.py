@@ -70,7 +70,7 @@ def test_other_time_formats_are_rewritten_as_iso(spark):
 
 
 def test_flags(spark):
-    yes = ["Y", "y", "t", "1", " Yes\t", " TRUE　", " 1"]
+    yes = ["Y", "y", "t", "1", " Yes\t", "\u00a0TRUE\u3000", " 1"]
     no = [None, "", "N", "0", "2", "1.0", "YY", "y es", "é"]
     assert_reads(spark, parsing.flag, dict.fromkeys(yes, 1) | dict.fromkeys(no, 0))
 
@@ -89,7 +89,7 @@ def test_words_must_stand_alone(spark):
 
 
 def test_outer_white_space_is_stripped(spark):
-    expected = {"\t a  b \n": "a  b", "   ": "", None: None}
+    expected = {"\t a  b\u2003\n": "a  b", "   ": "", None: None}
     assert_reads(spark, lambda name: strip_white_space(F.col(name)), expected)
 
 

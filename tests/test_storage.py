@@ -39,7 +39,7 @@ def test_csv_round_trip(spark):
 
 
 def test_files_of_one_folder_may_differ_in_layout(spark, tmp_path):
-    (tmp_path / "first [1].csv").write_bytes("﻿a,b\r\n1,2\r\n".encode())
+    (tmp_path / "first [1].csv").write_bytes("\ufeffa,b\r\n1,2\r\n".encode())
     (tmp_path / "second.csv.gz").write_bytes(gzip.compress(b'"b",c,a,a\n4,5,3,ignored\n'))
     (tmp_path / "empty.csv").touch()
     rows = read_csv(spark, str(tmp_path)).select("a", "b", "c")
