@@ -43,7 +43,8 @@ def destination_summary(scored: DataFrame) -> DataFrame:
     """Difficulty and the means of its features per destination, placed from the hardest."""
     figures = difficulty_figures() | {mean: F.avg(name) for mean, name in _FEATURE_MEANS.items()}
     summary = with_destination(scored).groupBy("destination").agg(*named(figures))
-    return with_places(summary, hardest_first("destination")).select("destination", "place", *figures)
+    placed = with_places(summary, hardest_first("destination"))
+    return placed.select("destination", "place", *figures)
 
 
 def destination_daily_summary(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.flights.bookings import canonical_bookings
-from rampwise.flights.scoring import numeric_columns, rank_column, weighted_score
+from rampwise.flights.scoring import known_terms, numeric_columns, rank_column, weighted_score
 from rampwise.functions.columns import column, named, quoted
 from rampwise.functions.measures import quantile_position
 from rampwise.operators.distributions import frequent_values
@@ -114,13 +114,11 @@ def approximate_scores(features: DataFrame, config: ScoringConfig = DEFAULT_CONF
     come from a histogram of the scores, not from a sketch: its error is in the value and not in
     the rank, so a cut cannot jump across a gap between two scores.
     """
-    numeric = numeric_columns(features)
-    weights = {name: weight for name, weight in config.difficulty_weights.items() if name in numeric}
+    weights = known_terms(config.difficulty_weights, numeric_columns(features))
     flights = materialize(features.select(*map(column, dict.fromkeys([ROW_ID, DAY, *weights]))))
     score = F.when(F.col(DAY).isNotNull(), weighted_score(weights))
-    scored = materialize(
-        _with_approximate_ranks(flights, list(weights)).select(ROW_ID, DAY, score.alias("approx_score"))
-    )
+    ranked = _with_approximate_ranks(flights, list(weights))
+    scored = materialize(ranked.select(ROW_ID, DAY, score.alias("approx_score")))
 
     stepped = scored.withColumn("step", F.floor(F.col("approx_score") / SCORE_STEP))
     cuts = materialize(_class_cuts(stepped, config.classification_quantiles))

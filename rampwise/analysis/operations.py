@@ -118,7 +118,7 @@ def request_ratio_profile(features: DataFrame) -> DataFrame:
 
 
 def nested_summary(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """`standing_summary` with one struct per row of `request_ratio_profile`. Reads its input twice."""
+    """`standing_summary` with a struct per row of `request_ratio_profile`, from a stored table."""
     profile = request_ratio_profile(features)
     figures = ", ".join(name for name in profile.columns if name != "metric")
     nested = {

@@ -101,7 +101,7 @@ def orphan_checks(feeds: Feeds) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 
 def repeat_inflation(bookings: DataFrame, bags: DataFrame) -> DataFrame:
-    """The flight keys with copied rows, and their passengers and transfers with and without them."""
+    """The flight keys with copied rows, and their measures with and without the copies."""
     booked = apply_fallbacks(
         booking_amounts(_count_copies(bookings), "copies"), whole_feed=booking_amounts(bookings)
     ).selectExpr(

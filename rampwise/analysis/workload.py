@@ -26,7 +26,7 @@ LONGEST_TURN_MINUTES = 1440
 
 
 def hourly_workload(scored: DataFrame) -> DataFrame:
-    """Passengers, bags, assistance and Difficult flights per station and hour, with the day's peak."""
+    """Passengers, bags, assistance and Difficult flights per station and hour, and the peak."""
     hours = (
         scored.dropna(subset=[ORIGIN, DAY, "sched_dep_hour"])
         .groupBy(F.col(ORIGIN).alias("origin"), DAY, "sched_dep_hour")

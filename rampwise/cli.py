@@ -52,7 +52,8 @@ def explain(
 
 def headlines(spark: SparkSession, scored: str, config: str | None = None) -> None:
     """Print the headline figures of a scored table."""
-    run_headlines(spark, scored, _config(spark, config)).orderBy("metric", "place").show(truncate=False)
+    figures = run_headlines(spark, scored, _config(spark, config))
+    figures.orderBy("metric", "place").show(truncate=False)
 
 
 def run(
@@ -81,7 +82,7 @@ def publish(
     undated: bool = False,
 ) -> Store:
     """Publish a range of days of a scored table, leaving the other published days as they are."""
-    days = daily_scores.DayRange(date.fromisoformat(first_day), date.fromisoformat(last_day), undated)
+    days = daily_scores.DayRange(*map(date.fromisoformat, (first_day, last_day)), undated)
     store = Store(spark, out_dir)
     daily_scores.publish_days(read_scored(spark, scored), store, days)
     return store
@@ -97,7 +98,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str) -> Store:
 def correct(
     spark: SparkSession, data_dir: str, updates: str, out_dir: str, config: str | None = None
 ) -> Store:
-    """Apply a Parquet batch of flight updates and score their days again. Publishes first if need be."""
+    """Apply a Parquet batch of flight updates and score their days again; publish first if new."""
     store, settings = Store(spark, out_dir), _config(spark, config)
     if not daily_scores.is_correctable(store):
         daily_scores.publish_correctable(read_feeds(spark, data_dir), store, settings)
@@ -106,7 +107,7 @@ def correct(
 
 
 def load(spark: SparkSession, data_dir: str, load_id: str, out_dir: str) -> Store:
-    """Add a load of booking, bag and remark tables to the running totals. The first brings flights."""
+    """Add a load of bookings, bags and remarks to the running totals. The first brings flights."""
     store = Store(spark, out_dir)
     if running_totals.FLIGHTS not in store:
         running_totals.store_flights(store, read_table(spark, data_dir, "flights"))
@@ -155,8 +156,10 @@ def stream(
     return store
 
 
-def query(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> Store | None:
-    """Run a named query on a folder of Parquet tables; store its result, or print the first rows."""
+def query(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None
+) -> Store | None:
+    """Run a named query on a folder of Parquet tables; store its rows, or print the first."""
     function = _choose(named_queries(), name)
     if out_dir is None:
         return function(spark, data_dir).show(truncate=False)
@@ -212,14 +215,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rampwise", description="Flight difficulty scoring on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__, help=purpose, description=purpose)
         options.set_defaults(command=command)
         for option in list(inspect.signature(command).parameters.values())[1:]:
             flag = "--" + option.name.replace("_", "-")
             if option.default is False:
                 options.add_argument(flag, action="store_true")
             else:
-                options.add_argument(flag, required=option.default is option.empty, default=option.default)
+                required = option.default is option.empty
+                options.add_argument(flag, required=required, default=option.default)
     return parser
 
 

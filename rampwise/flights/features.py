@@ -63,7 +63,7 @@ def with_delays(flights: DataFrame) -> DataFrame:
 
 
 def with_day(flights: DataFrame) -> DataFrame:
-    """The day of comparison: the date column, or the departure's date if there is no such column."""
+    """The day of comparison: the date column or, without that column, the departure's date."""
     source = DATE if DATE in flights.columns else SCHEDULED_DEPARTURE
     return flights.withColumn(DAY, F.col(source).cast("date"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.flights.scoring import (
     DAILY_TOP_FLIGHTS,
+    known_terms,
     numeric_columns,
     weighted_score,
     with_feature_ranks,
@@ -24,7 +25,7 @@ Profiles = Mapping[str, Mapping[str, float]]
 
 
 def read_profiles(score_weights: DataFrame) -> Profiles:
-    """The weights of each profile in term order. This table is configuration: it shapes the plan."""
+    """Each profile's weights in term order. This table is configuration: it shapes the plan."""
     profiles = defaultdict(dict)
     for term in sorted(score_weights.collect(), key=lambda term: (term.term_no, term.feature)):
         profiles[term.profile_name][term.feature] = term.weight
@@ -47,7 +48,7 @@ def weight_sensitivity(
     dated = features.where(F.col(DAY).isNotNull())
     ranked, by_day = _rank_once(dated, [config.difficulty_weights, *profiles.values()])
     base = with_standing(
-        ranked.withColumn(SCORE, weighted_score(_known_terms(config.difficulty_weights, known))),
+        ranked.withColumn(SCORE, weighted_score(known_terms(config.difficulty_weights, known))),
         by_day,
         config.classification_quantiles,
     ).withColumnsRenamed({RANK: "base_rank", CLASS: "base_class"})
@@ -63,11 +64,6 @@ def weight_sensitivity(
     )
 
 
-def _known_terms(weights: Mapping[str, float], known: Sequence[str]) -> dict[str, float]:
-    """An unknown feature ranks 0, so leaving its term out changes no sum."""
-    return {name: weight for name, weight in weights.items() if name in known}
-
-
 def _rank_once(
     features: DataFrame, weightings: Sequence[Mapping[str, float]]
 ) -> tuple[DataFrame, Grouping]:
@@ -89,7 +85,7 @@ def _score_each(
 ) -> DataFrame:
     scores = F.array(
         *(
-            F.struct(F.lit(name), weighted_score(_known_terms(weights, known)))
+            F.struct(F.lit(name), weighted_score(known_terms(weights, known)))
             for name, weights in profiles.items()
         )
     ).cast(f"array<struct<{PROFILE}: string, {SCORE}: double>>")

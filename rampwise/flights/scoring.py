@@ -26,6 +26,11 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
+def known_terms(weights: Mapping[str, float], known: Sequence[str]) -> dict[str, float]:
+    """An unknown feature ranks 0, so leaving its term out changes no sum."""
+    return {name: weight for name, weight in weights.items() if name in known}
+
+
 def score_flights(
     features: DataFrame,
     config: ScoringConfig = DEFAULT_CONFIG,
@@ -59,8 +64,8 @@ def with_feature_ranks(rows: DataFrame, grouping: Grouping, features: Sequence[s
     Any column can be a feature; one that came through from a CSV file as text is read as numbers.
     """
     present = {name: rank_column(name) for name in features if name in rows.columns}
-    numeric = numeric_columns(rows)
-    typed = rows.withColumns({name: number_or_null(name) for name in present if name not in numeric})
+    textual = present.keys() - numeric_columns(rows)
+    typed = rows.withColumns({name: number_or_null(name) for name in textual})
 
     def final(name: str) -> Column:
         if name not in present:
@@ -92,7 +97,8 @@ def with_standing(
     order = [score.isNull(), -score]
     for name in ties_by:
         order += [F.isnull(name), F.col(name)]
-    ranked = scan_measured(grouping.prepare(scored), grouping, order, {RANK: RunningTotal(F.lit(1))})
+    counter = {RANK: RunningTotal(F.lit(1))}
+    ranked = scan_measured(grouping.prepare(scored), grouping, order, counter)
     sized = with_group_aggregates(grouping.prepare(ranked), grouping, {"_scores": F.count(score)})
 
     size = F.col("_scores")

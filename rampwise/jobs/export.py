@@ -22,7 +22,7 @@ EXPORT = "flight_difficulty_export"
 
 
 def formatted_scores(scored: DataFrame) -> DataFrame:
-    """Every flight with plain column names, its features as minutes and percents, and its result."""
+    """Every flight under plain column names, with its features as minutes and percents."""
     has_time = SCHEDULED_DEPARTURE in scored.columns
     departure = (F.col(SCHEDULED_DEPARTURE) if has_time else F.lit(None)).cast("string")
     columns = {
@@ -44,7 +44,7 @@ def formatted_scores(scored: DataFrame) -> DataFrame:
 
 
 def export_scores(scored: DataFrame, outputs: Store) -> None:
-    """Publish `formatted_scores` as CSV, by day and from the hardest flight; unscored flights last."""
-    in_order = formatted_scores(scored).orderBy(F.asc_nulls_last("flight_date"), F.asc_nulls_last(RANK))
+    """Publish `formatted_scores` as CSV, by day and from the hardest; unscored flights last."""
+    in_order = formatted_scores(scored).orderBy(*map(F.asc_nulls_last, ("flight_date", RANK)))
     with outputs.commit() as release:
         release.write(EXPORT, in_order, "csv")

@@ -57,7 +57,8 @@ def run_all(
         release.write(HEADLINES, headline_numbers(outputs.read(SCORED_TABLE), config), "csv")
 
     finished = outputs.mark("finished_stages") if outputs.mark("run_id") == run_id else []
-    for name, stage in {"scoring": scoring, "explaining": explaining, "headlines": headlines}.items():
+    stages = {"scoring": scoring, "explaining": explaining, "headlines": headlines}
+    for name, stage in stages.items():
         if name in finished:
             logger.info("skipping %s, which run %s has finished", name, run_id)
             continue

@@ -33,8 +33,9 @@ def headline_numbers(scored: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
             logger.warning("skipping %s: the scored table lacks %s", metric, ", ".join(missing))
         return not missing
 
+    tight_share = turn_figures(config)["pct_flights_tight_turn"]
     candidates = [
-        ("pct_tight_turn", [GROUND_TIME, MINIMUM_TURN], turn_figures(config)["pct_flights_tight_turn"]),
+        ("pct_tight_turn", [GROUND_TIME, MINIMUM_TURN], tight_share),
         ("avg_load_factor", ["pax_load_factor"], load_figures()["avg_load_factor"]),
     ]
     for cohort, (measure, _) in COHORTS.items():
@@ -47,6 +48,6 @@ def headline_numbers(scored: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
         overall = scored.agg(*named(figures)).unpivot([], list(figures), "metric", "figure")
         parts.append(overall.withColumn("place", F.lit(1)))
     if available("top_destination", [DESTINATION, SCORE]):
-        top = top_destinations(scored).selectExpr("place", "destination", "avg_difficulty AS figure")
+        top = top_destinations(scored).drop("flights").withColumnRenamed("avg_difficulty", "figure")
         parts.append(top.withColumn("metric", F.lit("top_destination")))
     return stack(*parts)

@@ -65,7 +65,7 @@ def merge_in_batches(store: Store, updates: DataFrame, batches: int) -> None:
 
 
 def current_flights(store: Snapshot, days: Collection[str] | None = None) -> DataFrame:
-    """The flights that are not cancelled, with the base row's `row_id` and the winner's `update_id`."""
+    """The flights not cancelled, with the base row's `row_id` and the winner's `update_id`."""
     flights = store.read(FLIGHT_VERSIONS, days).where(~F.col("cancelled"))
     bookkeeping = (ROW_ID, "cancelled", *_PRECEDENCE)
     return flights.select(*map(column, flights.drop(*bookkeeping).columns), ROW_ID, "update_id")

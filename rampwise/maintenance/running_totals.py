@@ -37,7 +37,7 @@ def store_flights(store: Store, flights: DataFrame) -> None:
 def apply_load(
     store: Store, load_id: str, bookings: DataFrame, bags: DataFrame, remarks: DataFrame
 ) -> bool:
-    """Merge one load in one commit. Returns False, and does nothing, if its id was applied before."""
+    """Merge one load in one commit. Returns False, doing nothing, if its id was applied before."""
     applied = store.mark("applied_loads", [])
     if load_id in applied:
         return False

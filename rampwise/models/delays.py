@@ -26,13 +26,13 @@ DELAY_FORECAST = "delay_forecast"
 DELAY_QUALITY = "delay_quality"
 
 # Misses beyond this weigh linearly, so the forecast aims near the median of the skewed delays.
-FORECAST_THRESHOLD_MINUTES = 5.0
+FAR_MISS_MINUTES = 5.0
 
 _TURN_KNOWN = f"{GROUND_TIME} > 0 AND {MINIMUM_TURN} > 0"
 
 
 def _tightness(from_slack: int, to_slack: int) -> str:
-    """Rises from 0 to 1 as the slack falls between two values: delay is far from linear in slack."""
+    """Rises from 0 to 1 as the slack falls between two values: delay is not linear in slack."""
     share = f"({from_slack} - slack_minutes) / {from_slack - to_slack}"
     return f"IF({_TURN_KNOWN}, least(1.0D, greatest(0.0D, {share})), 0.0D)"
 
@@ -81,7 +81,8 @@ def fit_lateness(training: DataFrame) -> PipelineModel:
         VectorAssembler(inputCols=list(PREDICTORS), outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.01),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("label", F.col("is_late").cast("double")))
+    labelled = training.withColumn("label", F.col("is_late").cast("double"))
+    return Pipeline(stages=stages).fit(labelled)
 
 
 def predict_lateness(model: PipelineModel | None, flights: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def fit_delay(training: DataFrame) -> DelayModel | None:
     median, (intercept, *coefs) = run_together(
         training.sparkSession,
         lambda: exact_quantiles(training, [], DEPARTURE_DELAY, {"median": 0.5}).first().median,
-        lambda: huber_regression(training, list(PREDICTORS), DEPARTURE_DELAY, FORECAST_THRESHOLD_MINUTES),
+        lambda: huber_regression(training, list(PREDICTORS), DEPARTURE_DELAY, FAR_MISS_MINUTES),
     )
     return DelayModel(median, intercept, dict(zip(PREDICTORS, coefs)))
 

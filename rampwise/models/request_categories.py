@@ -13,6 +13,7 @@ from rampwise.schema import REQUEST_TEXT
 from rampwise.sources.store import Store
 
 CATEGORY_MODEL = "request_category_model"
+PREDICTED = "predicted_category"
 # Labels whose id is a multiple of this are kept out of training, to grade the model on.
 HOLD_OUT_EVERY = 5
 
@@ -24,7 +25,7 @@ def fit_categories(labels: DataFrame) -> PipelineModel:
     stages = [
         HashingTF(inputCol="fragments", outputCol="features", numFeatures=2**14, binary=True),
         NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=numbered.labels),
+        IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=numbered.labels),
     ]
     return Pipeline(stages=stages).fit(_with_fragments(numbered.transform(labels)))
 
@@ -32,8 +33,8 @@ def fit_categories(labels: DataFrame) -> PipelineModel:
 def predict_categories(model: PipelineModel | None, texts: DataFrame) -> DataFrame:
     """Add `predicted_category`; null without a model."""
     if model is None:
-        return texts.withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(_with_fragments(texts)).select(*texts.columns, "predicted_category")
+        return texts.withColumn(PREDICTED, F.lit(None).cast("string"))
+    return model.transform(_with_fragments(texts)).select(*texts.columns, PREDICTED)
 
 
 def categorize_uncoded(remarks: DataFrame, labels: DataFrame, store: Store) -> DataFrame:

@@ -57,7 +57,8 @@ def aircraft_links(flights: DataFrame) -> DataFrame:
         _departure_order(),
         {"inbound": Neighbour(inbound)},
     )
-    shortfall = minutes_between(SCHEDULED_DEPARTURE, f"inbound.{ACTUAL_ARRIVAL}") + F.col(MINIMUM_TURN)
+    overlap = minutes_between(SCHEDULED_DEPARTURE, f"inbound.{ACTUAL_ARRIVAL}")
+    shortfall = overlap + F.col(MINIMUM_TURN)
     return paired.where(_connects()).select(
         ROW_ID,
         F.col(f"inbound.{ROW_ID}").alias("inbound_row_id"),
@@ -121,7 +122,8 @@ def bag_feeders(flights: DataFrame, bags: DataFrame) -> DataFrame:
 
     # A flight back to its own origin may be listed as arriving before it leaves. It cannot feed
     # itself, so each event also learns of the arrival before the last.
-    found = scan_measured(events, timelines, order, {"last": of_last_arrival(F.struct(ROW_ID, "time"))})
+    last = {"last": of_last_arrival(F.struct(ROW_ID, "time"))}
+    found = scan_measured(events, timelines, order, last)
     before_last = {"before_last": of_last_arrival(F.col("last"))}
     found = scan_measured(timelines.prepare(found), timelines, order, before_last)
     fed = found.where("leaves").withColumn(
@@ -144,12 +146,10 @@ def bag_feeders(flights: DataFrame, bags: DataFrame) -> DataFrame:
 
 def _bag_events(flights: DataFrame, bags: DataFrame) -> DataFrame:
     """Every arrival of a tag at a known station and time, and every departure as a transfer."""
-    carried = join_on(
-        tag_totals(bags).where(F.col(BAG_TAG).isNotNull()),
-        distinct_flights(flights).select(*FLIGHT_KEY, ROW_ID, SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL),
-        FLIGHT_KEY,
-        "inner",
-    )
+    times = (SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL)
+    timetable = distinct_flights(flights).select(*FLIGHT_KEY, ROW_ID, *times)
+    tags = tag_totals(bags).where(F.col(BAG_TAG).isNotNull())
+    carried = join_on(tags, timetable, FLIGHT_KEY, "inner")
     known_arrival = f"{DESTINATION} IS NOT NULL AND {SCHEDULED_ARRIVAL} IS NOT NULL"
     ends = f"""stack(2, false, {DESTINATION}, {SCHEDULED_ARRIVAL}, {known_arrival},
                         true, {ORIGIN}, {SCHEDULED_DEPARTURE}, transfer_bags > 0)"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rampwise.flights.bookings import booking_measures
 from rampwise.flights.cleaning import clean_flights, distinct_flights
 from rampwise.flights.features import with_delays
-from rampwise.functions.columns import sums
+from rampwise.functions.columns import named, sums
 from rampwise.operators.graphs import connected_components, longest_paths, page_rank
 from rampwise.operators.joins import stack, with_aggregates
 from rampwise.schema import (
@@ -41,9 +41,11 @@ def delay_cascades(flights: DataFrame, aircraft: DataFrame, passengers: DataFram
             f"{DEPARTURE_DELAY} AS departure_delay",
         )
     )
+    inbound = late.where("arrives_late").select(ROW_ID, "leaves").toDF("src", "src_time")
+    outbound = late.select(ROW_ID, "leaves").toDF("dst", "dst_time")
     passing = materialize(
-        links.join(late.where("arrives_late").select(ROW_ID, "leaves").toDF("src", "src_time"), "src")
-        .join(late.select(ROW_ID, "leaves").toDF("dst", "dst_time"), "dst")
+        links.join(inbound, "src")
+        .join(outbound, "dst")
         .where("dst_time > src_time")
         .drop("src_time")
     )
@@ -54,16 +56,15 @@ def delay_cascades(flights: DataFrame, aircraft: DataFrame, passengers: DataFram
 def connection_groups(flights: DataFrame, passengers: DataFrame) -> DataFrame:
     """Group the flights that passenger links tie together. A flight without ties is alone."""
     ties = materialize(
-        passengers.select("inbound_row_id", "outbound_row_id", "at_risk").toDF("src", "dst", "at_risk")
+        passengers.selectExpr("inbound_row_id AS src", "outbound_row_id AS dst", "at_risk")
     )
     facts = stack(
         distinct_flights(flights).select(ROW_ID, F.col(ROW_ID).alias("group_id")),
         connected_components(ties).toDF(ROW_ID, "group_id"),
         ties.where("at_risk").select(F.col("src").alias(ROW_ID), "at_risk"),
     )
-    members = materialize(
-        facts.groupBy(ROW_ID).agg(F.min("group_id").alias("group_id"), F.count("at_risk").alias("risks"))
-    )
+    figures = {"group_id": F.min("group_id"), "risks": F.count("at_risk")}
+    members = materialize(facts.groupBy(ROW_ID).agg(*named(figures)))
     totals = {"group_flights": F.count("*"), "group_at_risk": F.sum("risks")}
     return with_aggregates(members, ["group_id"], totals).drop("risks")
 

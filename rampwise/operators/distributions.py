@@ -32,7 +32,8 @@ def histogram(rows: DataFrame, metrics: Sequence[str], bins: int = 30) -> DataFr
         )
     )
     bin_no = F.expr(f"int(least(floor(try_divide((value - lo) * {bins}, hi - lo)), {bins - 1}))")
-    counts = values.join(one_range_per_metric, "metric").groupBy("metric", bin_no.alias("bin")).count()
+    binned = values.join(one_range_per_metric, "metric").withColumn("bin", bin_no)
+    counts = binned.groupBy("metric", "bin").count()
     all_bins = one_range_per_metric.withColumn("bin", F.expr(f"explode(sequence(0, {bins - 1}))"))
     return all_bins.join(F.broadcast(counts), ["metric", "bin"], "left").selectExpr(
         "metric",
@@ -137,7 +138,7 @@ def frequent_values(values: DataFrame, least_share: float) -> DataFrame:
         .count()
     )
     # One row per candidate and one for all other values: bounded by the size of the summary.
-    listed = counts.agg(F.sum("count").alias("total_rows"), F.collect_list(F.struct("*")).alias("all"))
+    listed = counts.selectExpr("sum(count) AS total_rows", "collect_list(struct(*)) AS all")
     return listed.select(F.inline("all"), "total_rows").where(
         F.col("value").isNotNull() & (F.col("count") / F.col("total_rows") >= least_share)
     )

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rampwise.functions.columns import named
 from rampwise.operators.joins import join_on, with_aggregates
 from rampwise.session import task_edges
 from rampwise.sources.scratch import materialize
@@ -17,7 +18,7 @@ MAX_STEPS = 10_000
 def ridge_effects(
     rows: DataFrame, factors: Sequence[str], target: str, penalty: float, tolerance: float = 1e-7
 ) -> DataFrame:
-    """Model the target as its mean plus one effect per text factor, with a squared penalty on effects.
+    """Model the target as its mean plus an effect per text factor, penalising squared effects.
 
     Gives `factor`, `level`, `rows`, `mean` and `effect`, the last within `tolerance`. The rows
     shrink to cells, one per combination of levels, and these to the sparse normal equations,
@@ -32,7 +33,7 @@ def ridge_effects(
     # An unknown is named by text that is never null, so it joins and travels like any other key.
     unknowns = [F.concat_ws(":", F.lit(place), factor) for place, factor in enumerate(factors)]
     labels = (
-        F.struct(unknown.alias("unknown"), F.lit(factor).alias("factor"), F.col(factor).alias("level"))
+        F.struct(*named({"unknown": unknown, "factor": F.lit(factor), "level": F.col(factor)}))
         for unknown, factor in zip(unknowns, factors)
     )
     levels = (

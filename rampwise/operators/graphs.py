@@ -121,7 +121,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _follow(blocks: DataFrame, starts: DataFrame) -> DataFrame:
-    """The nodes that paths from `starts` reach without leaving a block, with those paths' figures."""
+    """The nodes that paths from `starts` reach within one block, with those paths' figures."""
 
     def sweep(block: pd.DataFrame) -> pd.DataFrame:
         reached = {}

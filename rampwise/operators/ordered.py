@@ -130,7 +130,8 @@ def scan_measured(
             for name, scan in scans.items()
         }
     )
-    local = sliced.withColumns({name: scan.along(slice_keys, order) for name, scan in scans.items()})
+    within_slice = {name: scan.along(slice_keys, order) for name, scan in scans.items()}
+    local = sliced.withColumns(within_slice)
     return (
         join_on(local, F.broadcast(carried), slice_keys)
         .withColumns(

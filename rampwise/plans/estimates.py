@@ -30,4 +30,5 @@ def approx_difficulty_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placeholder locators, placeholder bag tags and the commonest request texts."""
-    return estimates.placeholder_values(*read_tables(spark, data_dir, "bookings", "bags", "remarks"))
+    feeds = read_tables(spark, data_dir, "bookings", "bags", "remarks")
+    return estimates.placeholder_values(*feeds)

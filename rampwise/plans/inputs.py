@@ -19,7 +19,7 @@ def schedule_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_input(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """What scoring needs and the columns in `keep`. Scoring stores its input, so narrow is cheap."""
+    """Only what scoring needs and the columns in `keep`, since scoring stores its input."""
     columns = dict.fromkeys([ROW_ID, DAY, *WORKLOAD_FEATURES, *keep])
     return features_of(spark, data_dir).select(*columns)
 

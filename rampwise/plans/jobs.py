@@ -31,7 +31,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def headline_numbers_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def headline_numbers_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the scored table, then take the headline figures from the stored copy."""
     store = open_store(spark, out_dir)
     with store.commit() as commit:
@@ -53,7 +55,7 @@ def full_run_with_restart(
     data_dir: str,
     stops: Sequence[str] = ("scoring", "station_daily_summary"),
 ) -> DataFrame:
-    """A recovery drill: stop the full run after each of `stops`, resume it, and total its outputs."""
+    """A recovery drill: stop the full run after each of `stops`, resume, and total its outputs."""
     feeds, airports = read_feeds(spark, data_dir), read_table(spark, data_dir, "airports")
     out_dir = open_store(spark).folder.path
     for step in stops:

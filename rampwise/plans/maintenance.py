@@ -14,7 +14,10 @@ from rampwise.sources.store import open_store
 from rampwise.sources.tables import read_feeds, read_table, read_tables
 
 # A first publication and a later one that overlaps it by a week. Together they cover every day.
-_OVERLAPPING_RUNS = (DayRange(last=date(2024, 3, 5), undated=True), DayRange(first=date(2024, 2, 28)))
+_OVERLAPPING_RUNS = (
+    DayRange(last=date(2024, 3, 5), undated=True),
+    DayRange(first=date(2024, 2, 28)),
+)
 
 
 def publish_scores_by_day(
@@ -55,7 +58,7 @@ def rescore_changed_days(
 def flight_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of every flight, and return its validity and the most corrected columns."""
+    """Store every version of every flight; return its validity and the most corrected columns."""
     tables = read_tables(spark, data_dir, "flights", "flight_updates")
     store = open_store(spark, out_dir)
     with store.commit() as commit:

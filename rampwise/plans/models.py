@@ -21,7 +21,7 @@ def late_departure_classifier(
 
 
 def delay_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The minutes by which each flight of the latest week leaves late, learned from the days before."""
+    """How many minutes late each flight of the latest week leaves, learned from earlier days."""
     return delays.run_forecast(features_of(spark, data_dir), open_store(spark, out_dir))
 
 
@@ -35,7 +35,8 @@ def fitted_score_weights(
         if fit.weights:
             commit.write_text(FITTED_CONFIG, ScoringConfig(fit.weights).to_json())
     rows = [
-        (name, fit.coefs.get(name), fit.weights.get(name), fit.flights) for name in WORKLOAD_FEATURES
+        (name, fit.coefs.get(name), fit.weights.get(name), fit.flights)
+        for name in WORKLOAD_FEATURES
     ]
     return literal_rows(spark, rows, "feature string, coef double, weight double, n bigint")
 

@@ -23,7 +23,7 @@ from rampwise.sources.tables import read_table
 
 
 def nested_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing figures and the request ratio profile, written as one JSON record and read back."""
+    """The standing figures and the request ratio profile, written as JSON and read back."""
     flights = materialize(features_of(spark, data_dir).select(*operations.SUMMARY_INPUTS))
     store = open_store(spark)
     with store.commit() as commit:

@@ -17,7 +17,7 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per day, the rows that the joins drop or fill with zeros. The dropped ones are quarantined."""
+    """Per day, the rows that the joins drop or fill with zeros. Dropped rows are quarantined."""
     counts, orphans = quality.orphan_checks(read_feeds(spark, data_dir))
     with open_store(spark, out_dir).commit() as commit:
         writes = (partial(commit.write, f"orphan_{feed}", rows) for feed, rows in orphans.items())

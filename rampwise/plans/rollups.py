@@ -26,9 +26,10 @@ def booking_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both booking feeds in one schema of per-row measures; each settles its own fallbacks."""
+    names = ("bookings", "partner_bookings")
     feeds = (
-        bookings.booking_measures(read_table(spark, data_dir, name)).withColumn("source", F.lit(name))
-        for name in ("bookings", "partner_bookings")
+        bookings.booking_measures(feed).withColumn("source", F.lit(name))
+        for name, feed in zip(names, read_tables(spark, data_dir, *names))
     )
     return stack(*feeds).select("source", LOCATOR, *FLIGHT_KEY, *bookings.PASSENGER_MEASURES)
 
@@ -39,7 +40,7 @@ def pnr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def combined_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's load from the airline's and the partner's bookings, and whether it is oversold."""
+    """Each flight's load from the airline's and the partner's bookings, and if it is oversold."""
     tables = read_tables(spark, data_dir, "flights", "bookings", "partner_bookings")
     return bookings.combined_load(*tables)
 

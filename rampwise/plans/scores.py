@@ -72,7 +72,8 @@ def daily_top_difficult(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight scored against the departures of its own station and day only."""
     station_day = [DAY, "origin"]
-    flights = materialize(scoring_input(spark, data_dir, ORIGIN).withColumnRenamed(ORIGIN, "origin"))
+    features = scoring_input(spark, data_dir, ORIGIN)
+    flights = materialize(features.withColumnRenamed(ORIGIN, "origin"))
     scored = score_stored(flights, within=station_day)
     dated = flights.where(F.col(DAY).isNotNull())
     sized = with_aggregates(scored, station_day, {"station_flights": F.count("*")}, dated)

@@ -26,7 +26,7 @@ _MACROS = {
     "as_number_or_null": _NUMBER,
     "as_number": f"coalesce({_NUMBER}, 0)",
     "as_stripped": _STRIPPED,
-    "as_flag": f"CASE WHEN upper({_STRIPPED}) IN ('Y', 'YES', 'T', 'TRUE', '1') THEN 1e0 ELSE 0e0 END",
+    "as_flag": f"if(upper({_STRIPPED}) IN ('Y', 'YES', 'T', 'TRUE', '1'), 1e0, 0e0)",
     "as_flight_number": r"regexp_replace({0}, '^0*(\d+)(\.0+)?$', '\1')",
 }
 _MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})\(([\w.]+)\)")

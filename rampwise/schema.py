@@ -60,7 +60,13 @@ def _text(*names: str) -> list[StructField]:
 
 
 _RECEIVED = StructField(RECEIVED_AT, TimestampNTZType())
-_BOOKING_FIELDS = ("total_pax", "lap_child_count", "is_child", "is_basic_economy", "is_stroller_user")
+_BOOKING_FIELDS = (
+    "total_pax",
+    "lap_child_count",
+    "is_child",
+    "is_basic_economy",
+    "is_stroller_user",
+)
 
 STREAM_SCHEMAS = {
     "bookings": StructType([*_text(LOCATOR, *FLIGHT_KEY, *_BOOKING_FIELDS), _RECEIVED]),

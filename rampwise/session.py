@@ -48,8 +48,8 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     All steps end before the first error, if any, is raised.
     """
+    # Each step gets its own copy of the job group and the other local properties.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]

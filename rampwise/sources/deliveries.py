@@ -21,7 +21,7 @@ QUARANTINED_LINES = "quarantined_lines"
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Give each line its `fields`, its `status` and what its file's header says.
 
-    The status is header, blank, malformed (badly quoted, or longer than the header), short or whole.
+    The status is header, blank, malformed (badly quoted or with too many fields), short or whole.
     """
     fields, text = F.col("fields"), F.col("line_text")
     status = (
@@ -91,7 +91,7 @@ def _position(name: str) -> Column:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per readable header: its width, where each flight column stands, and the missing key columns."""
+    """Per readable header: its width, each flight column's position, the missing key columns."""
     positions = {
         f"{name}_position": F.expr(f"int(nullif(array_position(names, '{name}'), 0))")
         for name in FLIGHT_COLUMNS
@@ -102,5 +102,6 @@ def _layouts(lines: DataFrame) -> DataFrame:
         .select("file_id", F.transform(raw_fields(F.col("line_text")), unquoted).alias("names"))
         .where(F.col("names").isNotNull())
         .withColumns(positions)
-        .select("file_id", F.size("names").alias("width"), missing.alias("missing_key_columns"), *positions)
+        .withColumns({"width": F.size("names"), "missing_key_columns": missing})
+        .drop("names")
     )

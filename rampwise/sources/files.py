@@ -46,7 +46,7 @@ class Location:
             return next((line for line in lines if line.strip()), None)
 
     def create_text(self, text: str) -> None:
-        """Make a new file that readers see whole or not at all. An existing file is never replaced."""
+        """Make a new file that readers see whole or not at all. No existing file is replaced."""
         folder = self._path.getParent().toString()
         draft = Location(self._spark, f"{folder}/.{uuid4().hex}.draft")
         with closing(self._files.create(draft._path, False)) as stream:

@@ -31,7 +31,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new shared folder that lasts as long as the enclosing `scratch_scope`, or the application."""
+    """A new shared folder that lasts as long as the enclosing `scratch_scope`, or the process."""
     scope = _scope.get()
     if scope:
         return OwnFolder(spark, scope.path, "rampwise")

@@ -113,8 +113,9 @@ class Commit(Snapshot):
         self, name: str, rows: DataFrame, by: str, partitions: Collection[str] | None = None
     ) -> None:
         """Put `rows` in the place of the named partitions, or of all; some may end up empty."""
-        replaced = set(self._folders(name) if partitions is None else partitions)
-        kept = {label: paths for label, paths in self._folders(name).items() if label not in replaced}
+        stored = self._folders(name)
+        replaced = set(stored if partitions is None else partitions)
+        kept = {label: paths for label, paths in stored.items() if label not in replaced}
 
         # The rebalance merges small partitions into few files and splits large ones over tasks.
         directory = f"for_{by}"

@@ -64,7 +64,8 @@ def start_remark_match(
 
         merge_load(commit, bookings=rows_of("booking"), remarks=rows_of("remark"))
 
-    both = stack(bookings.selectExpr("struct(*) AS booking"), remarks.selectExpr("struct(*) AS remark"))
+    feeds = {"booking": bookings, "remark": remarks}
+    both = stack(*(rows.select(F.struct("*").alias(feed)) for feed, rows in feeds.items()))
     return start_sink(both, store, "remark_match", add_batch, interval)
 
 

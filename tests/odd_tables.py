@@ -24,11 +24,14 @@ FIRST_DAY = datetime(2024, 3, 3)
 DAYS = 12
 HOT_DAY = 7
 
-STATIONS = ["HUB"] * 8 + ["AAA"] * 4 + ["BBB", "BBB", "CCC", "hub", " AAA", "ÉÉÉ", "𝒜", "ｚ", "", None]
-ODD_NUMBERS = [None, "", "unk", "NaN", "1d", "12,5", "-2", ".5", "5.", " 3 ", "2e1", "1e999", "٣", "4\n"]
+STATIONS = ["HUB"] * 8 + ["AAA"] * 4 + ["BBB"] * 2
+STATIONS += ["CCC", "hub", " AAA", "ÉÉÉ", "𝒜", "ｚ", "", None]
+ODD_NUMBERS = [None, "", "unk", "NaN", "1d", "12,5"]
+ODD_NUMBERS += ["-2", ".5", "5.", " 3 ", "2e1", "1e999", "٣", "4\n"]
 ODD_TIMES = [None, "", "TBD", "2024-02-30", "2024-3-4", "2024-03-04 24:00", "2024-03-04Z"]
 FLAGS = ["N", "N", "N", "Y", "y", " Yes\t", "\u00a0true", "U", "", None]
-BAG_TYPES = ["Origin", "Transfer", "Transfer", " Hot XFER\u2003", "non-transfer", "Tránsito", "", None]
+BAG_TYPES = ["Origin", "Transfer", "Transfer"]
+BAG_TYPES += [" Hot XFER\u2003", "non-transfer", "Tránsito", "", None]
 REMARKS = [
     *("WCHR", "wchs umnr", "petc/oxyg", "BLND,DEAF", "WCHR_1", "ÉDEAF", "UMNR2", "𝒜MEDA", "🐕SVAN"),
     *("NONE", " NONE", "nan", "", None, 'said "later",\nsee C:\\desk\\', "x" * 9_000 + " STCR"),
@@ -45,7 +48,8 @@ TYPES = {
 def write_odd_tables(folder: Path, seed: int = 1, rows_per_table: int | None = None) -> None:
     for name, rows in OddAirline(seed).tables().items():
         schema = pa.schema((column, TYPES.get(column, pa.string())) for column in rows[0])
-        pq.write_table(pa.Table.from_pylist(rows[:rows_per_table], schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows[:rows_per_table], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 class OddAirline(random.Random):
@@ -62,7 +66,7 @@ class OddAirline(random.Random):
             "flights": [{"row_id": 3 * n - 9} | self.flight(leg) for n, leg in enumerate(listed)],
             "bookings": bookings,
             "bags": self.with_copies(self.bags()),
-            "remarks": self.with_copies([self.remark(row) for row in self.choices(bookings, k=700)]),
+            "remarks": self.with_copies(list(map(self.remark, self.choices(bookings, k=700)))),
             "partner_bookings": self.with_copies([self.partner_booking() for _ in range(150)]),
             "flight_updates": self.with_copies([self.update(number) for number in range(160)]),
             "flight_csv_lines": self.csv_lines(),
@@ -181,7 +185,8 @@ class OddAirline(random.Random):
         } | self.received(leg)
 
     def update(self, number: int) -> dict:
-        leg = self.mostly(self.choice(self.schedule[:40] + self.schedule[100:140]), [self.hot_leg], 0.3)
+        corrected = self.schedule[:40] + self.schedule[100:140]
+        leg = self.mostly(self.choice(corrected), [self.hot_leg], 0.3)
         return {
             "update_id": number,
             "updated_at": self.mostly(FIRST_DAY + timedelta(hours=self.randrange(6)), [None]),
@@ -208,10 +213,12 @@ class OddAirline(random.Random):
         flight = self.flight(self.choice(self.schedule))
         odd_cells = ["NA", '"#N/A"', '"a,""b"""', '""', " NA", "back\\", '"' + 'y""' * 9_000 + '"']
         line = ",".join(self.mostly(flight.get(name) or "", odd_cells) for name in names)
-        return self.mostly(line, [None, "", " ", line[:25], f"{line},", f'{line}"', f'"a"b{line}'], 0.3)
+        broken = [None, "", " ", line[:25], f"{line},", f'{line}"', f'"a"b{line}']
+        return self.mostly(line, broken, 0.3)
 
     def airports(self) -> list[dict]:
-        listings = [("HUB", "US"), ("AAA", "NA"), ("AAA", "NA"), ("BBB", "CA"), ("BBB", None), (None, "XX")]
+        listings = [("HUB", "US"), ("AAA", "NA"), ("AAA", "NA")]
+        listings += [("BBB", "CA"), ("BBB", None), (None, "XX")]
         return [{"airport_iata_code": code, "iso_country_code": land} for code, land in listings]
 
     def score_weights(self) -> list[dict]:
@@ -227,7 +234,7 @@ class OddAirline(random.Random):
         ]
 
     def remark_labels(self) -> list[dict]:
-        labels = [("needs a chair", "wheelchair"), ("brings a dog", "pet"), (None, "pet"), ("?", None)]
+        labels = [("needs a chair", "wheelchair"), ("a dog", "pet"), (None, "pet"), ("?", None)]
         return [
             {"label_id": number, "special_service_request": text, "category": category}
             for number, (text, category) in enumerate(self.choices(labels, k=40))

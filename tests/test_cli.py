@@ -21,7 +21,8 @@ def run(command: str, **options) -> int:
 
 
 def test_from_an_extract_to_published_days(spark, tmp_path, capsys):
-    extract, out, config = write_extract(tmp_path / "in"), tmp_path / "out", tmp_path / "config.json"
+    extract, out = write_extract(tmp_path / "in"), tmp_path / "out"
+    config = tmp_path / "config.json"
     config.write_text(json.dumps({"difficulty_weights": {"pax_load_factor": 1}, "owner": "ramp"}))
     assert run("run", data_dir=extract, out_dir=out, run_id="monday", config=config) == 0
     assert "insights_report.md" in capsys.readouterr().out

@@ -63,7 +63,8 @@ def test_approximate_scores(spark, data_dir):
     clear = dated[["easy_cut", "difficult_cut"]].sub(dated[SCORE], axis=0).abs().min(axis=1) > 0.015
     assert (dated["approx_class"] == dated[CLASS])[clear].all()
     for _, day in dated.sort_values("approx_score").groupby("day"):
-        assert day["approx_class"].map(["Easy", "Medium", "Difficult"].index).is_monotonic_increasing
+        hardness = day["approx_class"].map(["Easy", "Medium", "Difficult"].index)
+        assert hardness.is_monotonic_increasing
 
 
 def test_placeholder_values(spark, data_dir):

@@ -7,6 +7,7 @@ import pytest
 
 from rampwise.operators.graphs import connected_components, longest_paths, page_rank
 from rampwise.plans.network import station_centrality
+from rampwise.schema import DESTINATION, ORIGIN
 from rampwise.sources.scratch import materialize
 from tests.support import assert_same_rows, duck
 
@@ -37,11 +38,13 @@ def test_longest_paths(spark, either_plan):
     for time in sorted({time for hop in hops for time in hop}):
         feeders = [expected[at_time[start]] for start, end in hops if end == time]
         depth = max((depth + 1 for depth, _ in feeders), default=0)
-        expected[at_time[time]] = (depth, min((source for _, source in feeders), default=at_time[time]))
+        source = min((source for _, source in feeders), default=at_time[time])
+        expected[at_time[time]] = (depth, source)
 
     edges = [(at_time[start], at_time[end], end) for start, end in hops]
     stored = materialize(spark.createDataFrame(edges, "src long, dst long, dst_time long"))
-    assert_same_rows(longest_paths(stored).collect(), [(n, *found) for n, found in expected.items()])
+    rows = [(node, *figures) for node, figures in expected.items()]
+    assert_same_rows(longest_paths(stored).collect(), rows)
 
 
 def exact_page_rank(edges: list[tuple], damping: float) -> dict:
@@ -57,7 +60,9 @@ def exact_page_rank(edges: list[tuple], damping: float) -> dict:
 
 def test_page_rank_with_dead_ends(spark, either_plan):
     chance = random.Random(4)
-    edges = [(chance.randrange(10), chance.randrange(2, 14), chance.uniform(1, 9)) for _ in range(40)]
+    edges = [
+        (chance.randrange(10), chance.randrange(2, 14), chance.uniform(1, 9)) for _ in range(40)
+    ]
     stored = materialize(spark.createDataFrame(edges, "src int, dst int, weight double"))
     ranks = dict(page_rank(stored, damping=0.3, tolerance=1e-5).collect())
     assert ranks == pytest.approx(exact_page_rank(edges, 0.3), abs=1e-5)
@@ -65,7 +70,7 @@ def test_page_rank_with_dead_ends(spark, either_plan):
 
 def test_station_centrality(spark, odd_dir):
     flows = duck(odd_dir, "pnr_rollup").aggregate(
-        "scheduled_departure_station_code src, scheduled_arrival_station_code dst, sum(total_pax) pax"
+        f"{ORIGIN} AS src, {DESTINATION} AS dst, sum(total_pax) AS pax"
     )
     edges = flows.filter("src <> dst AND pax > 0").fetchall()
     expected = [

@@ -66,7 +66,8 @@ def test_summary_is_nested_json_that_keeps_nulls(scored):
 
 
 def test_chart_data(scored):
-    assert scored.read("chart_histograms").selectExpr("count(*)", "sum(flights)").first() == (60, 11)
+    bins = scored.read("chart_histograms")
+    assert bins.selectExpr("count(*)", "sum(flights)").first() == (60, 11)
     assert scored.read("chart_scatter_pairs").count() == 11
 
 
@@ -157,7 +158,8 @@ def test_explaining_reports_only_its_own_run(spark, folder, scored, tmp_path):
     assert "| 2 | CCC | 0.47 | 0.0 | 1 |" in outputs.read_text(REPORT_FILE)
     assert "Hardest countries" in outputs.read_text(REPORT_FILE)
 
-    outputs = run_explaining(spark, scored.folder.path, str(tmp_path), airports_path=f"{airports}.gone")
+    absent = f"{airports}.gone"
+    outputs = run_explaining(spark, scored.folder.path, str(tmp_path), airports_path=absent)
     assert "country_summary" not in outputs and "chart_top_countries" not in outputs
     assert "Hardest countries" not in outputs.read_text(REPORT_FILE)
 
@@ -198,7 +200,8 @@ def test_export_is_in_order_of_day_and_rank(spark, scored):
     store = open_store(spark)
     export_scores(scored.read(SCORED_TABLE), store)
     _, *lines = text_of(store, EXPORT).splitlines()
-    assert lines[0] == "2024-01-01,1,Difficult,0.76,XX,1,HUB,AAA,2024-01-01 08:00,-5.0,50.0,62.5,80.0,0"
+    hardest = "2024-01-01,1,Difficult,0.76,XX,1,HUB,AAA,2024-01-01 08:00,-5.0,50.0,62.5,80.0,0"
+    assert lines[0] == hardest
     assert [line.split(",")[5] for line in lines] == ["1", "2", "3", "5", "4", "1"]
 
 
@@ -209,8 +212,9 @@ def test_export_lists_unscored_flights_too(spark, odd_dir, odd_scores):
 
 def test_a_stopped_run_resumes_without_the_raw_feeds(spark, folder, tmp_path):
     feeds, out_dir = csv_files.read_extract(spark, str(folder / "in")), str(tmp_path)
+    stop = stop_after("station_summary")
     with pytest.raises(RunStopped):
-        run_all(feeds, None, Store(spark, out_dir), "monday", progress=stop_after("station_summary"))
+        run_all(feeds, None, Store(spark, out_dir), "monday", progress=stop)
     assert SCORED_TABLE in Store(spark, out_dir) and "station_summary" not in Store(spark, out_dir)
     assert not list(tmp_path.glob("*/station_summary"))
 

@@ -48,7 +48,8 @@ def test_forecast_beats_the_median(spark, sample_dir, periods, tmp_path):
     assert sorted(forecast["row_id"]) == sorted(test["row_id"])
     assert (forecast["baseline_minutes"] == training.median()).all()
 
-    misses = forecast[["predicted_minutes", "baseline_minutes"]].sub(forecast[DEPARTURE_DELAY], axis=0)
+    guesses = forecast[["predicted_minutes", "baseline_minutes"]]
+    misses = guesses.sub(forecast[DEPARTURE_DELAY], axis=0)
     error, baseline = misses.abs().mean()
     assert error < 0.96 * baseline
     quality = Store(spark, str(tmp_path)).read(delays.DELAY_QUALITY).first()
@@ -64,8 +65,8 @@ def test_predictions_ignore_test_outcomes_and_splitting(spark, features, periods
     altered = features.repartition(3).withColumn(
         DEPARTURE_DELAY, F.when(is_test, 999.0).otherwise(F.col(DEPARTURE_DELAY))
     )
-    first, second = (column_of(run(rows, open_store(spark)), prediction) for rows in (features, altered))
-    assert first == second
+    first, second = (run(rows, open_store(spark)) for rows in (features, altered))
+    assert column_of(first, prediction) == column_of(second, prediction)
 
 
 @pytest.mark.parametrize(("run", "prediction"), MODEL_RUNS)
@@ -76,7 +77,8 @@ def test_without_earlier_days_there_is_no_prediction(spark, features, periods, r
 
 def test_lateness_when_no_flight_was_ever_late(spark, features):
     punctual = features.withColumn(DEPARTURE_DELAY, F.lit(0.0))
-    assert set(column_of(delays.run_lateness(punctual, open_store(spark)), "late_probability")) == {0}
+    predicted = delays.run_lateness(punctual, open_store(spark))
+    assert set(column_of(predicted, "late_probability")) == {0}
 
 
 def test_clusters_are_tight_and_repeatable(spark, sample_dir, features):
@@ -98,7 +100,7 @@ def test_clusters_are_tight_and_repeatable(spark, sample_dir, features):
 
 
 def test_few_distinct_points_give_few_clusters(spark):
-    flights = spark.range(9).selectExpr("id AS row_id", "current_date() AS day", "double(id % 3) AS x")
+    flights = spark.range(9).selectExpr("id AS row_id", "current_date() AS day", "id % 3.0D AS x")
     clusters = workload_kinds.workload_clusters(flights, ["x"])
     assert column_of(clusters, "cluster_id") == [1, 2, 3] * 3
 
@@ -109,10 +111,11 @@ def test_request_categories_on_held_out_labels(spark, sample_dir):
     held_out = run_sql(
         sample_dir,
         """SELECT special_service_request, category FROM remark_labels
-           WHERE label_id % 5 = 0 AND special_service_request IS NOT NULL AND category IS NOT NULL""",
+           WHERE label_id % 5 = 0
+             AND special_service_request IS NOT NULL AND category IS NOT NULL""",
     ).fetchall()
     uncoded = duck(sample_dir, "ssr_flags").filter(
-        "is_request AND NOT (is_wheelchair OR is_umnr OR is_medical OR is_blind OR is_deaf OR is_pet)"
+        "is_request AND NOT greatest(is_wheelchair, is_umnr, is_medical, is_blind, is_deaf, is_pet)"
     )
     assert np.mean([predicted[text] == category for text, category in held_out]) > 0.92
     assert len(predicted) == len(rows)

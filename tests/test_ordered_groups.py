@@ -20,7 +20,8 @@ def records() -> list[tuple]:
     """A hot group, a null group, and groups that are constant, all null or a single row."""
     chance = random.Random(5)
     values = [None, 0.0, -0.0, 2.5, *(chance.random() for _ in range(60))]
-    cells = [(chance.choice(["hot"] * 4 + [None, "cold"]), chance.choice(values)) for _ in range(300)]
+    teams = ["hot"] * 4 + [None, "cold"]
+    cells = [(chance.choice(teams), chance.choice(values)) for _ in range(300)]
     cells += [("hot", 2.5)] * 60 + [("flat", 7.0), ("flat", 7.0), ("flat", None)]
     cells += [("unknown", None), ("unknown", None), ("single", 1.0)]
     chance.shuffle(cells)
@@ -69,7 +70,9 @@ def test_quantiles(rows, records, either_plan):
     for _, team, x in records:
         if x is not None:
             known.setdefault(team, []).append(x)
-    expected = [(team, *np.quantile(xs, list(shares.values())).tolist()) for team, xs in known.items()]
+    expected = [
+        (team, *np.quantile(xs, list(shares.values())).tolist()) for team, xs in known.items()
+    ]
     assert_same_rows(exact_quantiles(rows, ["team"], "x", shares).collect(), expected)
 
 

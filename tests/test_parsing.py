@@ -26,7 +26,8 @@ def assert_reads(spark, reader, expected: dict):
 
 def test_numbers(spark):
     readable = {"7": 7, " 12 ": 12, "-1.5": -1.5, ".5": 0.5, "5.": 5, "+1.44e3": 1440, "0": 0}
-    junk = [None, "", " ", "-", ".", "x", "1d", "1F", "NaN", "Infinity", "1e999", "12,5", "٣", "4\n"]
+    junk = [None, "", " ", "-", ".", "x", "1d", "1F"]
+    junk += ["NaN", "Infinity", "1e999", "12,5", "٣", "4\n"]
     assert_reads(spark, parsing.number_or_null, readable | dict.fromkeys(junk))
     assert_reads(spark, parsing.number, readable | dict.fromkeys(junk, 0))
 
@@ -111,5 +112,7 @@ def test_ratios_are_clipped_and_never_null(spark):
 
 
 def test_minutes_ignore_daylight_saving(spark):
-    times = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 01:59:30' a, TIMESTAMP_NTZ '2024-03-10 02:30' b")
-    assert times.select(minutes_between("a", "b"), minutes_between("b", "a")).first() == (30.5, -30.5)
+    clock = [(datetime(2024, 3, 10, 1, 59, 30), datetime(2024, 3, 10, 2, 30))]
+    times = spark.createDataFrame(clock, "a timestamp_ntz, b timestamp_ntz")
+    gaps = times.select(minutes_between("a", "b"), minutes_between("b", "a"))
+    assert gaps.first() == (30.5, -30.5)

@@ -23,7 +23,9 @@ def centred(x: np.ndarray, standardized: bool = True) -> np.ndarray:
     return varying * (x - x.mean(axis=0)) / np.where(varying & standardized, x.std(axis=0), 1)
 
 
-def smallest_fit(x: np.ndarray, y: np.ndarray, standardized: bool = True) -> tuple[list, float | None]:
+def smallest_fit(
+    x: np.ndarray, y: np.ndarray, standardized: bool = True
+) -> tuple[list, float | None]:
     design, target = centred(x, standardized), y - y.mean()
     coefs = np.linalg.lstsq(design, target, rcond=1e-7)[0]
     unexplained = np.sum((target - design @ coefs) ** 2)
@@ -71,9 +73,10 @@ def test_destination_drivers(spark, sample_dir):
     for (destination,) in duck(sample_dir, "top_destinations").select("destination").fetchall():
         flights = scored[scored["destination"] == destination]
         if len(flights) >= 3:
-            fit = sorted(zip(FEATURES, score_fit(flights)[0]), key=lambda c: (-round(c[1], 9), c[0]))
-            coefficients += [(destination, *term, len(flights)) for term in fit]
-            strongest += [(destination, n, *term, len(flights)) for n, term in enumerate(fit[:3], 1)]
+            terms = [(*term, len(flights)) for term in zip(FEATURES, score_fit(flights)[0])]
+            terms.sort(key=lambda term: (-round(term[1], 9), term[0]))
+            coefficients += [(destination, *term) for term in terms]
+            strongest += [(destination, place, *term) for place, term in enumerate(terms[:3], 1)]
     assert_same_rows(drivers.destination_driver_coeffs(spark, sample_dir).collect(), coefficients)
     assert_same_rows(drivers.top_drivers_per_destination(spark, sample_dir).collect(), strongest)
 
@@ -113,7 +116,7 @@ def test_robust_drivers_reach_the_minimum(spark, odd_dir, odd_scores):
     delays, expected = known[DEPARTURE_DELAY].to_numpy(), np.zeros(5)
     for _ in range(5_000):
         expected += np.linalg.lstsq(design, np.clip(delays - design @ expected, -15, 15))[0]
-    terms = [(term, coef, len(known)) for term, coef in zip(["intercept", *FEATURES], expected.tolist())]
+    terms = [(*term, len(known)) for term in zip(["intercept", *FEATURES], expected.tolist())]
     assert_same_rows(drivers.robust_delay_drivers(spark, odd_dir).collect(), terms, tolerance=1e-4)
 
 
@@ -121,10 +124,11 @@ def test_huber_fit_starting_with_every_row_far_away(spark):
     line = spark.range(12).selectExpr(
         "double(id) AS x", "0.0D AS flat", "IF(id = 5, 1e7, 5000.0D - 300 * id) AS y"
     )
-    assert huber_regression(line, ["x", "flat"], "y", 1.0) == pytest.approx([5000, -300, 0], abs=0.2)
+    coefs = huber_regression(line, ["x", "flat"], "y", threshold=1.0)
+    assert coefs == pytest.approx([5000, -300, 0], abs=0.2)
 
 
-def exact_effects(rows: pd.DataFrame, factors: list[str], target: str, penalty: float) -> list[tuple]:
+def exact_effects(rows: pd.DataFrame, factors: list[str], target: str, penalty: float) -> list:
     members = {
         (factor, None if pd.isna(level) else level): group.index
         for factor in factors
@@ -142,7 +146,8 @@ def exact_effects(rows: pd.DataFrame, factors: list[str], target: str, penalty:
 def test_ridge_effects(spark, either_plan):
     chance = np.random.default_rng(1)
     levels = ["a", "a", "", "0:", None]
-    cells = [(levels[a], levels[b], a + chance.normal()) for a, b in chance.integers(5, size=(200, 2)).tolist()]
+    picks = chance.integers(5, size=(200, 2)).tolist()
+    cells = [(levels[gate], levels[crew], gate + chance.normal()) for gate, crew in picks]
     rows = spark.createDataFrame(cells, "gate string, crew string, y double")
     expected = exact_effects(pd.DataFrame(cells, columns=rows.columns), ["gate", "crew"], "y", 5)
     assert_same_rows(ridge_effects(rows, ["gate", "crew"], "y", 5).collect(), expected, 1e-6)
@@ -151,11 +156,13 @@ def test_ridge_effects(spark, either_plan):
 def test_adjusted_difficulty(spark, odd_dir, odd_scores):
     factors = ["destination", "origin", "fleet_type"]
     expected = exact_effects(odd_scores.dropna(subset=SCORE), factors, SCORE, 20)
-    assert_same_rows(drivers.adjusted_destination_difficulty(spark, odd_dir).collect(), expected, 1e-6)
+    effects = drivers.adjusted_destination_difficulty(spark, odd_dir)
+    assert_same_rows(effects.collect(), expected, 1e-6)
 
 
-def test_fitted_weights_are_optimal_and_usable_as_a_configuration(spark, odd_dir, odd_scores, tmp_path):
-    fit = {row.feature: row for row in fitted_score_weights(spark, odd_dir, str(tmp_path)).collect()}
+def test_fitted_weights_are_optimal_and_make_a_configuration(spark, odd_dir, odd_scores, tmp_path):
+    fitted = fitted_score_weights(spark, odd_dir, str(tmp_path))
+    fit = {row.feature: row for row in fitted.collect()}
     known = odd_scores.dropna(subset=["day", DEPARTURE_DELAY])
     delays = known.groupby("day")[DEPARTURE_DELAY]
     target = delays.rank(pct=True).where(delays.transform("nunique") > 1, 0.0).to_numpy()

@@ -62,7 +62,8 @@ def test_adaptive_execution_can_split_a_hot_flight_key(spark, set_conf):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     flights = skewed_rows(spark).withColumns(dict.fromkeys(FLIGHT_KEY, F.col("key")))
     totals = sum_per_flight(flights.withColumn("total_pax", F.lit(1.0)))
-    assert "skew=true" in physical_plan(attach_totals(flights.withColumn("noise", F.rand(1)), totals))
+    master = attach_totals(flights.withColumn("noise", F.rand(1)), totals)
+    assert "skew=true" in physical_plan(master)
 
 
 def test_seat_blocks_and_repeated_flights_shrink_before_the_shuffle(spark, sample_dir):

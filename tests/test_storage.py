@@ -34,7 +34,8 @@ def test_csv_round_trip(spark):
     with store.commit() as commit:
         commit.write("texts", spark.createDataFrame(cells, "row_id int, text string"), "csv")
     assert_same_rows(store.read("texts").collect(), cells)
-    as_input = {int(row_id): text for row_id, text in read_csv(spark, store.paths("texts")[0]).collect()}
+    untyped = read_csv(spark, store.paths("texts")[0])
+    as_input = {int(row_id): text for row_id, text in untyped.collect()}
     assert as_input == dict(enumerate([*AWKWARD_TEXTS, None, None, None]))
 
 
@@ -92,7 +93,8 @@ def test_a_store_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
     with Store(spark, str(tmp_path)).commit() as commit:
         commit.write_text("note", "earlier run")
     store = Store(spark, str(tmp_path))
-    for name, text in (("kept", "current"), ("note", "old"), ("note", "recent"), ("note", "latest")):
+    versions = [("kept", "current"), ("note", "old"), ("note", "recent"), ("note", "latest")]
+    for name, text in versions:
         with store.commit() as commit:
             commit.write_text(name, text)
     store.remove_own_superseded(kept_versions=2)
@@ -101,12 +103,13 @@ def test_a_store_removes_only_versions_that_it_wrote_itself(spark, tmp_path):
     assert len(store.superseded_folders()) == 2
 
 
-def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark, set_conf, tmp_path):
+def test_scratch_tables_lie_in_the_checkpoint_folder_for_their_scope(spark, set_conf, tmp_path):
     set_conf("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     set_conf(scratch.CHECKPOINT_SETTING, str(tmp_path))
     (tmp_path / "someone else's").touch()
     with scratch.scratch_scope(spark):
-        assert all(str(tmp_path) in file for file in scratch.materialize(spark.range(3)).inputFiles())
+        files = scratch.materialize(spark.range(3)).inputFiles()
+        assert all(str(tmp_path) in file for file in files)
     assert [path.name for path in Path(tmp_path).iterdir()] == ["someone else's"]
 
 

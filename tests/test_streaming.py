@@ -14,6 +14,7 @@ from rampwise.streaming import bags, boards, bookings
 from rampwise.streaming.sink import read_inbox, start_sink
 from tests.support import assert_matches, assert_same_rows, duck
 
+KEY = ", ".join(FLIGHT_KEY)
 FLIGHT = dict(zip(FLIGHT_KEY, ["XX", "1", "2024-03-10", "HUB", "AAA"]))
 
 
@@ -39,9 +40,8 @@ class Inbox:
         start(*streams, self.store).awaitTermination()
 
     def deliver_shuffled(self, start, data_dir: str, *feeds: str) -> Store:
-        halves = {
-            name: read_table(self.spark, data_dir, name).randomSplit([1.0, 1.0], 7) for name in feeds
-        }
+        tables = {name: read_table(self.spark, data_dir, name) for name in feeds}
+        halves = {name: rows.randomSplit([1.0, 1.0], 7) for name, rows in tables.items()}
         for half in range(2):
             self.deliver(start, **{name: halves[name][half] for name in feeds})
         return self.store
@@ -86,13 +86,14 @@ def test_booking_rollup(inbox, odd_dir):
     store = inbox.deliver_shuffled(bookings.start_booking_rollup, odd_dir, "bookings")
     rollup = bookings.booking_rollup(store)
     assert_matches(rollup.drop("last_received_at"), duck(odd_dir, "pnr_rollup"))
-    latest = duck(odd_dir, "received_bookings").aggregate(f"{', '.join(FLIGHT_KEY)}, max(received_at)")
+    latest = duck(odd_dir, "received_bookings").aggregate(f"{KEY}, max(received_at)")
     assert_same_rows(rollup.select(*FLIGHT_KEY, "last_received_at").collect(), latest.fetchall())
 
 
 def test_remark_match(inbox, odd_dir):
     store = inbox.deliver_shuffled(bookings.start_remark_match, odd_dir, "bookings", "remarks")
-    expected = duck(odd_dir, "ssr_rollup").filter("ssr_total > 0").project("*, ssr_total > 10 high_ssr")
+    requested = duck(odd_dir, "ssr_rollup").filter("ssr_total > 0")
+    expected = requested.project("*, ssr_total > 10 AS high_ssr")
     assert_matches(bookings.request_counts(store), expected)
 
 
@@ -115,10 +116,11 @@ def test_bag_dedup(spark, inbox, odd_dir):
     store = inbox.deliver_shuffled(bags.start_bag_dedup, odd_dir, "bags")
     sent = duck(odd_dir, "transfer_bag_flags")
     figures = "count(*), min(received_at), max(received_at), bool_or(is_transfer)"
-    tagged = sent.filter(f"{BAG_TAG} IS NOT NULL").aggregate(f"{', '.join(FLIGHT_KEY)}, {BAG_TAG}, {figures}")
+    tagged = sent.filter(f"{BAG_TAG} IS NOT NULL").aggregate(f"{KEY}, {BAG_TAG}, {figures}")
     assert_same_rows(store.read(bags.TAGGED_BAGS).collect(), tagged.fetchall())
     untagged = read_table(spark, odd_dir, "bags").where(F.isnull(BAG_TAG))
-    assert_same_rows(store.read(bags.UNTAGGED_BAGS).drop("received_on").collect(), untagged.collect())
+    quarantined = store.read(bags.UNTAGGED_BAGS).drop("received_on")
+    assert_same_rows(quarantined.collect(), untagged.collect())
 
 
 def test_bag_windows_take_late_rows_and_keep_their_state_over_a_stop(inbox):
