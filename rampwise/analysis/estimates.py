@@ -11,7 +11,7 @@ from rampwise.flights.scoring import known_terms, numeric_columns, rank_column,
 from rampwise.functions.columns import column, named, quoted
 from rampwise.functions.measures import quantile_position
 from rampwise.operators.distributions import frequent_values
-from rampwise.operators.joins import join_on, stack
+from rampwise.operators.joins import join_on, union
 from rampwise.operators.ordered import count_below
 from rampwise.schema import (
     BAG_TAG,
@@ -66,7 +66,7 @@ def distinct_bookings(sketches: DataFrame) -> DataFrame:
     }
     levels = sketches.groupingSets([[DAY], ["destination"]], DAY, "destination")
     overall = sketches.agg(*named(figures | {"level": F.lit("all")})).fillna(0)
-    merged = stack(levels.agg(*named(figures)), overall)
+    merged = union(levels.agg(*named(figures)), overall)
     return merged.select("level", DAY, "destination", "booking_rows", "approx_bookings")
 
 
@@ -97,7 +97,7 @@ def placeholder_values(
         "tag": bags.select(BAG_TAG),
         "request": remarks.select(F.upper(REQUEST_TEXT)),
     }
-    return stack(
+    return union(
         *(
             frequent_values(values.toDF("value"), least_share).selectExpr(
                 f"'{kind}' AS kind", "value", "count AS approx_count", "total_rows"

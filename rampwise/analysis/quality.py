@@ -11,7 +11,7 @@ from rampwise.flights.cleaning import clean_key, cleaned
 from rampwise.flights.requests import remark_key
 from rampwise.functions.columns import literal_rows, quoted, sums
 from rampwise.functions.parsing import local_time, number_or_null
-from rampwise.operators.joins import join_on, stack
+from rampwise.operators.joins import join_on, union
 from rampwise.schema import DATE, DAY, FLIGHT_KEY, RECEIVED_AT, SEATS
 from rampwise.sources.scratch import materialize
 from rampwise.sources.tables import Feeds
@@ -51,7 +51,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "table_name string, column_name string, cells int",
     )
     place = ["table_name", "column_name"]
-    values = stack(*cells, placeholders).groupBy(*place, "value").agg(*sums(["cells"]))
+    values = union(*cells, placeholders).groupBy(*place, "value").agg(*sums(["cells"]))
 
     name, is_null = F.col("column_name"), F.col("value").isNull()
     unparsed = F.when(name.endswith("_local"), local_time("value").isNull()).when(
@@ -82,7 +82,7 @@ def orphan_checks(feeds: Feeds) -> tuple[DataFrame, dict[str, DataFrame]]:
     ):
         marked = (keyed[feed].select(*keys, F.lit(1).alias(feed)) for feed in compared)
         checked = " OR ".join(f"{feed} > 0" for feed, _ in checks.values())
-        sizes = materialize(stack(*marked).groupBy(*keys).agg(*sums(compared)).where(checked))
+        sizes = materialize(union(*marked).groupBy(*keys).agg(*sums(compared)).where(checked))
         for check, (feed, fails) in checks.items():
             outcomes.append(
                 sizes.where(f"{feed} > 0").selectExpr(
@@ -96,7 +96,7 @@ def orphan_checks(feeds: Feeds) -> tuple[DataFrame, dict[str, DataFrame]]:
                 failed_keys = sizes.where(f"{feed} > 0 AND {fails}").select(*keys)
                 rows = _rows_with_keys(getattr(feeds, feed), failed_keys, keys)
                 orphans[feed] = rows.withColumn("check_name", F.lit(check))
-    per_day = stack(*outcomes).groupBy("check_name", DAY)
+    per_day = union(*outcomes).groupBy("check_name", DAY)
     return per_day.agg(*sums(["checked_rows", "failed_rows"])), orphans
 
 
@@ -116,7 +116,7 @@ def repeat_inflation(bookings: DataFrame, bags: DataFrame) -> DataFrame:
         "IF(is_transfer, copies, 0) AS transfer_bags",
         "bigint(is_transfer) AS transfer_bags_once",
     )
-    rows = stack(booked, checked_in)
+    rows = union(booked, checked_in)
     per_flight = rows.groupBy(*FLIGHT_KEY).agg(*sums(rows.drop(*FLIGHT_KEY).columns))
     return per_flight.where("extra_booking_rows > 0 OR extra_bag_rows > 0")
 

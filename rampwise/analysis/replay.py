@@ -11,7 +11,7 @@ from rampwise.flights.features import with_features
 from rampwise.flights.requests import REQUEST_COUNTS, count_requests, remark_key
 from rampwise.flights.scoring import score_flights
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import join_on, stack
+from rampwise.operators.joins import join_on, union
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import (
     BAG_TAG,
@@ -37,7 +37,7 @@ def scores_before_departure(
     """Each flight's score from what had arrived `lead_minutes` before it left, and its final class.
 
     Every flight is looked at twice, at its cutoff and at the end of time, and the two views are
-    scored side by side from one pass over the feeds.
+    scored side by side, so the feeds are not rolled up a second time.
     """
     early = f"{SCHEDULED_DEPARTURE} - INTERVAL {lead_minutes} MINUTES"
     views = clean_flights(feeds.flights).selectExpr(
@@ -96,7 +96,8 @@ def _with_measures_at_cutoff(views: DataFrame, arrivals: list[DataFrame]) -> Dat
         .agg(*sums(name for name in _MEASURES if name in rows.columns))
         for rows in arrivals
     )
-    timeline = stack(views.drop(*_MEASURES), *gains).fillna(0, _MEASURES)
+    merged = union(*gains).groupBy(*FLIGHT_KEY, "cutoff").agg(*sums(_MEASURES))
+    timeline = union(views.drop(*_MEASURES), merged).fillna(0, _MEASURES)
     # Gains have no row_id, so they sort before the views with the same cutoff.
     order = [F.col("cutoff"), F.col(ROW_ID)]
     so_far = {f"_{name}": RunningTotal(F.col(name)) for name in _MEASURES}

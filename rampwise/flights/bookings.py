@@ -12,7 +12,7 @@ from rampwise.flights.cleaning import clean_flights, clean_key
 from rampwise.functions import parsing
 from rampwise.functions.columns import named, sums
 from rampwise.functions.measures import clipped_ratio
-from rampwise.operators.joins import join_on, stack, with_aggregates
+from rampwise.operators.joins import join_on, union, with_aggregates
 from rampwise.schema import DATE, FLIGHT_KEY, LOCATOR, ROW_ID, SEATS, require_columns
 
 # The names under which feeds send each booking field, in order of preference.
@@ -117,7 +117,7 @@ def booking_rollup(bookings: DataFrame) -> DataFrame:
 
 def combined_load(flights: DataFrame, own: DataFrame, partner: DataFrame) -> DataFrame:
     """Each flight's load from two booking feeds together, and whether it is oversold."""
-    rows = stack(
+    rows = union(
         *(
             booking_measures(feed).withColumnRenamed("total_pax", measure)
             for measure, feed in (("own_pax", own), ("partner_pax", partner))

@@ -9,7 +9,7 @@ from rampwise.flights.bookings import FALLBACKS, PASSENGER_MEASURES, booking_mea
 from rampwise.flights.cleaning import clean_flights
 from rampwise.flights.requests import REQUEST_COUNTS, attach_requests, can_match
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import join_on, stack
+from rampwise.operators.joins import join_on, union
 from rampwise.schema import FLIGHT_KEY, require_columns
 from rampwise.sources.tables import Feeds
 
@@ -19,10 +19,10 @@ MEASURES = (*PASSENGER_MEASURES, "pnr_count", *REQUEST_COUNTS, *BAG_COUNTS)
 def sum_per_flight(*shares: DataFrame) -> DataFrame:
     """Add up tables that each hold shares of some measures, to one row per flight key.
 
-    Stacking the feeds into one aggregation takes the place of a join per feed, and no feed can
+    One aggregation over their union takes the place of a join per feed, and no feed can
     multiply another.
     """
-    rows = stack(*shares)
+    rows = union(*shares)
     present = [name for name in (*MEASURES, *FALLBACKS.values()) if name in rows.columns]
     return rows.groupBy(*FLIGHT_KEY).agg(*sums(present))
 
@@ -31,13 +31,13 @@ def flight_totals(feeds: Feeds) -> DataFrame:
     """The measures of every flight key that has bookings or bags, whether or not it is flown.
 
     The legs serve both the booking count and the remark match. Each feed shrinks to flights before
-    the two are stacked, which keeps the rows of the large shuffles narrow.
+    the two are united, which keeps the rows of the large shuffles narrow.
     """
     rollups = []
     if feeds.bookings is not None:
         legs = leg_totals(booking_measures(feeds.bookings))
         if can_match(legs, feeds.remarks):
-            legs = attach_requests(legs, feeds.remarks)
+            legs = attach_requests(legs, feeds.bookings, feeds.remarks)
         rollups.append(sum_per_flight(legs))
     if feeds.bags is not None:
         rollups.append(bag_rollup(feeds.bags))

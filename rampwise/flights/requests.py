@@ -16,7 +16,6 @@ from rampwise.schema import (
     REQUEST_TEXT,
     require_columns,
 )
-from rampwise.sources.scratch import materialize
 
 # IATA service request codes by category.
 CATEGORY_CODES = {
@@ -72,21 +71,25 @@ def booking_legs(bookings: DataFrame) -> DataFrame:
     return feed.select(*leg_key(feed)).distinct()
 
 
-def attach_requests(legs: DataFrame, remarks: DataFrame) -> DataFrame:
-    """Add to each leg the counts of the remarks that name it.
+def attach_requests(legs: DataFrame, bookings: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Add to each of the `legs` of `bookings` the counts of the remarks that name it.
 
-    Remarks are counted first, so a leg meets at most one row. Matched by locator alone, a seat
-    block has a leg on most flights, and its legs are salted.
+    Remarks are counted first, so a leg meets at most one row. Without the flight number or the
+    date to match on, a seat block is one key with a leg on most flights, and its legs are salted.
     """
     keys, counts = remark_key(remarks), count_requests(remarks)
     if len(keys) == len(REMARK_KEY):
         matched = join_on(legs, counts, keys)
     else:
-        matched = salted_lookup(materialize(legs), counts, keys, spread_by=FLIGHT_KEY)
+        matched = salted_lookup(legs, counts, keys, FLIGHT_KEY, canonical_bookings(bookings))
     return matched.fillna(0, ["remark_rows", *REQUEST_COUNTS])
 
 
+def leg_requests(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Each booking leg with the counts of its remarks and requests."""
+    return attach_requests(booking_legs(bookings), bookings, remarks)
+
+
 def request_rollup(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     """Requests per booked flight key, in total and by category."""
-    legs = attach_requests(booking_legs(bookings), remarks)
-    return legs.groupBy(*FLIGHT_KEY).agg(*sums(REQUEST_COUNTS))
+    return leg_requests(bookings, remarks).groupBy(*FLIGHT_KEY).agg(*sums(REQUEST_COUNTS))

@@ -10,7 +10,7 @@ from rampwise.analysis.operations import COHORTS, cohort_figures, load_figures,
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.functions.columns import literal_rows, named
 from rampwise.jobs.scored_table import read_scored
-from rampwise.operators.joins import stack
+from rampwise.operators.joins import union
 from rampwise.schema import DEPARTURE_DELAY, DESTINATION, GROUND_TIME, MINIMUM_TURN, SCORE
 
 logger = logging.getLogger(__name__)
@@ -50,4 +50,4 @@ def headline_numbers(scored: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
     if available("top_destination", [DESTINATION, SCORE]):
         top = top_destinations(scored).drop("flights").withColumnRenamed("avg_difficulty", "figure")
         parts.append(top.withColumn("metric", F.lit("top_destination")))
-    return stack(*parts)
+    return union(*parts)

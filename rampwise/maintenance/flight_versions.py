@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rampwise.flights.cleaning import clean_flights, cleaned, distinct_flights
 from rampwise.functions.columns import column
-from rampwise.operators.joins import stack
+from rampwise.operators.joins import union
 from rampwise.operators.ordered import Neighbour, RunningTotal, scan_groups
 from rampwise.schema import DATE, DAY, FLIGHT_KEY, ROW_ID
 from rampwise.session import run_together
@@ -43,7 +43,7 @@ def merge_updates(commit: Commit, updates: DataFrame) -> list[str]:
 
     def merge() -> None:
         if days:
-            winners = _winners(stack(commit.read(FLIGHT_VERSIONS, days), versions))
+            winners = _winners(union(commit.read(FLIGHT_VERSIONS, days), versions))
             commit.replace_partitions(FLIGHT_VERSIONS, winners, DATE, days)
 
     run_together(
@@ -73,7 +73,7 @@ def current_flights(store: Snapshot, days: Collection[str] | None = None) -> Dat
 
 def version_history(flights: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of every flight, numbered, with the period in which it was valid."""
-    entries = stack(_base_versions(flights), _update_versions(updates).distinct())
+    entries = union(_base_versions(flights), _update_versions(updates).distinct())
     scans = {
         "version_no": RunningTotal((~F.col("cancelled")).cast("long")),
         "valid_to": Neighbour(F.col("updated_at"), later=True),

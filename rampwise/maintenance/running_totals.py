@@ -8,18 +8,24 @@ can change which of them applies.
 
 from collections.abc import Collection
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.flights.bags import flag_transfers
-from rampwise.flights.bookings import FALLBACKS, apply_fallbacks, booking_amounts
+from rampwise.flights.bookings import (
+    FALLBACKS,
+    apply_fallbacks,
+    booking_amounts,
+    canonical_bookings,
+)
 from rampwise.flights.cleaning import clean_flights, clean_key
 from rampwise.flights.master import attach_totals, sum_per_flight
-from rampwise.flights.requests import REMARK_KEY, booking_legs, count_requests
-from rampwise.operators.joins import join_on, stack
+from rampwise.flights.requests import REMARK_KEY, count_requests
+from rampwise.operators.joins import join_on, union
 from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, has_columns, require_columns
-from rampwise.session import run_together
+from rampwise.session import run_together, task_rows
 from rampwise.sources.store import Commit, Store, partitions_of
 
 FLIGHTS = "flights"
@@ -66,13 +72,13 @@ def merge_load(
     bookings.
     """
     dates = (clean_key(rows.select(DATE)) for rows in (bookings, bags, remarks) if rows is not None)
-    days = partitions_of(stack(*dates), DATE)
+    days = partitions_of(union(*dates), DATE)
     steps = []
     if bookings is not None:
         steps.append(partial(_booking_gains, commit, days, bookings, remarks))
     if bags is not None:
         steps.append(partial(_bag_gains, commit, days, bags))
-    gains = stack(*run_together(commit.spark, *steps))
+    gains = union(*map(sum_per_flight, chain(*run_together(commit.spark, *steps))))
     totals = sum_per_flight(commit.read_or_empty(KEY_TOTALS, days, like=gains), gains)
     commit.replace_partitions(KEY_TOTALS, totals, DATE, days)
     return days
@@ -80,37 +86,49 @@ def merge_load(
 
 def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> DataFrame:
     """Remember the legs not seen before, and return them with what each adds to `pnr_count`."""
-    new_legs = _record_unseen(commit, SEEN_LEGS, booking_legs(bookings), days)
+    legs = canonical_bookings(bookings).select(*FLIGHT_KEY, LOCATOR)
+    new_legs = _record_unseen(commit, SEEN_LEGS, legs, days)
     return new_legs.withColumn("pnr_count", F.col(LOCATOR).isNotNull().cast("long"))
 
 
 def _booking_gains(
     commit: Commit, days: Collection[str], bookings: DataFrame, remarks: DataFrame | None
-) -> DataFrame:
-    new_legs = record_legs(commit, bookings, days)
-    gains = [booking_amounts(bookings), new_legs]
-    if remarks is not None:
-        require_columns(remarks, REMARK_KEY, "a remark feed that is merged by day")
-        counts = count_requests(remarks).where("ssr_total > 0")
-        earlier_requests = commit.read_or_empty(SEEN_REQUESTS, days, like=counts)
-        new_requests = commit.append(SEEN_REQUESTS, counts, DATE)
-        gains += [
-            join_on(new_legs.drop("pnr_count"), earlier_requests, REMARK_KEY, "inner"),
-            join_on(commit.read(SEEN_LEGS, days), new_requests, REMARK_KEY, "inner"),
-        ]
-    return stack(*gains)
-
-
-def _bag_gains(commit: Commit, days: Collection[str], bags: DataFrame) -> DataFrame:
+) -> list[DataFrame]:
+    record_new_legs = partial(record_legs, commit, bookings, days)
+    if remarks is None:
+        return [booking_amounts(bookings), record_new_legs()]
+
+    require_columns(remarks, REMARK_KEY, "a remark feed that is merged by day")
+    counts = count_requests(remarks).where("ssr_total > 0")
+    earlier_requests = commit.read_or_empty(SEEN_REQUESTS, days, like=counts)
+    new_legs, new_requests = run_together(
+        commit.spark, record_new_legs, partial(commit.append, SEEN_REQUESTS, counts, DATE)
+    )
+    # Each pair of leg and request is counted in the load that brings the later of the two.
+    return [
+        booking_amounts(bookings),
+        new_legs,
+        join_on(new_legs.drop("pnr_count"), earlier_requests, REMARK_KEY, "inner"),
+        join_on(commit.read(SEEN_LEGS, days), new_requests, REMARK_KEY, "inner"),
+    ]
+
+
+def _bag_gains(commit: Commit, days: Collection[str], bags: DataFrame) -> list[DataFrame]:
     flagged = flag_transfers(bags)
-    tags = flagged.select(*FLIGHT_KEY, BAG_TAG).where(F.col(BAG_TAG).isNotNull()).distinct()
-    return stack(
+    tags = flagged.select(*FLIGHT_KEY, BAG_TAG).where(F.col(BAG_TAG).isNotNull())
+    return [
         _record_unseen(commit, SEEN_TAGS, tags, days).withColumn("total_bags", F.lit(1)),
         flagged.where("is_transfer").select(*FLIGHT_KEY, F.lit(1).alias("transfer_bags")),
-    )
+    ]
 
 
 def _record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:
-    """Append those of the distinct `rows` that the table does not hold yet, and return them."""
+    """Append the distinct `rows` that the table does not hold yet, and return them."""
     seen = commit.read_or_empty(name, days, like=rows)
-    return commit.append(name, join_on(rows, seen, rows.columns, "anti"), DATE)
+    if name in commit and rows.count() <= task_rows(commit.spark):
+        # A small load filters the stored days where they lie, so they are not shuffled.
+        seen = join_on(seen, F.broadcast(rows), rows.columns, "semi")
+    # One aggregation does the work of a distinct and an anti join.
+    sightings = union(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
+    unseen = sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
+    return commit.append(name, unseen, DATE)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rampwise.flights.requests import CATEGORY_FLAGS, flag_requests
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import stack
+from rampwise.operators.joins import union
 from rampwise.schema import REQUEST_TEXT
 from rampwise.sources.store import Store
 
@@ -48,7 +48,7 @@ def categorize_uncoded(remarks: DataFrame, labels: DataFrame, store: Store) -> D
         model = PipelineModel.load(store.paths(CATEGORY_MODEL)[0])
 
     uncoded = flag_requests(remarks).where(f"is_request AND NOT ({' OR '.join(CATEGORY_FLAGS)})")
-    occurrences = stack(
+    occurrences = union(
         uncoded.select(REQUEST_TEXT, F.lit(1).alias("remark_rows")),
         usable.where(held_out).select(REQUEST_TEXT, F.lit(1).alias("held_out_rows")),
     )

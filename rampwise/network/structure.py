@@ -8,7 +8,7 @@ from rampwise.flights.cleaning import clean_flights, distinct_flights
 from rampwise.flights.features import with_delays
 from rampwise.functions.columns import named, sums
 from rampwise.operators.graphs import connected_components, longest_paths, page_rank
-from rampwise.operators.joins import stack, with_aggregates
+from rampwise.operators.joins import union, with_aggregates
 from rampwise.schema import (
     ARRIVAL_DELAY,
     DEPARTURE_DELAY,
@@ -26,7 +26,7 @@ def delay_cascades(flights: DataFrame, aircraft: DataFrame, passengers: DataFram
     A link passes delay on if its inbound flight left and arrived late, and its outbound flight,
     scheduled later, left late too.
     """
-    links = stack(
+    links = union(
         aircraft.select("inbound_row_id", ROW_ID).toDF("src", "dst"),
         passengers.select("inbound_row_id", "outbound_row_id").toDF("src", "dst"),
     )
@@ -58,7 +58,7 @@ def connection_groups(flights: DataFrame, passengers: DataFrame) -> DataFrame:
     ties = materialize(
         passengers.selectExpr("inbound_row_id AS src", "outbound_row_id AS dst", "at_risk")
     )
-    facts = stack(
+    facts = union(
         distinct_flights(flights).select(ROW_ID, F.col(ROW_ID).alias("group_id")),
         connected_components(ties).toDF(ROW_ID, "group_id"),
         ties.where("at_risk").select(F.col("src").alias(ROW_ID), "at_risk"),
@@ -78,7 +78,7 @@ def station_centrality(bookings: DataFrame) -> DataFrame:
         .agg(F.sum("total_pax").alias("weight"))
         .where("weight > 0")
     )
-    facts = stack(
+    facts = union(
         flows.select("src", "weight").toDF("station", "pax_out"),
         flows.select("dst", "weight").toDF("station", "pax_in"),
         page_rank(flows).toDF("station", "centrality"),

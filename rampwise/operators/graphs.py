@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.operators.joins import stack, with_aggregates
+from rampwise.operators.joins import union, with_aggregates
 from rampwise.operators.ranking import with_places
 from rampwise.session import task_edges
 from rampwise.sources.scratch import materialize
@@ -98,7 +98,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         .selectExpr("node", "0L AS depth", "node AS source")
     )
     if edges.count() <= limit:
-        return stack(sources, _follow(edges.withColumn("block", F.lit(0)), sources))
+        return union(sources, _follow(edges.withColumn("block", F.lit(0)), sources))
 
     numbered = with_places(edges, [F.col("dst_time"), F.col("dst"), F.col("src")])
     blocks = materialize(numbered.withColumn("block", F.expr(f"(place - 1) div {limit}")))
@@ -109,7 +109,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         before = known.selectExpr("*", "depth AS old_depth", "source AS old_source")
         unchanged = "max(depth) <=> max(old_depth) AND min(source) <=> min(old_source)"
         known = materialize(
-            stack(before, reached)
+            union(before, reached)
             .groupBy("node")
             .agg(
                 F.max("depth").alias("depth"),
@@ -170,7 +170,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     for _ in range(steps):
         passed_on = (F.col("visits") * F.col("share") * damping).alias("visits")
         arrivals = moves.join(visits, "node").select(F.col("dst").alias("node"), passed_on)
-        summed = stack(jumps, arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
+        summed = union(jumps, arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
         visits = materialize(summed)
     totalled = with_aggregates(visits, [], {"total": F.sum("visits")})
     return totalled.selectExpr("node", "visits / total AS rank")

@@ -10,7 +10,10 @@ from rampwise.functions.columns import named, quoted
 from rampwise.session import task_rows
 from rampwise.sources.scratch import materialize
 
-MAX_HOT_KEYS = 1_000
+# Bounds the broadcast list of salted keys. Any further hot keys are left to adaptive execution.
+MAX_HOT_KEYS = 10_000
+# How many rows of a group that just fills a task are expected in a measuring sample.
+PROBES_PER_TASK = 400
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,7 +27,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
-def stack(*parts: DataFrame) -> DataFrame:
+def union(*parts: DataFrame) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
@@ -48,25 +51,34 @@ def with_aggregates(
     return rows.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The groups that would fill a task, with the `_tasks` they need, estimated from a sample."""
+    limit = task_rows(rows.sparkSession)
+    rate = min(1.0, PROBES_PER_TASK / limit)
+    sample = rows.select(*keys).sample(rate, seed=0)
+    sizes = sample.groupBy(*keys).agg((F.count("*") / (rate * limit)).alias("_tasks"))
+    # A margin of a quarter is five standard deviations of the sampling error.
+    return sizes.where(F.col("_tasks") > 0.75)
+
+
 def salted_lookup(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    sized_from: DataFrame,
 ) -> DataFrame:
     """Left join with a table of one row per key, for a left side that is known to have hot keys.
 
     The rows of a hot key are dealt over as many salts as its size needs, by their `spread_by`
-    columns, and its one right row is repeated per salt. `left` is read several times.
+    columns, and its one right row is repeated per salt. Sizes are sampled from `sized_from`, which
+    should be cheaper to read than `left`. They affect only the balance, never the result.
     """
-    sizes = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    limit = task_rows(left.sparkSession)
-    hot = F.broadcast(
-        sizes.where(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("_rows") / limit).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    hottest = large_groups(sized_from, keys).orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(materialize(hottest))
+    salts = F.coalesce(F.ceil("_tasks"), F.lit(1))
     dealt = join_on(left, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = join_on(right, hot, keys).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return join_on(dealt.drop("_salts"), repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    return join_on(dealt.drop("_tasks"), repeated.drop("_tasks"), [*keys, "_salt"]).drop("_salt")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rampwise.operators.joins import join_on
+from rampwise.operators.joins import join_on, large_groups
 from rampwise.session import task_rows
 from rampwise.sources.scratch import materialize
 
@@ -21,8 +21,6 @@ from rampwise.sources.scratch import materialize
 MAX_CUTS = 100_000
 # Sampled cuts make slices of uneven length, so their mean is set well below a task's allowance.
 SLICES_PER_TASK = 8
-# How many rows of a group that just fills a task are expected in the measuring sample.
-PROBES_PER_TASK = 400
 
 
 @dataclass(frozen=True)
@@ -40,14 +38,10 @@ class Grouping:
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Find whether a group is too large for one task. `rows` should be a stored table."""
-    limit = task_rows(rows.sparkSession)
     table_rows = rows.count()
-    oversized = table_rows > limit
+    oversized = table_rows > task_rows(rows.sparkSession)
     if oversized and keys:
-        rate = min(1.0, PROBES_PER_TASK / limit)
-        sampled_sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-        # A quarter below the expected count is five standard deviations of the sampling error.
-        oversized = not sampled_sizes.where(F.col("count") > 0.75 * rate * limit).isEmpty()
+        oversized = not large_groups(rows, keys).isEmpty()
     return Grouping(tuple(keys), table_rows, oversized)
 
 

@@ -11,7 +11,7 @@ from rampwise.jobs.export import EXPORT, export_scores
 from rampwise.jobs.full_run import HEADLINES, RunStopped, run_all, stop_after
 from rampwise.jobs.headlines import run_headlines
 from rampwise.jobs.score import SCORED_TABLE
-from rampwise.operators.joins import stack
+from rampwise.operators.joins import union
 from rampwise.plans.inputs import features_of, scores_of
 from rampwise.schema import FLIGHT_KEY, SCHEDULED_DEPARTURE, SCORE
 from rampwise.sources.scratch import materialize
@@ -63,7 +63,7 @@ def full_run_with_restart(
             run_all(feeds, airports, Store(spark, out_dir), "drill", progress=stop_after(step))
     outputs = Store(spark, out_dir)
     run_all(feeds, airports, outputs, "drill")
-    return stack(
+    return union(
         *(
             outputs.read(name).agg(
                 F.lit(name).alias("output_name"),

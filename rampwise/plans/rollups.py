@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.flights import bags, bookings, cleaning, master, requests
-from rampwise.operators.joins import stack
+from rampwise.operators.joins import union
 from rampwise.schema import FLIGHT_KEY, LOCATOR, RECEIVED_AT, REQUEST_TEXT, ROW_ID
 from rampwise.sources.tables import read_feeds, read_table, read_tables
 
@@ -31,7 +31,7 @@ def conform_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
         bookings.booking_measures(feed).withColumn("source", F.lit(name))
         for name, feed in zip(names, read_tables(spark, data_dir, *names))
     )
-    return stack(*feeds).select("source", LOCATOR, *FLIGHT_KEY, *bookings.PASSENGER_MEASURES)
+    return union(*feeds).select("source", LOCATOR, *FLIGHT_KEY, *bookings.PASSENGER_MEASURES)
 
 
 def pnr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ def booking_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_leg_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assistance list: each booking leg with the counts of its remarks and requests."""
-    remarks = read_table(spark, data_dir, "remarks")
-    return requests.attach_requests(booking_legs(spark, data_dir), remarks)
+    return requests.leg_requests(*read_tables(spark, data_dir, "bookings", "remarks"))
 
 
 def ssr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rampwise.analysis.operations import COHORTS
 from rampwise.flights.bags import flag_transfers
-from rampwise.operators.joins import stack
+from rampwise.operators.joins import union
 from rampwise.schema import BAG_TAG, DATE, DAY, FLIGHT_KEY, ORIGIN, RECEIVED_AT
 from rampwise.session import run_together
 from rampwise.sources.store import Commit, Store, partitions_of
@@ -35,7 +35,7 @@ def start_bag_dedup(bags: DataFrame, store: Store, interval: str | None = None)
         )
         days = partitions_of(sightings, DATE)
         merged = (
-            stack(commit.read_or_empty(TAGGED_BAGS, days, like=sightings), sightings)
+            union(commit.read_or_empty(TAGGED_BAGS, days, like=sightings), sightings)
             .groupBy(*key)
             .agg(
                 F.sum("messages").alias("messages"),

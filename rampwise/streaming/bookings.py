@@ -10,7 +10,7 @@ from rampwise.flights.cleaning import distinct_flights
 from rampwise.flights.requests import REQUEST_COUNTS
 from rampwise.functions.columns import sums
 from rampwise.maintenance.running_totals import KEY_TOTALS, merge_load, record_legs
-from rampwise.operators.joins import join_on, stack
+from rampwise.operators.joins import join_on, union
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import DATE, FLIGHT_KEY, RECEIVED_AT, SEATS
 from rampwise.sources.scratch import materialize
@@ -35,7 +35,7 @@ def start_booking_rollup(
         earlier = commit.read_or_empty(BOOKING_TOTALS, days, like=amounts)
         latest = F.max("last_received_at").alias("last_received_at")
         totals = (
-            stack(earlier, amounts, record_legs(commit, batch, days))
+            union(earlier, amounts, record_legs(commit, batch, days))
             .groupBy(*FLIGHT_KEY)
             .agg(*sums([*BOOKING_AMOUNTS, "pnr_count"]), latest)
         )
@@ -65,7 +65,7 @@ def start_remark_match(
         merge_load(commit, bookings=rows_of("booking"), remarks=rows_of("remark"))
 
     feeds = {"booking": bookings, "remark": remarks}
-    both = stack(*(rows.select(F.struct("*").alias(feed)) for feed, rows in feeds.items()))
+    both = union(*(rows.select(F.struct("*").alias(feed)) for feed, rows in feeds.items()))
     return start_sink(both, store, "remark_match", add_batch, interval)
 
 
@@ -96,7 +96,7 @@ def start_oversale_alerts(
         seats = join_on(commit.read(_SEATS_ON_SALE, days), changed, FLIGHT_KEY, "semi")
         revised = _alerts(commit.read(_SALES, days), seats)
         earlier = commit.read_or_empty(OVERSALE_ALERTS, days, like=revised)
-        alerts = stack(join_on(earlier, changed, FLIGHT_KEY, "anti"), revised)
+        alerts = union(join_on(earlier, changed, FLIGHT_KEY, "anti"), revised)
         commit.replace_partitions(OVERSALE_ALERTS, alerts, DATE, days)
 
     return start_sink(bookings, store, "oversale_alerts", add_batch, interval)

@@ -81,7 +81,7 @@ def test_salting_changes_no_match(spark, rows, records, either_plan):
     lookup = spark.createDataFrame(list(colours.items()), "team string, colour string")
     expected = [(*record, colours.get(record[1])) for record in records]
     assert_same_rows(join_on(rows, lookup, ["team"]).collect(), expected)
-    assert_same_rows(salted_lookup(rows, lookup, ["team"], ["row_id"]).collect(), expected)
+    assert_same_rows(salted_lookup(rows, lookup, ["team"], ["row_id"], rows).collect(), expected)
 
 
 def test_only_a_large_group_makes_a_large_table_oversized(spark, set_conf):

@@ -11,7 +11,6 @@ from rampwise.operators.joins import salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import FLIGHT_KEY
 from rampwise.session import TASK_ROWS_SETTING
-from rampwise.sources.scratch import materialize
 from rampwise.sources.tables import read_feeds, read_tables
 from tests.support import physical_plan
 
@@ -50,8 +49,8 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark, set_conf):
 
 def test_a_hot_key_is_looked_up_by_many_tasks(spark, set_conf):
     spread_over_many_tasks(set_conf)
-    rows = materialize(skewed_rows(spark))
-    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], spread_by=["id"])
+    rows = skewed_rows(spark)
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], ["id"], sized_from=rows)
     assert largest_task_share(joined) < 0.15
 
 
