@@ -12,7 +12,6 @@ from rampwise.functions.columns import column, named, quoted
 from rampwise.functions.measures import quantile_position
 from rampwise.operators.distributions import frequent_values
 from rampwise.operators.joins import join_on, union
-from rampwise.operators.ordered import count_below
 from rampwise.schema import (
     BAG_TAG,
     DATE,
@@ -145,14 +144,27 @@ def _with_approximate_ranks(flights: DataFrame, features: Sequence[str]) -> Data
     ranked = join_on(flights, materialize(per_day), [DAY])
     for day, name in zip(summaries, features):
         value, ladder = quoted(name), f"{day}.ladder"
-        ranked = count_below(ranked, "_below", ladder, value, LADDER_RUNGS)
-        ranked = count_below(ranked, "_up_to", ladder, value, LADDER_RUNGS, or_equal=True)
+        ranked = _count_rungs(ranked, "_below", ladder, f"< {value}")
+        ranked = _count_rungs(ranked, "_up_to", ladder, f"<= {value}")
         middle = f"(_below + _up_to) / {2 * LADDER_RUNGS} + 0.5D / {day}.size"
         rank = f"CASE WHEN {day}.constant THEN 0.0D WHEN {value} IS NOT NULL THEN {middle} END"
         ranked = ranked.withColumn(rank_column(name), F.expr(rank))
     return ranked
 
 
+def _count_rungs(rows: DataFrame, name: str, ladder: str, test: str) -> DataFrame:
+    """Add how many leading rungs pass the test, by a binary search of one projection per step.
+
+    A higher-order function would leave generated code, and the ladders would be copied per row.
+    """
+    found = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(LADDER_RUNGS.bit_length())):
+        reach = f"{name} + {2**power}"
+        step = f"IF(try_element_at({ladder}, {reach}) {test}, {reach}, {name})"
+        found = found.withColumn(name, F.expr(step))
+    return found
+
+
 def _class_cuts(stepped: DataFrame, quantiles: tuple[float, float]) -> DataFrame:
     """Per day, the steps that hold its two cut scores. The score range bounds a day's steps."""
     day = Window.partitionBy(DAY)

@@ -10,7 +10,7 @@ from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.functions.columns import column, quoted
 from rampwise.functions.measures import quantile_position
 from rampwise.functions.parsing import number_or_null
-from rampwise.operators.ordered import Grouping, RunningTotal, measure_groups, scan_measured
+from rampwise.operators.ordered import Grouping, measure_groups, with_row_numbers
 from rampwise.operators.ranking import with_group_aggregates, with_percent_ranks
 from rampwise.schema import CLASS, DAY, DIFFICULT, EASY, MEDIUM, RANK, ROW_ID, SCORE
 from rampwise.sources.scratch import materialize
@@ -97,9 +97,8 @@ def with_standing(
     order = [score.isNull(), -score]
     for name in ties_by:
         order += [F.isnull(name), F.col(name)]
-    counter = {RANK: RunningTotal(F.lit(1))}
-    ranked = scan_measured(grouping.prepare(scored), grouping, order, counter)
-    sized = with_group_aggregates(grouping.prepare(ranked), grouping, {"_scores": F.count(score)})
+    ranked = with_row_numbers(scored, grouping, order, RANK)
+    sized = with_group_aggregates(ranked, grouping, {"_scores": F.count(score)})
 
     size = F.col("_scores")
     low, high = (quantile_position(quantile, size) for quantile in quantiles)

@@ -10,8 +10,8 @@ from rampwise.functions.columns import named, quoted
 from rampwise.session import task_rows
 from rampwise.sources.scratch import materialize
 
-# Bounds the broadcast list of salted keys. Any further hot keys are left to adaptive execution.
-MAX_HOT_KEYS = 10_000
+# Bounds the broadcast list of hot groups. A group that misses it holds under 1 in this many rows.
+MAX_HOT_GROUPS = 20_000
 # How many rows of a group that just fills a task are expected in a measuring sample.
 PROBES_PER_TASK = 400
 
@@ -51,14 +51,14 @@ def with_aggregates(
     return rows.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
 
 
-def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The groups that would fill a task, with the `_tasks` they need, estimated from a sample."""
     limit = task_rows(rows.sparkSession)
     rate = min(1.0, PROBES_PER_TASK / limit)
     sample = rows.select(*keys).sample(rate, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / (rate * limit)).alias("_tasks"))
     # A margin of a quarter is five standard deviations of the sampling error.
-    return sizes.where(F.col("_tasks") > 0.75)
+    return sizes.where(F.col("_tasks") > 0.75).orderBy(F.desc("_tasks")).limit(MAX_HOT_GROUPS)
 
 
 def salted_lookup(
@@ -74,8 +74,7 @@ def salted_lookup(
     columns, and its one right row is repeated per salt. Sizes are sampled from `sized_from`, which
     should be cheaper to read than `left`. They affect only the balance, never the result.
     """
-    hottest = large_groups(sized_from, keys).orderBy(F.desc("_tasks")).limit(MAX_HOT_KEYS)
-    hot = F.broadcast(materialize(hottest))
+    hot = F.broadcast(materialize(hot_groups(sized_from, keys)))
     salts = F.coalesce(F.ceil("_tasks"), F.lit(1))
     dealt = join_on(left, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     repeated = join_on(right, hot, keys).withColumn(

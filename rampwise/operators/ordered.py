@@ -1,26 +1,26 @@
-"""Running totals and neighbours within ordered groups of any size.
+"""Row numbers, running totals and neighbours within ordered groups of any size.
 
 A window hands each group to one task. That is the cheapest plan while groups are small, and the
 bottleneck once a day, an aircraft or a placeholder tag holds a large share of the table. So groups
-are measured first. If one is too large, the groups are cut into consecutive slices at sampled
-positions, the window runs per slice, and each slice is given what the slices before and after it
-contribute. Both plans return the same rows, wherever the cuts fall.
+are measured first. Those that are too large are range partitioned into consecutive slices, each
+slice is worked on by itself, and then given what the other slices of its group contribute. Both
+plans return the same rows, wherever the slices end.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rampwise.operators.joins import join_on, large_groups
+from rampwise.operators.joins import hot_groups, join_on, union
 from rampwise.session import task_rows
 from rampwise.sources.scratch import materialize
 
-# Bounds the two broadcast tables of the sliced plan; beyond it, slices grow instead.
-MAX_CUTS = 100_000
-# Sampled cuts make slices of uneven length, so their mean is set well below a task's allowance.
-SLICES_PER_TASK = 8
+# Beyond this many, slices grow instead of multiplying.
+MAX_SLICES = 20_000
 
 
 @dataclass(frozen=True)
@@ -41,10 +41,26 @@ def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     table_rows = rows.count()
     oversized = table_rows > task_rows(rows.sparkSession)
     if oversized and keys:
-        oversized = not large_groups(rows, keys).isEmpty()
+        oversized = not hot_groups(rows, keys).isEmpty()
     return Grouping(tuple(keys), table_rows, oversized)
 
 
+class Scan(Protocol):
+    """A figure per row that can be put together from slices of the row's group."""
+
+    def along(self, keys: Sequence[str], order: Sequence[Column]) -> Column:
+        """The figure from the rows that share `keys`."""
+
+    def of_slice(self, position: Column) -> Column:
+        """Aggregate: what a slice passes on. `position` rises in the order of its rows."""
+
+    def from_other_slices(self, summary: Column, keys: Sequence[str], slice_no: Column) -> Column:
+        """What a slice receives, from a table with one `summary` per slice."""
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        """The final figure, from that within the slice and what the slice received."""
+
+
 @dataclass(frozen=True, eq=False)
 class RunningTotal:
     """The sum of a non-null value from the group's first row up to and including this one."""
@@ -101,56 +117,40 @@ def scan_groups(
 def scan_measured(
     rows: DataFrame, grouping: Grouping, order: Sequence[Column], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    """`scan_groups` for rows that are already measured. Oversized groups are read three times.
-
-    `order` must tell the rows of a group apart.
-    """
+    """`scan_groups` for rows that are stored and measured. `order` must leave no ties."""
     keys = grouping.keys
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumns({name: scan.along(keys, order) for name, scan in scans.items()})
+
     if not grouping.oversized:
-        return rows.withColumns({name: scan.along(keys, order) for name, scan in scans.items()})
-
-    position = F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(order)))
-    sliced = _with_slice_numbers(rows, grouping, position)
-    slice_keys = [*keys, "_slice"]
-    carries = {name: f"_carry_{place}" for place, name in enumerate(scans)}
-    summaries = (
-        sliced.where("_is_cut")
-        .groupBy(*slice_keys)
-        .agg(*(scan.of_slice(position).alias(carries[name]) for name, scan in scans.items()))
-    )
-    carried = summaries.withColumns(
-        {
-            carries[name]: scan.from_other_slices(F.col(carries[name]), keys, F.col("_slice"))
-            for name, scan in scans.items()
-        }
-    )
-    within_slice = {name: scan.along(slice_keys, order) for name, scan in scans.items()}
-    local = sliced.withColumns(within_slice)
-    return (
-        join_on(local, F.broadcast(carried), slice_keys)
-        .withColumns(
-            {name: scan.combine(F.col(name), F.col(carries[name])) for name, scan in scans.items()}
-        )
-        .drop("_slice", "_is_cut", *carries.values())
+        return by_window(rows)
+    if not keys:
+        return _scan_slices(rows, grouping, order, scans)
+    hot = F.broadcast(materialize(hot_groups(rows, keys)))
+    return union(
+        by_window(join_on(rows, hot, keys, "anti")),
+        _scan_slices(join_on(rows, hot, keys, "semi"), grouping, order, scans),
     )
 
 
-def count_below(
-    rows: DataFrame, name: str, ladder: str, value: str, longest: int, or_equal: bool = False
+def with_row_numbers(
+    rows: DataFrame, grouping: Grouping, order: Sequence[Column], name: str
 ) -> DataFrame:
-    """Add how many elements of the sorted array `ladder` lie below `value`.
+    """Number the rows of each group from 1. For oversized groups, the result is cheap to reread."""
+    keys = grouping.keys
+    if not grouping.oversized:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, number.cast("long"))
 
-    This is a binary search unrolled into projections, so it compiles into the surrounding stage.
-    `longest` bounds the array's length. Store the result before filtering on it: pushed through
-    the projections, a filter would triple in size at every step.
-    """
-    comparison = "<=" if or_equal else "<"
-    found = rows.withColumn(name, F.lit(0))
-    for power in reversed(range(longest.bit_length())):
-        reach = f"{name} + {2**power}"
-        step = f"IF(try_element_at({ladder}, {reach}) {comparison} {value}, {reach}, {name})"
-        found = found.withColumn(name, F.expr(step))
-    return found
+    # Within a task these ids are consecutive, so a sort is all that a slice needs.
+    in_order = _sliced(rows, grouping, order).sortWithinPartitions(*keys, *order)
+    stored = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
+    runs = stored.groupBy(*keys, "_slice").agg(F.min("_id").alias("_id"), F.count("*").alias("_n"))
+    before = RunningTotal(F.col("_n")).along(keys, [F.col("_slice")]) - F.col("_n")
+    shifts = materialize(runs.select(*keys, "_slice", (before - F.col("_id") + 1).alias("_shift")))
+    numbered = join_on(stored, shifts, [*keys, "_slice"]).withColumn(name, F.expr("_id + _shift"))
+    return numbered.drop("_slice", "_id", "_shift")
 
 
 def first_rows(
@@ -166,30 +166,29 @@ def first_rows(
     return kept.withColumn(place, F.col(place).cast("long"))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column]):
+def _earlier_rows(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_slice_numbers(rows: DataFrame, grouping: Grouping, position: Column) -> DataFrame:
-    """Add whether the row's group `_is_cut`, and its `_slice`, which rises with `position`."""
-    keys = grouping.keys
-    wanted = SLICES_PER_TASK * grouping.table_rows // task_rows(rows.sparkSession)
-    cut_count = max(1, min(wanted, MAX_CUTS, grouping.table_rows // 2))
-    placed = rows.withColumn("_position", position)
-    cuts = materialize(
-        placed.select(*keys, "_position")
-        .sample(min(1.0, 2 * cut_count / grouping.table_rows), seed=0)
-        .orderBy(F.xxhash64(*keys, "_position"))
-        .limit(cut_count)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-    )
-    if keys:
-        with_cuts = join_on(placed, F.broadcast(cuts), keys)
-    else:
-        with_cuts = placed.withColumn("_cuts", cuts.scalar())
-    return (
-        count_below(with_cuts, "_slice", "_cuts", "_position", cut_count)
-        .withColumn("_is_cut", F.col("_cuts").isNotNull())
-        .drop("_cuts", "_position")
-    )
+def _sliced(rows: DataFrame, grouping: Grouping, order: Sequence[Column]) -> DataFrame:
+    """Add `_slice`, which rises along each group. Its bounds are sampled, so store the result."""
+    slices = min(math.ceil(2 * grouping.table_rows / task_rows(rows.sparkSession)), MAX_SLICES)
+    ranges = rows.repartitionByRange(max(slices, 1), *grouping.keys, *order)
+    return ranges.withColumn("_slice", F.spark_partition_id())
+
+
+def _scan_slices(
+    rows: DataFrame, grouping: Grouping, order: Sequence[Column], scans: Mapping[str, Scan]
+) -> DataFrame:
+    keys, slice_keys = grouping.keys, [*grouping.keys, "_slice"]
+    summaries, carries, figures = [], {}, {}
+    for place, (name, scan) in enumerate(scans.items()):
+        carry = f"_carry_{place}"
+        summaries.append(scan.of_slice(F.struct(*order)).alias(carry))
+        carries[carry] = scan.from_other_slices(F.col(carry), keys, F.col("_slice"))
+        figures[name] = scan.combine(scan.along(slice_keys, order), F.col(carry))
+
+    sliced = materialize(_sliced(rows, grouping, order))
+    # At most one row per slice and one per hot group, both of which are limited.
+    carried = F.broadcast(sliced.groupBy(*slice_keys).agg(*summaries).withColumns(carries))
+    return join_on(sliced, carried, slice_keys).withColumns(figures).drop("_slice", *carries)

@@ -12,8 +12,8 @@ from rampwise.operators.ordered import (
     Grouping,
     RunningTotal,
     measure_groups,
-    scan_groups,
     scan_measured,
+    with_row_numbers,
 )
 from rampwise.sources.scratch import materialize
 
@@ -30,7 +30,8 @@ def with_group_aggregates(
 
 def with_places(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number all rows from 1 in ascending `order`, in the column `place`."""
-    return scan_groups(rows, [], order, {"place": RunningTotal(F.lit(1))})
+    stored = materialize(rows)
+    return with_row_numbers(stored, measure_groups(stored, []), order, "place")
 
 
 def leading_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
