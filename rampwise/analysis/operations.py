@@ -195,10 +195,10 @@ def delay_by_class(scored: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) ->
     )
 
 
-def histograms(features: DataFrame) -> DataFrame | None:
-    """Chart data: flights per bin of departure delay and of ground slack; None without either."""
-    metrics = [name for name in HISTOGRAM_METRICS if name in features.columns]
-    return histogram(features, metrics).withColumnRenamed("count", "flights") if metrics else None
+def histograms(features: DataFrame, metrics: Sequence[str] = HISTOGRAM_METRICS) -> DataFrame | None:
+    """Chart data: flights per bin of each metric that the table has; None if it has none."""
+    present = [name for name in metrics if name in features.columns]
+    return histogram(features, present).withColumnRenamed("count", "flights") if present else None
 
 
 def scatter_pairs(scored: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks on the raw feeds: what cleaning hides, what the joins drop and what repeats inflate."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,25 +9,34 @@ from pyspark.sql import functions as F
 from rampwise.flights.bags import flag_transfers
 from rampwise.flights.bookings import apply_fallbacks, booking_amounts, canonical_bookings
 from rampwise.flights.cleaning import clean_key, cleaned
-from rampwise.flights.requests import remark_key
+from rampwise.flights.requests import REMARK_KEY
 from rampwise.functions.columns import literal_rows, quoted, sums
 from rampwise.functions.parsing import local_time, number_or_null
 from rampwise.operators.joins import join_on, union
 from rampwise.schema import DATE, DAY, FLIGHT_KEY, RECEIVED_AT, SEATS
+from rampwise.session import run_together
 from rampwise.sources.scratch import materialize
 from rampwise.sources.tables import Feeds
 
 _COUNT_COLUMNS = (SEATS, "total_pax", "lap_child_count")
 
-# Each check: the feed it looks at, and when a key's rows fail, given its row count in each feed.
-_FLIGHT_KEY_CHECKS = {
-    "booking_without_flight": ("bookings", "flights = 0"),
-    "bag_without_flight": ("bags", "flights = 0"),
-    "flight_without_bookings": ("flights", "bookings = 0"),
-    "flight_without_bags": ("flights", "bags = 0"),
-    "flight_key_repeated": ("flights", "flights > 1"),
-}
-_REMARK_KEY_CHECKS = {"remark_without_booking": ("remarks", "bookings = 0")}
+
+class Check(NamedTuple):
+    """A key's rows in `feed` fail when the condition holds for the key's row counts per feed."""
+
+    name: str
+    feed: str
+    fails: str
+
+
+_FLIGHT_KEY_CHECKS = (
+    Check("booking_without_flight", "bookings", "flights = 0"),
+    Check("bag_without_flight", "bags", "flights = 0"),
+    Check("flight_without_bookings", "flights", "bookings = 0"),
+    Check("flight_without_bags", "flights", "bags = 0"),
+    Check("flight_key_repeated", "flights", "flights > 1"),
+)
+_REMARK_CHECK = Check("remark_without_booking", "remarks", "bookings = 0")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,37 +77,50 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def orphan_checks(feeds: Feeds) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Checked and failed rows per check and day, and by feed the raw rows that the joins drop."""
+def check_keys(feeds: Feeds) -> dict[Check, DataFrame]:
+    """Per check, the cleaned keys of its feed with their `checked_rows` and `failed_rows`."""
     keyed = {
         "flights": clean_key(feeds.flights),
         "bookings": canonical_bookings(feeds.bookings),
         "bags": clean_key(feeds.bags),
         "remarks": clean_key(feeds.remarks),
     }
-    outcomes, orphans = [], {}
-    for keys, compared, checks in (
-        (FLIGHT_KEY, ("flights", "bookings", "bags"), _FLIGHT_KEY_CHECKS),
-        (remark_key(feeds.remarks), ("bookings", "remarks"), _REMARK_KEY_CHECKS),
-    ):
-        marked = (keyed[feed].select(*keys, F.lit(1).alias(feed)) for feed in compared)
-        checked = " OR ".join(f"{feed} > 0" for feed, _ in checks.values())
-        sizes = materialize(union(*marked).groupBy(*keys).agg(*sums(compared)).where(checked))
-        for check, (feed, fails) in checks.items():
-            outcomes.append(
-                sizes.where(f"{feed} > 0").selectExpr(
-                    f"'{check}' AS check_name",
-                    f"{DATE} AS {DAY}",
-                    f"{feed} AS checked_rows",
-                    f"IF({fails}, {feed}, 0) AS failed_rows",
-                )
+
+    def run(checks: Sequence[Check], keys: Sequence[str], *compared: str) -> dict[Check, DataFrame]:
+        marked = union(*(keyed[feed].select(*keys, F.lit(1).alias(feed)) for feed in compared))
+        checked = " OR ".join(f"{check.feed} > 0" for check in checks)
+        sizes = materialize(marked.groupBy(*keys).agg(*sums(compared)).where(checked))
+        return {
+            check: sizes.where(f"{check.feed} > 0").selectExpr(
+                *keys,
+                f"{check.feed} AS checked_rows",
+                f"IF({check.fails}, {check.feed}, 0) AS failed_rows",
             )
-            if feed != "flights":
-                failed_keys = sizes.where(f"{feed} > 0 AND {fails}").select(*keys)
-                rows = _rows_with_keys(getattr(feeds, feed), failed_keys, keys)
-                orphans[feed] = rows.withColumn("check_name", F.lit(check))
-    per_day = union(*outcomes).groupBy("check_name", DAY)
-    return per_day.agg(*sums(["checked_rows", "failed_rows"])), orphans
+            for check in checks
+        }
+
+    by_flight, by_leg = run_together(
+        feeds.flights.sparkSession,
+        lambda: run(_FLIGHT_KEY_CHECKS, FLIGHT_KEY, "flights", "bookings", "bags"),
+        lambda: run([_REMARK_CHECK], REMARK_KEY, "bookings", "remarks"),
+    )
+    return by_flight | by_leg
+
+
+def failures_per_day(outcomes: Mapping[Check, DataFrame]) -> DataFrame:
+    """The checked and failed rows of `check_keys`, per check and day."""
+    parts = (keys.withColumn("check_name", F.lit(check.name)) for check, keys in outcomes.items())
+    per_day = union(*parts).groupBy("check_name", F.col(DATE).alias(DAY))
+    return per_day.agg(*sums(["checked_rows", "failed_rows"]))
+
+
+def failed_rows(feeds: Feeds, check: Check, outcome: DataFrame) -> DataFrame:
+    """The rows that fail one of `check_keys`, exactly as they were sent, with the check's name."""
+    failed = materialize(outcome.where("failed_rows > 0").drop("checked_rows", "failed_rows"))
+    twins = {f"_{key}": cleaned(key) for key in failed.columns}
+    sent = getattr(feeds, check.feed).withColumns(twins)
+    rows = join_on(sent, failed.toDF(*twins), list(twins), "semi").drop(*twins)
+    return rows.withColumn("check_name", F.lit(check.name))
 
 
 def repeat_inflation(bookings: DataFrame, bags: DataFrame) -> DataFrame:
@@ -125,9 +148,3 @@ def _count_copies(feed: DataFrame) -> DataFrame:
     """Rows are copies if they differ in nothing but the time at which they were received."""
     content = [quoted(name) for name in feed.columns if name != RECEIVED_AT]
     return feed.groupBy(*content).agg(F.count("*").alias("copies"))
-
-
-def _rows_with_keys(raw: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows, exactly as they were sent, whose cleaned key is wanted."""
-    twins = {f"_{key}": cleaned(key) for key in keys}
-    return join_on(raw.withColumns(twins), wanted.toDF(*twins), list(twins), "semi").drop(*twins)

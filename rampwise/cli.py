@@ -29,7 +29,7 @@ from rampwise.streaming.sink import read_inbox
 
 
 class UsageError(Exception):
-    """The options name something that does not exist."""
+    """An option is missing, unreadable or names something unknown."""
 
 
 def score(
@@ -82,7 +82,7 @@ def publish(
     undated: bool = False,
 ) -> Store:
     """Publish a range of days of a scored table, leaving the other published days as they are."""
-    days = daily_scores.DayRange(*map(date.fromisoformat, (first_day, last_day)), undated)
+    days = daily_scores.DayRange(_day(first_day), _day(last_day), undated)
     store = Store(spark, out_dir)
     daily_scores.publish_days(read_scored(spark, scored), store, days)
     return store
@@ -232,6 +232,13 @@ def _config(spark: SparkSession, path: str | None) -> ScoringConfig:
     return ScoringConfig.load(spark, path) if path else DEFAULT_CONFIG
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        raise UsageError(f"{text} is no day of the form YYYY-MM-DD") from None
+
+
 def _choose(choices: dict[str, Callable], name: str) -> Callable:
     if name not in choices:
         raise UsageError(f"{name} is none of: {', '.join(sorted(choices))}")

@@ -7,7 +7,7 @@ from rampwise.flights.bookings import canonical_bookings, leg_key
 from rampwise.flights.cleaning import clean_key
 from rampwise.functions.columns import sums
 from rampwise.functions.text import contains_word
-from rampwise.operators.joins import join_on, salted_lookup
+from rampwise.operators.joins import join_on, salted_lookup, union
 from rampwise.schema import (
     DATE,
     FLIGHT_KEY,
@@ -16,6 +16,7 @@ from rampwise.schema import (
     REQUEST_TEXT,
     require_columns,
 )
+from rampwise.sources.scratch import materialize
 
 # IATA service request codes by category.
 CATEGORY_CODES = {
@@ -90,6 +91,18 @@ def leg_requests(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     return attach_requests(booking_legs(bookings), bookings, remarks)
 
 
+def leg_remarks(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Each booking leg with every remark that names it, or once with no text and no flag set.
+
+    Adaptive execution cannot split the remarks of a hot leg on the inner side of an outer join,
+    so the matched and the unmatched legs are found separately.
+    """
+    keys, legs = remark_key(remarks), materialize(booking_legs(bookings))
+    flagged = flag_requests(remarks).select(*keys, REQUEST_TEXT, *REQUEST_FLAGS)
+    unmatched = join_on(legs, flagged.select(*keys).distinct(), keys, "anti")
+    return union(join_on(legs, flagged, keys, "inner"), unmatched).fillna(False, REQUEST_FLAGS)
+
+
 def request_rollup(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     """Requests per booked flight key, in total and by category."""
     return leg_requests(bookings, remarks).groupBy(*FLIGHT_KEY).agg(*sums(REQUEST_COUNTS))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.functions.columns import column, quoted
@@ -59,13 +59,9 @@ def score_stored(
 
 
 def with_feature_ranks(rows: DataFrame, grouping: Grouping, features: Sequence[str]) -> DataFrame:
-    """Add each feature's percent rank. A feature that the table lacks ranks 0.
-
-    Any column can be a feature; one that came through from a CSV file as text is read as numbers.
-    """
+    """Add each feature's percent rank. Any column can be one; one that is absent ranks 0."""
     present = {name: rank_column(name) for name in features if name in rows.columns}
-    textual = present.keys() - numeric_columns(rows)
-    typed = rows.withColumns({name: number_or_null(name) for name in textual})
+    typed = rows.withColumns({name: _as_feature(rows, name) for name in present})
 
     def final(name: str) -> Column:
         if name not in present:
@@ -123,3 +119,11 @@ def daily_top(scored: DataFrame, flights: int = DAILY_TOP_FLIGHTS) -> DataFrame:
 
 def is_difficult() -> Column:
     return F.col(CLASS) == DIFFICULT
+
+
+def _as_feature(rows: DataFrame, name: str) -> Column:
+    """Text from a CSV file is read as numbers, and NaN, which Spark sorts highest, as unknown."""
+    kind = rows.schema[name].dataType
+    if isinstance(kind, DoubleType | FloatType):
+        return F.expr(f"nanvl({quoted(name)}, NULL)")
+    return column(name) if isinstance(kind, NumericType) else number_or_null(name)

@@ -123,15 +123,16 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 def _follow(blocks: DataFrame, starts: DataFrame) -> DataFrame:
     """The nodes that paths from `starts` reach within one block, with those paths' figures."""
 
+    def best(one: tuple | None, other: tuple | None) -> tuple | None:
+        return (max(one[0], other[0]), min(one[1], other[1])) if one and other else one or other
+
     def sweep(block: pd.DataFrame) -> pd.DataFrame:
         reached = {}
         in_order = block.sort_values("dst_time")[["src", "dst", "depth", "source"]]
-        for src, dst, start_depth, start_source in in_order.itertuples(index=False):
-            offers = [(start_depth, start_source)] if start_depth >= 0 else []
-            offers += [reached[src]] if src in reached else []
-            for depth, source in offers:
-                best_depth, best_source = reached.get(dst, (0, source))
-                reached[dst] = (max(best_depth, depth + 1), min(best_source, source))
+        for src, dst, depth, source in in_order.to_numpy().tolist():
+            path = best(reached.get(src), (depth, source) if depth >= 0 else None)
+            if path:
+                reached[dst] = best(reached.get(dst), (path[0] + 1, path[1]))
         found = [(node, *figures) for node, figures in reached.items()]
         return pd.DataFrame(found, columns=["node", "depth", "source"], dtype="int64")
 

@@ -100,6 +100,13 @@ def delay_slack_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.histograms(schedule_features_of(spark, data_dir))
 
 
+def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights in 30 equal bins of delay, of slack and of each of the three workload ratios."""
+    metrics = (*operations.HISTOGRAM_METRICS, *WORKLOAD_FEATURES[1:])
+    flights = materialize(features_of(spark, data_dir).select(*metrics))
+    return operations.histograms(flights, metrics)
+
+
 def scatter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All points of load against delay, and of transfer ratio against difficulty."""
     return operations.scatter_pairs(scores_of(spark, data_dir, DEPARTURE_DELAY))

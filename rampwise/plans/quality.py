@@ -18,11 +18,16 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per day, the rows that the joins drop or fill with zeros. Dropped rows are quarantined."""
-    counts, orphans = quality.orphan_checks(read_feeds(spark, data_dir))
+    feeds = read_feeds(spark, data_dir)
+    outcomes = quality.check_keys(feeds)
     with open_store(spark, out_dir).commit() as commit:
-        writes = (partial(commit.write, f"orphan_{feed}", rows) for feed, rows in orphans.items())
-        run_together(spark, *writes)
-    return counts
+
+        def quarantine(check: quality.Check) -> None:
+            commit.write(f"orphan_{check.feed}", quality.failed_rows(feeds, check, outcomes[check]))
+
+        dropping = (check for check in outcomes if check.feed != "flights")
+        run_together(spark, *(partial(quarantine, check) for check in dropping))
+    return quality.failures_per_day(outcomes)
 
 
 def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:

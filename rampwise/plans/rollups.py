@@ -55,6 +55,11 @@ def booking_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.booking_legs(read_table(spark, data_dir, "bookings"))
 
 
+def booking_leg_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking leg with the text and the flags of every remark on it."""
+    return requests.leg_remarks(*read_tables(spark, data_dir, "bookings", "remarks"))
+
+
 def booking_leg_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assistance list: each booking leg with the counts of its remarks and requests."""
     return requests.leg_requests(*read_tables(spark, data_dir, "bookings", "remarks"))

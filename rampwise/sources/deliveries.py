@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rampwise.flights.cleaning import cleaned
 from rampwise.functions.csv_cells import raw_fields, unquoted, without_null_tokens
+from rampwise.operators.joins import join_on
 from rampwise.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from rampwise.session import run_together
 from rampwise.sources.scratch import materialize
@@ -32,7 +33,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         .otherwise("whole")
     )
     return (
-        lines.join(materialize(_layouts(lines)), "file_id", "left")
+        join_on(lines, materialize(_layouts(lines)), ["file_id"])
         .fillna({"width": 0, "missing_key_columns": ",".join(FLIGHT_KEY)})
         .withColumns({"fields": raw_fields(text), "accepted": F.col("missing_key_columns") == ""})
         .withColumn("status", status)

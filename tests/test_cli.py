@@ -60,6 +60,10 @@ def test_mistakes_give_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert "flight_data.csv" in capsys.readouterr().err
     assert run("query", name="unknown", data_dir=tmp_path) == 1
     assert "daily_top_difficult" in capsys.readouterr().err
+    assert run("query", name="bag_rollup", data_dir=tmp_path) == 1
+    assert "missing table" in capsys.readouterr().err
+    assert run("publish", scored=tmp_path, out_dir=tmp_path, first_day="1.2.") == 1
+    assert "YYYY-MM-DD" in capsys.readouterr().err
 
 
 def test_class_quantiles_must_rise():
