@@ -6,25 +6,18 @@ tables are only appended to. Both readings of every booking measure are kept, si
 can change which of them applies.
 """
 
-from collections.abc import Collection
-from functools import partial
-from itertools import chain
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.flights.bags import flag_transfers
-from rampwise.flights.bookings import (
-    FALLBACKS,
-    apply_fallbacks,
-    booking_amounts,
-    canonical_bookings,
-)
+from rampwise.flights.bookings import apply_fallbacks, booking_amounts, canonical_bookings
 from rampwise.flights.cleaning import clean_flights, clean_key
 from rampwise.flights.master import attach_totals, sum_per_flight
 from rampwise.flights.requests import REMARK_KEY, count_requests
 from rampwise.operators.joins import join_on, union
-from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, has_columns, require_columns
+from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, require_columns
 from rampwise.session import run_together, task_rows
 from rampwise.sources.store import Commit, Store, partitions_of
 
@@ -47,41 +40,33 @@ def apply_load(
     applied = store.mark("applied_loads", [])
     if load_id in applied:
         return False
+    days = days_of(bookings, bags, remarks)
     with store.commit() as commit:
-        merge_load(commit, bookings, bags, remarks)
+        (new_legs, requests), checked_in = run_together(
+            store.spark,
+            lambda: match_requests(commit, bookings, remarks, days),
+            lambda: count_bags(commit, bags, days),
+        )
+        add_to_totals(commit, [booking_amounts(bookings), new_legs, requests, checked_in], days)
         commit.set_mark("applied_loads", [*applied, load_id])
     return True
 
 
 def stored_master(store: Store) -> DataFrame:
     """The flight master as of the last complete load."""
-    totals = store.read(KEY_TOTALS)
-    settled = apply_fallbacks(totals) if has_columns(totals, *FALLBACKS.values()) else totals
-    return attach_totals(store.read(FLIGHTS), settled)
-
-
-def merge_load(
-    commit: Commit,
-    bookings: DataFrame | None = None,
-    bags: DataFrame | None = None,
-    remarks: DataFrame | None = None,
-) -> list[str]:
-    """Add raw rows to the stored totals, and return the days that they touch.
-
-    Every load of a store brings the same feeds, though any of them may be empty. Remarks need
-    bookings.
-    """
-    dates = (clean_key(rows.select(DATE)) for rows in (bookings, bags, remarks) if rows is not None)
-    days = partitions_of(union(*dates), DATE)
-    steps = []
-    if bookings is not None:
-        steps.append(partial(_booking_gains, commit, days, bookings, remarks))
-    if bags is not None:
-        steps.append(partial(_bag_gains, commit, days, bags))
-    gains = union(*map(sum_per_flight, chain(*run_together(commit.spark, *steps))))
-    totals = sum_per_flight(commit.read_or_empty(KEY_TOTALS, days, like=gains), gains)
+    return attach_totals(store.read(FLIGHTS), apply_fallbacks(store.read(KEY_TOTALS)))
+
+
+def days_of(*feeds: DataFrame) -> list[str]:
+    """The stored days that raw rows touch."""
+    return partitions_of(union(*(clean_key(rows.select(DATE)) for rows in feeds)), DATE)
+
+
+def add_to_totals(commit: Commit, gains: Sequence[DataFrame], days: Collection[str]) -> None:
+    """Add rows of flight keys and measures, all within `days`, to the stored totals."""
+    gained = union(*map(sum_per_flight, gains))
+    totals = sum_per_flight(commit.read_or_empty(KEY_TOTALS, days, like=gained), gained)
     commit.replace_partitions(KEY_TOTALS, totals, DATE, days)
-    return days
 
 
 def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> DataFrame:
@@ -91,35 +76,33 @@ def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> D
     return new_legs.withColumn("pnr_count", F.col(LOCATOR).isNotNull().cast("long"))
 
 
-def _booking_gains(
-    commit: Commit, days: Collection[str], bookings: DataFrame, remarks: DataFrame | None
-) -> list[DataFrame]:
-    record_new_legs = partial(record_legs, commit, bookings, days)
-    if remarks is None:
-        return [booking_amounts(bookings), record_new_legs()]
-
+def match_requests(
+    commit: Commit, bookings: DataFrame, remarks: DataFrame, days: Collection[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Remember legs and requests. Returns the new legs, and the counts of the new matches."""
     require_columns(remarks, REMARK_KEY, "a remark feed that is merged by day")
     counts = count_requests(remarks).where("ssr_total > 0")
     earlier_requests = commit.read_or_empty(SEEN_REQUESTS, days, like=counts)
     new_legs, new_requests = run_together(
-        commit.spark, record_new_legs, partial(commit.append, SEEN_REQUESTS, counts, DATE)
+        commit.spark,
+        lambda: record_legs(commit, bookings, days),
+        lambda: commit.append(SEEN_REQUESTS, counts, DATE),
     )
     # Each pair of leg and request is counted in the load that brings the later of the two.
-    return [
-        booking_amounts(bookings),
-        new_legs,
+    return new_legs, union(
         join_on(new_legs.drop("pnr_count"), earlier_requests, REMARK_KEY, "inner"),
         join_on(commit.read(SEEN_LEGS, days), new_requests, REMARK_KEY, "inner"),
-    ]
+    )
 
 
-def _bag_gains(commit: Commit, days: Collection[str], bags: DataFrame) -> list[DataFrame]:
+def count_bags(commit: Commit, bags: DataFrame, days: Collection[str]) -> DataFrame:
+    """Remember the tags not seen before, and return what they and the transfer rows add."""
     flagged = flag_transfers(bags)
     tags = flagged.select(*FLIGHT_KEY, BAG_TAG).where(F.col(BAG_TAG).isNotNull())
-    return [
+    return union(
         _record_unseen(commit, SEEN_TAGS, tags, days).withColumn("total_bags", F.lit(1)),
         flagged.where("is_transfer").select(*FLIGHT_KEY, F.lit(1).alias("transfer_bags")),
-    ]
+    )
 
 
 def _record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:

@@ -86,8 +86,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     node and rises along every edge.
 
     The edges are cut, in that order, into blocks that fit a task. A pass follows all paths through
-    each block at once, then hands changed figures to the blocks they lead into. So the number of
-    passes is at most the smaller of the depth and the number of blocks.
+    each block at once, then hands changed figures to the blocks they lead into. So it takes
+    about as many passes as the depth or the number of blocks, whichever is smaller.
     """
     limit = task_edges(edges.sparkSession)
     sources = (

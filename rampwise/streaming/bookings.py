@@ -5,14 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rampwise.analysis.operations import COHORTS
-from rampwise.flights.bookings import BOOKING_AMOUNTS, apply_fallbacks, booking_amounts
+from rampwise.flights.bookings import (
+    BOOKING_AMOUNTS,
+    apply_fallbacks,
+    booking_amounts,
+    canonical_bookings,
+)
 from rampwise.flights.cleaning import distinct_flights
 from rampwise.flights.requests import REQUEST_COUNTS
 from rampwise.functions.columns import sums
-from rampwise.maintenance.running_totals import KEY_TOTALS, merge_load, record_legs
+from rampwise.maintenance.running_totals import (
+    KEY_TOTALS,
+    add_to_totals,
+    days_of,
+    match_requests,
+    record_legs,
+)
 from rampwise.operators.joins import join_on, union
 from rampwise.operators.ordered import RunningTotal, scan_groups
-from rampwise.schema import DATE, FLIGHT_KEY, RECEIVED_AT, SEATS
+from rampwise.schema import DATE, FLIGHT_KEY, LOCATOR, RECEIVED_AT, SEATS
 from rampwise.sources.scratch import materialize
 from rampwise.sources.store import Commit, Store, partitions_of
 from rampwise.streaming.sink import start_sink
@@ -54,17 +65,17 @@ def start_remark_match(
 ) -> StreamingQuery:
     """Keep each flight key's request counts current, whichever of remark and booking comes first.
 
-    A stream-stream join would keep every raw row of a hot locator in one state partition. Here
+    A stream-stream join would keep every raw row of a hot leg in one state partition. Here
     both streams are counted per leg first, and a batch opens only the stored days that it names.
     """
+    feeds = {"leg": canonical_bookings(bookings).select(*FLIGHT_KEY, LOCATOR), "remark": remarks}
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
-        def rows_of(feed: str) -> DataFrame:
-            return batch.where(F.col(feed).isNotNull()).select(f"{feed}.*")
+        legs, texts = (batch.dropna(subset=feed).select(f"{feed}.*") for feed in feeds)
+        days = days_of(legs, texts)
+        _, matches = match_requests(commit, legs, texts, days)
+        add_to_totals(commit, [matches], days)
 
-        merge_load(commit, bookings=rows_of("booking"), remarks=rows_of("remark"))
-
-    feeds = {"booking": bookings, "remark": remarks}
     both = union(*(rows.select(F.struct("*").alias(feed)) for feed, rows in feeds.items()))
     return start_sink(both, store, "remark_match", add_batch, interval)
 
