@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.flights.bags import BAG_COUNTS, flag_transfers
 from rampwise.flights.bookings import PASSENGER_MEASURES, booking_measures, canonical_bookings
-from rampwise.flights.cleaning import clean_flights
+from rampwise.flights.cleaning import clean_flights, clean_key, hot_flights
 from rampwise.flights.features import with_features
 from rampwise.flights.requests import REQUEST_COUNTS, count_requests, remark_key
 from rampwise.flights.scoring import score_flights
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import join_on, union
+from rampwise.operators.joins import hot_groups, salted_lookup, union
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import (
     BAG_TAG,
@@ -43,7 +43,7 @@ def scores_before_departure(
     views = clean_flights(feeds.flights).selectExpr(
         "*", f"stack(2, true, {early}, false, {_END_OF_TIME}) AS (is_early, cutoff)"
     )
-    features = with_features(_with_measures_at_cutoff(views, _arrivals(feeds)))
+    features = with_features(_with_measures_at_cutoff(views, feeds))
     scored = score_flights(features, config, within=["is_early", DAY])
     early_figures = {
         "early_pax": "total_pax",
@@ -57,47 +57,58 @@ def scores_before_departure(
     return scored.groupBy(ROW_ID, DAY).agg(*map(F.expr, figures))
 
 
-def _arrivals(feeds: Feeds) -> list[DataFrame]:
-    """What each flight key's measures gained, and when. A remark waits for its booking."""
-    first_seen = F.min(RECEIVED_AT)
-    legs = canonical_bookings(feeds.bookings).groupBy(*FLIGHT_KEY, LOCATOR)
-    requests = join_on(
-        count_requests(feeds.remarks, RECEIVED_AT).where("ssr_total > 0"),
-        legs.agg(first_seen.alias("booked_at")),
-        remark_key(feeds.remarks),
-        "inner",
+def _gains(feeds: Feeds, spans: DataFrame) -> DataFrame:
+    """What each flight key's measures gained, by the `cutoff` from which it counts.
+
+    Only what arrives between a key's first and last early cutoff needs its own time; the rest
+    merges into two rows per key. A tag counts when first seen, and a remark waits for its booking.
+    """
+    bookings, bags = canonical_bookings(feeds.bookings), flag_transfers(feeds.bags)
+    legs = bookings.groupBy(*FLIGHT_KEY, LOCATOR).agg(F.min(RECEIVED_AT).alias("booked_at"))
+    requests = count_requests(feeds.remarks, RECEIVED_AT).where("ssr_total > 0")
+    keys = remark_key(feeds.remarks)
+    hot_legs = hot_groups(clean_key(feeds.remarks), keys)
+    matched = salted_lookup(requests, legs, keys, hot_legs, "inner")
+    matched = matched.withColumn(RECEIVED_AT, F.greatest(RECEIVED_AT, "booked_at"))
+    tags = (
+        bags.dropna(subset=BAG_TAG)
+        .groupBy(*FLIGHT_KEY, BAG_TAG)
+        .agg(F.min(RECEIVED_AT).alias(RECEIVED_AT), F.lit(1).alias("total_bags"))
+    )
+    transfers = bags.where("is_transfer").withColumn("transfer_bags", F.lit(1))
+    counts_from = f"IF({RECEIVED_AT} <= closes, greatest({RECEIVED_AT}, opens), {_END_OF_TIME})"
+
+    def per_cutoff(arrivals: DataFrame, hot: DataFrame) -> DataFrame:
+        measures = [name for name in _MEASURES if name in arrivals.columns]
+        narrow = arrivals.select(*FLIGHT_KEY, RECEIVED_AT, *measures)
+        return (
+            salted_lookup(narrow, spans, FLIGHT_KEY, hot, "inner")
+            .groupBy(*FLIGHT_KEY, F.expr(f"{counts_from} AS cutoff"))
+            .agg(*sums(measures))
+        )
+
+    hot_booked, hot_bagged = hot_flights(feeds.bookings), hot_flights(feeds.bags)
+    gains = union(
+        per_cutoff(booking_measures(feeds.bookings, RECEIVED_AT), hot_booked),
+        per_cutoff(matched, hot_booked),
+        per_cutoff(tags, hot_bagged),
+        per_cutoff(transfers, hot_bagged),
     )
-    bags = flag_transfers(feeds.bags)
-    tags = bags.where(F.col(BAG_TAG).isNotNull()).groupBy(*FLIGHT_KEY, BAG_TAG)
-    return [
-        booking_measures(feeds.bookings, RECEIVED_AT),
-        requests.withColumn(RECEIVED_AT, F.greatest(RECEIVED_AT, "booked_at")),
-        tags.agg(first_seen.alias(RECEIVED_AT), F.lit(1).alias("total_bags")),
-        bags.where("is_transfer").select(*FLIGHT_KEY, RECEIVED_AT, F.lit(1).alias("transfer_bags")),
-    ]
+    return gains.groupBy(*FLIGHT_KEY, "cutoff").agg(*sums(_MEASURES))
 
 
-def _with_measures_at_cutoff(views: DataFrame, arrivals: list[DataFrame]) -> DataFrame:
-    """Add to each view the sums of its key's arrivals up to its cutoff.
+def _with_measures_at_cutoff(views: DataFrame, feeds: Feeds) -> DataFrame:
+    """Add to each view the sums of what arrived for its key up to its cutoff.
 
     Rows that repeat a key may have different cutoffs, and joining them to the arrivals would pair
-    each with all. Views and arrivals are put on one timeline per key instead. Only the arrivals
-    between a key's first and last early cutoff need their own time; the others merge into two rows.
+    each with all. Views and gains are put on one timeline per key instead.
     """
     spans = materialize(
         views.where("is_early")
         .groupBy(*FLIGHT_KEY)
         .agg(F.min("cutoff").alias("opens"), F.max("cutoff").alias("closes"))
     )
-    counts_from = f"IF({RECEIVED_AT} <= closes, greatest({RECEIVED_AT}, opens), {_END_OF_TIME})"
-    gains = (
-        join_on(rows, spans, FLIGHT_KEY, "inner")
-        .groupBy(*FLIGHT_KEY, F.expr(f"{counts_from} AS cutoff"))
-        .agg(*sums(name for name in _MEASURES if name in rows.columns))
-        for rows in arrivals
-    )
-    merged = union(*gains).groupBy(*FLIGHT_KEY, "cutoff").agg(*sums(_MEASURES))
-    timeline = union(views.drop(*_MEASURES), merged).fillna(0, _MEASURES)
+    timeline = union(views.drop(*_MEASURES), _gains(feeds, spans)).fillna(0, _MEASURES)
     # Gains have no row_id, so they sort before the views with the same cutoff.
     order = [F.col("cutoff"), F.col(ROW_ID)]
     so_far = {f"_{name}": RunningTotal(F.col(name)) for name in _MEASURES}

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.functions import parsing
+from rampwise.operators.joins import hot_groups
 from rampwise.operators.ordered import first_rows
 from rampwise.schema import (
     DATE,
@@ -53,3 +54,8 @@ def last_filed(flights: DataFrame) -> DataFrame:
 def distinct_flights(flights: DataFrame) -> DataFrame:
     """The raw flights, cleaned, with each flight key once."""
     return last_filed(clean_flights(flights))
+
+
+def hot_flights(feed: DataFrame) -> DataFrame:
+    """The flight keys that have so many rows in a raw feed that joins on them need salting."""
+    return hot_groups(clean_key(feed), FLIGHT_KEY)

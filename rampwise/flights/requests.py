@@ -7,7 +7,7 @@ from rampwise.flights.bookings import canonical_bookings, leg_key
 from rampwise.flights.cleaning import clean_key
 from rampwise.functions.columns import sums
 from rampwise.functions.text import contains_word
-from rampwise.operators.joins import join_on, salted_lookup, union
+from rampwise.operators.joins import hot_groups, join_on, salted_lookup, union
 from rampwise.schema import (
     DATE,
     FLIGHT_KEY,
@@ -82,7 +82,7 @@ def attach_requests(legs: DataFrame, bookings: DataFrame, remarks: DataFrame) ->
     if len(keys) == len(REMARK_KEY):
         matched = join_on(legs, counts, keys)
     else:
-        matched = salted_lookup(legs, counts, keys, FLIGHT_KEY, canonical_bookings(bookings))
+        matched = salted_lookup(legs, counts, keys, hot_groups(canonical_bookings(bookings), keys))
     return matched.fillna(0, ["remark_rows", *REQUEST_COUNTS])
 
 

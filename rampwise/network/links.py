@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rampwise.flights.bags import tag_totals
 from rampwise.flights.bookings import booking_measures, leg_totals
-from rampwise.flights.cleaning import distinct_flights
+from rampwise.flights.cleaning import distinct_flights, hot_flights
 from rampwise.flights.features import with_delays
 from rampwise.functions.measures import minutes_between
-from rampwise.operators.joins import join_on
+from rampwise.operators.joins import salted_lookup
 from rampwise.operators.ordered import (
     Neighbour,
     first_rows,
@@ -73,7 +73,8 @@ def passenger_links(flights: DataFrame, bookings: DataFrame) -> DataFrame:
     """Each pair of flights between which passengers connect, and whether they had time to."""
     legs = leg_totals(booking_measures(bookings)).where(F.col(LOCATOR).isNotNull())
     timetable = distinct_flights(flights).select(*FLIGHT_KEY, ROW_ID, *FLIGHT_TIMES)
-    timed = join_on(legs.select(*FLIGHT_KEY, LOCATOR, "total_pax"), timetable, FLIGHT_KEY)
+    parties = legs.select(*FLIGHT_KEY, LOCATOR, "total_pax")
+    timed = salted_lookup(parties, timetable, FLIGHT_KEY, hot_flights(bookings))
 
     # One leg beyond the limit proves a seat block, so its other legs need not be shuffled. Legs
     # without a flight or a time sort first, where they part no neighbours.
@@ -149,7 +150,7 @@ def _bag_events(flights: DataFrame, bags: DataFrame) -> DataFrame:
     times = (SCHEDULED_DEPARTURE, SCHEDULED_ARRIVAL)
     timetable = distinct_flights(flights).select(*FLIGHT_KEY, ROW_ID, *times)
     tags = tag_totals(bags).where(F.col(BAG_TAG).isNotNull())
-    carried = join_on(tags, timetable, FLIGHT_KEY, "inner")
+    carried = salted_lookup(tags, timetable, FLIGHT_KEY, hot_flights(bags), "inner")
     known_arrival = f"{DESTINATION} IS NOT NULL AND {SCHEDULED_ARRIVAL} IS NOT NULL"
     ends = f"""stack(2, false, {DESTINATION}, {SCHEDULED_ARRIVAL}, {known_arrival},
                         true, {ORIGIN}, {SCHEDULED_DEPARTURE}, transfer_bags > 0)"""

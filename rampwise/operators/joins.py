@@ -14,6 +14,8 @@ from rampwise.sources.scratch import materialize
 MAX_HOT_GROUPS = 20_000
 # How many rows of a group that just fills a task are expected in a measuring sample.
 PROBES_PER_TASK = 400
+# Salts are hashed to tasks, so several small ones share the load more evenly than one full one.
+SALTS_PER_TASK = 4
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,26 +60,26 @@ def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sample = rows.select(*keys).sample(rate, seed=0)
     sizes = sample.groupBy(*keys).agg((F.count("*") / (rate * limit)).alias("_tasks"))
     # A margin of a quarter is five standard deviations of the sampling error.
-    return sizes.where(F.col("_tasks") > 0.75).orderBy(F.desc("_tasks")).limit(MAX_HOT_GROUPS)
+    hottest = sizes.where(F.col("_tasks") > 0.75).orderBy(F.desc("_tasks")).limit(MAX_HOT_GROUPS)
+    return F.broadcast(materialize(hottest))
 
 
 def salted_lookup(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    sized_from: DataFrame,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "left"
 ) -> DataFrame:
-    """Left join with a table of one row per key, for a left side that is known to have hot keys.
+    """`join_on` with a table of few rows per key, salted where the left side has hot keys.
 
-    The rows of a hot key are dealt over as many salts as its size needs, by their `spread_by`
-    columns, and its one right row is repeated per salt. Sizes are sampled from `sized_from`, which
-    should be cheaper to read than `left`. They affect only the balance, never the result.
+    Adaptive execution measures skew in compressed bytes, and the rows of one key compress so well
+    that it lets millions of them reach one task. Here the rows of a hot key are dealt, by a hash
+    of all their columns, over as many salts as their number needs, and the key's right rows are
+    repeated per salt. `hot` are the `hot_groups` of `left`, or of the raw rows behind it; they
+    affect only the balance, never the result.
     """
-    hot = F.broadcast(materialize(hot_groups(sized_from, keys)))
-    salts = F.coalesce(F.ceil("_tasks"), F.lit(1))
-    dealt = join_on(left, hot, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = join_on(right, hot, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return join_on(dealt.drop("_tasks"), repeated.drop("_tasks"), [*keys, "_salt"]).drop("_salt")
+    if hot.isEmpty():
+        return join_on(left, right, keys, how)
+    salts = F.coalesce(F.ceil(F.col("_tasks") * SALTS_PER_TASK), F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*map(quoted, left.columns)), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = join_on(left, hot, keys).withColumn("_salt", own_salt).drop("_tasks")
+    repeated = join_on(right, hot, keys).withColumn("_salt", every_salt).drop("_tasks")
+    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")

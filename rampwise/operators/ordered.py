@@ -127,7 +127,7 @@ def scan_measured(
         return by_window(rows)
     if not keys:
         return _scan_slices(rows, grouping, order, scans)
-    hot = F.broadcast(materialize(hot_groups(rows, keys)))
+    hot = hot_groups(rows, keys)
     return union(
         by_window(join_on(rows, hot, keys, "anti")),
         _scan_slices(join_on(rows, hot, keys, "semi"), grouping, order, scans),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import column, quoted
 from rampwise.functions.measures import interpolated_quantile
-from rampwise.operators.joins import join_on, with_aggregates
+from rampwise.operators.joins import hot_groups, join_on, salted_lookup, with_aggregates
 from rampwise.operators.ordered import (
     Grouping,
     RunningTotal,
@@ -71,8 +71,8 @@ def percent_ranks_by_lookup(
     """`with_percent_ranks` for groups of any size. Reads `rows` twice, and sorts none of them.
 
     The distinct values of all columns are ranked in one pass, and each row looks its values up.
-    Ratios of small counts have few distinct values. Large lookup tables are stored per column, so
-    that each one that passes Spark's broadcast size check spares the rows a shuffle.
+    Ratios of small counts have few distinct values, so the lookup table is usually small enough to
+    broadcast. A larger one is stored per column, and joined with its commonest values salted.
     """
     cells = F.array(*(column(name).cast("double") for name in ranks))
     values = rows.select(*keys, F.posexplode(cells).alias("_column", "_value"))
@@ -82,13 +82,18 @@ def percent_ranks_by_lookup(
     )
     ladder = _value_ladder(values, [*keys, "_column"])
     lookup = materialize(ladder.select(*keys, "_column", "_value", rank.alias("_rank")))
-    whole_lookup = measure_groups(lookup, [])
+    is_large = measure_groups(lookup, []).oversized
 
-    ranked = rows
+    ranked, by_value = rows, [*keys, "_value"]
     for place, (name, rank_name) in enumerate(ranks.items()):
-        entries = whole_lookup.prepare(lookup.where(F.col("_column") == place).drop("_column"))
-        keyed = ranked.withColumn("_value", column(name).cast("double"))
-        ranked = join_on(keyed, entries, [*keys, "_value"])
+        entries = lookup.where(F.col("_column") == place).drop("_column")
+        value = column(name).cast("double")
+        keyed = ranked.withColumn("_value", value)
+        if is_large:
+            hot = hot_groups(rows.withColumn("_value", value), by_value)
+            ranked = salted_lookup(keyed, materialize(entries), by_value, hot)
+        else:
+            ranked = join_on(keyed, F.broadcast(entries), by_value)
         ranked = ranked.withColumn(rank_name, F.col("_rank")).drop("_value", "_rank")
     return ranked
 

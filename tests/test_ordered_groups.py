@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rampwise.operators.joins import join_on, salted_lookup
+from rampwise.operators.joins import hot_groups, join_on, salted_lookup
 from rampwise.operators.ordered import Neighbour, RunningTotal, measure_groups, scan_groups
 from rampwise.operators.ranking import exact_quantiles, with_percent_ranks, with_places
 from rampwise.session import TASK_ROWS_SETTING
@@ -81,7 +81,8 @@ def test_salting_changes_no_match(spark, rows, records, either_plan):
     lookup = spark.createDataFrame(list(colours.items()), "team string, colour string")
     expected = [(*record, colours.get(record[1])) for record in records]
     assert_same_rows(join_on(rows, lookup, ["team"]).collect(), expected)
-    assert_same_rows(salted_lookup(rows, lookup, ["team"], ["row_id"], rows).collect(), expected)
+    salted = salted_lookup(rows, lookup, ["team"], hot_groups(rows, ["team"]))
+    assert_same_rows(salted.collect(), expected)
 
 
 def test_only_a_large_group_makes_a_large_table_oversized(spark, set_conf):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rampwise.flights.features import feature_table
 from rampwise.flights.master import attach_totals, sum_per_flight
 from rampwise.network.links import passenger_links
-from rampwise.operators.joins import salted_lookup
+from rampwise.operators.joins import hot_groups, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import FLIGHT_KEY
 from rampwise.session import TASK_ROWS_SETTING
@@ -50,7 +50,7 @@ def test_a_hot_group_is_scanned_by_many_tasks(spark, set_conf):
 def test_a_hot_key_is_looked_up_by_many_tasks(spark, set_conf):
     spread_over_many_tasks(set_conf)
     rows = skewed_rows(spark)
-    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], ["id"], sized_from=rows)
+    joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], hot_groups(rows, ["key"]))
     assert largest_task_share(joined) < 0.15
 
 
