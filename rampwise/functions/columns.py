@@ -16,6 +16,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of `rows` has, in any letter case."""
+    taken, name = {name.lower() for name in rows.columns}, f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 

@@ -7,8 +7,8 @@ from rampwise.flights.bookings import booking_measures
 from rampwise.flights.cleaning import clean_flights, distinct_flights
 from rampwise.flights.features import with_delays
 from rampwise.functions.columns import named, sums
-from rampwise.operators.graphs import connected_components, longest_paths, page_rank
-from rampwise.operators.joins import union, with_aggregates
+from rampwise.operators.graphs import component_labels, longest_paths, page_rank
+from rampwise.operators.joins import Lookup, union
 from rampwise.schema import (
     ARRIVAL_DELAY,
     DEPARTURE_DELAY,
@@ -30,13 +30,12 @@ def delay_cascades(flights: DataFrame, aircraft: DataFrame, passengers: DataFram
         aircraft.select("inbound_row_id", ROW_ID).toDF("src", "dst"),
         passengers.select("inbound_row_id", "outbound_row_id").toDF("src", "dst"),
     )
-    since_epoch = f"{SCHEDULED_DEPARTURE} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     late = materialize(
         with_delays(clean_flights(flights))
         .where(F.col(DEPARTURE_DELAY) > 0)
         .selectExpr(
             ROW_ID,
-            f"bigint(CAST({since_epoch} AS DECIMAL(18, 6)) * 1000000) AS leaves",
+            f"{SCHEDULED_DEPARTURE} AS leaves",
             f"{ARRIVAL_DELAY} > 0 AS arrives_late",
             f"{DEPARTURE_DELAY} AS departure_delay",
         )
@@ -47,7 +46,7 @@ def delay_cascades(flights: DataFrame, aircraft: DataFrame, passengers: DataFram
         links.join(inbound, "src")
         .join(outbound, "dst")
         .where("dst_time > src_time")
-        .drop("src_time")
+        .select("src", "dst")
     )
     reach = longest_paths(passing).toDF(ROW_ID, "depth", "source_row_id")
     return reach.join(late.select(ROW_ID, "departure_delay"), ROW_ID)
@@ -59,14 +58,19 @@ def connection_groups(flights: DataFrame, passengers: DataFrame) -> DataFrame:
         passengers.selectExpr("inbound_row_id AS src", "outbound_row_id AS dst", "at_risk")
     )
     facts = union(
-        distinct_flights(flights).select(ROW_ID, F.col(ROW_ID).alias("group_id")),
-        connected_components(ties).toDF(ROW_ID, "group_id"),
+        distinct_flights(flights).select(ROW_ID),
+        component_labels(ties).toDF(ROW_ID, "label"),
         ties.where("at_risk").select(F.col("src").alias(ROW_ID), "at_risk"),
     )
-    figures = {"group_id": F.min("group_id"), "risks": F.count("at_risk")}
+    figures = {"label": F.coalesce(F.min("label"), ROW_ID), "risks": F.count("at_risk")}
     members = materialize(facts.groupBy(ROW_ID).agg(*named(figures)))
-    totals = {"group_flights": F.count("*"), "group_at_risk": F.sum("risks")}
-    return with_aggregates(members, ["group_id"], totals).drop("risks")
+    totals = {
+        "group_id": F.min(ROW_ID),
+        "group_flights": F.count("*"),
+        "group_at_risk": F.sum("risks"),
+    }
+    groups = Lookup.of(members.groupBy("label").agg(*named(totals)), ["label"], "group_flights")
+    return groups.attach(members, "group", "label").select(ROW_ID, "group.*").drop("label")
 
 
 def station_centrality(bookings: DataFrame) -> DataFrame:

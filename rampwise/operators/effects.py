@@ -2,18 +2,14 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.functions.columns import named
 from rampwise.operators.joins import join_on, with_aggregates
-from rampwise.session import task_edges
+from rampwise.operators.linear import solve_sparse
 from rampwise.sources.scratch import materialize
 
-MAX_STEPS = 10_000
-
 
 def ridge_effects(
     rows: DataFrame, factors: Sequence[str], target: str, penalty: float, tolerance: float = 1e-7
@@ -21,9 +17,8 @@ def ridge_effects(
     """Model the target as its mean plus an effect per text factor, penalising squared effects.
 
     Gives `factor`, `level`, `rows`, `mean` and `effect`, the last within `tolerance`. The rows
-    shrink to cells, one per combination of levels, and these to the sparse normal equations,
-    which conjugate gradients solve: in one task if they fit, else by a join per step. No eigenvalue
-    is below the penalty, so a residual below ``penalty * tolerance`` proves the tolerance.
+    shrink to cells, one per combination of levels, and these to the sparse normal equations. No
+    eigenvalue is below the penalty, so a residual below ``penalty * tolerance`` proves the tolerance.
     """
     cells = materialize(
         rows.where(F.col(target).isNotNull())
@@ -44,7 +39,7 @@ def ridge_effects(
 
     entries = (F.struct(a.alias("unknown"), b.alias("other")) for a in unknowns for b in unknowns)
     centred = with_aggregates(cells, [], {"overall": F.expr("sum(total) / sum(rows)")})
-    equations = materialize(
+    equations = (
         centred.select(F.inline(F.array(*entries)), "rows", "total", "overall")
         .groupBy("unknown", "other")
         .agg(
@@ -52,57 +47,5 @@ def ridge_effects(
             F.expr("IF(unknown = other, sum(total - rows * overall), 0) AS goal"),
         )
     )
-    fits_one_task = equations.count() <= task_edges(rows.sparkSession)
-    solve = _solve_in_task if fits_one_task else _solve_by_joins
-    return join_on(levels, solve(equations, penalty * tolerance), ["unknown"]).drop("unknown")
-
-
-def _solve_in_task(equations: DataFrame, max_residual: float) -> DataFrame:
-    max_steps = MAX_STEPS
-
-    def solve(matrix: pd.DataFrame) -> pd.DataFrame:
-        row, unknowns = pd.factorize(matrix["unknown"], sort=True)
-        other, entry = unknowns.get_indexer(matrix["other"]), matrix["entry"].to_numpy()
-        diagonal = np.bincount(row, entry * (row == other))
-        residual = np.bincount(row, matrix["goal"])
-        effect, direction, last_energy = np.zeros_like(residual), np.zeros_like(residual), 1.0
-        for _ in range(max_steps):
-            if np.linalg.norm(residual) <= max_residual:
-                return pd.DataFrame({"unknown": unknowns, "effect": effect})
-            energy = residual @ (residual / diagonal)
-            direction = residual / diagonal + energy / last_energy * direction
-            image = np.bincount(row, entry * direction[other])
-            length = energy / (direction @ image)
-            effect, residual = effect + length * direction, residual - length * image
-            last_energy = energy
-        raise ArithmeticError(f"the effects did not settle in {max_steps} steps")
-
-    return equations.groupBy().applyInPandas(solve, "unknown string, effect double")
-
-
-def _solve_by_joins(equations: DataFrame, max_residual: float) -> DataFrame:
-    state = equations.where("unknown = other").selectExpr(
-        "unknown", "entry AS diagonal", "goal AS residual", "0.0D AS effect", "0.0D AS direction"
-    )
-    last_energy = 1.0
-    for _ in range(MAX_STEPS):
-        size, energy = state.selectExpr(
-            "sqrt(sum(residual * residual))", "sum(residual * residual / diagonal)"
-        ).first()
-        if size <= max_residual:
-            return state.select("unknown", "effect")
-        turn = F.col("direction") * (energy / last_energy)
-        state = state.withColumn("direction", F.expr("residual / diagonal") + turn)
-        image = (
-            equations.join(state.selectExpr("unknown AS other", "direction"), "other")
-            .groupBy("unknown")
-            .agg(F.expr("sum(entry * direction) AS image"))
-        )
-        state = materialize(state.join(image, "unknown"))
-        length = energy / state.selectExpr("sum(direction * image)").first()[0]
-        moved = {
-            "effect": F.col("effect") + F.col("direction") * length,
-            "residual": F.col("residual") - F.col("image") * length,
-        }
-        state, last_energy = state.withColumns(moved).drop("image"), energy
-    raise ArithmeticError(f"the effects did not settle in {MAX_STEPS} steps")
+    effects = solve_sparse(equations, max_residual=penalty * tolerance).toDF("unknown", "effect")
+    return join_on(levels, effects, ["unknown"]).drop("unknown")

@@ -1,177 +1,138 @@
 """Graph algorithms on edge tables with the columns `src` and `dst`.
 
-The edges are read several times, so they should be a stored table. Every step of an iteration is
-stored in the checkpoint folder, so a lost executor costs at most that step. A task is given part
-of a graph only after the part has been counted.
+Each is a loop of joins and aggregates that runs until it measures no change. Aggregates combine
+before they shuffle, and hubs are salted wherever edges look up their nodes. The edges are read
+several times, so they should be a stored table. Every step is stored in the checkpoint folder, so
+a lost executor costs at most that step.
 """
 
-import itertools
-import math
+from dataclasses import replace
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rampwise.operators.joins import union, with_aggregates
-from rampwise.operators.ranking import with_places
-from rampwise.session import task_edges
+from rampwise.operators.joins import Lookup, union, with_aggregates
+from rampwise.operators.linear import solve_sparse
 from rampwise.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` on an edge with its `component`, the lowest node that it is tied to.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each `node` on an edge with a `label`: one node of its component, the same for all of them.
 
-    The graph is contracted until the rest fits into one task: every node merges into the
-    neighbour of lowest hash, or stays if its own is lower. That removes a constant share of the
-    nodes per pass whatever the shape, so long chains take logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node merges into the neighbour of lowest hash, or stays if its own is lower,
+    until no edge is left. That removes a constant share of the nodes whatever the shape, so long
+    chains take logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected
+    component analysis", 2020). The labels are then handed back through the passes.
     """
-    limit = task_edges(edges.sparkSession)
-    remaining = edges.select("src", "dst")
-    contractions = []
-    while remaining.count() > limit:
-        merges = materialize(_merge_targets(remaining, salt=len(contractions)))
-        contractions.append(merges)
-        remaining = materialize(_contract(remaining, merges))
-
-    labels = _label_in_task(remaining)
-    if not contractions:
-        return labels
-    for merges in reversed(contractions):
-        found = merges.join(labels.withColumnRenamed("node", "target"), "target", "left")
-        labels = materialize(found.selectExpr("node", "coalesce(component, target) AS component"))
-    lowest = with_aggregates(labels, ["component"], {"lowest": F.min("node")})
-    return lowest.selectExpr("node", "lowest AS component")
-
+    remaining, passes = edges.select("src", "dst"), []
+    while not passes or not remaining.isEmpty():
+        merges = Lookup.of(_merge_targets(remaining, salt=len(passes)), ["node"], demand="degree")
+        passes.append(merges)
+        remaining = materialize(
+            merges.attach(merges.attach(remaining, "a", "src"), "b", "dst")
+            .where("a.label != b.label")
+            .selectExpr("least(a.label, b.label) AS src", "greatest(a.label, b.label) AS dst")
+            .distinct()
+        )
 
-def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    ends = itertools.product(("src", "dst"), repeat=2)
-    options = F.array(*(F.expr(f"struct({node} AS node, {to} AS target)") for node, to in ends))
-    preference = F.xxhash64(F.lit(salt), "target")
-    choices = edges.select(F.inline(options))
-    return choices.groupBy("node").agg(F.min_by("target", preference).alias("target"))
+    labels = passes.pop().rows
+    for merges in reversed(passes):
+        # A later pass has fewer nodes, and only a hub is the target of many merges, so what was
+        # measured for this pass holds for its labels too.
+        later = replace(merges, rows=labels).attach(merges.rows, "later", "label")
+        labels = materialize(later.selectExpr("node", "coalesce(later.label, label) AS label"))
+    return labels.select("node", "label")
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        edges.join(merges.toDF("src", "a"), "src")
-        .join(merges.toDF("dst", "b"), "dst")
-        .where("a != b")
-        .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        .distinct()
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    options = edges.selectExpr("stack(4, src, src, src, dst, dst, src, dst, dst) AS (node, label)")
+    return options.groupBy("node").agg(
+        F.min_by("label", F.xxhash64(F.lit(salt), "label")).alias("label"),
+        F.expr("count(*) div 2 AS degree"),
     )
 
 
-def _label_in_task(edges: DataFrame) -> DataFrame:
-    def label(part: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(part[["src", "dst"]].to_numpy(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        return pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInPandas(label, "node long, component long")
-
-
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Each `node` of an acyclic graph with its `depth` and its `source`.
 
     The depth counts the edges of the longest path that ends at the node; the source is the lowest
-    node without incoming edges that reaches it. Edges carry `dst_time`, a time that is fixed per
-    node and rises along every edge.
+    node without incoming edges that reaches it. A cycle raises `ValueError`.
 
-    The edges are cut, in that order, into blocks that fit a task. A pass follows all paths through
-    each block at once, then hands changed figures to the blocks they lead into. So it takes
-    about as many passes as the depth or the number of blocks, whichever is smaller.
+    In each pass a node takes over what its feeders know, and what one far ancestor knows. That
+    `shortcut` is then extended by the ancestor's own, so it doubles, and a chain takes
+    logarithmically many passes. When all shortcuts have run out at a source, they start afresh.
     """
-    limit = task_edges(edges.sparkSession)
-    sources = (
-        edges.selectExpr("stack(2, src, false, dst, true) AS (node, fed)")
+    links = edges.selectExpr("src", "dst AS node", "1L AS hops", "false AS is_shortcut")
+    nodes = (
+        edges.selectExpr("stack(2, src, NULL, dst, src) AS (node, feeder)")
         .groupBy("node")
-        .agg(F.bool_or("fed").alias("fed"))
-        .where("NOT fed")
-        .selectExpr("node", "0L AS depth", "node AS source")
+        .agg(F.min("feeder").alias("shortcut"), F.count("*").alias("asked"))
+        .selectExpr("*", "1L AS hops", "0L AS depth", "IF(shortcut IS NULL, node, NULL) AS source")
+    )
+    known = Lookup.of(nodes, ["node"], demand="asked")
+    start_afresh = False
+    while True:
+        known = Lookup.of(_relax(known, links, start_afresh), ["node"], demand="asked")
+        changed, shortcuts, endless = known.rows.selectExpr(
+            "count_if(changed)", "count(shortcut)", "max(depth) >= count(*)"
+        ).first()
+        if endless:
+            raise ValueError("the graph has a cycle")
+        if not changed:
+            return known.rows.select("node", "depth", "source")
+        start_afresh = not shortcuts
+
+
+def _relax(known: Lookup, links: DataFrame, start_afresh: bool) -> DataFrame:
+    """One pass of `longest_paths`. `asked` counts the links and shortcuts that leave a node."""
+    shortcuts = known.rows.where("shortcut IS NOT NULL").selectExpr(
+        "shortcut AS src", "node", "hops", "true AS is_shortcut"
+    )
+    if start_afresh:
+        shortcut, hops = "src", "hops"
+    else:
+        shortcut, hops = "IF(is_shortcut, feeder.shortcut, NULL)", "hops + feeder.hops"
+    # Each link makes an offer to its end, and is counted at its start and at its next shortcut.
+    offers = known.attach(union(links, shortcuts), "feeder", "src").selectExpr(
+        f"""stack(3,
+              node, feeder.depth + hops, feeder.source, {shortcut}, {hops}, 0,
+              src, NULL, NULL, NULL, NULL, int(NOT is_shortcut),
+              {shortcut}, NULL, NULL, NULL, NULL, 1
+            ) AS (node, depth, source, shortcut, hops, asked)"""
     )
-    if edges.count() <= limit:
-        return union(sources, _follow(edges.withColumn("block", F.lit(0)), sources))
-
-    numbered = with_places(edges, [F.col("dst_time"), F.col("dst"), F.col("src")])
-    blocks = materialize(numbered.withColumn("block", F.expr(f"(place - 1) div {limit}")))
-    known = materialize(sources.withColumn("changed", F.lit(True)))
-    while not (changed := known.where("changed").drop("changed")).isEmpty():
-        entered = blocks.join(changed, F.col("src") == F.col("node"), "semi").select("block")
-        reached = _follow(blocks.join(materialize(entered.distinct()), "block"), changed)
-        before = known.selectExpr("*", "depth AS old_depth", "source AS old_source")
-        unchanged = "max(depth) <=> max(old_depth) AND min(source) <=> min(old_source)"
-        known = materialize(
-            union(before, reached)
-            .groupBy("node")
-            .agg(
-                F.max("depth").alias("depth"),
-                F.min("source").alias("source"),
-                F.expr(f"NOT ({unchanged}) AS changed"),
-            )
+    before = known.rows.selectExpr(
+        "node", "depth", "source", "depth AS old_depth", "source AS old_source"
+    )
+    deepest = "IF(shortcut IS NULL, NULL, depth)"
+    unchanged = "max(depth) = max(old_depth) AND min(source) <=> min(old_source)"
+    return (
+        union(before, offers.where("node IS NOT NULL"))
+        .groupBy("node")
+        .agg(
+            F.expr("max(depth) AS depth"),
+            F.expr("min(source) AS source"),
+            F.expr(f"max_by(shortcut, {deepest}) AS shortcut"),
+            F.expr(f"max_by(hops, {deepest}) AS hops"),
+            F.expr("sum(asked) AS asked"),
+            F.expr(f"NOT ({unchanged}) AS changed"),
         )
-    return known.drop("changed")
-
-
-def _follow(blocks: DataFrame, starts: DataFrame) -> DataFrame:
-    """The nodes that paths from `starts` reach within one block, with those paths' figures."""
-
-    def best(one: tuple | None, other: tuple | None) -> tuple | None:
-        return (max(one[0], other[0]), min(one[1], other[1])) if one and other else one or other
-
-    def sweep(block: pd.DataFrame) -> pd.DataFrame:
-        reached = {}
-        in_order = block.sort_values("dst_time")[["src", "dst", "depth", "source"]]
-        for src, dst, depth, source in in_order.to_numpy().tolist():
-            path = best(reached.get(src), (depth, source) if depth >= 0 else None)
-            if path:
-                reached[dst] = best(reached.get(dst), (path[0] + 1, path[1]))
-        found = [(node, *figures) for node, figures in reached.items()]
-        return pd.DataFrame(found, columns=["node", "depth", "source"], dtype="int64")
-
-    # A depth of -1 marks an edge that no start feeds: nulls would turn the ids into floats.
-    fed = blocks.join(starts.withColumnRenamed("node", "src"), "src", "left")
-    marked = fed.fillna(-1, ["depth", "source"])
-    return marked.groupBy("block").applyInPandas(sweep, "node long, depth long, source long")
+    )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each `node` with its `rank`, following edges in proportion to their positive `weight`.
 
-    The ranks sum to 1, and their errors to at most `tolerance`. A walker at a dead end jumps
-    anywhere, which only rescales the solution, so dead ends need no term of their own. An edge
-    table that fits one task is iterated there; a larger one takes a join per step.
+    The ranks sum to 1. They are the solution of ``visits = 1 + damping * arrivals``, scaled, and
+    `tolerance` bounds the root mean square by which that equation is missed. A walker at a dead
+    end jumps anywhere, which only rescales the solution, so dead ends need no term of their own.
     """
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph["src"], graph["dst"]]), sort=True)
-        src, dst = np.split(ends, 2)
-        share = graph["weight"].to_numpy() / np.bincount(src, graph["weight"])[src]
-        visits = np.ones(len(nodes))
-        for _ in range(steps):
-            visits = 1 + damping * np.bincount(dst, share * visits[src], len(nodes))
-        return pd.DataFrame({"node": nodes, "rank": visits / visits.sum()})
-
-    if edges.count() <= task_edges(edges.sparkSession):
-        node_type = edges.schema["src"].dataType.simpleString()
-        return edges.groupBy().applyInPandas(iterate, f"node {node_type}, rank double")
-
-    leaving = with_aggregates(edges, ["src"], {"leaving": F.sum("weight")})
-    moves = materialize(leaving.selectExpr("src AS node", "dst", "weight / leaving AS share"))
-    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
-    jumps = visits = materialize(nodes.withColumn("visits", F.lit(1.0)))
-    for _ in range(steps):
-        passed_on = (F.col("visits") * F.col("share") * damping).alias("visits")
-        arrivals = moves.join(visits, "node").select(F.col("dst").alias("node"), passed_on)
-        summed = union(jumps, arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(summed)
-    totalled = with_aggregates(visits, [], {"total": F.sum("visits")})
-    return totalled.selectExpr("node", "visits / total AS rank")
+    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
+    totals = ends.groupBy("node").agg(F.sum("weight").alias("leaving"), F.count("*").alias("edges"))
+    nodes = Lookup.of(totals, ["node"], demand="edges")
+    arrivals = nodes.attach(edges, "start", "src").selectExpr(
+        "dst AS unknown", "src AS other", f"-{damping!r}D * weight / start.leaving AS entry"
+    )
+    jumps = nodes.rows.selectExpr("node AS unknown", "node AS other", "1D AS entry", "1D AS goal")
+    visits = solve_sparse(union(jumps, arrivals), relative_residual=tolerance)
+    totalled = with_aggregates(visits, [], {"total": F.sum("value")})
+    return totalled.selectExpr("unknown AS node", "value / total AS rank")

@@ -1,13 +1,15 @@
 """Joins on keys in which null equals null."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from rampwise.functions.columns import named, quoted
-from rampwise.session import task_rows
+from rampwise.functions.columns import column, named, quoted, unused_name
+from rampwise.session import broadcast_bytes, task_rows
 from rampwise.sources.scratch import materialize
 
 # Bounds the broadcast list of hot groups. A group that misses it holds under 1 in this many rows.
@@ -24,7 +26,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     Where `right` has one row per key, as it does for nearly every caller, a hot key on the left
     multiplies nothing, and adaptive execution splits its partition over several tasks.
     """
-    twins = {key: f"_right_{place}" for place, key in enumerate(keys)}
+    twins = {key: unused_name(left, f"right_{place}") for place, key in enumerate(keys)}
     equal = F.expr(" AND ".join(f"{quoted(key)} <=> {twin}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
@@ -71,15 +73,73 @@ def salted_lookup(
 
     Adaptive execution measures skew in compressed bytes, and the rows of one key compress so well
     that it lets millions of them reach one task. Here the rows of a hot key are dealt, by a hash
-    of all their columns, over as many salts as their number needs, and the key's right rows are
-    repeated per salt. `hot` are the `hot_groups` of `left`, or of the raw rows behind it; they
-    affect only the balance, never the result.
+    of their columns and their partition, over as many salts as their number needs, and the key's
+    right rows are repeated per salt. `hot` are the `hot_groups` of `left`, or of the raw rows
+    behind it; they affect only the balance, never the result.
     """
     if hot.isEmpty():
         return join_on(left, right, keys, how)
-    salts = F.coalesce(F.ceil(F.col("_tasks") * SALTS_PER_TASK), F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*map(quoted, left.columns)), salts)
+    tasks, salt = unused_name(left, "tasks"), unused_name(left, "salt")
+    hot = hot.withColumnRenamed("_tasks", tasks)
+    salts = F.coalesce(F.ceil(F.col(tasks) * SALTS_PER_TASK), F.lit(1))
+    hashable = (name for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind)
+    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, hashable)), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    dealt = join_on(left, hot, keys).withColumn("_salt", own_salt).drop("_tasks")
-    repeated = join_on(right, hot, keys).withColumn("_salt", every_salt).drop("_tasks")
-    return join_on(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    dealt = join_on(left, hot, keys).withColumn(salt, own_salt).drop(tasks)
+    repeated = join_on(right, hot, keys).withColumn(salt, every_salt).drop(tasks)
+    return join_on(dealt, repeated, [*keys, salt], how).drop(salt)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored and measured table with one row per key, for a much larger table to look into.
+
+    If it is small it is broadcast, and the larger table is not shuffled at all. Otherwise both are
+    shuffled, with the keys that too many rows ask for salted. The result is the same either way.
+    """
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    small: bool
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], demand: str | None = None) -> "Lookup":
+        """Store `rows`. Their column `demand` tells about how many rows will ask for each key."""
+        spark, stored = rows.sparkSession, materialize(rows)
+        tasks = ((F.col(demand) if demand else F.lit(1)) / task_rows(spark)).alias("_tasks")
+        row_bytes = sum(_bytes_of(column(field.name), field.dataType) for field in stored.schema)
+        size, most_tasks = stored.agg(F.sum(row_bytes), F.max(tasks)).first()
+        small, hot = (size or 0) <= broadcast_bytes(spark), None
+        if (most_tasks or 0) > 1:
+            crowded = stored.select(*keys, tasks).where("_tasks > 1")
+            hot = F.broadcast(materialize(crowded.orderBy(F.desc("_tasks")).limit(MAX_HOT_GROUPS)))
+        return cls(stored, tuple(keys), small, hot)
+
+    def attach(self, left: DataFrame, name: str, *key: Column | str, how: str = "left") -> DataFrame:
+        """Add the row whose keys equal `key` as the struct `name`, null where there is none."""
+        keys = [unused_name(left, f"key_{place}") for place in range(len(self.keys))]
+        values = (column(part) if isinstance(part, str) else part for part in key)
+        asking = left.withColumns(dict(zip(keys, values, strict=True)))
+        answers = self.rows.select(*self.keys, F.struct("*")).toDF(*keys, name)
+        if self.small:
+            found = join_on(asking, F.broadcast(answers), keys, how)
+        elif self.hot is None:
+            found = join_on(asking, answers, keys, how)
+        else:
+            found = salted_lookup(asking, answers, keys, self.hot.toDF(*keys, "_tasks"), how)
+        return found.drop(*keys)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a broadcast row."""
+    if isinstance(kind, StringType | BinaryType):
+        contents = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        contents = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        nothing = F.lit(0).cast("long")
+        contents = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(contents, F.lit(0))

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.rampwise.taskRows"
-TASK_EDGES_SETTING = "spark.rampwise.taskEdges"
+BROADCAST_BYTES_SETTING = "spark.rampwise.broadcastBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,9 +38,9 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, "250000"))
 
 
-def task_edges(spark: SparkSession) -> int:
-    """The most edges of a graph, or entries of a sparse matrix, that a single task may hold."""
-    return int(spark.conf.get(TASK_EDGES_SETTING, "1000000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes, measured before compression, that the library sends to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(32 << 20)))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -24,6 +24,16 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    @property
+    def uri(self) -> str:
+        """The qualified path with its special characters escaped, as other libraries expect it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -5,7 +5,7 @@ Unlike a cache it survives the loss of executors, later passes read only the col
 and the planner sees its true size when it chooses a join.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rampwise.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "RAMPWISE_LOCAL_SCRATCH"
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. Without one, the warehouse serves, which a cluster shares too.
+
+    A session that runs on one machine may name a folder in the environment instead.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rampwise-"))
-    return context.getCheckpointDir()
+    if not root and context.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_FOLDER_VARIABLE)
+    return root or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
@@ -52,9 +54,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` now and return them without their lineage, in their own session or `spark`."""
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark).path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,14 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from rampwise.session import TASK_EDGES_SETTING, TASK_ROWS_SETTING, build_session
+from rampwise.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING, build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import duck
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
@@ -62,4 +63,4 @@ def either_plan(request, set_conf):
     """Runs a test as it is, and again with tasks so small that its groups have to be split."""
     if request.param == "split groups":
         set_conf(TASK_ROWS_SETTING, 25)
-        set_conf(TASK_EDGES_SETTING, 25)
+        set_conf(BROADCAST_BYTES_SETTING, 0)

@@ -1,11 +1,12 @@
-"""The graph operators against brute force, within one task and spread over many."""
+"""The graph operators against brute force."""
 
 import random
 
 import numpy as np
 import pytest
 
-from rampwise.operators.graphs import connected_components, longest_paths, page_rank
+from rampwise.operators import graphs
+from rampwise.operators.graphs import component_labels, longest_paths, page_rank
 from rampwise.plans.network import station_centrality
 from rampwise.schema import DESTINATION, ORIGIN
 from rampwise.sources.scratch import materialize
@@ -26,7 +27,16 @@ def test_components(spark, either_plan):
             expected[a] = expected[b] = min(expected[a], expected[b])
 
     stored = materialize(spark.createDataFrame(edges + edges[:9], "src long, dst long"))
-    assert_same_rows(connected_components(stored).collect(), expected.items())
+    labels = dict(component_labels(stored).collect())
+    lowest = {label: node for node, label in sorted(labels.items(), reverse=True)}
+    assert {node: lowest[label] for node, label in labels.items()} == expected
+
+
+def test_a_hub_and_a_giant_component_at_default_settings(spark):
+    star = spark.range(1, 300_000).selectExpr("-id - 1 AS src", "-1L AS dst")
+    tree = spark.range(1, 20_000).selectExpr("id AS src", "pmod(xxhash64(id), id) AS dst")
+    sizes = component_labels(materialize(star.union(tree))).groupBy("label").count()
+    assert sorted(size for _, size in sizes.collect()) == [20_000, 300_000]
 
 
 def test_longest_paths(spark, either_plan):
@@ -41,12 +51,28 @@ def test_longest_paths(spark, either_plan):
         source = min((source for _, source in feeders), default=at_time[time])
         expected[at_time[time]] = (depth, source)
 
-    edges = [(at_time[start], at_time[end], end) for start, end in hops]
-    stored = materialize(spark.createDataFrame(edges, "src long, dst long, dst_time long"))
+    edges = [(at_time[start], at_time[end]) for start, end in hops]
+    stored = materialize(spark.createDataFrame(edges, "src long, dst long"))
     rows = [(node, *figures) for node, figures in expected.items()]
     assert_same_rows(longest_paths(stored).collect(), rows)
 
 
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    passes, relax = [], graphs._relax
+    monkeypatch.setattr(graphs, "_relax", lambda *state: passes.append(1) or relax(*state))
+    # A lower source joins the chain, by a side branch, after the first shortcuts have passed by.
+    edges = [(node, node + 1) for node in range(2000)] + [(-9, -8), (-8, -7), (-7, -6), (-6, 100)]
+    found = longest_paths(materialize(spark.createDataFrame(edges, "src long, dst long")))
+    expected = [(node, node, 0 if node < 100 else -9) for node in range(2001)]
+    assert_same_rows(found.where("node >= 0").collect(), expected)
+    assert len(passes) < 30
+
+
+def test_a_cycle_is_refused(spark):
+    with pytest.raises(ValueError, match="cycle"):
+        longest_paths(spark.range(3).selectExpr("id AS src", "(id + 1) % 3 AS dst"))
+
+
 def exact_page_rank(edges: list[tuple], damping: float) -> dict:
     nodes = sorted({node for src, dst, _ in edges for node in (src, dst)})
     weights = np.zeros((len(nodes), len(nodes)))
