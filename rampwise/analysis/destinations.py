@@ -39,11 +39,11 @@ def hardest_first(name: str) -> list[Column]:
     return [*highest_first("avg_difficulty"), *alphabetical(name)]
 
 
-def destination_summary(scored: DataFrame) -> DataFrame:
+def destination_summary(scored: DataFrame, limit: int | None = None) -> DataFrame:
     """Difficulty and the means of its features per destination, placed from the hardest."""
     figures = difficulty_figures() | {mean: F.avg(name) for mean, name in _FEATURE_MEANS.items()}
     summary = with_destination(scored).groupBy("destination").agg(*named(figures))
-    placed = with_places(summary, hardest_first("destination"))
+    placed = with_places(summary, hardest_first("destination"), limit)
     return placed.select("destination", "place", *figures)
 
 
@@ -77,7 +77,7 @@ def with_country(rows: DataFrame, airports: DataFrame) -> DataFrame:
     return join_on(rows, listings, ["destination"]).fillna(False, ["listed"])
 
 
-def country_summary(scored: DataFrame, airports: DataFrame) -> DataFrame:
+def country_summary(scored: DataFrame, airports: DataFrame, limit: int | None = None) -> DataFrame:
     """Difficulty per destination country. Flights are summed per destination before the lookup."""
     per_destination = with_destination(scored).groupBy("destination").agg(*_additive_figures())
     figures = {
@@ -86,7 +86,7 @@ def country_summary(scored: DataFrame, airports: DataFrame) -> DataFrame:
         "pct_difficult": percent(F.sum("difficult"), F.sum("flights")),
     }
     summary = with_country(per_destination, airports).groupBy(COUNTRY).agg(*named(figures))
-    return with_places(summary, hardest_first(COUNTRY)).select(COUNTRY, "place", *figures)
+    return with_places(summary, hardest_first(COUNTRY), limit).select(COUNTRY, "place", *figures)
 
 
 def weekly_trend(scored: DataFrame) -> DataFrame:

@@ -20,14 +20,17 @@ from rampwise.schema import CLASS, DAY, RANK, ROW_ID, SCORE
 from rampwise.sources.scratch import materialize
 
 PROFILE = "profile_name"
+MAX_TERMS = 10_000
 
 Profiles = Mapping[str, Mapping[str, float]]
 
 
 def read_profiles(score_weights: DataFrame) -> Profiles:
     """Each profile's weights in term order. This table is configuration: it shapes the plan."""
-    profiles = defaultdict(dict)
-    for term in sorted(score_weights.collect(), key=lambda term: (term.term_no, term.feature)):
+    profiles, terms = defaultdict(dict), score_weights.take(MAX_TERMS + 1)
+    if len(terms) > MAX_TERMS:
+        raise ValueError(f"the weight profiles have more than {MAX_TERMS} terms")
+    for term in sorted(terms, key=lambda term: (term.term_no, term.feature)):
         profiles[term.profile_name][term.feature] = term.weight
     return dict(profiles)
 

@@ -1,10 +1,11 @@
 """The difficulty score: a weighted sum of feature ranks among the flights of the same day."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.functions.columns import column, quoted
@@ -52,24 +53,34 @@ def score_stored(
     ties_by: Sequence[str] = (ROW_ID,),
 ) -> DataFrame:
     """`score_flights` for a feature table that is cheap to read several times."""
-    grouping = measure_groups(features, within)
-    ranked = with_feature_ranks(features, grouping, list(config.difficulty_weights))
-    scored = ranked.withColumn(SCORE, weighted_score(config.difficulty_weights))
-    return with_standing(scored, grouping, config.classification_quantiles, ties_by)
+    weights = config.difficulty_weights
+
+    def score(flights: DataFrame, grouping: Grouping) -> DataFrame:
+        ranked = with_feature_ranks(flights, grouping, list(weights))
+        scored = ranked.withColumn(SCORE, weighted_score(weights))
+        return with_standing(scored, grouping, config.classification_quantiles, ties_by)
+
+    return measure_groups(features, within).by_size(features, score)
+
+
+def feature_value(rows: DataFrame, name: str) -> Column:
+    """Any column as a double. True and false, also as text, are 1 and 0; NaN and junk are null."""
+    if isinstance(rows.schema[name].dataType, NumericType | BooleanType):
+        return F.expr(f"nanvl(double({quoted(name)}), NULL)")
+    truth = f"CASE lower(string({quoted(name)})) WHEN 'true' THEN 1D WHEN 'false' THEN 0D END"
+    return F.coalesce(number_or_null(name), F.expr(truth))
 
 
 def with_feature_ranks(rows: DataFrame, grouping: Grouping, features: Sequence[str]) -> DataFrame:
-    """Add each feature's percent rank. Any column can be one; one that is absent ranks 0."""
-    present = {name: rank_column(name) for name in features if name in rows.columns}
-    typed = rows.withColumns({name: _as_feature(rows, name) for name in present})
+    """Add the percent rank of each feature's `feature_value`. One that is absent ranks 0."""
+    values = {rank_column(name): feature_value(rows, name) for name in features if name in rows.columns}
+    in_place = {rank: rank for rank in values}
 
-    def final(name: str) -> Column:
-        if name not in present:
-            return F.lit(0.0)
-        return F.expr(f"IF({DAY} IS NULL, NULL, {quoted(present[name])})")
+    def final(rank: str) -> Column:
+        return F.expr(f"IF({DAY} IS NULL, NULL, {quoted(rank)})") if rank in values else F.lit(0.0)
 
-    ranked = with_percent_ranks(typed, grouping, present)
-    return ranked.withColumns({rank_column(name): final(name) for name in features})
+    ranked = grouping.by_size(rows.withColumns(values), partial(with_percent_ranks, ranks=in_place))
+    return ranked.withColumns({rank: final(rank) for rank in map(rank_column, features)})
 
 
 def weighted_score(weights: Mapping[str, float]) -> Column:
@@ -93,8 +104,7 @@ def with_standing(
     order = [score.isNull(), -score]
     for name in ties_by:
         order += [F.isnull(name), F.col(name)]
-    ranked = with_row_numbers(scored, grouping, order, RANK)
-    sized = with_group_aggregates(ranked, grouping, {"_scores": F.count(score)})
+    sized = with_row_numbers(scored, grouping, order, RANK, counts={"_scores": score})
 
     size = F.col("_scores")
     low, high = (quantile_position(quantile, size) for quantile in quantiles)
@@ -119,11 +129,3 @@ def daily_top(scored: DataFrame, flights: int = DAILY_TOP_FLIGHTS) -> DataFrame:
 
 def is_difficult() -> Column:
     return F.col(CLASS) == DIFFICULT
-
-
-def _as_feature(rows: DataFrame, name: str) -> Column:
-    """Text from a CSV file is read as numbers, and NaN, which Spark sorts highest, as unknown."""
-    kind = rows.schema[name].dataType
-    if isinstance(kind, DoubleType | FloatType):
-        return F.expr(f"nanvl({quoted(name)}, NULL)")
-    return column(name) if isinstance(kind, NumericType) else number_or_null(name)

@@ -1,9 +1,12 @@
 """k-means whose result depends on the points only.
 
-MLlib seeds its centres per partition, so the same points in other files give other clusters.
+MLlib seeds its centres per partition, so the same points in other files give other clusters. Here
+every draw goes by a hash of the point. Each pass reads all points and serves several trials at
+once, and only centres leave the cluster.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,9 +14,9 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import quoted
 
-SEED_POINTS = 2_000
-SEED_TRIALS = 12
-SEED_STEPS = 30
+TRIALS = 10
+# After this many of Lloyd's passes, only the trial with the least squared distance goes on.
+TRIAL_PASSES = 4
 
 
 def k_means(
@@ -22,76 +25,89 @@ def k_means(
     clusters: int,
     identity: Sequence[str] | None = None,
     settled_share: float = 0.005,
-    max_passes: int = 100,
+    max_passes: int = 200,
 ) -> Column:
     """An expression for each point's cluster, numbered from 0. `points` is read once per pass.
 
-    Lloyd's passes run over all points, until fewer than `settled_share` of them change cluster.
-    There are fewer clusters than asked only if there are fewer distinct points. Seeds are drawn by
-    a hash of the `identity` columns: name the raw values if the coordinates carry rounding noise.
+    Seeds are drawn from all points as in k-means++, and so is the replacement of a centre that
+    loses all its points. Lloyd's passes run until at most `settled_share` of the points lie nearer
+    to another cluster's mean, or raise `ArithmeticError`. There are fewer clusters than asked only
+    if there are fewer distinct points. Draws hash the `identity` columns: name the raw values if
+    the coordinates carry rounding noise.
     """
-    centres = _seed_centres(points, coordinates, identity or coordinates, clusters)
-    if len(centres) < 2:
-        return F.lit(0)
-    assignment, previous = _nearest(coordinates, centres), F.lit(-1)
-    for _ in range(max_passes):
+    space = _Space(points, list(map(quoted, coordinates)), list(map(quoted, identity or coordinates)))
+    # Indexed by trial, cluster and axis. A centre at infinity is one that is not placed yet.
+    centres = np.full((TRIALS, clusters, len(coordinates)), np.inf)
+    for cluster in range(clusters):
+        for trial, point in space.draw(centres, seed=cluster):
+            centres[trial, cluster] = point
+    if np.isinf(centres).any():
+        return space.nearest(centres[:1], F.lit(0))
+
+    previous = None
+    for done in range(max_passes):
+        means, sizes, moved, costs = space.lloyd_pass(centres, previous)
+        if len(centres) == 1 and moved.sum() <= settled_share * sizes.sum():
+            return space.nearest(previous, F.lit(0))
+        previous, centres = centres if sizes.all() else None, means
+        if not sizes.all():
+            for trial, point in space.draw(centres, seed=clusters + done):
+                centres[trial, np.flatnonzero(sizes[trial] == 0)[:1]] = point
+        if done + 1 == TRIAL_PASSES:
+            previous, centres = None, centres[[costs.sum(axis=1).astype(np.float32).argmin()]]
+    raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
+
+
+@dataclass(frozen=True)
+class _Space:
+    points: DataFrame
+    axes: list[str]
+    identity: list[str]
+
+    def nearest(self, centres: np.ndarray, trial: Column) -> Column:
+        return _place_of_least(self._distances(centres, trial))
+
+    def draw(self, centres: np.ndarray, seed: int) -> list:
+        """Per trial, a point drawn in proportion to its squared distance from the nearest centre."""
+        luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_trial", *self.identity), 12)
+        gap = F.least(F.array_min("_distances"), F.lit(1e300))
+        wait = F.try_divide(-F.log((luck + 0.5) / float(1 << 52)), gap)
+        first = F.min_by(F.array(*self.axes), wait)
+        return self._in_trials(centres).groupBy("_trial").agg(first).dropna().collect()
+
+    def lloyd_pass(self, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """Per trial and cluster: its mean, its points, those that are new to it, and their cost."""
+        before = F.lit(-1) if previous is None else self.nearest(previous, F.col("_trial"))
         found = (
-            points.withColumns({"_cluster": assignment, "_previous": previous})
-            .groupBy("_cluster")
+            self._in_trials(centres)
+            .withColumn("_cluster", _place_of_least(F.col("_distances")))
+            .groupBy("_trial", "_cluster")
             .agg(
-                F.count("*").alias("size"),
-                F.expr("count_if(_cluster != _previous) AS moved"),
-                F.array(*(F.avg(quoted(name)) for name in coordinates)).alias("mean"),
+                F.array(*map(F.avg, self.axes)),
+                F.count("*"),
+                F.count_if(F.col("_cluster") != before),
+                F.sum(F.array_min("_distances")),
             )
-            .collect()
         )
-        # The seeds are points, so the first pass fills every cluster and moves every point.
-        settled = sum(row.moved for row in found) <= settled_share * sum(row.size for row in found)
-        if settled or len(found) < len(centres):
-            break
-        centres = [row.mean for row in sorted(found)]
-        assignment, previous = _nearest(coordinates, centres), assignment
-    return previous
-
-
-def _nearest(coordinates: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    def squared_distance(centre: Sequence[float]) -> str:
-        gaps = (f"({quoted(name)} - {place!r}D)" for name, place in zip(coordinates, centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    distances = f"array({', '.join(map(squared_distance, centres))})"
-    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
-
-
-def _seed_centres(
-    points: DataFrame, coordinates: Sequence[str], identity: Sequence[str], clusters: int
-) -> list[list[float]]:
-    """Distinct points to start from: the best of several k-means++ runs on a hashed sample."""
-    names = [quoted(name) for name in coordinates]
-    luck = F.min(F.xxhash64(*map(quoted, identity))).alias("_luck")
-    distinct = points.groupBy(*names).agg(F.count("*"), luck)
-    drawn = np.array(distinct.orderBy("_luck").limit(SEED_POINTS).drop("_luck").collect())
-    if len(drawn) <= clusters:
-        return [point[:-1].tolist() for point in drawn]
-    sample, copies = drawn[:, :-1], drawn[:, -1]
-    chance = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def trial() -> np.ndarray:
-        picks = [chance.integers(len(sample))]
-        while len(picks) < clusters:
-            pull = copies * squared_distances(sample[picks]).min(axis=1)
-            picks.append(chance.choice(len(sample), p=pull / pull.sum()))
-        centres = sample[picks]
-        for _ in range(SEED_STEPS):
-            nearest = squared_distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                members = nearest == cluster
-                centres[cluster] = np.average(sample[members], axis=0, weights=copies[members])
-        central = np.unique(squared_distances(centres).argmin(axis=0))
-        return sample[central if len(central) == clusters else picks]
-
-    trials = (trial() for _ in range(SEED_TRIALS))
-    return min(trials, key=lambda seeds: copies @ squared_distances(seeds).min(axis=1)).tolist()
+        means, figures = np.full_like(centres, np.inf), np.zeros((3, *centres.shape[:2]))
+        for trial, cluster, mean, *counts in found.collect():
+            means[trial, cluster], figures[:, trial, cluster] = mean, counts
+        return means, *figures
+
+    def _in_trials(self, centres: np.ndarray) -> DataFrame:
+        trials = self.points.withColumn("_trial", F.expr(f"explode(sequence(0, {len(centres) - 1}))"))
+        return trials.withColumn("_distances", self._distances(centres, F.col("_trial")))
+
+    def _distances(self, centres: np.ndarray, trial: Column) -> Column:
+        """The centres are array constants, so all passes share their generated code."""
+
+        def gap(axis: str, per_trial: np.ndarray) -> Column:
+            places = ", ".join(f"double('{place!r}')" for place in per_trial.tolist())
+            return F.col(axis) - F.get(F.expr(f"array({places})"), trial)
+
+        by_cluster = centres.transpose(1, 2, 0)
+        return F.array(*(sum(g * g for g in map(gap, self.axes, centre)) for centre in by_cluster))
+
+
+def _place_of_least(values: Column) -> Column:
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

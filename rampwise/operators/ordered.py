@@ -8,13 +8,14 @@ plans return the same rows, wherever the slices end.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rampwise.functions.columns import named
 from rampwise.operators.joins import hot_groups, join_on, union
 from rampwise.session import task_rows
 from rampwise.sources.scratch import materialize
@@ -30,19 +31,32 @@ class Grouping:
     keys: tuple[str, ...]
     table_rows: int
     oversized: bool
+    # The groups that are too large for a task, if the table also holds others.
+    hot: DataFrame | None = None
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Store `rows` if the plans for this grouping will read them more than once."""
         return materialize(rows) if self.oversized else rows
 
+    def by_size(self, rows: DataFrame, work: Callable[[DataFrame, "Grouping"], DataFrame]) -> DataFrame:
+        """Do `work` on the small and the oversized groups apart, so only the latter are sliced."""
+        if self.hot is None:
+            return work(rows, self)
+        small, large = (join_on(rows, self.hot, self.keys, how) for how in ("anti", "semi"))
+        return union(
+            work(small, replace(self, oversized=False, hot=None)), work(large, replace(self, hot=None))
+        )
+
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
     """Find whether a group is too large for one task. `rows` should be a stored table."""
     table_rows = rows.count()
     oversized = table_rows > task_rows(rows.sparkSession)
-    if oversized and keys:
-        oversized = not hot_groups(rows, keys).isEmpty()
-    return Grouping(tuple(keys), table_rows, oversized)
+    if not (oversized and keys):
+        return Grouping(tuple(keys), table_rows, oversized)
+    hot = hot_groups(rows, keys)
+    oversized = not hot.isEmpty()
+    return Grouping(tuple(keys), table_rows, oversized, hot if oversized else None)
 
 
 class Scan(Protocol):
@@ -68,8 +82,7 @@ class RunningTotal:
     value: Column
 
     def along(self, keys: Sequence[str], order: Sequence[Column]) -> Column:
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(self.value).over(so_far)
+        return F.sum(self.value).over(_earlier_rows(keys, order, own=True))
 
     def of_slice(self, position: Column) -> Column:
         return F.sum(self.value)
@@ -81,6 +94,25 @@ class RunningTotal:
         return F.coalesce(carried + local, local)
 
 
+@dataclass(frozen=True, eq=False)
+class RunningLeast:
+    """The least value from the group's first row up to and including this one."""
+
+    value: Column
+
+    def along(self, keys: Sequence[str], order: Sequence[Column]) -> Column:
+        return F.min(self.value).over(_earlier_rows(keys, order, own=True))
+
+    def of_slice(self, position: Column) -> Column:
+        return F.min(self.value)
+
+    def from_other_slices(self, summary: Column, keys: Sequence[str], slice_no: Column) -> Column:
+        return F.min(summary).over(_earlier_rows(keys, [slice_no]))
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        return F.least(carried, local)
+
+
 @dataclass(frozen=True, eq=False)
 class Neighbour:
     """The nearest non-null value on an earlier row of the group, or on a later one."""
@@ -103,9 +135,6 @@ class Neighbour:
         return F.coalesce(local, carried)
 
 
-Scan = RunningTotal | Neighbour
-
-
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], scans: Mapping[str, Scan]
 ) -> DataFrame:
@@ -118,37 +147,39 @@ def scan_measured(
     rows: DataFrame, grouping: Grouping, order: Sequence[Column], scans: Mapping[str, Scan]
 ) -> DataFrame:
     """`scan_groups` for rows that are stored and measured. `order` must leave no ties."""
-    keys = grouping.keys
 
-    def by_window(part: DataFrame) -> DataFrame:
-        return part.withColumns({name: scan.along(keys, order) for name, scan in scans.items()})
+    def scanned(part: DataFrame, sized: Grouping) -> DataFrame:
+        if sized.oversized:
+            return _scan_slices(part, sized, order, scans)
+        return part.withColumns({name: scan.along(sized.keys, order) for name, scan in scans.items()})
 
-    if not grouping.oversized:
-        return by_window(rows)
-    if not keys:
-        return _scan_slices(rows, grouping, order, scans)
-    hot = hot_groups(rows, keys)
-    return union(
-        by_window(join_on(rows, hot, keys, "anti")),
-        _scan_slices(join_on(rows, hot, keys, "semi"), grouping, order, scans),
-    )
+    return grouping.by_size(rows, scanned)
 
 
 def with_row_numbers(
-    rows: DataFrame, grouping: Grouping, order: Sequence[Column], name: str
+    rows: DataFrame,
+    grouping: Grouping,
+    order: Sequence[Column],
+    name: str,
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1. For oversized groups, the result is cheap to reread."""
-    keys = grouping.keys
+    """Number the rows of each group from 1. For oversized groups, the result is cheap to reread.
+
+    Each of `counts` adds a column with the group's number of non-null values of an expression.
+    """
+    keys, group = grouping.keys, Window.partitionBy(*grouping.keys)
+    counts = {total: F.count(value) for total, value in (counts or {}).items()}
     if not grouping.oversized:
-        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return rows.withColumn(name, number.cast("long"))
+        figures = {total: count.over(group) for total, count in counts.items()}
+        return rows.withColumns({name: F.row_number().over(group.orderBy(*order)).cast("long")} | figures)
 
     # Within a task these ids are consecutive, so a sort is all that a slice needs.
     in_order = _sliced(rows, grouping, order).sortWithinPartitions(*keys, *order)
     stored = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
-    runs = stored.groupBy(*keys, "_slice").agg(F.min("_id").alias("_id"), F.count("*").alias("_n"))
+    runs = stored.groupBy(*keys, "_slice").agg(*named({"_id": F.min("_id"), "_n": F.count("*")} | counts))
     before = RunningTotal(F.col("_n")).along(keys, [F.col("_slice")]) - F.col("_n")
-    shifts = materialize(runs.select(*keys, "_slice", (before - F.col("_id") + 1).alias("_shift")))
+    figures = {"_shift": before - F.col("_id") + 1} | {n: F.sum(n).over(group) for n in counts}
+    shifts = materialize(runs.select(*keys, "_slice", *named(figures)))
     numbered = join_on(stored, shifts, [*keys, "_slice"]).withColumn(name, F.expr("_id + _shift"))
     return numbered.drop("_slice", "_id", "_shift")
 
@@ -166,8 +197,9 @@ def first_rows(
     return kept.withColumn(place, F.col(place).cast("long"))
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_rows(keys: Sequence[str], order: Sequence[Column], own: bool = False) -> WindowSpec:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return in_order.rowsBetween(Window.unboundedPreceding, 0 if own else -1)
 
 
 def _sliced(rows: DataFrame, grouping: Grouping, order: Sequence[Column]) -> DataFrame:

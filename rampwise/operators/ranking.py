@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import column, quoted
 from rampwise.functions.measures import interpolated_quantile
-from rampwise.operators.joins import hot_groups, join_on, salted_lookup, with_aggregates
+from rampwise.operators.joins import Lookup, with_aggregates
 from rampwise.operators.ordered import (
     Grouping,
     RunningTotal,
@@ -28,8 +28,10 @@ def with_group_aggregates(
     return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
 
-def with_places(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number all rows from 1 in ascending `order`, in the column `place`."""
+def with_places(rows: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
+    """Number the rows from 1 in ascending `order`, in the column `place`; keep `limit`, or all."""
+    if limit is not None:
+        return leading_rows(rows, order, limit)
     stored = materialize(rows)
     return with_row_numbers(stored, measure_groups(stored, []), order, "place")
 
@@ -45,7 +47,7 @@ def with_percent_ranks(rows: DataFrame, grouping: Grouping, ranks: Mapping[str,
 
     A percent rank is the mean position of a value's ties over the group's number of non-null
     values: 10, 20, 20, 40 give 0.25, 0.625, 0.625, 1. In a group whose values do not differ every
-    row ranks 0; elsewhere a null value has a null rank.
+    row ranks 0; elsewhere a null value has a null rank. Values tie when they are equal as doubles.
     """
     if grouping.oversized and ranks:
         return percent_ranks_by_lookup(rows, grouping.keys, ranks)
@@ -62,7 +64,8 @@ def with_percent_ranks(rows: DataFrame, grouping: Grouping, ranks: Mapping[str,
             END"""
         )
 
-    return rows.withColumns({rank: percent_rank(quoted(name)) for name, rank in ranks.items()})
+    doubles = {rank: column(name).cast("double") for name, rank in ranks.items()}
+    return rows.withColumns(doubles).withColumns({rank: percent_rank(quoted(rank)) for rank in doubles})
 
 
 def percent_ranks_by_lookup(
@@ -72,7 +75,7 @@ def percent_ranks_by_lookup(
 
     The distinct values of all columns are ranked in one pass, and each row looks its values up.
     Ratios of small counts have few distinct values, so the lookup table is usually small enough to
-    broadcast. A larger one is stored per column, and joined with its commonest values salted.
+    broadcast. A larger one is joined with its commonest values salted.
     """
     cells = F.array(*(column(name).cast("double") for name in ranks))
     values = rows.select(*keys, F.posexplode(cells).alias("_column", "_value"))
@@ -81,21 +84,12 @@ def percent_ranks_by_lookup(
                 WHEN _value IS NOT NULL THEN (2 * _through - _ties + 1) / 2.0D / _size END"""
     )
     ladder = _value_ladder(values, [*keys, "_column"])
-    lookup = materialize(ladder.select(*keys, "_column", "_value", rank.alias("_rank")))
-    is_large = measure_groups(lookup, []).oversized
-
-    ranked, by_value = rows, [*keys, "_value"]
+    by_value = [*keys, "_column", "_value"]
+    lookup = Lookup.of(ladder.select(*by_value, "_rows", rank.alias("_rank")), by_value, "_rows")
     for place, (name, rank_name) in enumerate(ranks.items()):
-        entries = lookup.where(F.col("_column") == place).drop("_column")
-        value = column(name).cast("double")
-        keyed = ranked.withColumn("_value", value)
-        if is_large:
-            hot = hot_groups(rows.withColumn("_value", value), by_value)
-            ranked = salted_lookup(keyed, materialize(entries), by_value, hot)
-        else:
-            ranked = join_on(keyed, F.broadcast(entries), by_value)
-        ranked = ranked.withColumn(rank_name, F.col("_rank")).drop("_value", "_rank")
-    return ranked
+        found = lookup.attach(rows, "_entry", *keys, F.lit(place), column(name).cast("double"))
+        rows = found.withColumn(rank_name, F.col("_entry._rank")).drop("_entry")
+    return rows
 
 
 def exact_quantiles(
@@ -115,9 +109,10 @@ def _value_ladder(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and distinct `_value`, so ties collapse before anything is sorted.
 
     `_ties` counts the value's rows, `_through` the rows up to and including them, `_size` the
-    whole group, and `_commonest` its largest tie. Null values have a row but count nowhere.
+    whole group, and `_commonest` its largest tie. Null values count only in `_rows`.
     """
-    counts = materialize(values.groupBy(*keys, "_value").agg(F.count("_value").alias("_ties")))
+    ties = (F.count("_value").alias("_ties"), F.count("*").alias("_rows"))
+    counts = materialize(values.groupBy(*keys, "_value").agg(*ties))
     grouping = measure_groups(counts, keys)
     counted = scan_measured(
         counts, grouping, [F.col("_value")], {"_through": RunningTotal(F.col("_ties"))}

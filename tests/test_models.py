@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rampwise.models import delays, request_categories, workload_kinds
+from rampwise.operators.clustering import k_means
 from rampwise.plans import models
 from rampwise.plans.inputs import features_of
 from rampwise.schema import DEPARTURE_DELAY, WORKLOAD_FEATURES
@@ -105,6 +106,15 @@ def test_few_distinct_points_give_few_clusters(spark):
     assert column_of(clusters, "cluster_id") == [1, 2, 3] * 3
 
 
+def test_seeds_come_from_all_points_and_an_unsettled_fit_raises(spark):
+    # Two of 30,000 points lie far out, and deserve a cluster each.
+    points = spark.range(30_000).selectExpr("IF(id < 2, (id + 1) * 1e6, id / 30000) AS x")
+    sizes = points.groupBy(k_means(points, ["x"], 3)).count()
+    assert sorted(size for _, size in sizes.collect()) == [1, 1, 29_998]
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        k_means(points, ["x"], 2, max_passes=1)
+
+
 def test_request_categories_on_held_out_labels(spark, sample_dir):
     rows = models.remark_category_classifier(spark, sample_dir).collect()
     predicted = {row.special_service_request: row.predicted_category for row in rows}

@@ -119,3 +119,18 @@ def test_a_day_off_or_an_easier_day_ends_a_streak(spark):
     scored = feed(spark, *({DAY: date(2024, 1, d), CLASS: label, SCORE: 0.5} for d, label in days))
     streaks = difficult_streaks(scored).select(F.day("first_day"), F.day("last_day"), "days")
     assert sorted(streaks.collect()) == [(1, 3, 3), (8, 11, 4)]
+
+
+def test_booleans_and_huge_integers_rank_as_doubles_on_days_of_any_size(spark, either_plan):
+    flights = spark.range(104).selectExpr(
+        "id AS row_id",
+        "date_add(DATE '2024-01-01', int(id >= 4)) AS day",
+        "id % 4 = 3 AS flag",
+        "string(id % 4 = 3) AS text",
+        f"{2**60} + id AS huge",
+    )
+    scored = score_stored(flights, ScoringConfig({"flag": 1, "text": 1, "huge": 1}))
+    assert scored.dtypes[:5] == flights.dtypes
+    for rank in ("flag_pr", "text_pr"):
+        assert column_of(scored, rank) == [0.5, 0.5, 0.5, 1] + [0.38, 0.38, 0.38, 0.88] * 25
+    assert set(column_of(scored, "huge_pr")) == {0}
