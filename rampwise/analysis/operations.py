@@ -11,10 +11,10 @@ from rampwise.flights.features import REQUEST_RATIOS, is_tight_turn, with_day, w
 from rampwise.functions.columns import named
 from rampwise.functions.measures import percent, percent_of_rows
 from rampwise.functions.parsing import number_or_null
-from rampwise.operators.distributions import describe, histogram
+from rampwise.operators.distributions import describe, histogram, metric_quantiles, moment_figures
 from rampwise.operators.joins import join_on, with_aggregates
 from rampwise.operators.ranking import exact_quantiles
-from rampwise.operators.regression import is_complete, least_squares
+from rampwise.operators.regression import is_complete, line_slope, plane_slopes
 from rampwise.schema import (
     ARRIVAL_DELAY,
     CLASS,
@@ -82,34 +82,39 @@ def load_figures() -> Figures:
     return {"avg_load_factor": F.avg("pax_load_factor")}
 
 
+def load_slope_figures() -> Figures:
+    """How delay moves with load alone."""
+    slope = line_slope("pax_load_factor", DEPARTURE_DELAY)
+    return {"load_vs_delay_slope": F.when(_enough_delays("pax_load_factor"), slope)}
+
+
+def joint_fit_figures() -> Figures:
+    """How delay moves with special needs and with load, fitted together."""
+    features = ("special_needs_ratio", "pax_load_factor")
+    slopes = (F.when(_enough_delays(*features), s) for s in plane_slopes(*features, DEPARTURE_DELAY))
+    return dict(zip(("delay_coeff_special_needs", "delay_coeff_load_factor"), slopes))
+
+
 def delay_fit_figures() -> Figures:
-    """How delay moves with load alone, and with special needs and load fitted together."""
+    return load_slope_figures() | joint_fit_figures()
 
-    def coefficients(*features: str) -> Column:
-        enough = F.count_if(is_complete([*features, DEPARTURE_DELAY])) >= MIN_DELAYS_FOR_FIT
-        return F.when(enough, least_squares(features, DEPARTURE_DELAY)["coefs"])
 
-    together = coefficients("special_needs_ratio", "pax_load_factor")
-    return {
-        "load_vs_delay_slope": coefficients("pax_load_factor")[0],
-        "delay_coeff_special_needs": together[0],
-        "delay_coeff_load_factor": together[1],
-    }
+def _enough_delays(*features: str) -> Column:
+    return F.count_if(is_complete([*features, DEPARTURE_DELAY])) >= MIN_DELAYS_FOR_FIT
 
 
-def standing_summary(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All standing figures in one row and one pass. One whose inputs are absent is left out."""
-    figures = {}
-    if has_columns(features, DEPARTURE_DELAY):
-        figures |= delay_figures(config)
-    if has_columns(features, GROUND_TIME, MINIMUM_TURN):
-        figures |= turn_figures(config)
-    if has_columns(features, "transfer_bags", "total_bags"):
-        figures |= bag_figures()
-    figures |= load_figures()
-    if has_columns(features, DEPARTURE_DELAY):
-        figures |= delay_fit_figures()
-    return features.agg(*named(figures))
+def standing_figures(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> Figures:
+    """All standing figures whose inputs the table has."""
+    candidates = (
+        ([DEPARTURE_DELAY], delay_figures(config)),
+        ([GROUND_TIME, MINIMUM_TURN], turn_figures(config)),
+        (["transfer_bags", "total_bags"], bag_figures()),
+        (["pax_load_factor"], load_figures()),
+        ([DEPARTURE_DELAY, "pax_load_factor"], load_slope_figures()),
+        ([DEPARTURE_DELAY, "pax_load_factor", "special_needs_ratio"], joint_fit_figures()),
+    )
+    possible = (figures for inputs, figures in candidates if has_columns(features, *inputs))
+    return {name: figure for figures in possible for name, figure in figures.items()}
 
 
 def request_ratio_profile(features: DataFrame) -> DataFrame:
@@ -118,14 +123,26 @@ def request_ratio_profile(features: DataFrame) -> DataFrame:
 
 
 def nested_summary(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """`standing_summary` with a struct per row of `request_ratio_profile`, from a stored table."""
-    profile = request_ratio_profile(features)
-    figures = ", ".join(name for name in profile.columns if name != "metric")
+    """One row of `standing_figures`, and a struct like `describe`'s per request ratio present.
+
+    The table should be stored: one pass gives the quantiles, and another everything else.
+    """
+    ratios = [name for name in REQUEST_RATIOS if name in features.columns]
+    moments = {ratio: F.struct(*named(moment_figures(ratio))) for ratio in ratios}
+    figures = {"_flights": F.count("*")} | standing_figures(features, config) | moments
+    summary = features.agg(*named(figures)).drop("_flights")
+    if not ratios:
+        return summary
+    quantiles = {
+        f"_{ratio}_{share}": F.expr(f"max(IF(metric = '{ratio}', {share}, NULL))")
+        for ratio in ratios
+        for share in ("p50", "p90")
+    }
     nested = {
-        ratio: F.expr(f"any_value(struct({figures})) FILTER (WHERE metric = '{ratio}')")
-        for ratio in REQUEST_RATIOS
+        ratio: F.expr(f"struct({ratio}.*, _{ratio}_p50 AS p50, _{ratio}_p90 AS p90)") for ratio in ratios
     }
-    return with_aggregates(standing_summary(features, config), [], nested, taken_from=profile)
+    told = with_aggregates(summary, [], quantiles, taken_from=metric_quantiles(features, ratios))
+    return told.withColumns(nested).drop(*quantiles)
 
 
 def daily_station_figures(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG) -> DataFrame:

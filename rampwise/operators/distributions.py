@@ -26,11 +26,8 @@ def histogram(rows: DataFrame, metrics: Sequence[str], bins: int = 30) -> DataFr
     """
     values = metric_values(rows, metrics)
     widening = "IF(min(value) = max(value), 0.5D, 0.0D)"
-    one_range_per_metric = F.broadcast(
-        values.groupBy("metric").agg(
-            F.expr(f"min(value) - {widening} AS lo"), F.expr(f"max(value) + {widening} AS hi")
-        )
-    )
+    ends = F.expr(f"min(value) - {widening} AS lo"), F.expr(f"max(value) + {widening} AS hi")
+    one_range_per_metric = F.broadcast(materialize(values.groupBy("metric").agg(*ends)))
     bin_no = F.expr(f"int(least(floor(try_divide((value - lo) * {bins}, hi - lo)), {bins - 1}))")
     binned = values.join(one_range_per_metric, "metric").withColumn("bin", bin_no)
     counts = binned.groupBy("metric", "bin").count()
@@ -44,23 +41,23 @@ def histogram(rows: DataFrame, metrics: Sequence[str], bins: int = 30) -> DataFr
     )
 
 
+def moment_figures(name: str) -> dict[str, Column]:
+    """Aggregates: a column's count, mean, sample deviation and range."""
+    aggregates = {"n": "count", "mean_value": "avg", "std_value": "stddev_samp"}
+    aggregates |= {"min_value": "min", "max_value": "max"}
+    return {figure: F.expr(f"{of}({quoted(name)})") for figure, of in aggregates.items()}
+
+
+def metric_quantiles(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The exact `p50` and `p90` of each `metric` that has values, from one pass."""
+    return exact_quantiles(metric_values(rows, metrics), ["metric"], "value", {"p50": 0.5, "p90": 0.9})
+
+
 def describe(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per metric: count, mean, sample deviation, range and exact quantiles. Reads `rows` twice."""
-    figures = (
-        F.struct(
-            F.lit(name).alias("metric"),
-            F.count(quoted(name)).alias("n"),
-            F.avg(quoted(name)).alias("mean_value"),
-            F.stddev_samp(quoted(name)).alias("std_value"),
-            F.min(quoted(name)).alias("min_value"),
-            F.max(quoted(name)).alias("max_value"),
-        )
-        for name in metrics
-    )
+    """Per metric, its `moment_figures` and `metric_quantiles`. Reads `rows` twice."""
+    figures = (F.struct(F.lit(n).alias("metric"), *named(moment_figures(n))) for n in metrics)
     moments = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    values = metric_values(rows, metrics)
-    quantiles = exact_quantiles(values, ["metric"], "value", {"p50": 0.5, "p90": 0.9})
-    return join_on(moments, quantiles, ["metric"])
+    return join_on(moments, metric_quantiles(rows, metrics), ["metric"])
 
 
 def with_z_scores(rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

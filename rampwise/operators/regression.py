@@ -20,20 +20,20 @@ def is_complete(names: Sequence[str]) -> Column:
 
 
 def covariances(names: Sequence[str]) -> Column:
-    """Aggregate: the population covariance matrix of the complete rows, flattened.
-
-    The variance of a constant column is exactly 0, without rounding noise.
-    """
-    values = [f"IF({_complete_sql(names)}, double({quoted(name)}), NULL)" for name in names]
+    """Aggregate: the population covariance matrix of the complete rows, flattened."""
+    cells = itertools.product(range(len(names)), repeat=2)
+    return F.expr(f"array({', '.join(_covariance_sql(names, *cell) for cell in cells)})")
 
-    def entry(row: int, column: int) -> str:
-        first, second = values[min(row, column)], values[max(row, column)]
-        if row == column:
-            return f"IF(min({first}) < max({first}), var_pop({first}), 0.0D)"
-        return f"coalesce(covar_pop({first}, {second}), 0.0D)"
 
-    cells = itertools.product(range(len(names)), repeat=2)
-    return F.expr(f"array({', '.join(itertools.starmap(entry, cells))})")
+def _covariance_sql(names: Sequence[str], row: int, column: int) -> str:
+    """The variance of a constant column is exactly 0, without rounding noise."""
+    first, second = (
+        f"IF({_complete_sql(names)}, double({quoted(names[place])}), NULL)"
+        for place in sorted([row, column])
+    )
+    if row == column:
+        return f"IF(min({first}) < max({first}), var_pop({first}), 0.0D)"
+    return f"coalesce(covar_pop({first}, {second}), 0.0D)"
 
 
 def least_squares(features: Sequence[str], target: str, standardized: bool = False) -> Column:
@@ -76,6 +76,36 @@ def least_squares(features: Sequence[str], target: str, standardized: bool = Fal
     return solve(covariances([*features, target]))
 
 
+def line_slope(feature: str, target: str) -> Column:
+    """Aggregate: the coefficient of `least_squares` for one feature, without leaving the JVM."""
+    xx, xy = (_finite_covariance([feature, target], 0, other) for other in (0, 1))
+    return F.coalesce(F.try_divide(xy, xx), F.lit(0.0))
+
+
+def plane_slopes(first: str, second: str, target: str) -> tuple[Column, Column]:
+    """Aggregates: the coefficients of `least_squares` for two features, without leaving the JVM.
+
+    If the features are collinear or one is constant, their covariance matrix has rank one at most,
+    and the fit of smallest norm is their covariance with the target over the matrix's trace.
+    """
+    cells = ((0, 0), (0, 1), (0, 2), (1, 1), (1, 2))
+    xx, xz, xy, zz, zy = (_finite_covariance([first, second, target], *cell) for cell in cells)
+    unexplained = 1 - F.try_divide(xz, xx) * F.try_divide(xz, zz)
+
+    def slope(own: Column, other: Column, with_target: Column, other_with_target: Column) -> Column:
+        unique = (with_target - xz / other * other_with_target) / own / unexplained
+        shared = F.when(own > 0, with_target / (own + other)).otherwise(0.0)
+        return F.when(unexplained > 4 * RANK_TOLERANCE, unique).otherwise(shared)
+
+    return slope(xx, zz, xy, zy), slope(zz, xx, zy, xy)
+
+
+def _finite_covariance(names: Sequence[str], row: int, column: int) -> Column:
+    """A moment that overflows counts as 0."""
+    moment = _covariance_sql(names, row, column)
+    return F.expr(f"IF(abs({moment}) < double('inf'), {moment}, 0.0D)")
+
+
 def non_negative_least_squares(
     rows: DataFrame, features: Sequence[str], target: str
 ) -> tuple[list[float], int]:

@@ -5,15 +5,20 @@ import pandas as pd
 import pytest
 
 from rampwise.analysis import drivers as analysis
-from rampwise.analysis.operations import standing_summary
+from rampwise.analysis.operations import SUMMARY_INPUTS, nested_summary
 from rampwise.config import ScoringConfig
 from rampwise.operators.effects import ridge_effects
-from rampwise.operators.regression import huber_regression, least_squares
+from rampwise.operators.regression import (
+    huber_regression,
+    least_squares,
+    line_slope,
+    plane_slopes,
+)
 from rampwise.plans import drivers
 from rampwise.plans.models import FITTED_CONFIG, fitted_score_weights
 from rampwise.schema import DEPARTURE_DELAY, SCORE, WORKLOAD_FEATURES
 from rampwise.sources.store import Store
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, physical_plan
 
 FEATURES = list(WORKLOAD_FEATURES)
 
@@ -105,11 +110,34 @@ def test_delay_fits_need_six_delays(spark, delays, slope):
         "0.1D AS special_needs_ratio",
         f"IF(id < {delays}, 2.0D * id, NULL) AS {DEPARTURE_DELAY}",
     )
-    summary = standing_summary(flights).first()
+    summary = nested_summary(flights).first()
     assert summary.load_vs_delay_slope == slope and summary.delay_coeff_load_factor == slope
     assert summary.delay_coeff_special_needs == (None if delays == 5 else 0)
 
 
+@pytest.mark.parametrize("second", ["sqrt(id)", "3 - 2.5D * id", "0.1D"])
+def test_closed_forms_equal_the_general_fit(spark, second):
+    rows = spark.range(20).selectExpr("double(id) AS x", f"{second} AS z", "cos(id) + id AS y")
+    general = (least_squares(names, "y")["coefs"] for names in (["x", "z"], ["z"]))
+    both, alone, *closed = rows.agg(*general, *plane_slopes("x", "z", "y"), line_slope("z", "y")).first()
+    assert closed == pytest.approx([*both, *alone], abs=1e-9)
+
+
+def test_the_summary_omits_only_the_fields_of_an_absent_column(spark):
+    flights = spark.range(8).selectExpr(*(f"sqrt(id) AS {name}" for name in SUMMARY_INPUTS))
+    fits = {"delay_coeff_special_needs", "delay_coeff_load_factor"}
+    omitted = {
+        "special_needs_ratio": fits,
+        "pax_load_factor": {*fits, "load_vs_delay_slope", "avg_load_factor"},
+        "pet_ratio": {"pet_ratio"},
+        "total_bags": {"avg_transfer_bag_ratio"},
+    }
+    summary = nested_summary(flights)
+    assert "Python" not in physical_plan(summary)
+    for name, fields in omitted.items():
+        assert set(summary.columns) - nested_summary(flights.drop(name)).first().asDict().keys() == fields
+
+
 def test_robust_drivers_reach_the_minimum(spark, odd_dir, odd_scores):
     known = odd_scores.dropna(subset=DEPARTURE_DELAY)
     design = np.c_[np.ones(len(known)), centred(known[FEATURES].to_numpy())]
