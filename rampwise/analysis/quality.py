@@ -12,7 +12,7 @@ from rampwise.flights.cleaning import clean_key, cleaned
 from rampwise.flights.requests import REMARK_KEY
 from rampwise.functions.columns import literal_rows, quoted, sums
 from rampwise.functions.parsing import local_time, number_or_null
-from rampwise.operators.joins import join_on, union
+from rampwise.operators.joins import Lookup, union
 from rampwise.schema import DATE, DAY, FLIGHT_KEY, RECEIVED_AT, SEATS
 from rampwise.session import run_together
 from rampwise.sources.scratch import materialize
@@ -116,10 +116,9 @@ def failures_per_day(outcomes: Mapping[Check, DataFrame]) -> DataFrame:
 
 def failed_rows(feeds: Feeds, check: Check, outcome: DataFrame) -> DataFrame:
     """The rows that fail one of `check_keys`, exactly as they were sent, with the check's name."""
-    failed = materialize(outcome.where("failed_rows > 0").drop("checked_rows", "failed_rows"))
-    twins = {f"_{key}": cleaned(key) for key in failed.columns}
-    sent = getattr(feeds, check.feed).withColumns(twins)
-    rows = join_on(sent, failed.toDF(*twins), list(twins), "semi").drop(*twins)
+    keys = outcome.drop("checked_rows", "failed_rows").columns
+    failed = Lookup.of(outcome.where("failed_rows > 0"), keys, demand="checked_rows")
+    rows = failed.attach(getattr(feeds, check.feed), "_failed", *map(cleaned, keys), how="semi")
     return rows.withColumn("check_name", F.lit(check.name))
 
 

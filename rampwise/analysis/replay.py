@@ -11,7 +11,7 @@ from rampwise.flights.features import with_features
 from rampwise.flights.requests import REQUEST_COUNTS, count_requests, remark_key
 from rampwise.flights.scoring import score_flights
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import hot_groups, salted_lookup, union
+from rampwise.operators.joins import hot_groups, join_on, salted_lookup, union
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import (
     BAG_TAG,
@@ -57,19 +57,45 @@ def scores_before_departure(
     return scored.groupBy(ROW_ID, DAY).agg(*map(F.expr, figures))
 
 
-def _gains(feeds: Feeds, spans: DataFrame) -> DataFrame:
+def _matched_requests(
+    feeds: Feeds, cutoffs: DataFrame, spans: DataFrame, hot_booked: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Requests by the time from which they count for a flight key, and further ones by `cutoff`.
+
+    A remark waits for its booking. A leg is paired with its remarks' times, or looks up their
+    running total at each of its flight's cutoffs, whichever are fewer. So a seat block with many
+    remarks and many routes costs their sum, not their product.
+    """
+    keys, bookings = remark_key(feeds.remarks), canonical_bookings(feeds.bookings)
+    requests = materialize(count_requests(feeds.remarks, RECEIVED_AT).where("ssr_total > 0"))
+    legs = bookings.groupBy(*FLIGHT_KEY, LOCATOR).agg(F.min(RECEIVED_AT).alias("booked_at"))
+    times = requests.groupBy(*keys).agg(F.count("*").alias("times"))
+    asking = salted_lookup(legs, times, keys, hot_groups(bookings, keys), "inner")
+    asking = materialize(salted_lookup(asking, spans, FLIGHT_KEY, hot_booked, "inner"))
+
+    few = asking.where("times <= cutoffs")
+    paired = salted_lookup(requests, few, keys, hot_groups(requests, keys), "inner")
+    paired = paired.withColumn(RECEIVED_AT, F.greatest(RECEIVED_AT, "booked_at"))
+
+    many = asking.where("times > cutoffs")
+    probes = salted_lookup(many, cutoffs, FLIGHT_KEY, hot_booked, "inner").where("booked_at <= cutoff")
+    timeline = union(
+        requests.selectExpr(*keys, *REQUEST_COUNTS, f"{RECEIVED_AT} AS cutoff", "false AS probes"),
+        probes.selectExpr(*FLIGHT_KEY, LOCATOR, "cutoff", "true AS probes"),
+    ).fillna(0, REQUEST_COUNTS)
+    so_far = {f"_{name}": RunningTotal(F.col(name)) for name in REQUEST_COUNTS}
+    found = scan_groups(timeline, keys, list(map(F.col, ["cutoff", "probes", *FLIGHT_KEY])), so_far)
+    totals = (F.sum(f"_{name}").alias(f"probed_{name}") for name in REQUEST_COUNTS)
+    return paired, found.where("probes").groupBy(*FLIGHT_KEY, "cutoff").agg(*totals)
+
+
+def _gains(feeds: Feeds, spans: DataFrame, matched: DataFrame, hot_booked: DataFrame) -> DataFrame:
     """What each flight key's measures gained, by the `cutoff` from which it counts.
 
     Only what arrives between a key's first and last early cutoff needs its own time; the rest
-    merges into two rows per key. A tag counts when first seen, and a remark waits for its booking.
+    merges into two rows per key. A tag counts when first seen.
     """
-    bookings, bags = canonical_bookings(feeds.bookings), flag_transfers(feeds.bags)
-    legs = bookings.groupBy(*FLIGHT_KEY, LOCATOR).agg(F.min(RECEIVED_AT).alias("booked_at"))
-    requests = count_requests(feeds.remarks, RECEIVED_AT).where("ssr_total > 0")
-    keys = remark_key(feeds.remarks)
-    hot_legs = hot_groups(clean_key(feeds.remarks), keys)
-    matched = salted_lookup(requests, legs, keys, hot_legs, "inner")
-    matched = matched.withColumn(RECEIVED_AT, F.greatest(RECEIVED_AT, "booked_at"))
+    bags = flag_transfers(feeds.bags)
     tags = (
         bags.dropna(subset=BAG_TAG)
         .groupBy(*FLIGHT_KEY, BAG_TAG)
@@ -87,7 +113,7 @@ def _gains(feeds: Feeds, spans: DataFrame) -> DataFrame:
             .agg(*sums(measures))
         )
 
-    hot_booked, hot_bagged = hot_flights(feeds.bookings), hot_flights(feeds.bags)
+    hot_bagged = hot_flights(feeds.bags)
     gains = union(
         per_cutoff(booking_measures(feeds.bookings, RECEIVED_AT), hot_booked),
         per_cutoff(matched, hot_booked),
@@ -103,14 +129,22 @@ def _with_measures_at_cutoff(views: DataFrame, feeds: Feeds) -> DataFrame:
     Rows that repeat a key may have different cutoffs, and joining them to the arrivals would pair
     each with all. Views and gains are put on one timeline per key instead.
     """
+    cutoffs = materialize(views.dropna(subset="cutoff").select(*FLIGHT_KEY, "cutoff").distinct())
+    early = F.expr(f"nullif(cutoff, {_END_OF_TIME})")
     spans = materialize(
-        views.where("is_early")
-        .groupBy(*FLIGHT_KEY)
-        .agg(F.min("cutoff").alias("opens"), F.max("cutoff").alias("closes"))
+        cutoffs.groupBy(*FLIGHT_KEY).agg(
+            F.min(early).alias("opens"), F.max(early).alias("closes"), F.count("*").alias("cutoffs")
+        )
     )
-    timeline = union(views.drop(*_MEASURES), _gains(feeds, spans)).fillna(0, _MEASURES)
+    hot_booked = hot_flights(feeds.bookings)
+    matched, probed = _matched_requests(feeds, cutoffs, spans, hot_booked)
+    gains = _gains(feeds, spans, matched, hot_booked)
+    timeline = union(views.drop(*_MEASURES), gains).fillna(0, _MEASURES)
     # Gains have no row_id, so they sort before the views with the same cutoff.
     order = [F.col("cutoff"), F.col(ROW_ID)]
     so_far = {f"_{name}": RunningTotal(F.col(name)) for name in _MEASURES}
     totals = scan_groups(timeline, FLIGHT_KEY, order, so_far).where(F.col("is_early").isNotNull())
-    return totals.drop(*_MEASURES).withColumnsRenamed(dict(zip(so_far, _MEASURES)))
+    measured = totals.drop(*_MEASURES).withColumnsRenamed(dict(zip(so_far, _MEASURES)))
+    requests = {name: F.expr(f"{name} + coalesce(probed_{name}, 0)") for name in REQUEST_COUNTS}
+    completed = join_on(measured, probed, [*FLIGHT_KEY, "cutoff"]).withColumns(requests)
+    return completed.drop(*(f"probed_{name}" for name in REQUEST_COUNTS))

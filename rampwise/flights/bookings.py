@@ -14,6 +14,7 @@ from rampwise.functions.columns import named, sums
 from rampwise.functions.measures import clipped_ratio
 from rampwise.operators.joins import join_on, union, with_aggregates
 from rampwise.schema import DATE, FLIGHT_KEY, LOCATOR, ROW_ID, SEATS, require_columns
+from rampwise.sources.scratch import materialize
 
 # The names under which feeds send each booking field, in order of preference.
 FIELD_NAMES = {
@@ -110,9 +111,9 @@ def leg_totals(rows: DataFrame) -> DataFrame:
 
 
 def booking_rollup(bookings: DataFrame) -> DataFrame:
-    """Passenger measures and distinct bookings per flight key."""
-    legs = leg_totals(booking_measures(bookings))
-    return legs.groupBy(*FLIGHT_KEY).agg(*sums([*PASSENGER_MEASURES, "pnr_count"]))
+    """Passenger measures and distinct bookings per flight key, from one scan of the feed."""
+    per_flight = leg_totals(booking_amounts(bookings)).groupBy(*FLIGHT_KEY)
+    return apply_fallbacks(materialize(per_flight.agg(*sums([*BOOKING_AMOUNTS, "pnr_count"]))))
 
 
 def combined_load(flights: DataFrame, own: DataFrame, partner: DataFrame) -> DataFrame:

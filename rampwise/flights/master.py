@@ -5,12 +5,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rampwise.flights.bags import BAG_COUNTS, bag_rollup
-from rampwise.flights.bookings import FALLBACKS, PASSENGER_MEASURES, booking_measures, leg_totals
+from rampwise.flights.bookings import (
+    FALLBACKS,
+    PASSENGER_MEASURES,
+    apply_fallbacks,
+    booking_amounts,
+    leg_totals,
+)
 from rampwise.flights.cleaning import clean_flights
 from rampwise.flights.requests import REQUEST_COUNTS, attach_requests, can_match
 from rampwise.functions.columns import sums
 from rampwise.operators.joins import join_on, union
 from rampwise.schema import FLIGHT_KEY, require_columns
+from rampwise.sources.scratch import materialize
 from rampwise.sources.tables import Feeds
 
 MEASURES = (*PASSENGER_MEASURES, "pnr_count", *REQUEST_COUNTS, *BAG_COUNTS)
@@ -31,17 +38,19 @@ def flight_totals(feeds: Feeds) -> DataFrame:
     """The measures of every flight key that has bookings or bags, whether or not it is flown.
 
     The legs serve both the booking count and the remark match. Each feed shrinks to flights before
-    the two are united, which keeps the rows of the large shuffles narrow.
+    the two are united, which keeps the rows of the large shuffles narrow. Both readings of each
+    booking measure are summed, and one is chosen from the stored totals, so each feed is read once.
     """
     rollups = []
     if feeds.bookings is not None:
-        legs = leg_totals(booking_measures(feeds.bookings))
+        legs = leg_totals(booking_amounts(feeds.bookings))
         if can_match(legs, feeds.remarks):
             legs = attach_requests(legs, feeds.bookings, feeds.remarks)
         rollups.append(sum_per_flight(legs))
     if feeds.bags is not None:
         rollups.append(bag_rollup(feeds.bags))
-    return reduce(sum_per_flight, rollups)
+    totals = reduce(sum_per_flight, rollups)
+    return totals if feeds.bookings is None else apply_fallbacks(materialize(totals))
 
 
 def attach_totals(flights: DataFrame, totals: DataFrame) -> DataFrame:

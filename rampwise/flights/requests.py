@@ -94,13 +94,14 @@ def leg_requests(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
 def leg_remarks(bookings: DataFrame, remarks: DataFrame) -> DataFrame:
     """Each booking leg with every remark that names it, or once with no text and no flag set.
 
-    Adaptive execution cannot split the remarks of a hot leg on the inner side of an outer join,
-    so the matched and the unmatched legs are found separately.
+    The remarks of a hot leg are salted. An outer join could not be, so the matched and the
+    unmatched legs are found separately.
     """
     keys, legs = remark_key(remarks), materialize(booking_legs(bookings))
     flagged = flag_requests(remarks).select(*keys, REQUEST_TEXT, *REQUEST_FLAGS)
+    matched = salted_lookup(flagged, legs, keys, hot_groups(flagged, keys), "inner")
     unmatched = join_on(legs, flagged.select(*keys).distinct(), keys, "anti")
-    return union(join_on(legs, flagged, keys, "inner"), unmatched).fillna(False, REQUEST_FLAGS)
+    return union(unmatched, matched).fillna(False, REQUEST_FLAGS)
 
 
 def request_rollup(bookings: DataFrame, remarks: DataFrame) -> DataFrame:

@@ -45,4 +45,4 @@ def ingest_flight_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load the delivered flight files into one typed table, and return that table."""
     store = open_store(spark, out_dir)
     deliveries.load_deliveries(read_table(spark, data_dir, "flight_csv_lines"), store)
-    return store.read(deliveries.DELIVERED_FLIGHTS)
+    return store.read(deliveries.DELIVERED_FLIGHTS).drop(deliveries.FILE_BUCKET)

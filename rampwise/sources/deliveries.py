@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from rampwise.flights.cleaning import cleaned
 from rampwise.functions.csv_cells import raw_fields, unquoted, without_null_tokens
-from rampwise.operators.joins import join_on
+from rampwise.operators.joins import Lookup
 from rampwise.schema import FLIGHT_COLUMNS, FLIGHT_KEY
 from rampwise.session import run_together
-from rampwise.sources.scratch import materialize
-from rampwise.sources.store import Store, partitions_of
+from rampwise.sources.store import Commit, Store, partitions_of
 
 DELIVERED_FLIGHTS = "delivered_flights"
 QUARANTINED_LINES = "quarantined_lines"
+# Both tables are partitioned by this hash of the file, so their layout is the same at any size.
+FILE_BUCKET = "file_bucket"
+FILE_BUCKETS = 32
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
@@ -32,8 +34,12 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) < F.col("width"), "short")
         .otherwise("whole")
     )
+    layouts = _layouts(lines)
+    sized = lines.groupBy("file_id").count().join(layouts, "file_id", "left")
     return (
-        join_on(lines, materialize(_layouts(lines)), ["file_id"])
+        Lookup.of(sized, ["file_id"], demand="count")
+        .attach(lines, "layout", "file_id")
+        .select(*lines.columns, *(f"layout.{name}" for name in layouts.drop("file_id").columns))
         .fillna({"width": 0, "missing_key_columns": ",".join(FLIGHT_KEY)})
         .withColumns({"fields": raw_fields(text), "accepted": F.col("missing_key_columns") == ""})
         .withColumn("status", status)
@@ -77,13 +83,24 @@ def rejected_lines(inspected: DataFrame) -> DataFrame:
 
 def load_deliveries(lines: DataFrame, store: Store) -> None:
     """Store the typed flights and the quarantine. A file loaded again replaces its earlier rows."""
-    inspected, files = inspect_lines(lines), partitions_of(lines, "file_id")
-    flights, rejected = typed_flights(inspected), rejected_lines(inspected)
+    inspected = inspect_lines(lines)
+    files = Lookup.of(lines.groupBy("file_id").count(), ["file_id"], demand="count")
+
+    def load(commit: Commit, name: str, rows: DataFrame) -> None:
+        # Only a bucket that holds an earlier version of one of these files is rewritten.
+        if name in commit:
+            earlier = files.attach(commit.read(name), "file", "file_id", how="semi")
+            if stale := partitions_of(earlier, FILE_BUCKET):
+                others = files.attach(commit.read(name, stale), "file", "file_id", how="anti")
+                commit.replace_partitions(name, others, FILE_BUCKET, stale)
+        bucket = F.pmod(F.xxhash64("file_id"), FILE_BUCKETS)
+        commit.append(name, rows.withColumn(FILE_BUCKET, bucket), FILE_BUCKET)
+
     with store.commit() as commit:
         run_together(
             store.spark,
-            lambda: commit.replace_partitions(DELIVERED_FLIGHTS, flights, "file_id", files),
-            lambda: commit.replace_partitions(QUARANTINED_LINES, rejected, "file_id", files),
+            lambda: load(commit, DELIVERED_FLIGHTS, typed_flights(inspected)),
+            lambda: load(commit, QUARANTINED_LINES, rejected_lines(inspected)),
         )
 
 

@@ -1,11 +1,13 @@
 """Helpers for comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rampwise.plans.sql import statement
 
@@ -55,3 +57,27 @@ def physical_plan(rows: DataFrame) -> str:
     """The plan as it finally ran, after adaptive execution."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class StageRows(NamedTuple):
+    written: int
+    shuffled: int
+    most_received_by_a_task: int
+
+
+@contextmanager
+def stages_during(spark: SparkSession) -> Iterator[list[StageRows]]:
+    """A list that, after the block, holds the row counts of the stages that ran in it."""
+    context, tracker, found = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield found
+    context.listenerBus().waitUntilEmpty()
+    status = context.statusStore()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = status.lastStageAttempt(number)
+            tasks = status.taskList(number, 0, 1000 if stage.shuffleReadRecords() else 1)
+            metrics = (tasks.apply(task).taskMetrics().get() for task in range(tasks.size()))
+            received = max((task.shuffleReadMetrics().recordsRead() for task in metrics), default=0)
+            found.append(StageRows(stage.outputRecords(), stage.shuffleWriteRecords(), received))

@@ -2,17 +2,26 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rampwise.analysis import quality
+from rampwise.analysis.replay import scores_before_departure
 from rampwise.flights.features import feature_table
-from rampwise.flights.master import attach_totals, sum_per_flight
+from rampwise.flights.master import attach_totals, flight_master, sum_per_flight
+from rampwise.flights.requests import leg_remarks
 from rampwise.network.links import passenger_links
 from rampwise.operators.joins import hot_groups, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
-from rampwise.schema import FLIGHT_KEY
-from rampwise.session import TASK_ROWS_SETTING
-from rampwise.sources.tables import read_feeds, read_tables
-from tests.support import physical_plan
+from rampwise.schema import DATE, FLIGHT_KEY, ORIGIN, SCHEDULED_DEPARTURE
+from rampwise.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from rampwise.sources import deliveries
+from rampwise.sources.store import open_store
+from rampwise.sources.tables import Feeds, read_feeds, read_tables
+from rampwise.streaming.bookings import oversale_alerts, start_oversale_alerts
+from rampwise.streaming.sink import read_inbox
+from tests.support import physical_plan, stages_during
 
 ROWS = 60_000
 
@@ -32,11 +41,37 @@ def spread_over_many_tasks(set_conf) -> None:
     set_conf("spark.sql.shuffle.partitions", 32)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(BROADCAST_BYTES_SETTING, 0)
 
 
-def test_features_stay_in_the_jvm_and_read_only_what_they_need(spark, sample_dir, set_conf):
+def skewed_feed(spark):
+    """Rows that can serve as any feed, half of them for one booking on one flight."""
+    return skewed_rows(spark).selectExpr(
+        *(f"'2024-01-01' AS {name}" if name == DATE else f"string(key) AS {name}" for name in FLIGHT_KEY),
+        *(f"string(key) AS {name}" for name in ("record_locator", "bag_tag_unique_number")),
+        *(f"'1' AS {name}" for name in ("total_pax", "total_seats", "bag_type")),
+        "id AS row_id",
+        "'WCHR' AS special_service_request",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS received_at",
+    )
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that are written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_features_stay_in_the_jvm_and_read_only_what_they_need(spark, sample_dir, set_conf, stored_plans):
     set_conf("spark.sql.maxMetadataStringLength", 1_000)
-    plan = physical_plan(feature_table(read_feeds(spark, sample_dir)))
+    plan = physical_plan(feature_table(read_feeds(spark, sample_dir))) + "".join(stored_plans)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Window", plan)
     assert "received_at" not in plan
 
@@ -69,3 +104,55 @@ def test_seat_blocks_and_repeated_flights_shrink_before_the_shuffle(spark, sampl
     plan = physical_plan(passenger_links(*read_tables(spark, sample_dir, "flights", "bookings")))
     assert re.search(r"WindowGroupLimit \[record_locator.*9, Partial", plan)
     assert re.search(r"WindowGroupLimit \[company_id.*1, Partial", plan)
+
+
+def test_the_flight_master_scans_the_bookings_once(spark, sample_dir, set_conf, stored_plans):
+    set_conf("spark.sql.maxMetadataStringLength", 1_000)
+    plan = physical_plan(flight_master(read_feeds(spark, sample_dir))) + "".join(stored_plans)
+    assert plan.count("bookings.parquet") == 1
+
+
+def test_the_remarks_of_a_hot_leg_are_aligned_by_many_tasks(spark, set_conf):
+    spread_over_many_tasks(set_conf)
+    assert largest_task_share(leg_remarks(skewed_feed(spark), skewed_feed(spark))) < 0.15
+
+
+def test_the_orphans_of_a_hot_key_are_found_by_many_tasks(spark, set_conf):
+    spread_over_many_tasks(set_conf)
+    feeds = Feeds(skewed_feed(spark).where("row_id = 1"), *[skewed_feed(spark)] * 3)
+    check, outcome = next(iter(quality.check_keys(feeds).items()))
+    assert largest_task_share(quality.failed_rows(feeds, check, outcome)) < 0.15
+
+
+def test_the_lines_of_a_huge_file_are_loaded_by_many_tasks_into_few_folders(spark, set_conf):
+    spread_over_many_tasks(set_conf)
+    lines = skewed_rows(spark).selectExpr(
+        "key AS file_id", "IF(key < 0, id + 1, 1) AS line_no", f"'{','.join(FLIGHT_KEY)},\"' AS line_text"
+    )
+    readable = lines.withColumn("line_text", F.concat("line_text", F.lit('"')))
+    assert largest_task_share(deliveries.inspect_lines(readable).select("status")) < 0.15
+    store = open_store(spark)
+    deliveries.load_deliveries(lines, store)
+    assert len(store.paths(deliveries.QUARANTINED_LINES)) == deliveries.FILE_BUCKETS
+
+
+def test_a_hot_oversold_flight_is_checked_by_many_tasks(spark, set_conf, tmp_path):
+    spread_over_many_tasks(set_conf)
+    feed, store = skewed_feed(spark), open_store(spark)
+    feed.write.parquet(str(tmp_path / "inbox"))
+    sales = read_inbox(spark, str(tmp_path / "inbox"), feed.schema)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    set_conf("spark.sql.files.maxPartitionBytes", "1m")
+    with stages_during(spark) as stages:
+        start_oversale_alerts(feed, sales, store).awaitTermination()
+    assert max(stage.most_received_by_a_task for stage in stages) < 0.15 * ROWS
+    assert oversale_alerts(store).select("pax_at_alert", "final_pax").collect() == [(2, ROWS / 2)]
+
+
+def test_the_replay_does_not_pair_remark_times_with_routes(spark):
+    # A block with 30,000 remark times on 30,000 routes would be 900 million pairs.
+    block = skewed_feed(spark).where("record_locator = '-1'")
+    routes = block.withColumns({ORIGIN: block.row_id.cast("string"), SCHEDULED_DEPARTURE: block.received_at})
+    early = scores_before_departure(Feeds(routes, routes.withColumn("received_at", F.expr("TIMESTAMP_NTZ '2023-01-01'")), block, block))
+    expected = F.expr("greatest(0, floor((row_id - 3600) / 2) + 1)")
+    assert early.agg(F.count_if(F.col("early_ssr") == expected)).first()[0] == ROWS / 2
