@@ -1,9 +1,10 @@
 """Per-flight totals that grow load by load, without reading earlier loads again.
 
 Besides the totals, the store remembers which legs and tags it has seen, so that each counts once,
-and how many requests name each leg, so that a booking finds the remarks that came before it. These
-tables are only appended to. Both readings of every booking measure are kept, since a later load
-can change which of them applies.
+and how many requests name each leg, so that a booking finds the remarks that came before it. All
+tables are only appended to: the totals as gains per flight, which are summed on reading and by
+compaction. Both readings of every booking measure are kept, since a later load can change which of
+them applies.
 """
 
 from collections.abc import Collection, Sequence
@@ -19,7 +20,7 @@ from rampwise.flights.requests import REMARK_KEY, count_requests
 from rampwise.operators.joins import join_on, union
 from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, require_columns
 from rampwise.session import run_together, task_rows
-from rampwise.sources.store import Commit, Store, partitions_of
+from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
 
 FLIGHTS = "flights"
 KEY_TOTALS = "key_totals"
@@ -47,14 +48,14 @@ def apply_load(
             lambda: match_requests(commit, bookings, remarks, days),
             lambda: count_bags(commit, bags, days),
         )
-        add_to_totals(commit, [booking_amounts(bookings), new_legs, requests, checked_in], days)
+        add_to_totals(commit, [booking_amounts(bookings), new_legs, requests, checked_in])
         commit.set_mark("applied_loads", [*applied, load_id])
     return True
 
 
 def stored_master(store: Store) -> DataFrame:
     """The flight master as of the last complete load."""
-    return attach_totals(store.read(FLIGHTS), apply_fallbacks(store.read(KEY_TOTALS)))
+    return attach_totals(store.read(FLIGHTS), apply_fallbacks(key_totals(store)))
 
 
 def days_of(*feeds: DataFrame) -> list[str]:
@@ -62,11 +63,14 @@ def days_of(*feeds: DataFrame) -> list[str]:
     return partitions_of(union(*(clean_key(rows.select(DATE)) for rows in feeds)), DATE)
 
 
-def add_to_totals(commit: Commit, gains: Sequence[DataFrame], days: Collection[str]) -> None:
-    """Add rows of flight keys and measures, all within `days`, to the stored totals."""
-    gained = union(*map(sum_per_flight, gains))
-    totals = sum_per_flight(commit.read_or_empty(KEY_TOTALS, days, like=gained), gained)
-    commit.replace_partitions(KEY_TOTALS, totals, DATE, days)
+def key_totals(store: Snapshot, days: Collection[str] | None = None) -> DataFrame:
+    """The current measures of each flight key, on those days or on all."""
+    return sum_per_flight(store.read(KEY_TOTALS, days))
+
+
+def add_to_totals(commit: Commit, gains: Sequence[DataFrame]) -> None:
+    """Add rows of flight keys and measures to the totals. Writes one row per key that gains."""
+    commit.append(KEY_TOTALS, sum_per_flight(*gains), DATE, combine=sum_per_flight)
 
 
 def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> DataFrame:
@@ -89,9 +93,10 @@ def match_requests(
         lambda: commit.append(SEEN_REQUESTS, counts, DATE),
     )
     # Each pair of leg and request is counted in the load that brings the later of the two.
+    arrived = _small_side(new_legs.drop("pnr_count"))
     return new_legs, union(
-        join_on(new_legs.drop("pnr_count"), earlier_requests, REMARK_KEY, "inner"),
-        join_on(commit.read(SEEN_LEGS, days), new_requests, REMARK_KEY, "inner"),
+        join_on(earlier_requests, arrived, REMARK_KEY, "inner"),
+        join_on(commit.read(SEEN_LEGS, days), _small_side(new_requests), REMARK_KEY, "inner"),
     )
 
 
@@ -115,3 +120,8 @@ def _record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[
     sightings = union(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
     unseen = sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
     return commit.append(name, unseen, DATE)
+
+
+def _small_side(added: DataFrame) -> DataFrame:
+    """A small load meets the stored days where they lie, so they are not shuffled."""
+    return F.broadcast(added) if added.count() <= task_rows(added.sparkSession) else added

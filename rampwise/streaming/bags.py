@@ -6,13 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rampwise.analysis.operations import COHORTS
 from rampwise.flights.bags import flag_transfers
-from rampwise.operators.joins import union
 from rampwise.schema import BAG_TAG, DATE, DAY, FLIGHT_KEY, ORIGIN, RECEIVED_AT
 from rampwise.session import run_together
-from rampwise.sources.store import Commit, Store, partitions_of
+from rampwise.sources.store import Commit, Store
 from rampwise.streaming.sink import start_sink
 
-TAGGED_BAGS = "tagged_bags"
+BAG_SIGHTINGS = "tagged_bags"
 UNTAGGED_BAGS = "untagged_bags"
 BAG_WINDOWS = "bag_windows"
 
@@ -20,41 +19,40 @@ BAG_WINDOWS = "bag_windows"
 def start_bag_dedup(bags: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep each tagged bag once per flight, and set the rows without a tag aside as they were sent.
 
-    A repeat must be recognised however late it comes. Stream state would hold every bag for ever,
-    so the bag table itself is the memory, and a batch opens only the days that it names.
+    A repeat must be recognised however late it comes. A batch appends one row per bag that it saw
+    and reads nothing stored. The rows of a bag merge in `tagged_bags`, and for good on compaction.
     """
-    key, has_tag = [*FLIGHT_KEY, BAG_TAG], F.col(BAG_TAG).isNotNull()
+    has_tag = F.col(BAG_TAG).isNotNull()
 
-    def merge_tagged(commit: Commit, batch: DataFrame) -> None:
+    def add_batch(commit: Commit, batch: DataFrame) -> None:
         sightings = flag_transfers(batch.where(has_tag)).selectExpr(
-            *key,
+            "*",
             "1L AS messages",
             f"{RECEIVED_AT} AS first_received_at",
             f"{RECEIVED_AT} AS last_received_at",
-            "is_transfer",
-        )
-        days = partitions_of(sightings, DATE)
-        merged = (
-            union(commit.read_or_empty(TAGGED_BAGS, days, like=sightings), sightings)
-            .groupBy(*key)
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.min("first_received_at").alias("first_received_at"),
-                F.max("last_received_at").alias("last_received_at"),
-                F.bool_or("is_transfer").alias("is_transfer"),
-            )
         )
-        commit.replace_partitions(TAGGED_BAGS, merged, DATE, days)
-
-    def add_batch(commit: Commit, batch: DataFrame) -> None:
         untagged = batch.where(~has_tag).withColumn("received_on", F.col(RECEIVED_AT).cast("date"))
         run_together(
             store.spark,
-            lambda: merge_tagged(commit, batch),
+            lambda: commit.append(BAG_SIGHTINGS, _per_bag(sightings), DATE, combine=_per_bag),
             lambda: commit.append(UNTAGGED_BAGS, untagged, "received_on"),
         )
 
-    return start_sink(bags, store, TAGGED_BAGS, add_batch, interval)
+    return start_sink(bags, store, BAG_SIGHTINGS, add_batch, interval)
+
+
+def tagged_bags(store: Store) -> DataFrame:
+    """The current bag table: one row per flight key and tag."""
+    return _per_bag(store.read(BAG_SIGHTINGS))
+
+
+def _per_bag(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*FLIGHT_KEY, BAG_TAG).agg(
+        F.sum("messages").alias("messages"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
+        F.bool_or("is_transfer").alias("is_transfer"),
+    )
 
 
 def start_bag_windows(

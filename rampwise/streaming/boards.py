@@ -15,7 +15,7 @@ from rampwise.flights.master import attach_totals, flight_master
 from rampwise.flights.scoring import daily_top, score_flights
 from rampwise.functions.columns import named
 from rampwise.maintenance.flight_versions import current_flights, merge_updates, store_base
-from rampwise.maintenance.running_totals import KEY_TOTALS, add_to_totals, count_bags, days_of
+from rampwise.maintenance.running_totals import add_to_totals, count_bags, days_of, key_totals
 from rampwise.schema import DATE, DAY, ORIGIN
 from rampwise.sources.scratch import scratch_scope
 from rampwise.sources.store import Commit, Store
@@ -75,8 +75,8 @@ def start_top_board(
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
         if days := days_of(batch):
-            add_to_totals(commit, [count_bags(commit, batch, days)], days)
-            flights, totals = commit.read(_BOOKED_FLIGHTS, days), commit.read(KEY_TOTALS, days)
+            add_to_totals(commit, [count_bags(commit, batch, days)])
+            flights, totals = commit.read(_BOOKED_FLIGHTS, days), key_totals(commit, days)
             refresh(commit, attach_totals(flights, totals), days)
 
     if TOP_BOARD not in store:

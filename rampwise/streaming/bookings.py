@@ -15,49 +15,56 @@ from rampwise.flights.cleaning import distinct_flights
 from rampwise.flights.requests import REQUEST_COUNTS
 from rampwise.functions.columns import sums
 from rampwise.maintenance.running_totals import (
-    KEY_TOTALS,
     add_to_totals,
     days_of,
+    key_totals,
     match_requests,
-    record_legs,
 )
-from rampwise.operators.joins import join_on, union
-from rampwise.operators.ordered import RunningTotal, scan_groups
+from rampwise.operators.joins import Lookup, union
+from rampwise.operators.ordered import RunningTotal, first_rows, scan_groups
 from rampwise.schema import DATE, FLIGHT_KEY, LOCATOR, RECEIVED_AT, SEATS
-from rampwise.sources.scratch import materialize
 from rampwise.sources.store import Commit, Store, partitions_of
 from rampwise.streaming.sink import start_sink
 
 BOOKING_TOTALS = "booking_totals"
-OVERSALE_ALERTS = "oversale_alerts"
 _SEATS_ON_SALE = "seats_on_sale"
 _SALES = "sales"
+_VERDICTS = "oversale_verdicts"
 
 
 def start_booking_rollup(
     bookings: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each flight key's passenger measures and distinct bookings current."""
+    """Keep each flight key's passenger measures and distinct bookings current.
+
+    The stream's state counts the rows of each leg, so a leg is new when its batch holds all of
+    them. A batch appends what each changed flight gained, and reads nothing stored.
+    """
+    leg = [*FLIGHT_KEY, LOCATOR]
+    arrived = booking_amounts(bookings, RECEIVED_AT).withColumn("batch_rows", F.lit(1))
+    counted = arrived.groupBy(*leg).agg(F.count("*").alias("all_rows"))
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
-        amounts = booking_amounts(batch, RECEIVED_AT)
-        amounts = amounts.withColumnRenamed(RECEIVED_AT, "last_received_at")
-        days = partitions_of(amounts, DATE)
-        earlier = commit.read_or_empty(BOOKING_TOTALS, days, like=amounts)
-        latest = F.max("last_received_at").alias("last_received_at")
-        totals = (
-            union(earlier, amounts, record_legs(commit, batch, days))
-            .groupBy(*FLIGHT_KEY)
-            .agg(*sums([*BOOKING_AMOUNTS, "pnr_count"]), latest)
+        legs = batch.groupBy(*leg).agg(
+            *sums(BOOKING_AMOUNTS),
+            F.expr(f"bigint({LOCATOR} IS NOT NULL AND sum(batch_rows) = max(all_rows)) AS pnr_count"),
+            F.max(RECEIVED_AT).alias("last_received_at"),
         )
-        commit.replace_partitions(BOOKING_TOTALS, totals, DATE, days)
+        commit.append(BOOKING_TOTALS, _per_flight(legs), DATE, combine=_per_flight)
 
-    return start_sink(bookings, store, "booking_rollup", add_batch, interval)
+    changes = union(arrived, counted)
+    return start_sink(changes, store, "booking_rollup", add_batch, interval, "update")
 
 
 def booking_rollup(store: Store) -> DataFrame:
     """The current rollup. Fallbacks are settled on reading, since any batch can overturn them."""
-    return apply_fallbacks(store.read(BOOKING_TOTALS))
+    gains = store.read(BOOKING_TOTALS)
+    return apply_fallbacks(_per_flight(gains), whole_feed=gains)
+
+
+def _per_flight(gains: DataFrame) -> DataFrame:
+    latest = F.max("last_received_at").alias("last_received_at")
+    return gains.groupBy(*FLIGHT_KEY).agg(*sums([*BOOKING_AMOUNTS, "pnr_count"]), latest)
 
 
 def start_remark_match(
@@ -66,7 +73,8 @@ def start_remark_match(
     """Keep each flight key's request counts current, whichever of remark and booking comes first.
 
     A stream-stream join would keep every raw row of a hot leg in one state partition. Here
-    both streams are counted per leg first, and a batch opens only the stored days that it names.
+    both streams are counted per leg first. A batch writes and shuffles only what it brings, but it
+    scans the legs of the days that it names for its matches.
     """
     feeds = {"leg": canonical_bookings(bookings).select(*FLIGHT_KEY, LOCATOR), "remark": remarks}
 
@@ -74,7 +82,7 @@ def start_remark_match(
         legs, texts = (batch.dropna(subset=feed).select(f"{feed}.*") for feed in feeds)
         days = days_of(legs, texts)
         _, matches = match_requests(commit, legs, texts, days)
-        add_to_totals(commit, [matches], days)
+        add_to_totals(commit, [matches])
 
     both = union(*(rows.select(F.struct("*").alias(feed)) for feed, rows in feeds.items()))
     return start_sink(both, store, "remark_match", add_batch, interval)
@@ -83,7 +91,7 @@ def start_remark_match(
 def request_counts(store: Store) -> DataFrame:
     """The flight keys with matched requests, flagged where they are many."""
     measure, many = COHORTS["ssr"]
-    requested = store.read(KEY_TOTALS).where(F.col(measure) > 0)
+    requested = key_totals(store).where(F.col(measure) > 0)
     return requested.select(*FLIGHT_KEY, *REQUEST_COUNTS, (F.col(measure) > many).alias("high_ssr"))
 
 
@@ -92,45 +100,60 @@ def start_oversale_alerts(
 ) -> StreamingQuery:
     """Keep one alert per flight whose passengers, in order of receipt, ever passed its seats.
 
-    A late row can move an alert or withdraw it, so the sales are kept with their times, and the
-    flights of each batch are checked again. Seats are read at the first start.
+    A late row can move an alert or withdraw it, so the sales are kept with their times. The
+    stream's state sums each flight's positive sales. Only a changed flight that those would
+    overfill has its sales read again, and gets a new verdict. Seats are read at the first start.
     """
     if _SEATS_ON_SALE not in store:
         seats = distinct_flights(flights).where(F.col(SEATS) > 0).select(*FLIGHT_KEY, SEATS)
         with store.commit() as commit:
             commit.replace_partitions(_SEATS_ON_SALE, seats, DATE)
+    sales = booking_amounts(bookings, RECEIVED_AT).select(*FLIGHT_KEY, RECEIVED_AT, "total_pax")
+    totals = sales.groupBy(*FLIGHT_KEY).agg(
+        F.expr("sum(greatest(total_pax, 0)) AS at_most"), F.count("*").alias("sales")
+    )
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
-        amounts = booking_amounts(batch, RECEIVED_AT).select(*FLIGHT_KEY, RECEIVED_AT, "total_pax")
-        sold = commit.append(_SALES, amounts, DATE)
-        days, changed = partitions_of(sold, DATE), sold.select(*FLIGHT_KEY).distinct()
-        seats = join_on(commit.read(_SEATS_ON_SALE, days), changed, FLIGHT_KEY, "semi")
-        revised = _alerts(commit.read(_SALES, days), seats)
-        earlier = commit.read_or_empty(OVERSALE_ALERTS, days, like=revised)
-        alerts = union(join_on(earlier, changed, FLIGHT_KEY, "anti"), revised)
-        commit.replace_partitions(OVERSALE_ALERTS, alerts, DATE, days)
-
-    return start_sink(bookings, store, "oversale_alerts", add_batch, interval)
-
-
-def _alerts(sales: DataFrame, seats: DataFrame) -> DataFrame:
-    # Only a flight that its positive sales would overfill needs its sales put in order.
-    at_most = sales.groupBy(*FLIGHT_KEY).agg(F.expr("sum(greatest(total_pax, 0)) AS at_most"))
-    suspects = join_on(seats, at_most, FLIGHT_KEY, "inner").where(F.col("at_most") > F.col(SEATS))
+        commit.append(_SALES, batch.where("sales IS NULL").select(sales.columns), DATE)
+        changed = Lookup.of(batch.where("sales IS NOT NULL").select(totals.columns), FLIGHT_KEY)
+        seats = commit.read(_SEATS_ON_SALE, partitions_of(changed.rows, DATE))
+        overfilled = (
+            changed.attach(seats, "sold", *FLIGHT_KEY, how="inner")
+            .where(F.col("sold.at_most") > F.col(SEATS))
+            .select(*FLIGHT_KEY, SEATS, "sold.sales")
+        )
+        suspects = Lookup.of(overfilled, FLIGHT_KEY, demand="sales")
+        history = commit.read(_SALES, partitions_of(suspects.rows, DATE))
+        commit.append(_VERDICTS, _verdicts(history, suspects), DATE, combine=_latest_verdicts)
+
+    return start_sink(union(sales, totals), store, "oversale_alerts", add_batch, interval, "update")
+
+
+def oversale_alerts(store: Store) -> DataFrame:
+    """The current alerts, at most one per flight."""
+    return _latest_verdicts(store.read(_VERDICTS)).dropna(subset="oversold_at").drop("sales")
+
+
+def _latest_verdicts(verdicts: DataFrame) -> DataFrame:
+    """A flight's latest verdict is the one that rests on the most sales."""
+    return first_rows(verdicts, FLIGHT_KEY, [F.desc("sales")], 1).drop("place")
+
+
+def _verdicts(sales: DataFrame, suspects: Lookup) -> DataFrame:
+    """Per suspect flight, when its passengers first passed its seats; null if they never did."""
     per_instant = (
-        join_on(sales, materialize(suspects), FLIGHT_KEY, "inner")
-        .groupBy(*FLIGHT_KEY, SEATS, RECEIVED_AT)
+        suspects.attach(sales, "flight", *FLIGHT_KEY, how="inner")
+        .groupBy(*FLIGHT_KEY, f"flight.{SEATS}", "flight.sales", RECEIVED_AT)
         .agg(*sums(["total_pax"]))
     )
     so_far = {"so_far": RunningTotal(F.col("total_pax"))}
     oversold_at = F.when(F.col("so_far") > F.col(SEATS), F.col(RECEIVED_AT))
     return (
         scan_groups(per_instant, FLIGHT_KEY, [F.col(RECEIVED_AT)], so_far)
-        .groupBy(*FLIGHT_KEY, SEATS)
+        .groupBy(*FLIGHT_KEY, SEATS, "sales")
         .agg(
             F.min(oversold_at).alias("oversold_at"),
             F.min_by("so_far", oversold_at).alias("pax_at_alert"),
             F.sum("total_pax").alias("final_pax"),
         )
-        .where(F.col("oversold_at").isNotNull())
     )

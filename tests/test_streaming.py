@@ -12,7 +12,7 @@ from rampwise.sources.store import Store
 from rampwise.sources.tables import read_feeds, read_table
 from rampwise.streaming import bags, boards, bookings
 from rampwise.streaming.sink import read_inbox, start_sink
-from tests.support import assert_matches, assert_same_rows, duck
+from tests.support import assert_matches, assert_same_rows, duck, stages_during
 
 KEY = ", ".join(FLIGHT_KEY)
 FLIGHT = dict(zip(FLIGHT_KEY, ["XX", "1", "2024-03-10", "HUB", "AAA"]))
@@ -105,7 +105,7 @@ def test_late_rows_move_and_withdraw_an_alert(spark, inbox):
     def alerts_after(*sales: tuple[int, int]) -> list[tuple]:
         rows = [FLIGHT | {RECEIVED_AT: at(minute), "total_pax": str(pax)} for minute, pax in sales]
         inbox.deliver(partial(bookings.start_oversale_alerts, flights), bookings=rows)
-        return inbox.store.read(bookings.OVERSALE_ALERTS).drop(*FLIGHT_KEY).collect()
+        return bookings.oversale_alerts(inbox.store).drop(*FLIGHT_KEY).collect()
 
     assert alerts_after((10, 9), (10, -4), (20, 1), (30, -3)) == [(5, at(20), 6, 3)]
     assert alerts_after((5, 2)) == [(5, at(10), 7, 5)]
@@ -117,7 +117,7 @@ def test_bag_dedup(spark, inbox, odd_dir):
     sent = duck(odd_dir, "transfer_bag_flags")
     figures = "count(*), min(received_at), max(received_at), bool_or(is_transfer)"
     tagged = sent.filter(f"{BAG_TAG} IS NOT NULL").aggregate(f"{KEY}, {BAG_TAG}, {figures}")
-    assert_same_rows(store.read(bags.TAGGED_BAGS).collect(), tagged.fetchall())
+    assert_same_rows(bags.tagged_bags(store).collect(), tagged.fetchall())
     untagged = read_table(spark, odd_dir, "bags").where(F.isnull(BAG_TAG))
     quarantined = store.read(bags.UNTAGGED_BAGS).drop("received_on")
     assert_same_rows(quarantined.collect(), untagged.collect())
@@ -156,3 +156,36 @@ def test_top_board(spark, inbox, odd_dir):
     board = inbox.deliver_shuffled(start, odd_dir, "bags").read(boards.TOP_BOARD)
     expected = duck(odd_dir, "daily_top_difficult")
     assert_matches(board.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize("job", ["bag_dedup", "booking_rollup", "remark_match", "oversale_alerts"])
+def test_a_small_batch_after_a_long_history_moves_few_rows(spark, inbox, set_conf, job):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    feeds = {"bag_dedup": ["bags"], "remark_match": ["bookings", "remarks"]}.get(job, ["bookings"])
+
+    def rows(count: int):
+        """Four rows for each of many flights of one day."""
+        cells = {name: F.lit(value) for name, value in FLIGHT.items()}
+        cells |= {"flight_number": F.expr("string(id div 4)"), RECEIVED_AT: F.lit(at(0))}
+        cells |= dict.fromkeys(["record_locator", BAG_TAG, "row_id"], F.col("id"))
+        return spark.range(count).withColumns(cells)
+
+    def delivery(count: int) -> dict:
+        known = rows(count)
+
+        def cell(field) -> str:
+            value = field.name if field.name in known.columns else 1
+            return f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}"
+
+        return {
+            feed: known.selectExpr(*(cell(field) for field in STREAM_SCHEMAS[feed]))
+            for feed in feeds
+        }
+
+    start = getattr(bags if job == "bag_dedup" else bookings, f"start_{job}")
+    if job == "oversale_alerts":
+        start = partial(start, rows(20_000).withColumn("total_seats", F.lit("3")))
+    inbox.deliver(start, **delivery(20_000))
+    with stages_during(spark) as stages:
+        inbox.deliver(start, **delivery(10))
+    assert 0 < sum(stage.written + stage.shuffled for stage in stages) < 300
