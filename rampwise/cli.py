@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,14 @@ from rampwise.jobs.scored_table import read_scored
 from rampwise.maintenance import daily_scores, running_totals
 from rampwise.plans.catalog import named_queries
 from rampwise.session import build_session
-from rampwise.sources.csv_files import AIRPORT_FILE, read_airports, read_extract
+from rampwise.sources.csv_files import (
+    BrokenFileError,
+    check_extract,
+    extract_airports,
+    read_extract,
+)
 from rampwise.sources.deliveries import load_deliveries
+from rampwise.sources.outputs import Outputs
 from rampwise.sources.store import Store
 from rampwise.sources.tables import read_feeds, read_table, read_tables
 from rampwise.streaming import bags, boards, bookings
@@ -32,10 +39,21 @@ class UsageError(Exception):
     """An option is missing, unreadable or names something unknown."""
 
 
+def check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> None:
+    """Check every CSV file of an extract, and fail if one is broken. Keep the report in OUT_DIR."""
+    reports = Outputs(spark, out_dir)
+    with reports.release() as release:
+        release.write("extract_check", check_extract(spark, data_dir), "csv")
+    files = reports.read("extract_check")
+    files.orderBy(files.fault.isNull(), "file").show(truncate=False)
+    if broken := files.dropna(subset="fault").count():
+        raise BrokenFileError(f"broken input files: {broken}")
+
+
 def score(
     spark: SparkSession, data_dir: str, cache_dir: str, out_dir: str, config: str | None = None
-) -> Store:
-    """Score the flights of a folder of CSV files."""
+) -> Outputs:
+    """Score the flights of a folder of CSV files or Parquet tables."""
     return run_scoring(spark, data_dir, cache_dir, out_dir, _config(spark, config))
 
 
@@ -45,7 +63,7 @@ def explain(
     out_dir: str,
     config: str | None = None,
     airports: str | None = None,
-) -> Store:
+) -> Outputs:
     """Explain a scored table by destination, country and feature."""
     return run_explaining(spark, scored, out_dir, _config(spark, config), airports)
 
@@ -58,19 +76,19 @@ def headlines(spark: SparkSession, scored: str, config: str | None = None) -> No
 
 def run(
     spark: SparkSession, data_dir: str, out_dir: str, run_id: str, config: str | None = None
-) -> Store:
+) -> Outputs:
     """Score, explain and take the headlines. Repeat with the same run id to resume after a stop."""
-    store, settings = Store(spark, out_dir), _config(spark, config)
-    airports = read_airports(spark, f"{data_dir}/{AIRPORT_FILE}")
-    run_all(read_extract(spark, data_dir, settings), airports, store, run_id, settings)
-    return store
+    published, settings = Outputs(spark, out_dir), _config(spark, config)
+    load_feeds = partial(read_extract, spark, data_dir, settings)
+    run_all(load_feeds, extract_airports(spark, data_dir), published, run_id, settings)
+    return published
 
 
-def export(spark: SparkSession, scored: str, out_dir: str) -> Store:
+def export(spark: SparkSession, scored: str, out_dir: str) -> Outputs:
     """Write a scored table as the formatted hand-over file."""
-    store = Store(spark, out_dir)
-    export_scores(read_scored(spark, scored), store)
-    return store
+    published = Outputs(spark, out_dir)
+    export_scores(read_scored(spark, scored), published)
+    return published
 
 
 def publish(
@@ -158,21 +176,21 @@ def stream(
 
 def query(
     spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None
-) -> Store | None:
+) -> Outputs | None:
     """Run a named query on a folder of Parquet tables; store its rows, or print the first."""
     function = _choose(named_queries(), name)
     if out_dir is None:
         return function(spark, data_dir).show(truncate=False)
     keeps_more = "out_dir" in inspect.signature(function).parameters
     rows = function(spark, data_dir, out_dir) if keeps_more else function(spark, data_dir)
-    store = Store(spark, out_dir)
-    with store.commit() as commit:
-        commit.write(name, rows)
-    return store
+    published = Outputs(spark, out_dir)
+    with published.release() as release:
+        release.write(f"{name}.parquet", rows)
+    return published
 
 
-def outputs(spark: SparkSession, out_dir: str) -> Store:
-    """List where the current outputs lie, and which folders hold only replaced ones."""
+def tables(spark: SparkSession, out_dir: str) -> Store:
+    """List where the maintained tables lie, and which folders hold only replaced versions."""
     store = Store(spark, out_dir)
     for folder in store.superseded_folders():
         print(f"superseded: {folder}")
@@ -180,6 +198,7 @@ def outputs(spark: SparkSession, out_dir: str) -> Store:
 
 
 COMMANDS = (
+    check,
     score,
     explain,
     headlines,
@@ -191,7 +210,7 @@ COMMANDS = (
     load,
     stream,
     query,
-    outputs,
+    tables,
 )
 
 
@@ -201,12 +220,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rampwise").setLevel(logging.INFO)
     try:
-        store = command(build_session(f"rampwise {command.__name__}"), **options)
-    except (FileNotFoundError, schema.MissingColumnsError, UsageError) as problem:
+        written = command(build_session(f"rampwise {command.__name__}"), **options)
+    except (BrokenFileError, FileNotFoundError, schema.MissingColumnsError, UsageError) as problem:
         print(f"error: {problem}", file=sys.stderr)
         return 1
-    for name in store.names() if store else []:
-        paths = store.paths(name)
+    for name in written.names() if written else []:
+        paths = written.paths(name) if isinstance(written, Store) else [written.path(name)]
         print(f"{name}: {paths[0] if len(paths) == 1 else f'{len(paths)} folders'}")
     return 0
 

@@ -29,8 +29,6 @@ class ScoringConfig:
     tight_turn_margin_minutes: float = 10
     # Spark datetime patterns, for extracts whose dates and times are not ISO 8601.
     time_formats: tuple[str, ...] = ()
-    # Without line breaks inside cells, Spark can split one large CSV file over many tasks.
-    line_breaks_in_cells: bool = True
 
     def __post_init__(self) -> None:
         low, high = self.classification_quantiles

@@ -16,7 +16,7 @@ from rampwise.schema import (
     SCHEDULED_DEPARTURE,
     SCORE,
 )
-from rampwise.sources.store import Store
+from rampwise.sources.outputs import Outputs
 
 EXPORT = "flight_difficulty_export"
 
@@ -43,8 +43,8 @@ def formatted_scores(scored: DataFrame) -> DataFrame:
     return scored.select(*named(columns), *([ROW_ID] if ROW_ID in scored.columns else []))
 
 
-def export_scores(scored: DataFrame, outputs: Store) -> None:
+def export_scores(scored: DataFrame, outputs: Outputs) -> None:
     """Publish `formatted_scores` as CSV, by day and from the hardest; unscored flights last."""
     in_order = formatted_scores(scored).orderBy(*map(F.asc_nulls_last, ("flight_date", RANK)))
-    with outputs.commit() as release:
+    with outputs.release() as release:
         release.write(EXPORT, in_order, "csv")

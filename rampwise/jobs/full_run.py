@@ -6,11 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
+from rampwise.flights.features import feature_table
 from rampwise.jobs.explain import write_explanations
 from rampwise.jobs.headlines import headline_numbers
-from rampwise.jobs.score import SCORED_TABLE, cache_features, write_scores
-from rampwise.sources.scratch import scratch_scope
-from rampwise.sources.store import Commit, Store, open_store
+from rampwise.jobs.score import SCORED_TABLE, write_scores
+from rampwise.sources.outputs import Outputs, Release
+from rampwise.sources.scratch import materialize, scratch_scope
 from rampwise.sources.tables import Feeds
 
 logger = logging.getLogger(__name__)
@@ -33,27 +34,27 @@ def stop_after(last_step: str) -> Callable[[str], None]:
 
 
 def run_all(
-    feeds: Feeds,
+    load_feeds: Callable[[], Feeds],
     airports: DataFrame | None,
-    outputs: Store,
+    outputs: Outputs,
     run_id: str,
     config: ScoringConfig = DEFAULT_CONFIG,
     progress: Callable[[str], None] = lambda step: logger.info("finished %s", step),
 ) -> None:
     """Run the stages that `run_id` has not finished yet. A new id starts from the beginning.
 
-    A stage's outputs and the note that it is finished are one commit, so wherever a run stops,
+    A stage's outputs and the note that it is finished are one release, so wherever a run stops,
     nothing is lost, doubled or left half visible. `progress` is told of each published stage and
     each output of the explaining stage, and may raise to stop the run.
     """
 
-    def scoring(release: Commit) -> None:
-        write_scores(cache_features(feeds, open_store(outputs.spark)), release, config)
+    def scoring(release: Release) -> None:
+        write_scores(materialize(feature_table(load_feeds())), release, config)
 
-    def explaining(release: Commit) -> None:
+    def explaining(release: Release) -> None:
         write_explanations(outputs.read(SCORED_TABLE), airports, release, config, progress)
 
-    def headlines(release: Commit) -> None:
+    def headlines(release: Release) -> None:
         release.write(HEADLINES, headline_numbers(outputs.read(SCORED_TABLE), config), "csv")
 
     finished = outputs.mark("finished_stages") if outputs.mark("run_id") == run_id else []
@@ -63,7 +64,7 @@ def run_all(
             logger.info("skipping %s, which run %s has finished", name, run_id)
             continue
         finished = [*finished, name]
-        with scratch_scope(outputs.spark), outputs.commit() as release:
+        with scratch_scope(outputs.spark), outputs.release() as release:
             stage(release)
             release.set_mark("run_id", run_id)
             release.set_mark("finished_stages", finished)

@@ -10,7 +10,12 @@ from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.flights.features import with_features
 from rampwise.flights.master import attach_totals, flight_totals
 from rampwise.flights.scoring import is_difficult, score_flights
-from rampwise.maintenance.flight_versions import current_flights, merge_updates, store_base
+from rampwise.maintenance.flight_versions import (
+    MERGED_ORDER,
+    current_flights,
+    merge_updates,
+    store_base,
+)
 from rampwise.schema import DATE, DAY, RANK, ROW_ID, SCORE
 from rampwise.session import run_together
 from rampwise.sources.scratch import scratch_scope
@@ -86,6 +91,6 @@ def rescore(updates: DataFrame, store: Store, config: ScoringConfig = DEFAULT_CO
 
 def _score_days(commit: Commit, days: list[str] | None, config: ScoringConfig) -> None:
     master = attach_totals(current_flights(commit, days), commit.read(_KEY_TOTALS, days))
-    scored = score_flights(with_features(master), config, ties_by=[ROW_ID, "update_id"])
+    scored = score_flights(with_features(master), config, ties_by=MERGED_ORDER)
     marked = scored.withColumn("rescored", F.lit(days is not None))
     commit.replace_partitions(DAILY_SCORES, marked, DAY, days)

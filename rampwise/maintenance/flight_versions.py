@@ -21,6 +21,8 @@ from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
 FLIGHT_VERSIONS = "flight_versions"
 FLIGHT_HISTORY = "flight_history"
 INVALID_UPDATES = "invalid_updates"
+# Breaks ties among merged flights, of which those that an update added have no row_id.
+MERGED_ORDER = (ROW_ID, "update_id")
 
 _FAULT = """CASE WHEN updated_at IS NULL THEN 'no updated_at'
                  WHEN change_type IN ('upsert', 'delete') THEN NULL

@@ -104,7 +104,7 @@ def run_lateness(features: DataFrame, store: Store) -> DataFrame:
             model = PipelineModel.load(commit.paths(LATENESS_MODEL)[0])
         commit.write(LATENESS_PREDICTIONS, predict_lateness(model, test))
         quality = lateness_quality(commit.read(LATENESS_PREDICTIONS), late_share)
-        commit.write(LATENESS_QUALITY, quality, "json")
+        commit.write(LATENESS_QUALITY, quality)
     return store.read(LATENESS_PREDICTIONS)
 
 
@@ -160,5 +160,5 @@ def run_forecast(features: DataFrame, store: Store) -> DataFrame:
             f"avg(abs(predicted_minutes - {DEPARTURE_DELAY})) AS absolute_error",
             f"avg(abs(baseline_minutes - {DEPARTURE_DELAY})) AS baseline_absolute_error",
         )
-        commit.write(DELAY_QUALITY, quality, "json")
+        commit.write(DELAY_QUALITY, quality)
     return store.read(DELAY_FORECAST)

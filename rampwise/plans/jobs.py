@@ -2,21 +2,32 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rampwise.flights.features import with_features
+from rampwise.flights.master import attach_totals, flight_totals
 from rampwise.flights.scoring import score_flights
 from rampwise.jobs.export import EXPORT, export_scores
 from rampwise.jobs.full_run import HEADLINES, RunStopped, run_all, stop_after
 from rampwise.jobs.headlines import run_headlines
+from rampwise.jobs.republish import CHANGE_LIST, republish
 from rampwise.jobs.score import SCORED_TABLE
+from rampwise.maintenance.flight_versions import (
+    MERGED_ORDER,
+    current_flights,
+    merge_updates,
+    store_base,
+)
 from rampwise.operators.joins import union
 from rampwise.plans.inputs import features_of, scores_of
 from rampwise.schema import FLIGHT_KEY, SCHEDULED_DEPARTURE, SCORE
+from rampwise.sources.outputs import Outputs
 from rampwise.sources.scratch import materialize
-from rampwise.sources.store import Store, open_store
-from rampwise.sources.tables import read_feeds, read_table
+from rampwise.sources.store import open_store
+from rampwise.sources.tables import read_feeds, read_table, read_tables
 
 # The column of each published output that its control total sums.
 CONTROL_COLUMNS = {
@@ -35,19 +46,35 @@ def headline_numbers_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the scored table, then take the headline figures from the stored copy."""
-    store = open_store(spark, out_dir)
-    with store.commit() as commit:
-        commit.write(SCORED_TABLE, score_flights(features_of(spark, data_dir)))
-    return run_headlines(spark, store.folder.path)
+    outputs = Outputs(spark, out_dir)
+    with outputs.release() as release:
+        release.write(SCORED_TABLE, score_flights(features_of(spark, data_dir)))
+    return run_headlines(spark, outputs.folder.path)
 
 
 def formatted_score_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the hand-over file, and return its rows."""
-    store = open_store(spark, out_dir)
-    export_scores(materialize(scores_of(spark, data_dir, *FLIGHT_KEY, SCHEDULED_DEPARTURE)), store)
-    return store.read(EXPORT)
+    outputs = Outputs(spark, out_dir)
+    scored = materialize(scores_of(spark, data_dir, *FLIGHT_KEY, SCHEDULED_DEPARTURE))
+    export_scores(scored, outputs)
+    return outputs.read(EXPORT)
+
+
+def republish_outputs_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Publish all outputs, publish them again after the flight updates, and list what changed."""
+    feeds = read_feeds(spark, data_dir)
+    airports, updates = read_tables(spark, data_dir, "airports", "flight_updates")
+    totals, versions, outputs = flight_totals(feeds), open_store(spark), Outputs(spark, out_dir)
+    for apply, rows in ((store_base, feeds.flights), (merge_updates, updates)):
+        with versions.commit() as commit:
+            apply(commit, rows)
+        features = with_features(attach_totals(current_flights(versions), totals))
+        republish(features, airports, outputs, ties_by=MERGED_ORDER)
+    return outputs.read(CHANGE_LIST)
 
 
 def full_run_with_restart(
@@ -56,12 +83,12 @@ def full_run_with_restart(
     stops: Sequence[str] = ("scoring", "station_daily_summary"),
 ) -> DataFrame:
     """A recovery drill: stop the full run after each of `stops`, resume, and total its outputs."""
-    feeds, airports = read_feeds(spark, data_dir), read_table(spark, data_dir, "airports")
-    out_dir = open_store(spark).folder.path
+    feeds, airports = partial(read_feeds, spark, data_dir), read_table(spark, data_dir, "airports")
+    out_dir = Outputs(spark).folder.path
     for step in stops:
         with suppress(RunStopped):
-            run_all(feeds, airports, Store(spark, out_dir), "drill", progress=stop_after(step))
-    outputs = Store(spark, out_dir)
+            run_all(feeds, airports, Outputs(spark, out_dir), "drill", progress=stop_after(step))
+    outputs = Outputs(spark, out_dir)
     run_all(feeds, airports, outputs, "drill")
     return union(
         *(

@@ -34,9 +34,17 @@ class Location:
         """The qualified path with its special characters escaped, as other libraries expect it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def file_system(self) -> str:
+        return self._files.getUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def has_data(self) -> bool:
+        """Whether this is a file, or a folder with files, that is not empty."""
+        return self.exists() and self._files.getContentSummary(self._path).getLength() > 0
+
     def data_files(self) -> list[str]:
         """This file, or the files in this folder that Spark would read, sorted by name."""
         return self._list(folders=False)
@@ -45,39 +53,48 @@ class Location:
         return [_base_name(path) for path in self._list(folders=True)]
 
     def read_text(self) -> str:
-        with closing(self._open()) as stream:
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
-    def first_line(self) -> str | None:
-        """The first line that is not blank, or None if there is none."""
-        io = self._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(self._open(), "UTF-8"))) as reader:
-            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), None)
-
     def create_text(self, text: str) -> None:
         """Make a new file that readers see whole or not at all. No existing file is replaced."""
-        folder = self._path.getParent().toString()
-        draft = Location(self._spark, f"{folder}/.{uuid4().hex}.draft")
-        with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+        draft = self._draft(text)
         if self.exists() or not self._files.rename(draft._path, self._path):
             self._files.delete(draft._path, False)
             raise FileExistsError(self.path)
 
+    def replace_text(self, text: str) -> None:
+        """Give this file new contents, which readers see whole or not at all."""
+        self.replace_with(self._draft(text).path)
+
+    def replace_with(self, file: str) -> None:
+        """Make a finished file on the same file system the new version of this one."""
+        finished = Location(self._spark, file)._path
+        self._files.mkdirs(self._path.getParent())
+        if not self._files.isFile(self._path):
+            if self.exists() or not self._files.rename(finished, self._path):
+                raise OSError(f"cannot write {self.path}")
+            return
+        rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._files.getUri(), self._hadoop)
+        context.rename(finished, self._path, options)
+
+    def _draft(self, text: str) -> "Location":
+        draft = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}.draft")
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        return draft
+
     def _list(self, folders: bool) -> list[str]:
         listed = self._files.listStatus(self._path) if self.exists() else []
         paths = (item.getPath().toString() for item in listed if item.isDirectory() == folders)
         return sorted(path for path in paths if not _base_name(path).startswith(("_", ".")))
 
-    def _open(self):
-        if not self.exists():
-            raise FileNotFoundError(self.path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._hadoop).getCodec(self._path)
-        stream = self._files.open(self._path)
-        return codec.createInputStream(stream) if codec else stream
-
 
 class OwnFolder(Location):
     """A folder that this process makes under a unique name, and may therefore remove."""

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rampwise.operators.joins import join_on
-from rampwise.sources.csv_files import EXACT_READ_OPTIONS, WRITE_OPTIONS
 from rampwise.sources.files import Location, OwnFolder
 from rampwise.sources.scratch import scratch_folder
 
@@ -27,8 +26,6 @@ NULL_PARTITION = "none"
 MAX_PARTITION_FOLDERS = 32
 
 _WHOLE_TABLE = "*"
-_WRITE_OPTIONS = {"parquet": {}, "csv": WRITE_OPTIONS, "json": {"ignoreNullFields": False}}
-_READ_OPTIONS = {"parquet": {}, "csv": EXACT_READ_OPTIONS, "json": {}}
 
 
 def partitions_of(rows: DataFrame, by: str) -> list[str]:
@@ -78,9 +75,8 @@ class Snapshot:
         return self._record["tables"][name]["paths"] if name in self else {}
 
     def _load(self, name: str, paths: list[str]) -> DataFrame:
-        table = self._record["tables"][name]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.options(**_READ_OPTIONS[table["format"]]).format(table["format"]).load(paths)
+        schema = StructType.fromJson(self._record["tables"][name]["schema"])
+        return self.spark.read.schema(schema).format("parquet").load(paths)
 
 
 class Commit(Snapshot):
@@ -97,10 +93,9 @@ class Commit(Snapshot):
         """Stop offering a table, if there is one of that name."""
         self._record["tables"].pop(name, None)
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
+    def write(self, name: str, rows: DataFrame) -> None:
         """Replace a whole table."""
-        writer = rows.write.options(**_WRITE_OPTIONS[file_format]).format(file_format)
-        self._describe(name, file_format, rows, {_WHOLE_TABLE: [self._save(name, writer.save)]})
+        self._describe(name, rows, {_WHOLE_TABLE: [self._save(name, rows.write.parquet)]})
 
     def write_text(self, name: str, text: str) -> None:
         self.write_with(name, lambda path: Location(self.spark, path).create_text(text))
@@ -123,16 +118,25 @@ class Commit(Snapshot):
         written = self._save(name, labelled.write.partitionBy(directory).parquet)
         for folder in (self.folder / written).folder_names():
             kept.setdefault(folder.removeprefix(f"{directory}="), []).append(f"{written}/{folder}")
-        self._describe(name, "parquet", rows, kept)
-
-    def append(self, name: str, rows: DataFrame, by: str) -> DataFrame:
-        """Add rows to their partitions, and return them as stored."""
+        self._describe(name, rows, kept)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to their partitions, and return them as stored.
+
+        For a table of changes that its readers `combine`, compaction combines them for good.
+        """
         before = set(self.paths(name)) if name in self else set()
         self.replace_partitions(name, rows, by, partitions=())
         added = self._load(name, [path for path in self.paths(name) if path not in before])
         spread = self._folders(name).items()
         if crowded := [label for label, paths in spread if len(paths) > MAX_PARTITION_FOLDERS]:
-            self.replace_partitions(name, self.read(name, crowded), by, crowded)
+            self.replace_partitions(name, combine(self.read(name, crowded)), by, crowded)
         return added
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], by: str) -> None:
@@ -150,9 +154,9 @@ class Commit(Snapshot):
         save(f"{self._files.path}/{name}")
         return f"{self._files.name}/{name}"
 
-    def _describe(self, name: str, file_format: str, rows: DataFrame, paths: dict) -> None:
+    def _describe(self, name: str, rows: DataFrame, paths: dict) -> None:
         schema = rows.schema.toNullable().jsonValue()
-        self._record["tables"][name] = {"format": file_format, "schema": schema, "paths": paths}
+        self._record["tables"][name] = {"schema": schema, "paths": paths}
 
 
 class Store(Snapshot):
@@ -177,7 +181,11 @@ class Store(Snapshot):
         except BaseException:
             files.remove()
             raise
-        (self.folder / f"_commits/{number:012}.json").create_text(json.dumps(record))
+        try:
+            (self.folder / f"_commits/{number:012}.json").create_text(json.dumps(record))
+        except FileExistsError:
+            files.remove()
+            raise
         self._record = record
         current = self._current_folders()
         still_needed = [made for made in self._last_needed if made.name in current]

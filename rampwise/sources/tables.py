@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rampwise.session import run_together
+from rampwise.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,10 @@ class Feeds:
     remarks: DataFrame | None = None
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = f"{data_dir}/{name}.parquet"
     try:

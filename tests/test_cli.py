@@ -9,9 +9,10 @@ from rampwise.config import ScoringConfig
 from rampwise.maintenance.daily_scores import DAILY_SCORES
 from rampwise.maintenance.running_totals import stored_master
 from rampwise.schema import SCORE
+from rampwise.sources.csv_files import BOOKING_FILE
 from rampwise.sources.store import Store
 from rampwise.sources.tables import read_table
-from tests.small_extract import write_extract
+from tests.small_extract import FILES, write_extract
 from tests.support import assert_matches, column_of, duck
 
 
@@ -35,9 +36,25 @@ def test_from_an_extract_to_published_days(spark, tmp_path, capsys):
 
 def test_a_query_stores_its_result_with_its_other_outputs(spark, odd_dir, tmp_path):
     assert run("query", name="ingest_flight_csv", data_dir=odd_dir, out_dir=tmp_path) == 0
-    store = Store(spark, str(tmp_path))
-    assert_matches(store.read("ingest_flight_csv"), duck(odd_dir, "ingest_flight_csv"))
-    assert "quarantined_lines" in store
+    result = read_table(spark, str(tmp_path), "ingest_flight_csv")
+    assert_matches(result, duck(odd_dir, "ingest_flight_csv"))
+    assert "quarantined_lines" in Store(spark, str(tmp_path))
+
+
+def test_parquet_tables_are_scored_like_an_extract(spark, odd_dir, tmp_path):
+    assert run("score", data_dir=odd_dir, cache_dir=tmp_path / "cache", out_dir=tmp_path) == 0
+    expected = duck(odd_dir, "difficulty_scores")
+    assert_matches(spark.read.parquet(f"{tmp_path}/scored_flights").select(expected.columns), expected)
+
+
+def test_a_broken_file_is_named_and_nothing_is_published(spark, tmp_path, capsys):
+    extract, out = write_extract(tmp_path / "in"), tmp_path / "out"
+    assert run("check", data_dir=extract) == 0
+    (tmp_path / "in" / BOOKING_FILE).write_text(FILES[BOOKING_FILE].replace(",P2,", ',"P2,'))
+    assert run("check", data_dir=extract) == 1
+    assert "quoting" in capsys.readouterr().out
+    assert run("score", data_dir=extract, cache_dir=out, out_dir=out) == 1
+    assert f"{BOOKING_FILE} (quoting)" in capsys.readouterr().err and not out.exists()
 
 
 def test_a_load_given_twice_counts_once(spark, odd_dir, tmp_path):

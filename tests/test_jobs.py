@@ -1,7 +1,11 @@
 """The batch jobs from CSV files to their outputs, on an extract that was scored by hand."""
 
 import json
+import os
 import re
+import subprocess
+import sys
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,25 +16,54 @@ from rampwise.jobs.export import EXPORT, export_scores
 from rampwise.jobs.full_run import HEADLINES, RunStopped, run_all, stop_after
 from rampwise.jobs.headlines import headline_numbers, run_headlines
 from rampwise.jobs.report import REPORT_FILE
+from rampwise.jobs.republish import score_changes
 from rampwise.jobs.score import FEATURE_TABLE, SCORED_TABLE, run_scoring
 from rampwise.jobs.scored_table import read_scored
-from rampwise.plans.jobs import CONTROL_COLUMNS, formatted_score_export, full_run_with_restart
+from rampwise.plans.jobs import (
+    CONTROL_COLUMNS,
+    formatted_score_export,
+    full_run_with_restart,
+    republish_outputs_job,
+)
 from rampwise.plans.sql import has_statement
-from rampwise.schema import CLASS, DESTINATION, MINIMUM_TURN, RANK, SCORE, MissingColumnsError
+from rampwise.schema import (
+    CLASS,
+    DESTINATION,
+    FLIGHT_KEY,
+    MINIMUM_TURN,
+    RANK,
+    SCORE,
+    MissingColumnsError,
+)
 from rampwise.sources import csv_files
-from rampwise.sources.store import Store, open_store
+from rampwise.sources.outputs import Outputs
 from rampwise.sources.tables import Feeds
 from tests.small_extract import CLASSES, FILES, RANKS, SCORES, write_extract
 from tests.support import assert_same_rows, column_of, duck
 
+# Runs the jobs in a process that dies, without any clean-up, between two explaining outputs.
+DYING_RUN = """
+import os, signal, sys
+from rampwise.jobs.full_run import run_all
+from rampwise.session import build_session
+from rampwise.sources.csv_files import read_extract
+from rampwise.sources.outputs import Outputs
+
+extract, out_dir, scratch = sys.argv[1:]
+settings = {"spark.checkpoint.dir": scratch, "spark.sql.shuffle.partitions": "2"}
+spark = build_session(master="local[4]", settings=settings | {"spark.local.dir": scratch})
+run_all(lambda: read_extract(spark, extract), None, Outputs(spark, out_dir), "monday",
+        progress=lambda step: step == "station_daily_summary" and os.killpg(0, signal.SIGKILL))
+"""
 
-def score(spark, folder: Path, **settings) -> Store:
+
+def score(spark, folder: Path, **settings) -> Outputs:
     paths = (str(folder / name) for name in ("in", "cache", "out"))
     return run_scoring(spark, *paths, ScoringConfig(**settings))
 
 
-def text_of(store: Store, name: str) -> str:
-    return "".join(part.read_text() for part in sorted(Path(store.paths(name)[0]).glob("part-*")))
+def text_of(store: Outputs, name: str) -> str:
+    return "".join(part.read_text() for part in sorted(Path(store.path(name)).glob("part-*")))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +74,7 @@ def folder(tmp_path_factory) -> Path:
 
 
 @pytest.fixture(scope="module")
-def scored(spark, folder) -> Store:
+def scored(spark, folder) -> Outputs:
     return score(spark, folder)
 
 
@@ -50,7 +83,7 @@ def test_scores(spark, folder, scored):
         flights = scored.read(output)
         assert column_of(flights, SCORE) == pytest.approx(SCORES)
         assert (column_of(flights, RANK), column_of(flights, CLASS)) == (RANKS, CLASSES)
-    cached = Store(spark, str(folder / "cache")).read(FEATURE_TABLE)
+    cached = Outputs(spark, str(folder / "cache")).read(FEATURE_TABLE)
     assert column_of(cached, "total_pax") == [8, 5, 6, 2, 0, 3]
     assert column_of(cached, "ssr_total") == [2, 0, 1, 1, 0, 0]
     assert column_of(cached, "transfer_bags") == [1, 2, 0, 0, 0, 0]
@@ -73,7 +106,7 @@ def test_chart_data(scored):
 
 def test_scored_table_reloads_alike_from_every_format(spark, scored):
     original = scored.read(SCORED_TABLE)
-    for path in (scored.folder.path, *scored.paths(SCORED_TABLE), *scored.paths("master_merged")):
+    for path in (scored.folder.path, scored.path(SCORED_TABLE), scored.path("master_merged")):
         reloaded = read_scored(spark, path)
         assert reloaded.dtypes == original.dtypes
         assert_same_rows(reloaded.collect(), original.collect(), tolerance=0)
@@ -98,6 +131,9 @@ def test_a_second_run_with_its_own_configuration_replaces_the_first(spark, tmp_p
     assert column_of(flights, RANK) == [4, 2, 3, 1, None, 1]
     assert column_of(flights, CLASS) == ["Easy", "Medium", "Medium", "Difficult", None, "Difficult"]
     assert (summary.pct_departures_late, summary.n_flights_tight_turn) == (20, 2)
+    (only_copy,) = (tmp_path / "out").rglob("difficulty_scores")
+    plain = spark.read.csv(str(only_copy), header=True)
+    assert only_copy.parent.name == "out" and column_of(plain, RANK) == ["4", "2", "3", "1", None, "1"]
 
 
 def test_flights_with_nothing_but_their_key_are_scored(spark, tmp_path):
@@ -197,7 +233,7 @@ def test_headlines_skip_figures_without_columns(scored, caplog):
 
 
 def test_export_is_in_order_of_day_and_rank(spark, scored):
-    store = open_store(spark)
+    store = Outputs(spark)
     export_scores(scored.read(SCORED_TABLE), store)
     _, *lines = text_of(store, EXPORT).splitlines()
     hardest = "2024-01-01,1,Difficult,0.76,XX,1,HUB,AAA,2024-01-01 08:00,-5.0,50.0,62.5,80.0,0"
@@ -211,19 +247,19 @@ def test_export_lists_unscored_flights_too(spark, odd_dir, odd_scores):
 
 
 def test_a_stopped_run_resumes_without_the_raw_feeds(spark, folder, tmp_path):
-    feeds, out_dir = csv_files.read_extract(spark, str(folder / "in")), str(tmp_path)
+    feeds, out_dir = partial(csv_files.read_extract, spark, str(folder / "in")), str(tmp_path)
     stop = stop_after("station_summary")
     with pytest.raises(RunStopped):
-        run_all(feeds, None, Store(spark, out_dir), "monday", progress=stop)
-    assert SCORED_TABLE in Store(spark, out_dir) and "station_summary" not in Store(spark, out_dir)
-    assert not list(tmp_path.glob("*/station_summary"))
+        run_all(feeds, None, Outputs(spark, out_dir), "monday", progress=stop)
+    assert SCORED_TABLE in Outputs(spark, out_dir) and "station_summary" not in Outputs(spark, out_dir)
+    assert not list(tmp_path.rglob("station_summary"))
 
-    steps, unusable = [], Feeds(spark.range(1))
-    run_all(unusable, None, Store(spark, out_dir), "monday", progress=steps.append)
+    steps, unusable = [], partial(Feeds, spark.range(1))
+    run_all(unusable, None, Outputs(spark, out_dir), "monday", progress=steps.append)
     assert "scoring" not in steps and steps[-2:] == ["explaining", "headlines"]
-    assert Store(spark, out_dir).read(HEADLINES).count() == 7
+    assert Outputs(spark, out_dir).read(HEADLINES).count() == 7
     with pytest.raises(MissingColumnsError):
-        run_all(unusable, None, Store(spark, out_dir), "tuesday")
+        run_all(unusable, None, Outputs(spark, out_dir), "tuesday")
 
 
 def test_stops_change_no_control_total(spark, odd_dir):
@@ -232,3 +268,43 @@ def test_stops_change_no_control_total(spark, odd_dir):
     for name in filter(has_statement, CONTROL_COLUMNS):
         expected = duck(odd_dir, name).aggregate(f"count(*), sum({CONTROL_COLUMNS[name]})")
         assert totals[name] == pytest.approx(expected.fetchall()[0]), name
+
+
+def test_a_killed_run_leaves_no_partial_output(spark, folder, tmp_path):
+    out = tmp_path / "out"
+    command = [sys.executable, "-c", DYING_RUN, folder / "in", out, tmp_path / "scratch"]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    assert subprocess.run(command, env=environment, start_new_session=True).returncode == -9
+
+    def present() -> list[str]:
+        return sorted(path.name for path in out.iterdir() if path.suffix not in (".json", ".crc"))
+
+    assert present() == Outputs(spark, str(out)).names() and "station_daily_summary" not in present()
+    run_all(pytest.fail, None, Outputs(spark, str(out)), "monday")
+    assert present() == Outputs(spark, str(out)).names() and HEADLINES in present()
+
+
+def test_the_first_kind_of_change_that_applies_is_named(spark):
+    def scores(*rows: tuple):
+        kinds = f"row_id long, x double, {SCORE} double, {RANK} long, {CLASS} string"
+        table = spark.createDataFrame(rows, kinds)
+        return table.withColumns(dict.fromkeys(FLIGHT_KEY, table.row_id))
+
+    easy, unscored = (0.5, 0.1, 3, "Easy"), (None, None, None, None)
+    old = scores((1, *easy), (2, *easy), (3, *easy), (4, *easy), (5, *unscored))
+    new = scores(
+        (0, *easy), (2, None, 0.1, 2, "Easy"), (3, 0.5, 0.1, 4, "Easy"), (4, 0.5, 0.2, 3, "Easy"), (5, *unscored)
+    )
+    kinds = column_of(score_changes(old, new, ["x", "absent"]), "change_kind", DESTINATION)
+    assert kinds == ["added", "removed", "features", "peers", "none", "none"]
+
+
+def test_republished_scores_are_those_of_the_corrected_flights(spark, odd_dir, tmp_path):
+    changes = republish_outputs_job(spark, odd_dir, str(tmp_path))
+    current = changes.where("change_kind != 'removed'")
+    expected = duck(odd_dir, "rescore_changed_days").fetchall()
+    found = current.select(*FLIGHT_KEY, "new_score", "new_rank", "new_class", "change_kind").collect()
+    assert_same_rows([row[:-1] for row in found], [row[:-1] for row in expected])
+    untouched = {row[:5] for row in expected if not row[-1]}
+    assert {row[-1] for row in found if row[:5] in untouched} == {"none"}
+    assert changes.where("change_kind != 'added'").count() == len(duck(odd_dir, "distinct_flights"))

@@ -7,11 +7,13 @@ import pytest
 
 from rampwise.plans.quality import orphan_records
 from rampwise.schema import FLIGHT_KEY
-from rampwise.sources import deliveries, scratch
+from rampwise.sources import csv_files, deliveries, scratch
 from rampwise.sources import store as store_module
-from rampwise.sources.csv_files import read_csv
+from rampwise.sources.csv_files import BrokenFileError, check_extract, read_csv
+from rampwise.sources.outputs import Outputs
 from rampwise.sources.store import NULL_PARTITION, Store, open_store
 from rampwise.sources.tables import read_table
+from tests.small_extract import write_extract
 from tests.support import assert_same_rows, column_of
 
 AWKWARD_TEXTS = ['a "quoted", word', " padded\t", "two\nlines", "ends in \\", '\\"', "#1", "é確🐕"]
@@ -30,11 +32,11 @@ def values_in(store: Store, partitions=None) -> list:
 
 def test_csv_round_trip(spark):
     cells = list(enumerate([*AWKWARD_TEXTS, "", "NA", None]))
-    store = open_store(spark)
-    with store.commit() as commit:
-        commit.write("texts", spark.createDataFrame(cells, "row_id int, text string"), "csv")
-    assert_same_rows(store.read("texts").collect(), cells)
-    untyped = read_csv(spark, store.paths("texts")[0])
+    outputs = Outputs(spark)
+    with outputs.release() as release:
+        release.write("texts", spark.createDataFrame(cells, "row_id int, text string"), "csv")
+    assert_same_rows(outputs.read("texts").collect(), cells)
+    untyped = read_csv(spark, outputs.path("texts"))
     as_input = {int(row_id): text for row_id, text in untyped.collect()}
     assert as_input == dict(enumerate([*AWKWARD_TEXTS, None, None, None]))
 
@@ -47,6 +49,74 @@ def test_files_of_one_folder_may_differ_in_layout(spark, tmp_path):
     assert_same_rows(rows.collect(), [("1", "2", None), ("3", "4", "5")])
 
 
+@pytest.mark.parametrize(
+    ("content", "fault"),
+    [
+        (b'a,b\n1,"2\n3,4\n', "quoting"),
+        (b'a,b\n"1,2\n3,4\n"5,6\n', "quoting"),
+        (b"a,b\n1,2\n3,4,\n", "surplus_field"),
+        (b"a,b\n1,\xe9\n", "encoding"),
+        (b"a,b\r1,2\r", "line_ends"),
+    ],
+)
+def test_a_broken_file_is_named(spark, tmp_path, content, fault):
+    (tmp_path / "sound.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "a+b c.csv").write_bytes(content)
+    with pytest.raises(BrokenFileError, match=rf"/a\+b c.csv \({fault}\)$"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_one_file_is_read_by_many_tasks_and_keeps_its_line_breaks(spark, set_conf, either_plan, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", 1000)
+    texts = ["x\r\ny", "plain", 'a,"b"\r\n\r\n1,2\n', "text", "z\r\n" * 700] * 3
+    lines = ["text", *('"{}"'.format(text.replace('"', '""')) for text in texts), "", "text"]
+    (tmp_path / "one.csv").write_bytes("\r\n".join(lines).encode())
+    rows = read_csv(spark, str(tmp_path / "one.csv"), numbered=True)
+    assert sorted(rows.collect()) == list(enumerate([*texts, "text"]))
+    assert read_csv(spark, str(tmp_path / "one.csv")).rdd.getNumPartitions() > 5
+
+
+def test_rows_are_numbered_by_file_name_and_position_whatever_the_files_sizes(spark, tmp_path):
+    for name, numbers in (("a", range(1)), ("b", range(1, 400)), ("c", range(400, 420))):
+        (tmp_path / f"{name}.csv").write_text("\n".join(map(str, ["n", *numbers])))
+    rows = read_csv(spark, str(tmp_path), numbered=True)
+    assert sorted(rows.collect()) == [(n, str(n)) for n in range(420)]
+
+
+def test_a_faulty_file_does_not_stop_the_check_of_the_others(spark, tmp_path):
+    write_extract(tmp_path)
+    (tmp_path / csv_files.BAG_FILE).write_text('a,b\n1,"2\n')
+    (tmp_path / csv_files.REMARK_FILE).write_bytes('row_id,a,b\n77,NA," é""\r\n"\n78,\\\n'.encode())
+    files = {row.table_name: row[2:] for row in check_extract(spark, str(tmp_path)).collect()}
+    assert (files["bags"], files["remarks"]) == (("quoting", 0, 0), (None, 2, 6))
+    assert (files["flights"][:2], files["bookings"][:2]) == ((None, 6), (None, 7))
+
+
+def test_outputs_are_replaced_in_place_and_foreign_files_stay(spark, tmp_path):
+    def publish(parts: int, stop: bool = False) -> None:
+        with Outputs(spark, str(tmp_path)).release() as release:
+            release.write("ids", spark.range(0, parts, 1, parts), "csv")
+            release.write_text("note.md", str(parts))
+            if stop:
+                raise InterruptedError
+
+    def seen_by_others() -> tuple:
+        ids = spark.read.csv(str(tmp_path / "ids"), "id long", header=True)
+        return column_of(ids, "id", "id"), (tmp_path / "note.md").read_text()
+
+    publish(3)
+    (tmp_path / "ids" / "_owner.txt").write_text("someone else's")
+    with pytest.raises(InterruptedError):
+        publish(4, stop=True)
+    assert seen_by_others() == ([0, 1, 2], "3")
+    publish(1)
+    assert seen_by_others() == ([0], "1")
+    with Outputs(spark, str(tmp_path)).release() as release:
+        release.withdraw("ids")
+    assert seen_by_others() == ([], "1") and Outputs(spark, str(tmp_path)).names() == ["note.md"]
+    assert (tmp_path / "ids" / "_owner.txt").read_text() == "someone else's"
+
+
 def test_a_failed_commit_leaves_no_trace(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.commit() as commit:
@@ -67,6 +137,7 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError), second.commit() as commit:
         commit.write_text("note", "second")
     assert Store(spark, str(tmp_path)).read_text("note") == "first"
+    assert len(list(tmp_path.glob("commit-*"))) == 1
 
 
 def test_only_the_named_partitions_are_replaced(spark):
@@ -123,7 +194,7 @@ def test_a_file_delivered_again_replaces_its_rows_and_its_quarantine(spark):
             spark.createDataFrame(lines, "file_id long, line_no long, line_text string"), store
         )
         flights = store.read(deliveries.DELIVERED_FLIGHTS).select("file_id", "line_no")
-        quarantine = store.read(deliveries.QUARANTINED_LINES).drop("line_text")
+        quarantine = store.read(deliveries.QUARANTINED_LINES).select("file_id", "line_no", "reason")
         return sorted(flights.collect()), sorted(quarantine.collect())
 
     rejection = (3, 1, "file lacks key columns: company_id")
