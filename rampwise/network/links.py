@@ -46,8 +46,11 @@ RISKY_CONNECTION_MINUTES = 30
 RUSH_BAG_MINUTES = 45
 
 
-def aircraft_links(flights: DataFrame) -> DataFrame:
-    """Each flight with its aircraft's previous flight, and the delay that this one forced on it."""
+def aircraft_rotations(flights: DataFrame) -> DataFrame:
+    """Each flight with an aircraft and a time, and the aircraft's previous flight as `inbound`.
+
+    `inbound_row_id` and the scheduled `gap_minutes` are null unless the two connect.
+    """
     flown = with_delays(distinct_flights(flights)).dropna(subset=[TAIL_NUMBER, SCHEDULED_DEPARTURE])
     details = [ORIGIN, DESTINATION, *FLIGHT_TIMES, MINIMUM_TURN, DEPARTURE_DELAY, ARRIVAL_DELAY]
     inbound = F.struct(ROW_ID, DESTINATION, SCHEDULED_ARRIVAL, ACTUAL_ARRIVAL, ARRIVAL_DELAY)
@@ -57,11 +60,18 @@ def aircraft_links(flights: DataFrame) -> DataFrame:
         _departure_order(),
         {"inbound": Neighbour(inbound)},
     )
+    link = {"inbound_row_id": F.col(f"inbound.{ROW_ID}"), "gap_minutes": _scheduled_gap()}
+    return paired.withColumns({name: F.when(_connects(), value) for name, value in link.items()})
+
+
+def aircraft_links(flights: DataFrame) -> DataFrame:
+    """Each flight with its aircraft's previous flight, and the delay that this one forced on it."""
     overlap = minutes_between(SCHEDULED_DEPARTURE, f"inbound.{ACTUAL_ARRIVAL}")
     shortfall = overlap + F.col(MINIMUM_TURN)
-    return paired.where(_connects()).select(
+    linked = aircraft_rotations(flights).where(_connects())
+    return linked.select(
         ROW_ID,
-        F.col(f"inbound.{ROW_ID}").alias("inbound_row_id"),
+        "inbound_row_id",
         TAIL_NUMBER,
         F.col(f"inbound.{ARRIVAL_DELAY}").alias("inbound_arrival_delay"),
         F.col(DEPARTURE_DELAY).alias("departure_delay"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rampwise.analysis import destinations
+from rampwise.analysis import destinations, stability
 from rampwise.jobs.explain import CHART_BARS
 from rampwise.plans.inputs import scores_of
 from rampwise.schema import CLASS, DAY, DESTINATION, ROW_ID, SCORE, WORKLOAD_FEATURES
@@ -17,7 +17,7 @@ def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_station_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows of `station_summary` that the destination chart shows."""
-    return station_summary(spark, data_dir).orderBy("place").limit(CHART_BARS)
+    return destinations.destination_summary(scores_of(spark, data_dir, DESTINATION), CHART_BARS)
 
 
 def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows of `country_summary` that the country chart shows."""
-    return country_summary(spark, data_dir).orderBy("place").limit(CHART_BARS)
+    scored = scores_of(spark, data_dir, DESTINATION)
+    return destinations.country_summary(scored, read_table(spark, data_dir, "airports"), CHART_BARS)
 
 
 def top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,8 @@ def top_destination_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which destinations are getting harder: each trailing week against the week before."""
     return destinations.weekly_trend(scores_of(spark, data_dir, DESTINATION))
+
+
+def destination_rank_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each destination's chance of being among the five hardest if other days had been observed."""
+    return stability.destination_confidence(scores_of(spark, data_dir, DESTINATION))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rampwise.network import links, structure
+from rampwise.network import links, retiming, structure
 from rampwise.sources.tables import read_table, read_tables
 
 
@@ -37,3 +37,10 @@ def connection_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's weight in the passenger flow network."""
     return structure.station_centrality(read_table(spark, data_dir, "bookings"))
+
+
+def turn_buffer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least postponements that leave no turn tight, and the connections they would endanger."""
+    flights, bookings = read_tables(spark, data_dir, "flights", "bookings")
+    shifts = retiming.turn_shifts(links.aircraft_rotations(flights))
+    return retiming.with_endangered_connections(shifts, links.passenger_links(flights, bookings))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rampwise.analysis import operations, workload
+from rampwise.analysis import operations, stability, turn_times, workload
 from rampwise.flights.features import REQUEST_RATIOS
 from rampwise.functions.columns import named
 from rampwise.operators.distributions import correlations
@@ -17,23 +17,23 @@ from rampwise.schema import (
     SCORE,
     WORKLOAD_FEATURES,
 )
+from rampwise.sources.outputs import Outputs
 from rampwise.sources.scratch import materialize
-from rampwise.sources.store import open_store
 from rampwise.sources.tables import read_table
 
 
-def nested_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The standing figures and the request ratio profile, written as JSON and read back."""
     flights = materialize(features_of(spark, data_dir).select(*operations.SUMMARY_INPUTS))
-    store = open_store(spark)
-    with store.commit() as commit:
-        commit.write("eda_summary", operations.nested_summary(flights), "json")
-    return store.read("eda_summary")
+    outputs = Outputs(spark, out_dir)
+    with outputs.release() as release:
+        release.write("eda_summary", operations.nested_summary(flights), "json")
+    return outputs.read("eda_summary")
 
 
-def eda_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def eda_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The plain figures of the summary record: delay, tight turns, bags, load and special needs."""
-    return nested_summary(spark, data_dir).drop(*REQUEST_RATIOS)
+    return nested_summary(spark, data_dir, out_dir).drop(*REQUEST_RATIOS)
 
 
 def delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delay_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes of departure delay between an empty and a full flight, by a straight-line fit."""
     flights = features_of(spark, data_dir, "bookings")
-    return flights.agg(*named(operations.delay_fit_figures())).select("load_vs_delay_slope")
+    return flights.agg(*named(operations.load_slope_figures()))
 
 
 def daily_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +138,13 @@ def operations_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, difficulty and delay over carrier, station and day, with all subtotals."""
     inputs = (CARRIER, ORIGIN, DESTINATION, DEPARTURE_DELAY, *workload.CUBE_MEASURES)
     return workload.operations_cube(scores_of(spark, data_dir, *inputs))
+
+
+def minimum_turn_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground times of punctual turns against the stated minimum, per fleet type and station."""
+    return turn_times.minimum_turn_review(schedule_features_of(spark, data_dir))
+
+
+def feature_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a feature's whole distribution departs from that of the week before."""
+    return stability.feature_drift(features_of(spark, data_dir))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rampwise.analysis import replay, score_views
-from rampwise.config import DEFAULT_WEIGHTS
+from rampwise.config import DEFAULT_WEIGHTS, ScoringConfig
 from rampwise.flights import profiles
+from rampwise.flights.extra_features import EXTENDED_WEIGHTS, EXTRA_FEATURES, with_extra_features
 from rampwise.flights.scoring import (
     daily_top,
     rank_column,
+    score_flights,
     score_stored,
     weighted_score,
     with_feature_ranks,
@@ -81,6 +83,16 @@ def station_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.select(ROW_ID, *station_day, "station_flights", SCORE, station_rank, CLASS)
 
 
+def score_added_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight scored on its basic economy share, a tight turn and a border crossing too."""
+    airports = read_table(spark, data_dir, "airports")
+    extended = with_extra_features(features_of(spark, data_dir), airports)
+    flights = extended.select(ROW_ID, DAY, *EXTENDED_WEIGHTS)
+    return score_flights(flights, ScoringConfig(EXTENDED_WEIGHTS)).select(
+        ROW_ID, DAY, *EXTRA_FEATURES, *map(rank_column, EXTRA_FEATURES), SCORE, RANK, CLASS
+    )
+
+
 def profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight scored under every weight profile in the `score_weights` table."""
     weights = profiles.read_profiles(read_table(spark, data_dir, "score_weights"))
