@@ -91,7 +91,9 @@ def load_slope_figures() -> Figures:
 def joint_fit_figures() -> Figures:
     """How delay moves with special needs and with load, fitted together."""
     features = ("special_needs_ratio", "pax_load_factor")
-    slopes = (F.when(_enough_delays(*features), s) for s in plane_slopes(*features, DEPARTURE_DELAY))
+    slopes = (
+        F.when(_enough_delays(*features), s) for s in plane_slopes(*features, DEPARTURE_DELAY)
+    )
     return dict(zip(("delay_coeff_special_needs", "delay_coeff_load_factor"), slopes))
 
 
@@ -139,7 +141,9 @@ def nested_summary(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
         for share in ("p50", "p90")
     }
     nested = {
-        ratio: F.expr(f"struct({ratio}.*, _{ratio}_p50 AS p50, _{ratio}_p90 AS p90)") for ratio in ratios
+        ratio: F.expr(
+            f"struct({ratio}.*, _{ratio}_p50 AS p50, _{ratio}_p90 AS p90)"
+        ) for ratio in ratios
     }
     told = with_aggregates(summary, [], quantiles, taken_from=metric_quantiles(features, ratios))
     return told.withColumns(nested).drop(*quantiles)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.flights.bags import BAG_COUNTS, flag_transfers
 from rampwise.flights.bookings import PASSENGER_MEASURES, booking_measures, canonical_bookings
-from rampwise.flights.cleaning import clean_flights, clean_key, hot_flights
+from rampwise.flights.cleaning import clean_flights, hot_flights
 from rampwise.flights.features import with_features
 from rampwise.flights.requests import REQUEST_COUNTS, count_requests, remark_key
 from rampwise.flights.scoring import score_flights
@@ -78,7 +78,8 @@ def _matched_requests(
     paired = paired.withColumn(RECEIVED_AT, F.greatest(RECEIVED_AT, "booked_at"))
 
     many = asking.where("times > cutoffs")
-    probes = salted_lookup(many, cutoffs, FLIGHT_KEY, hot_booked, "inner").where("booked_at <= cutoff")
+    probes = salted_lookup(many, cutoffs, FLIGHT_KEY, hot_booked, "inner")
+    probes = probes.where("booked_at <= cutoff")
     timeline = union(
         requests.selectExpr(*keys, *REQUEST_COUNTS, f"{RECEIVED_AT} AS cutoff", "false AS probes"),
         probes.selectExpr(*FLIGHT_KEY, LOCATOR, "cutoff", "true AS probes"),

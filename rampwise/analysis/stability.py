@@ -75,7 +75,8 @@ def destination_confidence(
     days = with_places(cells.groupBy(DAY).count(), [F.col(DAY)])
     day_count = days.count()
     draws = scored.sparkSession.range(resamples * day_count).selectExpr(
-        f"int(id % {resamples}) AS resample", f"pmod(xxhash64({seed}, id), {day_count}) + 1 AS place"
+        f"int(id % {resamples}) AS resample",
+        f"pmod(xxhash64({seed}, id), {day_count}) + 1 AS place",
     )
     drawn = (
         draws.groupBy("place", "resample")

@@ -73,7 +73,9 @@ def feature_value(rows: DataFrame, name: str) -> Column:
 
 def with_feature_ranks(rows: DataFrame, grouping: Grouping, features: Sequence[str]) -> DataFrame:
     """Add the percent rank of each feature's `feature_value`. One that is absent ranks 0."""
-    values = {rank_column(name): feature_value(rows, name) for name in features if name in rows.columns}
+    values = {
+        rank_column(name): feature_value(rows, name) for name in features if name in rows.columns
+    }
     in_place = {rank: rank for rank in values}
 
     def final(rank: str) -> Column:

@@ -25,7 +25,7 @@ def republish(
     config: ScoringConfig = DEFAULT_CONFIG,
     ties_by: Sequence[str] = (ROW_ID,),
 ) -> None:
-    """Score and explain a feature table in one release, and list the changes if there was one before.
+    """Score and explain a feature table in one release, and list what changed since the last.
 
     The change list compares what other tools see: the plain CSV files of both scored tables.
     """
@@ -34,7 +34,9 @@ def republish(
         write_scores(materialize(features), release, config, ties_by)
         write_explanations(release.read(SCORED_TABLE), airports, release, config)
         if SCORES_FILE in outputs:
-            old, new = (read_scored(spark, at.path(SCORES_FILE), weighted) for at in (outputs, release))
+            old, new = (
+                read_scored(spark, at.path(SCORES_FILE), weighted) for at in (outputs, release)
+            )
             release.write(CHANGE_LIST, score_changes(old, new, weighted), "csv")
 
 
@@ -47,7 +49,9 @@ def score_changes(old: DataFrame, new: DataFrame, features: Sequence[str]) -> Da
     """
     compared = [column(name) for name in features if name in old.columns and name in new.columns]
     state = F.struct(ROW_ID, SCORE, RANK, CLASS, F.struct(*compared).alias("features"))
-    sides = union(old.select(*FLIGHT_KEY, state.alias("old")), new.select(*FLIGHT_KEY, state.alias("new")))
+    sides = union(
+        old.select(*FLIGHT_KEY, state.alias("old")), new.select(*FLIGHT_KEY, state.alias("new"))
+    )
     kind = f"""CASE WHEN old IS NULL THEN 'added'
                     WHEN new IS NULL THEN 'removed'
                     WHEN NOT old.features <=> new.features THEN 'features'

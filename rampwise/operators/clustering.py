@@ -35,7 +35,9 @@ def k_means(
     if there are fewer distinct points. Draws hash the `identity` columns: name the raw values if
     the coordinates carry rounding noise.
     """
-    space = _Space(points, list(map(quoted, coordinates)), list(map(quoted, identity or coordinates)))
+    space = _Space(
+        points, list(map(quoted, coordinates)), list(map(quoted, identity or coordinates))
+    )
     # Indexed by trial, cluster and axis. A centre at infinity is one that is not placed yet.
     centres = np.full((TRIALS, clusters, len(coordinates)), np.inf)
     for cluster in range(clusters):
@@ -68,14 +70,16 @@ class _Space:
         return _place_of_least(self._distances(centres, trial))
 
     def draw(self, centres: np.ndarray, seed: int) -> list:
-        """Per trial, a point drawn in proportion to its squared distance from the nearest centre."""
+        """Per trial, a point drawn in proportion to its squared distance from all centres."""
         luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_trial", *self.identity), 12)
         gap = F.least(F.array_min("_distances"), F.lit(1e300))
         wait = F.try_divide(-F.log((luck + 0.5) / float(1 << 52)), gap)
         first = F.min_by(F.array(*self.axes), wait)
         return self._in_trials(centres).groupBy("_trial").agg(first).dropna().collect()
 
-    def lloyd_pass(self, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    def lloyd_pass(
+        self, centres: np.ndarray, previous: np.ndarray | None
+    ) -> tuple[np.ndarray, ...]:
         """Per trial and cluster: its mean, its points, those that are new to it, and their cost."""
         before = F.lit(-1) if previous is None else self.nearest(previous, F.col("_trial"))
         found = (
@@ -95,7 +99,9 @@ class _Space:
         return means, *figures
 
     def _in_trials(self, centres: np.ndarray) -> DataFrame:
-        trials = self.points.withColumn("_trial", F.expr(f"explode(sequence(0, {len(centres) - 1}))"))
+        trials = self.points.withColumn(
+            "_trial", F.expr(f"explode(sequence(0, {len(centres) - 1}))")
+        )
         return trials.withColumn("_distances", self._distances(centres, F.col("_trial")))
 
     def _distances(self, centres: np.ndarray, trial: Column) -> Column:

@@ -50,7 +50,9 @@ def moment_figures(name: str) -> dict[str, Column]:
 
 def metric_quantiles(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """The exact `p50` and `p90` of each `metric` that has values, from one pass."""
-    return exact_quantiles(metric_values(rows, metrics), ["metric"], "value", {"p50": 0.5, "p90": 0.9})
+    return exact_quantiles(
+        metric_values(rows, metrics), ["metric"], "value", {"p50": 0.5, "p90": 0.9}
+    )
 
 
 def describe(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:

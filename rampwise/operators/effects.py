@@ -18,7 +18,7 @@ def ridge_effects(
 
     Gives `factor`, `level`, `rows`, `mean` and `effect`, the last within `tolerance`. The rows
     shrink to cells, one per combination of levels, and these to the sparse normal equations. No
-    eigenvalue is below the penalty, so a residual below ``penalty * tolerance`` proves the tolerance.
+    eigenvalue is below the penalty, so a residual below ``penalty * tolerance`` is enough.
     """
     cells = materialize(
         rows.where(F.col(target).isNotNull())

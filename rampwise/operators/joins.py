@@ -116,7 +116,9 @@ class Lookup:
             hot = F.broadcast(materialize(crowded.orderBy(F.desc("_tasks")).limit(MAX_HOT_GROUPS)))
         return cls(stored, tuple(keys), small, hot)
 
-    def attach(self, left: DataFrame, name: str, *key: Column | str, how: str = "left") -> DataFrame:
+    def attach(
+        self, left: DataFrame, name: str, *key: Column | str, how: str = "left"
+    ) -> DataFrame:
         """Add the row whose keys equal `key` as the struct `name`, null where there is none."""
         keys = [unused_name(left, f"key_{place}") for place in range(len(self.keys))]
         values = (column(part) if isinstance(part, str) else part for part in key)
@@ -139,7 +141,9 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
         contents = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
         nothing = F.lit(0).cast("long")
-        contents = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+        contents = F.aggregate(
+            value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType)
+        )
     else:
         return F.lit(8)
     return 8 + F.coalesce(contents, F.lit(0))

@@ -38,13 +38,17 @@ class Grouping:
         """Store `rows` if the plans for this grouping will read them more than once."""
         return materialize(rows) if self.oversized else rows
 
-    def by_size(self, rows: DataFrame, work: Callable[[DataFrame, "Grouping"], DataFrame]) -> DataFrame:
+    def by_size(
+        self, rows: DataFrame, work: Callable[[DataFrame, "Grouping"], DataFrame]
+    ) -> DataFrame:
         """Do `work` on the small and the oversized groups apart, so only the latter are sliced."""
         if self.hot is None:
             return work(rows, self)
         small, large = (join_on(rows, self.hot, self.keys, how) for how in ("anti", "semi"))
         return union(
-            work(small, replace(self, oversized=False, hot=None)), work(large, replace(self, hot=None))
+            work(
+                small, replace(self, oversized=False, hot=None)
+            ), work(large, replace(self, hot=None))
         )
 
 
@@ -151,7 +155,9 @@ def scan_measured(
     def scanned(part: DataFrame, sized: Grouping) -> DataFrame:
         if sized.oversized:
             return _scan_slices(part, sized, order, scans)
-        return part.withColumns({name: scan.along(sized.keys, order) for name, scan in scans.items()})
+        return part.withColumns(
+            {name: scan.along(sized.keys, order) for name, scan in scans.items()}
+        )
 
     return grouping.by_size(rows, scanned)
 
@@ -171,12 +177,15 @@ def with_row_numbers(
     counts = {total: F.count(value) for total, value in (counts or {}).items()}
     if not grouping.oversized:
         figures = {total: count.over(group) for total, count in counts.items()}
-        return rows.withColumns({name: F.row_number().over(group.orderBy(*order)).cast("long")} | figures)
+        number = F.row_number().over(group.orderBy(*order)).cast("long")
+        return rows.withColumns({name: number} | figures)
 
     # Within a task these ids are consecutive, so a sort is all that a slice needs.
     in_order = _sliced(rows, grouping, order).sortWithinPartitions(*keys, *order)
     stored = materialize(in_order.withColumn("_id", F.monotonically_increasing_id()))
-    runs = stored.groupBy(*keys, "_slice").agg(*named({"_id": F.min("_id"), "_n": F.count("*")} | counts))
+    runs = stored.groupBy(*keys, "_slice").agg(
+        *named({"_id": F.min("_id"), "_n": F.count("*")} | counts)
+    )
     before = RunningTotal(F.col("_n")).along(keys, [F.col("_slice")]) - F.col("_n")
     figures = {"_shift": before - F.col("_id") + 1} | {n: F.sum(n).over(group) for n in counts}
     shifts = materialize(runs.select(*keys, "_slice", *named(figures)))

@@ -65,7 +65,9 @@ def with_percent_ranks(rows: DataFrame, grouping: Grouping, ranks: Mapping[str,
         )
 
     doubles = {rank: column(name).cast("double") for name, rank in ranks.items()}
-    return rows.withColumns(doubles).withColumns({rank: percent_rank(quoted(rank)) for rank in doubles})
+    return rows.withColumns(doubles).withColumns(
+        {rank: percent_rank(quoted(rank)) for rank in doubles}
+    )
 
 
 def percent_ranks_by_lookup(

@@ -3,7 +3,7 @@
 A table is the folder ``<name>`` of plain files ``part-00000.csv``, ``part-00001.csv`` and so on; a
 text is the file ``<name>``. A release is first written whole to the scratch folder. Only then does
 each file take the place of its namesake, so a job that stops while it writes leaves the outputs as
-they were. Nothing is deleted: a part that the new version does not need is replaced by an empty one.
+they were. Nothing is deleted: a part that the new version does not need becomes empty.
 """
 
 import json
@@ -32,7 +32,7 @@ _CSV_DIALECT = {
 # Spark's default time format would cut microseconds to milliseconds.
 CSV_WRITE_OPTIONS = _CSV_DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # With a null marker that no cell holds, an empty cell is null while "" stays empty text.
-_CSV_READ_OPTIONS = _CSV_DIALECT | {"multiLine": True, "nullValue": "￿"}
+_CSV_READ_OPTIONS = _CSV_DIALECT | {"multiLine": True, "nullValue": "\uffff"}
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITE_OPTIONS, "json": {"ignoreNullFields": False}}
 _READ_OPTIONS = {"parquet": {}, "csv": _CSV_READ_OPTIONS, "json": {}}
 
@@ -117,7 +117,7 @@ class Outputs(OutputSet):
         try:
             yield (release := Release(self, staging))
             earlier = self.manifest["outputs"]
-            # While its files change places an output is not listed, in case the job stops just then.
+            # While its files change places an output is not listed, in case the job stops then.
             unchanged = {name: earlier[name] for name in earlier.keys() - release.changed}
             self._record(self.manifest | {"outputs": unchanged})
             for name, output in (earlier | release.manifest["outputs"]).items():
@@ -145,7 +145,8 @@ def _replace(output: Location, staged: Location, file_format: str) -> None:
         places = [output]
     else:
         own_name = re.compile(rf".*/part-\d+\.{file_format}")
-        parts = max(len(staged.data_files()), sum(map(bool, map(own_name.fullmatch, output.data_files()))))
+        earlier = list(filter(own_name.fullmatch, output.data_files()))
+        parts = max(len(staged.data_files()), len(earlier))
         places = [output / f"part-{number:05}.{file_format}" for number in range(parts)]
     for place, file in zip_longest(places, staged.data_files()):
         if file:

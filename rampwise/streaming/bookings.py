@@ -47,7 +47,9 @@ def start_booking_rollup(
     def add_batch(commit: Commit, batch: DataFrame) -> None:
         legs = batch.groupBy(*leg).agg(
             *sums(BOOKING_AMOUNTS),
-            F.expr(f"bigint({LOCATOR} IS NOT NULL AND sum(batch_rows) = max(all_rows)) AS pnr_count"),
+            F.expr(
+                f"bigint({LOCATOR} IS NOT NULL AND sum(batch_rows) = max(all_rows)) AS pnr_count"
+            ),
             F.max(RECEIVED_AT).alias("last_received_at"),
         )
         commit.append(BOOKING_TOTALS, _per_flight(legs), DATE, combine=_per_flight)

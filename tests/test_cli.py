@@ -44,7 +44,9 @@ def test_a_query_stores_its_result_with_its_other_outputs(spark, odd_dir, tmp_pa
 def test_parquet_tables_are_scored_like_an_extract(spark, odd_dir, tmp_path):
     assert run("score", data_dir=odd_dir, cache_dir=tmp_path / "cache", out_dir=tmp_path) == 0
     expected = duck(odd_dir, "difficulty_scores")
-    assert_matches(spark.read.parquet(f"{tmp_path}/scored_flights").select(expected.columns), expected)
+    assert_matches(
+        spark.read.parquet(f"{tmp_path}/scored_flights").select(expected.columns), expected
+    )
 
 
 def test_a_broken_file_is_named_and_nothing_is_published(spark, tmp_path, capsys):

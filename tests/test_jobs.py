@@ -133,7 +133,8 @@ def test_a_second_run_with_its_own_configuration_replaces_the_first(spark, tmp_p
     assert (summary.pct_departures_late, summary.n_flights_tight_turn) == (20, 2)
     (only_copy,) = (tmp_path / "out").rglob("difficulty_scores")
     plain = spark.read.csv(str(only_copy), header=True)
-    assert only_copy.parent.name == "out" and column_of(plain, RANK) == ["4", "2", "3", "1", None, "1"]
+    assert only_copy.parent.name == "out"
+    assert column_of(plain, RANK) == ["4", "2", "3", "1", None, "1"]
 
 
 def test_flights_with_nothing_but_their_key_are_scored(spark, tmp_path):
@@ -251,7 +252,8 @@ def test_a_stopped_run_resumes_without_the_raw_feeds(spark, folder, tmp_path):
     stop = stop_after("station_summary")
     with pytest.raises(RunStopped):
         run_all(feeds, None, Outputs(spark, out_dir), "monday", progress=stop)
-    assert SCORED_TABLE in Outputs(spark, out_dir) and "station_summary" not in Outputs(spark, out_dir)
+    assert SCORED_TABLE in Outputs(spark, out_dir)
+    assert "station_summary" not in Outputs(spark, out_dir)
     assert not list(tmp_path.rglob("station_summary"))
 
     steps, unusable = [], partial(Feeds, spark.range(1))
@@ -279,7 +281,8 @@ def test_a_killed_run_leaves_no_partial_output(spark, folder, tmp_path):
     def present() -> list[str]:
         return sorted(path.name for path in out.iterdir() if path.suffix not in (".json", ".crc"))
 
-    assert present() == Outputs(spark, str(out)).names() and "station_daily_summary" not in present()
+    assert present() == Outputs(spark, str(out)).names()
+    assert "station_daily_summary" not in present()
     run_all(pytest.fail, None, Outputs(spark, str(out)), "monday")
     assert present() == Outputs(spark, str(out)).names() and HEADLINES in present()
 
@@ -293,7 +296,9 @@ def test_the_first_kind_of_change_that_applies_is_named(spark):
     easy, unscored = (0.5, 0.1, 3, "Easy"), (None, None, None, None)
     old = scores((1, *easy), (2, *easy), (3, *easy), (4, *easy), (5, *unscored))
     new = scores(
-        (0, *easy), (2, None, 0.1, 2, "Easy"), (3, 0.5, 0.1, 4, "Easy"), (4, 0.5, 0.2, 3, "Easy"), (5, *unscored)
+        (0, *easy), (
+            2, None, 0.1, 2, "Easy"
+        ), (3, 0.5, 0.1, 4, "Easy"), (4, 0.5, 0.2, 3, "Easy"), (5, *unscored)
     )
     kinds = column_of(score_changes(old, new, ["x", "absent"]), "change_kind", DESTINATION)
     assert kinds == ["added", "removed", "features", "peers", "none", "none"]
@@ -303,7 +308,9 @@ def test_republished_scores_are_those_of_the_corrected_flights(spark, odd_dir, t
     changes = republish_outputs_job(spark, odd_dir, str(tmp_path))
     current = changes.where("change_kind != 'removed'")
     expected = duck(odd_dir, "rescore_changed_days").fetchall()
-    found = current.select(*FLIGHT_KEY, "new_score", "new_rank", "new_class", "change_kind").collect()
+    found = current.select(
+        *FLIGHT_KEY, "new_score", "new_rank", "new_class", "change_kind"
+    ).collect()
     assert_same_rows([row[:-1] for row in found], [row[:-1] for row in expected])
     untouched = {row[:5] for row in expected if not row[-1]}
     assert {row[-1] for row in found if row[:5] in untouched} == {"none"}

@@ -119,7 +119,9 @@ def test_delay_fits_need_six_delays(spark, delays, slope):
 def test_closed_forms_equal_the_general_fit(spark, second):
     rows = spark.range(20).selectExpr("double(id) AS x", f"{second} AS z", "cos(id) + id AS y")
     general = (least_squares(names, "y")["coefs"] for names in (["x", "z"], ["z"]))
-    both, alone, *closed = rows.agg(*general, *plane_slopes("x", "z", "y"), line_slope("z", "y")).first()
+    both, alone, *closed = rows.agg(
+        *general, *plane_slopes("x", "z", "y"), line_slope("z", "y")
+    ).first()
     assert closed == pytest.approx([*both, *alone], abs=1e-9)
 
 
@@ -135,7 +137,8 @@ def test_the_summary_omits_only_the_fields_of_an_absent_column(spark):
     summary = nested_summary(flights)
     assert "Python" not in physical_plan(summary)
     for name, fields in omitted.items():
-        assert set(summary.columns) - nested_summary(flights.drop(name)).first().asDict().keys() == fields
+        reduced = nested_summary(flights.drop(name)).first().asDict()
+        assert set(summary.columns) - reduced.keys() == fields
 
 
 def test_robust_drivers_reach_the_minimum(spark, odd_dir, odd_scores):

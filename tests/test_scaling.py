@@ -47,7 +47,10 @@ def spread_over_many_tasks(set_conf) -> None:
 def skewed_feed(spark):
     """Rows that can serve as any feed, half of them for one booking on one flight."""
     return skewed_rows(spark).selectExpr(
-        *(f"'2024-01-01' AS {name}" if name == DATE else f"string(key) AS {name}" for name in FLIGHT_KEY),
+        *(
+            f"'2024-01-01' AS {name}" if name == DATE else f"string(key) AS {name}"
+            for name in FLIGHT_KEY
+        ),
         *(f"string(key) AS {name}" for name in ("record_locator", "bag_tag_unique_number")),
         *(f"'1' AS {name}" for name in ("total_pax", "total_seats", "bag_type")),
         "id AS row_id",
@@ -69,7 +72,9 @@ def stored_plans(monkeypatch) -> list[str]:
     return plans
 
 
-def test_features_stay_in_the_jvm_and_read_only_what_they_need(spark, sample_dir, set_conf, stored_plans):
+def test_features_stay_in_the_jvm_and_read_only_what_they_need(
+    spark, sample_dir, set_conf, stored_plans
+):
     set_conf("spark.sql.maxMetadataStringLength", 1_000)
     plan = physical_plan(feature_table(read_feeds(spark, sample_dir))) + "".join(stored_plans)
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Window", plan)
@@ -127,7 +132,9 @@ def test_the_orphans_of_a_hot_key_are_found_by_many_tasks(spark, set_conf):
 def test_the_lines_of_a_huge_file_are_loaded_by_many_tasks_into_few_folders(spark, set_conf):
     spread_over_many_tasks(set_conf)
     lines = skewed_rows(spark).selectExpr(
-        "key AS file_id", "IF(key < 0, id + 1, 1) AS line_no", f"'{','.join(FLIGHT_KEY)},\"' AS line_text"
+        "key AS file_id",
+        "IF(key < 0, id + 1, 1) AS line_no",
+        f"'{','.join(FLIGHT_KEY)},\"' AS line_text",
     )
     readable = lines.withColumn("line_text", F.concat("line_text", F.lit('"')))
     assert largest_task_share(deliveries.inspect_lines(readable).select("status")) < 0.15
@@ -152,7 +159,9 @@ def test_a_hot_oversold_flight_is_checked_by_many_tasks(spark, set_conf, tmp_pat
 def test_the_replay_does_not_pair_remark_times_with_routes(spark):
     # A block with 30,000 remark times on 30,000 routes would be 900 million pairs.
     block = skewed_feed(spark).where("record_locator = '-1'")
-    routes = block.withColumns({ORIGIN: block.row_id.cast("string"), SCHEDULED_DEPARTURE: block.received_at})
-    early = scores_before_departure(Feeds(routes, routes.withColumn("received_at", F.expr("TIMESTAMP_NTZ '2023-01-01'")), block, block))
+    departures = {ORIGIN: block.row_id.cast("string"), SCHEDULED_DEPARTURE: block.received_at}
+    routes = block.withColumns(departures)
+    booked = routes.withColumn("received_at", F.expr("TIMESTAMP_NTZ '2023-01-01'"))
+    early = scores_before_departure(Feeds(routes, booked, block, block))
     expected = F.expr("greatest(0, floor((row_id - 3600) / 2) + 1)")
     assert early.agg(F.count_if(F.col("early_ssr") == expected)).first()[0] == ROWS / 2

@@ -66,7 +66,9 @@ def test_a_broken_file_is_named(spark, tmp_path, content, fault):
         read_csv(spark, str(tmp_path))
 
 
-def test_one_file_is_read_by_many_tasks_and_keeps_its_line_breaks(spark, set_conf, either_plan, tmp_path):
+def test_one_file_is_read_by_many_tasks_and_keeps_its_line_breaks(
+    spark, set_conf, either_plan, tmp_path
+):
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
     texts = ["x\r\ny", "plain", 'a,"b"\r\n\r\n1,2\n', "text", "z\r\n" * 700] * 3
     lines = ["text", *('"{}"'.format(text.replace('"', '""')) for text in texts), "", "text"]

@@ -50,7 +50,9 @@ def turn(ground: int, minimum: int) -> dict:
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     layouts = {name: to_arrow_schema(fields) for name, fields in schema.STREAM_SCHEMAS.items()}
     layouts["partner_bookings"] = layouts["bookings"]
-    layouts["flights"] = pa.schema({"row_id": pa.int64()} | dict.fromkeys(schema.FLIGHT_COLUMNS, pa.string()))
+    layouts["flights"] = pa.schema(
+        {"row_id": pa.int64()} | dict.fromkeys(schema.FLIGHT_COLUMNS, pa.string())
+    )
     for name in layouts.keys() | tables.keys():
         rows = pa.Table.from_pylist(tables.get(name, []), layouts.get(name))
         pq.write_table(rows, folder / f"{name}.parquet")
@@ -92,7 +94,8 @@ def test_eight_legs_are_a_journey_and_nine_a_seat_block(expect):
     unflown = [flight(number) for number in range(5, 10)]
     expect(
         "passenger_connections",
-        "inbound_row_id outbound_row_id bookings passengers scheduled_minutes actual_minutes at_risk",
+        "inbound_row_id outbound_row_id bookings passengers scheduled_minutes "
+        "actual_minutes at_risk",
         [(1, 2, 1, 2.0, 0.0, 29.0, True), (2, 3, 1, 3.0, 1440.0, 30.0, False)],
         flights=legs,
         bookings=[booking(leg, "EIGHT", leg["row_id"]) for leg in legs + unflown[1:]]
@@ -133,12 +136,16 @@ def test_a_row_received_exactly_at_the_cutoff_counts(expect):
         flights=[leg, flight(1, times=(601,)) | {"row_id": 2}, flight(1) | {"row_id": 3}],
         bookings=[booking(leg, "P", 2, 540), booking(leg, "Q", 5, late)],
         bags=[bag(leg, "T", received=540), bag(leg, "U", received=late)],
-        remarks=[remark(leg, "Q", "WCHR"), *(remark(leg, "P", "WCHR", t) for t in (1, 2, 540, late))],
+        remarks=[
+            remark(leg, "Q", "WCHR"), *(remark(leg, "P", "WCHR", t) for t in (1, 2, 540, late))
+        ],
     )
 
 
 def test_an_upsert_after_a_delete_opens_a_new_version(expect):
-    changes = [(1, 10, "delete", 0), (2, 20, "upsert", 120), (3, 20, "upsert", 130), (4, 30, "?", 0)]
+    changes = [
+        (1, 10, "delete", 0), (2, 20, "upsert", 120), (3, 20, "upsert", 130), (4, 30, "?", 0)
+    ]
     updates = [
         flight(1, total_seats=seats) | {"update_id": n, "updated_at": at(time), "change_type": kind}
         for n, time, kind, seats in changes * 2
@@ -181,7 +188,8 @@ def test_spare_ground_time_absorbs_an_inherited_shift(expect, either_plan):
     onward = [flight(n, "HUB Z", (200 + gap, 900)) for n, gap in ((11, 29), (12, 39), (13, 40))]
     expect(
         "turn_buffer_plan",
-        "row_id inbound_row_id gap_minutes shift_minutes endangered_connections endangered_passengers",
+        "row_id inbound_row_id gap_minutes shift_minutes "
+        "endangered_connections endangered_passengers",
         [
             (1, None, None, 0.0, 0, 0.0),
             (2, 1, 30.0, 10.0, 1, 12.0),
@@ -192,7 +200,9 @@ def test_spare_ground_time_absorbs_an_inherited_shift(expect, either_plan):
             (7, None, None, 0.0, 0, 0.0),
         ],
         flights=legs + onward,
-        bookings=[booking(leg, f"P{to['row_id']}", to["row_id"]) for to in onward for leg in (legs[1], to)],
+        bookings=[
+            booking(leg, f"P{to['row_id']}", to["row_id"]) for to in onward for leg in (legs[1], to)
+        ],
     )
 
 
@@ -202,19 +212,29 @@ def test_drift_is_measured_against_the_seven_days_before(spark, tmp_path):
     drift = QUERIES["feature_drift_monitor"](spark, write_tables(tmp_path, flights=flights))
     assert_same_rows(
         drift.where("feature = 'neg_slack_minutes'").drop("day", "feature").collect(),
-        [(10, 0, None, None, False), (10, 10, 0.8, 1.63 * sqrt(0.2), True), (1, 0, None, None, False)],
+        [
+            (10, 0, None, None, False),
+            (10, 10, 0.8, 1.63 * sqrt(0.2), True),
+            (1, 0, None, None, False),
+        ],
     )
 
 
 def test_the_bootstrap_draws_whole_days(spark, tmp_path):
     # A to E are flown on the first day and score 1/6; G scores 1/4 on the second, and F 1/24
     # and 1/8. A resample holds both days half of the time, and then G pushes E off the list.
-    flights = [flight(n, f"HUB {name}", **turn(0, 9 * (name < "F"))) for n, name in enumerate("ABCDEF")]
+    flights = [
+        flight(n, f"HUB {name}", **turn(0, 9 * (name < "F"))) for n, name in enumerate("ABCDEF")
+    ]
     flights += [flight(7, "HUB F", day=1), flight(8, "HUB G", day=1, **turn(0, 9))]
     found = QUERIES["destination_rank_confidence"](spark, write_tables(tmp_path, flights=flights))
     rows = sorted(found.collect())
-    assert [row.top_five_chance for row in rows] == pytest.approx([0.75] * 4 + [0.25, 0.25, 0.75], abs=0.04)
-    assert [row.std_error for row in rows] == pytest.approx([0] * 5 + [1 / 24 / sqrt(2), 0], abs=0.001)
+    assert [row.top_five_chance for row in rows] == pytest.approx(
+        [0.75] * 4 + [0.25, 0.25, 0.75], abs=0.04
+    )
+    assert [row.std_error for row in rows] == pytest.approx(
+        [0] * 5 + [1 / 24 / sqrt(2), 0], abs=0.001
+    )
     assert rows[5][:4] == ("F", 2, 2, pytest.approx(1 / 12))
 
 
@@ -225,14 +245,29 @@ MIDDLING = flight(2, "HUB AAA", (540, 600, 540, 590), total_seats=10, **turn(50,
 LIGHT = flight(3, "OUT BBB", (480, 540, 490), total_seats=10, **turn(60, 40))
 SCORES = (2.5 / 3, 1.775 / 3, 1.125 / 3)
 SMALL_DAY = {
-    "flights": [HARD | {schema.ACTUAL_GROUND_TIME: "70"}, MIDDLING | {schema.ACTUAL_GROUND_TIME: "35"}, LIGHT],
-    "bookings": [booking(HARD, "P", 4), booking(HARD, "P", 4, received=0), booking(MIDDLING, "P", 10)],
+    "flights": [
+        HARD | {schema.ACTUAL_GROUND_TIME: "70"},
+        MIDDLING | {schema.ACTUAL_GROUND_TIME: "35"},
+        LIGHT,
+    ],
+    "bookings": [
+        booking(HARD, "P", 4), booking(HARD, "P", 4, received=0), booking(MIDDLING, "P", 10)
+    ],
     "partner_bookings": [booking(HARD, "P", 2), booking(MIDDLING, "Q", 1)],
-    "bags": [bag(HARD, "T"), bag(HARD, "T"), bag(HARD, "T", " TRANSFER\t"), bag(MIDDLING, "U", None)],
-    "remarks": [remark(HARD, "P", "WCHR UMNR"), remark(HARD, "P", "none"), remark(LIGHT, "Z", "DEAF")],
+    "bags": [
+        bag(HARD, "T"), bag(HARD, "T"), bag(HARD, "T", " TRANSFER\t"), bag(MIDDLING, "U", None)
+    ],
+    "remarks": [
+        remark(HARD, "P", "WCHR UMNR"), remark(HARD, "P", "none"), remark(LIGHT, "Z", "DEAF")
+    ],
     "score_weights": [
         {"profile_name": "reversed", "term_no": 1, "feature": "slack_minutes", "weight": 3.0},
-        {"profile_name": "arrivals", "term_no": 1, "feature": "arrival_delay_minutes", "weight": 1.0},
+        {
+            "profile_name": "arrivals",
+            "term_no": 1,
+            "feature": "arrival_delay_minutes",
+            "weight": 1.0,
+        },
         {"profile_name": "arrivals", "term_no": 2, "feature": "unknown", "weight": 5.0},
     ],
 }
@@ -242,7 +277,8 @@ SMALL_DAY_RESULTS = {
         [(3, (SCORES[1] + SCORES[2]) / 2, (SCORES[0] + SCORES[1]) / 2, 1, 1, 1)],
     ),
     "flight_main_driver": (
-        "row_id, slack_part, transfer_part, special_needs_part, load_part, main_driver, main_driver_share",
+        "row_id, slack_part, transfer_part, special_needs_part, load_part, "
+        "main_driver, main_driver_share",
         [(1, 0.25, 0.25, 0.2, 0.4 / 3, "neg_slack_minutes", 0.3)],
     ),
     "station_day_scores": (
@@ -273,19 +309,34 @@ SMALL_DAY_RESULTS = {
     ),
     "score_delay_validation": (
         "difficulty_class, p90_delay, pct_late, pct_of_all_late, avg_arrival_delay",
-        [("Difficult", 30.0, 100.0, 50.0, 20.0), ("Medium", 0.0, 0.0, 0.0, -10.0), ("Easy", 10.0, 100.0, 50.0, None)],
+        [
+            ("Difficult", 30.0, 100.0, 50.0, 20.0),
+            ("Medium", 0.0, 0.0, 0.0, -10.0),
+            ("Easy", 10.0, 100.0, 50.0, None),
+        ],
     ),
     "daily_operations_summary": (
         "* EXCEPT (day)",
-        [("HUB", 2, 2, 15.0, 50.0, 2, 100.0, 1.5, 0.9), ("OUT", 1, 1, 10.0, 100.0, 0, 0.0, None, 0.0)],
+        [
+            ("HUB", 2, 2, 15.0, 50.0, 2, 100.0, 1.5, 0.9),
+            ("OUT", 1, 1, 10.0, 100.0, 0, 0.0, None, 0.0),
+        ],
     ),
     "station_hour_workload": (
         "origin, sched_dep_hour, difficult_flights, total_pax, transfer_bags, ssr_umnr, is_peak",
-        [("HUB", 8, 1, 8.0, 3, 1, True), ("HUB", 9, 0, 10.0, 0, 0, False), ("OUT", 8, 0, 0.0, 0, 0, True)],
+        [
+            ("HUB", 8, 1, 8.0, 3, 1, True),
+            ("HUB", 9, 0, 10.0, 0, 0, False),
+            ("OUT", 8, 0, 0.0, 0, 0, True),
+        ],
     ),
     "operations_cube": (
         "origin, flights, destinations, total_pax, pct_difficult, avg_departure_delay",
-        [("HUB", 2, 1, 18.0, 50.0, 15.0), ("OUT", 1, 1, 0.0, 0.0, 10.0), (None, 3, 2, 18.0, 100 / 3, 40 / 3)] * 4,
+        [
+            ("HUB", 2, 1, 18.0, 50.0, 15.0),
+            ("OUT", 1, 1, 0.0, 0.0, 10.0),
+            (None, 3, 2, 18.0, 100 / 3, 40 / 3),
+        ] * 4,
     ),
     "feature_correlations": (
         "n, pearson, spearman",
@@ -298,10 +349,13 @@ SMALL_DAY_RESULTS = {
         + [("destination", 1, 1.0), ("destination", 2, -1.0), ("destination", 3, 0.0)],
     ),
     "repeat_inflation": (
-        "flight_number, extra_booking_rows, total_pax, total_pax_once, extra_bag_rows, transfer_bags_once",
+        "flight_number, extra_booking_rows, total_pax, total_pax_once, "
+        "extra_bag_rows, transfer_bags_once",
         [("1", 1, 8.0, 4.0, 1, 2)],
     ),
-    "bag_type_audit": ("*", [("HUB", "transfer", True, 3, 1, 75.0), ("HUB", None, False, 1, 1, 25.0)]),
+    "bag_type_audit": (
+        "*", [("HUB", "transfer", True, 3, 1, 75.0), ("HUB", None, False, 1, 1, 25.0)]
+    ),
     "combined_feed_load": (
         "row_id, own_pax, partner_pax, pnr_count, combined_load_factor, oversold",
         [(1, 8.0, 2.0, 1, 1.0, False), (2, 10.0, 1.0, 2, 1.0, True), (3, 0.0, 0.0, 0, 0.0, False)],
@@ -324,5 +378,7 @@ SMALL_DAY_RESULTS = {
 @pytest.mark.parametrize("query", SMALL_DAY_RESULTS)
 def test_a_day_of_three_flights(spark, tmp_path, query):
     columns, rows, *condition = SMALL_DAY_RESULTS[query]
-    result = QUERIES[query](spark, write_tables(tmp_path, **SMALL_DAY)).where(*condition or ["true"])
+    result = QUERIES[query](
+        spark, write_tables(tmp_path, **SMALL_DAY)
+    ).where(*condition or ["true"])
     assert_same_rows(result.selectExpr(columns.split(", ")).collect(), rows)
