@@ -41,7 +41,9 @@ def text_function(
     def by_pieces(*columns: pa.Array) -> pa.Array:
         texts, *others = columns
         pieces = text_pieces(texts, piece_bytes)
-        parts = [compute(texts[at].fill_null(""), *(other[at] for other in others)) for at in pieces]
+        parts = [
+            compute(texts[at].fill_null(""), *(other[at] for other in others)) for at in pieces
+        ]
         return pa.chunked_array(parts, returns).combine_chunks()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.

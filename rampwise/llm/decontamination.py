@@ -31,7 +31,7 @@ _FOLDING = bytes(code if _WORD.match(chr(code)) else ord(" ") for code in range(
 _DOCUMENT_END, _FIRST_WORD = 1, 2
 
 _SPAN = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
-_NO_SPANS = "CAST(array() AS ARRAY<STRUCT<first_word: LONG, end_word: LONG, start: LONG, end: LONG>>)"
+_NO_SPANS = "CAST(array() AS ARRAY<STRUCT<first_word LONG, end_word LONG, start LONG, end LONG>>)"
 _FINDINGS = pa.struct(
     [
         ("n_words", pa.int64()),
@@ -92,7 +92,8 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
     size = items.selectExpr("sum(4L * octet_length(text) + octet_length(item_id) + 64)").first()[0]
     blocks = math.ceil((size or 1) / max(broadcast_bytes(benchmark.sparkSession), 1 << 12))
     for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct().toArrow()
+        in_block = F.pmod(F.xxhash64("item_id", "text"), blocks) == block
+        yield items.where(in_block).distinct().toArrow()
 
 
 @dataclass(frozen=True)
@@ -162,7 +163,8 @@ def _search_shard(benchmark: Broadcast, texts: pa.Array, earlier_spans: pa.Array
 
     findings = []
     for document, count in enumerate(words.counts.tolist()):
-        spans, rest = _cut(texts[document].as_py(), runs[document]) if runs[document] else ([], None)
+        own_runs = runs[document]
+        spans, rest = _cut(texts[document].as_py(), own_runs) if own_runs else ([], None)
         findings.append((count, spans, list(items[document]), rest))
     return pa.array(findings, _FINDINGS)
 

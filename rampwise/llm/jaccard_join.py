@@ -5,7 +5,7 @@
    blocks, and each pair of blocks is a tile, so no task holds more than two blocks.
 3. Within a tile, signatures are compared a few hashes at a time. A pair is dropped once the
    posterior probability that it reaches the threshold falls below a tolerance.
-4. Only the nodes that are left fetch their texts, and their pairs are verified on whole shingle sets.
+4. Only the nodes that are left fetch their texts, and their pairs are verified exactly.
 
 Pairs exist only inside tasks; none is shuffled, and no bucket or list of partners is capped. A
 group of n different but similar texts still takes n * n comparisons, spread over its tiles, since
@@ -133,9 +133,8 @@ def _tile_members(texts: DataFrame, scheme: MinHashScheme, block_texts: int) ->
             "pmod(xxhash64(node), shared.blocks) AS block",
             "explode(sequence(0, shared.blocks - 1)) AS other",
         )
-        .selectExpr(
-            "bucket", "least(block, other) AS low", "greatest(block, other) AS high", "block", "node"
-        )
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other")
     )
 
 

@@ -127,8 +127,8 @@ class LineIndex:
         """Spark learns of buckets only from its catalog. Dropping the entry leaves the files."""
         table, keys = f"rampwise_{uuid4().hex}", ", ".join(LINE_HASH)
         self._spark.sql(
-            f"""CREATE TABLE {table} (hash_a LONG, hash_b LONG, doc_id {self._id_type}) USING parquet
-                CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self._buckets} BUCKETS
+            f"""CREATE TABLE {table} (hash_a LONG, hash_b LONG, doc_id {self._id_type})
+                USING parquet CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self._buckets} BUCKETS
                 LOCATION {{folder}}""",
             folder=(self._folder / run).qualified_path,
         )

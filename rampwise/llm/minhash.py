@@ -99,7 +99,7 @@ class MinHashScheme:
     def prune(
         self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Compare the pairs' hashes a few at a time, and drop each pair as soon as it is hopeless."""
+        """Compare the pairs' hashes a few at a time, and drop each pair once it is hopeless."""
         matches, done = np.zeros(len(left), np.int64), 0
         for compared, needed in self.least_matches().items():
             hashes = signatures[:, done:compared]

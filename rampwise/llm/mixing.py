@@ -95,7 +95,9 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 def _sampling_key(seed: int) -> Column:
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size", "quality"), 12)
-    quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(LOWEST_QUALITY))
+    quality = F.greatest(
+        F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(LOWEST_QUALITY)
+    )
     return -F.log((luck + 0.5) / float(1 << 52)) / quality
 
 

@@ -144,7 +144,9 @@ class _PageReader(HTMLParser):
         node = xxhash.xxh64_intdigest(step, parent.node) >> 1
         is_article = tag in ("article", "main") or names in ("main", "articleBody")
         marks = frozenset(words & _FURNITURE_WORDS | {tag} & _FURNITURE)
-        self.branches.append(_Branch(tag, len(self.branches), parent.number, node, is_article, marks))
+        self.branches.append(
+            _Branch(tag, len(self.branches), parent.number, node, is_article, marks)
+        )
         return self.branches[-1]
 
     def _end_implied(self, tag: str) -> None:
@@ -180,7 +182,7 @@ def page_tree(html: str, site: str, use_markup: bool = True) -> tuple[list, list
     link text and, if markup is used, is 0 for what the author marked as not being the article.
     """
     reader = _PageReader(site)
-    reader.feed(_ENDLESS_NUMBER.sub("�", _MARKED_SECTION.sub("<!", html)))
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", _MARKED_SECTION.sub("<!", html)))
     reader.close()
     branches = reader.branches
     excluded, declared = _read_markup(branches) if use_markup else (set(), set())

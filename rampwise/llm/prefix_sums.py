@@ -20,7 +20,9 @@ def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def sum_before(value: Column | str, window: WindowSpec) -> Column:
     """The sum over the window's earlier rows, which is 0 on its first."""
-    return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return F.coalesce(
+        F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
 
 
 @dataclass(frozen=True)

@@ -51,8 +51,8 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
 def _statistics(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
-    vocabulary, owners, counts = words.vocabulary.cast(pa.large_string()), words.owners, words.counts
-    codes = words.codes.astype(np.uint64)
+    vocabulary = words.vocabulary.cast(pa.large_string())
+    codes, owners, counts = words.codes.astype(np.uint64), words.owners, words.counts
 
     def per_text(per_entry: pa.Array) -> np.ndarray:
         values = per_entry.to_numpy(zero_copy_only=False)

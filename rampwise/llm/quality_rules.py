@@ -111,7 +111,9 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(F.transform(starts, up_to_next), F.lit(0), lambda total, n: total + n)
 
     def count(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start")))
+        placed = F.transform(
+            hashes, lambda h, start: F.struct(h.alias("hash"), start.alias("start"))
+        )
         any_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(any_repeat, let(let(F.sort_array(placed), repeated), covered)).otherwise(0)
 

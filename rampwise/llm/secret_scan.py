@@ -141,7 +141,9 @@ def scan_secrets(
 
 def listed(secrets: Column) -> Column:
     """Secrets as ``kind:start:end``, joined by commas."""
-    return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+    return F.concat_ws(
+        ",", F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+    )
 
 
 class _Scanner:

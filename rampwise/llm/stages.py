@@ -53,7 +53,9 @@ def split_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return shard_documents(docs, SHARDS)
 
 
-def run_stages(spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
     """Apply the stages to the table `documents`, writing each result as Parquet for the next."""
     docs, results = read_table(spark, data_dir, "documents"), scratch_folder(spark)
     for number, (name, stage) in enumerate(stages):

@@ -27,13 +27,15 @@ ATTENUATION = 0.9
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)"
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.6, use_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = 0.6, use_markup: bool = True
+) -> DataFrame:
     """Replace the column `html` of pages that have a `url` by their main `text`.
 
     A branch keeps its text if its importance, weighted by the prior, reaches `threshold` times that
     of the site's most informative node. So a site that holds nothing but copies of a page loses
-    none of it to entropy, and nor does the running text of a declared article. Without `use_markup`,
-    tag and class names say nothing about what is furniture.
+    none of it to entropy, and nor does the running text of a declared article. Without
+    `use_markup`, tag and class names say nothing about what is furniture.
 
     Character references are decoded, white space becomes single spaces, and the blocks are joined
     by spaces in page order. Null or empty html, and a page without main text, give an empty text.
@@ -62,7 +64,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6, use_markup: bool
         .groupBy("layout", "pages")
         .agg(F.sort_array(F.collect_list(figures)).alias("figures"))
     )
-    informed = Lookup.of(parts, ["layout"], "pages").attach(parsed, told, F.xxhash64(branches["node"]))
+    informed = Lookup.of(parts, ["layout"], "pages").attach(
+        parsed, told, F.xxhash64(branches["node"])
+    )
 
     def judge(*columns: pa.Array) -> pa.Array:
         return pa.array(
@@ -77,7 +81,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6, use_markup: bool
     )
     blocks = F.filter(F.col(tree)["blocks"], lambda block: F.get(verdicts, block["branch"]))
     text = F.concat_ws(" ", blocks["text"])
-    return informed.withColumn(verdicts, kept).withColumn("text", text).drop(site, tree, told, verdicts)
+    pruned = informed.withColumn(verdicts, kept).withColumn("text", text)
+    return pruned.drop(site, tree, told, verdicts)
 
 
 def merge_trees(branches: DataFrame) -> DataFrame:
@@ -122,11 +127,11 @@ def merge_trees(branches: DataFrame) -> DataFrame:
         F.expr(f"max_by(content, struct({information}, content)) AS content"),
         F.count("*").alias("nodes"),
     )
-    relative = "IF(best.content > 0, least(coalesce(content, 0D) / best.content, 1D), 1D) AS content"
+    relative = "IF(best.content > 0, least(coalesce(content, 0D) / best.content, 1D), 1D)"
     return (
         Lookup.of(sites, ["site"], demand="nodes")
         .attach(nodes, "best", "site")
-        .selectExpr("node", "pages", "styles", "presentation", relative)
+        .selectExpr("node", "pages", "styles", "presentation", f"{relative} AS content")
     )
 
 

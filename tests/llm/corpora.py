@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple]:
         (9002, ""),
         (9003, " \t\r\n\x0b\x0c "),
         (9004, "one"),
-        (9005, "İstanbul ΣΑΣ ſ K 字字字 x y \U0001f600\x00z\x1c\x85\n\n"),
+        (9005, "İstanbul ΣΑΣ ſ K 字字字\u00a0x\u2028y \U0001f600\x00z\x1c\x85\n\n"),
         (9006, prose(9006, 60_000)),
         (9007, "x" * 300_000),
         (9008, prose(9008, 50)),

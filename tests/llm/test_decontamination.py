@@ -51,7 +51,7 @@ def overlap(text: str | None, windows: dict) -> tuple:
 def test_hits_equal_a_plain_search(spark, either_plan, shard_bytes):
     chance = random.Random(1)
     items = [(at, prose(at, 25)) for at in range(2, 14)]
-    items += [(1, "ONE"), (20, "字字字 x y"), (21, prose(2, 25)), (21, prose(9008, 12))]
+    items += [(1, "ONE"), (20, "字字字\u00a0x\u2028y"), (21, prose(2, 25)), (21, prose(9008, 12))]
     items += [(None, "ka lo"), (22, None), (23, "?!"), (24, "a a a a a a a a a a a")]
     texts = ["a " * 30, "a " * 9, *prose(3, 10, line_words=5).split("\n")]
     for seed in range(100, 160):
@@ -83,6 +83,8 @@ def test_spans_are_merged_and_cut_out(spark):
 
 
 def test_empty_tables(spark):
-    found = decontaminate(documents(spark, [(1, "a b"), (2, None)]), spark.createDataFrame([], ITEMS))
+    found = decontaminate(
+        documents(spark, [(1, "a b"), (2, None)]), spark.createDataFrame([], ITEMS)
+    )
     assert sorted(found.select("n_words", "contaminated").collect()) == [(0, False), (2, False)]
     assert decontaminate(documents(spark, []), spark.createDataFrame([(1, "a")], ITEMS)).isEmpty()

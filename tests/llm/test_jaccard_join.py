@@ -38,7 +38,9 @@ def rows() -> list[tuple]:
     chain = [" ".join(prose(2, 400).split()[at : at + 100]) for at in range(0, 200, 8)]
     loners = [f"{prose(3, 40)} {prose(seed, 60)}" for seed in range(10, 50)]
     # Their 40 shingles are 0.8 of 50, but less of 51.
-    edge = [" ".join(prose(seed, 60).split()[:n]) for seed, n in ((4, 44), (4, 54), (5, 44), (5, 55))]
+    edge = [
+        " ".join(prose(seed, 60).split()[:n]) for seed, n in ((4, 44), (4, 54), (5, 44), (5, 55))
+    ]
     long = prose(9006, 60_000)
     texts = [*crowd, *chain, *loners, *edge, "ONE", "two words", edited(long, 20, chance)]
     return [*zip(chance.sample(range(1000), len(texts)), texts), *odd_rows(), (None, crowd[0])]

@@ -35,9 +35,13 @@ def rows() -> list[tuple]:
     pool += [prose(0, 12)] * 40
 
     def respelled(line: str) -> str:
-        return chance.choice([line, line, line.encode().upper().decode(), f"\t{line} \r", f"\xa0{line}"])
+        return chance.choice(
+            [line, line, line.encode().upper().decode(), f"\t{line} \r", f"\xa0{line}"]
+        )
 
-    texts = ["\n".join(map(respelled, chance.choices(pool, k=chance.randint(1, 9)))) for _ in range(150)]
+    texts = [
+        "\n".join(map(respelled, chance.choices(pool, k=chance.randint(1, 9)))) for _ in range(150)
+    ]
     return [*enumerate(texts), *odd_rows(), (None, texts[0]), (3, texts[3]), (3, texts[4])]
 
 

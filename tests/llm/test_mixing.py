@@ -54,9 +54,8 @@ def test_odd_rows(spark):
     result = mixed.select("doc_id", "text", "source", "size", "copies").collect()
     assert len(result) == len(rows) and len(set(result)) == len(set(rows))
     assert all(0 <= row.copies <= 3 * bool(row.size) for row in result)
-    assert [row.size for row in sorted(r for r in set(result) if r.doc_id in range(9001, 9007))] == [
-        *(0, 0, 0, 1, 6, 60_000)
-    ]
+    sizes = {row.doc_id: row.size for row in result}
+    assert [sizes[doc_id] for doc_id in range(9001, 9007)] == [0, 0, 0, 1, 6, 60_000]
     assert_extras_survive(mixed, "size", "quality", "copies")
 
 
@@ -67,5 +66,7 @@ def test_tables_without_words_give_nothing(spark):
 
 def test_junk_weighs_less_than_prose(spark):
     rows = enumerate([prose(1, 200), junk(0, 200), junk(2, 200), junk(3, 200)])
-    good, *bad = (row.quality for row in sorted(with_size_and_quality(documents(spark, rows)).collect()))
+    good, *bad = (
+        row.quality for row in sorted(with_size_and_quality(documents(spark, rows)).collect())
+    )
     assert max(bad) < 0.6 * good

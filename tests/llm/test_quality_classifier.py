@@ -67,7 +67,9 @@ def test_odd_rows_get_probabilities(spark, model):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([(1, 1), (2, 1), (3, None)], 0.75)])
 def test_without_both_classes_the_score_is_the_prior(spark, described, labels, score):
     model = fit_quality_model(described, spark.createDataFrame(labels, LABELS))
-    assert [row[0] for row in described.select(model.score()).collect()] == pytest.approx([score] * 500)
+    assert [
+        row[0] for row in described.select(model.score()).collect()
+    ] == pytest.approx([score] * 500)
 
 
 def test_an_empty_table_has_no_scores(spark):

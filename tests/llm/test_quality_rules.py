@@ -28,7 +28,9 @@ def plain_counts(text: str) -> tuple:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = [tuple(words[at : at + 8]) for at in range(len(words) - 7)]
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(8)})
+    repeats = len(
+        {at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
+    )
     symbols = sum(letter in "#*$%&|<>" for letter in text)
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -48,7 +50,9 @@ def test_counts_equal_plain_python(spark):
 
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 10), (3, 200), (30, 1000), (900, 20_000)]
-    tails = spark.createDataFrame(cases, "k long, n long").select("*", binomial_tail("k", "n", 0.05))
+    tails = spark.createDataFrame(cases, "k long, n long").select(
+        "*", binomial_tail("k", "n", 0.05)
+    )
     for k, n, tail in tails.collect():
         exact = Fraction(sum(math.comb(n, j) * 19 ** (n - j) for j in range(k + 1)), 20**n)
         assert tail == pytest.approx(float(exact), rel=1e-9)

@@ -47,7 +47,11 @@ def test_query_matches_its_sql(spark, sample_dir, query, statement):
 
 def test_secret_digests(spark, sample_dir, texts):
     expected = [
-        (doc_id, *map(spans.count, ("assign", "access", "hex")), hashlib.sha256(spans.encode()).hexdigest())
+        (
+            doc_id,
+            *map(spans.count, ("assign", "access", "hex")),
+            hashlib.sha256(spans.encode()).hexdigest(),
+        )
         for doc_id, spans in ((doc_id, scanned_plainly(text)) for doc_id, text in texts)
     ]
     assert_same_rows(queries.secret_spans(spark, sample_dir).drop("spans").collect(), expected)
@@ -55,7 +59,9 @@ def test_secret_digests(spark, sample_dir, texts):
 
 def test_token_digests(spark, sample_dir, texts):
     expected, start = [], 0
-    for (doc_id, _), ids in zip(texts, plain_ids(queries.TOKENIZER_FILE, [text for _, text in texts])):
+    for (doc_id, _), ids in zip(
+        texts, plain_ids(queries.TOKENIZER_FILE, [text for _, text in texts])
+    ):
         expected.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4"))))
         start += len(ids) + 1
     assert_same_rows(queries.token_record_audit(spark, sample_dir).collect(), expected)
@@ -63,7 +69,9 @@ def test_token_digests(spark, sample_dir, texts):
 
 def test_page_texts_are_the_articles(spark, sample_dir):
     expected = []
-    for page_id, url, page in run_sql(sample_dir, "SELECT page_id, url, html FROM pages").fetchall():
+    for page_id, url, page in run_sql(
+        sample_dir, "SELECT page_id, url, html FROM pages"
+    ).fetchall():
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
@@ -71,7 +79,9 @@ def test_page_texts_are_the_articles(spark, sample_dir):
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
-    labels, scores = read_table(spark, sample_dir, "labels"), queries.quality_scores(spark, sample_dir)
+    labels, scores = read_table(
+        spark, sample_dir, "labels"
+    ), queries.quality_scores(spark, sample_dir)
     labelled = materialize(scores.join(labels, "doc_id"))
     assert labelled.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
 
@@ -83,7 +93,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
 
 def test_the_rules_spare_good_documents_without_python(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.6
     assert "Python" not in physical_plan(verdicts)
@@ -107,11 +119,15 @@ def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> None:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    rows = [(at, prose(at, 60)) for at in range(120)] + [(200 + at, junk(at, 60)) for at in range(8)]
+    rows = [(at, prose(at, 60)) for at in range(120)] + [
+        (200 + at, junk(at, 60)) for at in range(8)
+    ]
     labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in rows[:-4]]
     rows += [(300, prose(1, 60)), (301, prose(2, 60) + " more"), *odd_rows()]
     rows += [(302, f"{prose(302, 40)} {prose(-999, 15)}")]
-    write_corpus(spark, tmp_path, [(*row, None, ("a", None)[at % 2]) for at, row in enumerate(rows)], labels)
+    write_corpus(
+        spark, tmp_path, [(*row, None, ("a", None)[at % 2]) for at, row in enumerate(rows)], labels
+    )
 
     tables = [read_table(spark, str(tmp_path), "documents")]
     for _, stage in corpus_pipeline.STAGES:

@@ -9,8 +9,10 @@ from rampwise.llm.secret_scan import GENERIC_RULES, listed, scan_secrets
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, column_of
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FULL_SCANS = (("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32))
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+FULL_SCANS = (
+    ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+)
 
 
 def scanned_plainly(text: str) -> str:
@@ -30,7 +32,7 @@ def kinds_found(spark, texts: list[str]) -> list[list[str]]:
 
 def test_the_prefilter_loses_nothing_that_a_full_scan_finds(spark):
     chance = random.Random(1)
-    parts = "token ToKeN= paſſword= api_Key apikey: secret passwd = : ' \" AKIA akia ABCDEFGH".split()
+    parts = "token ToKeN= paſſword= api_Key apikey: secret passwd = : ' \" AKIA akia ABCDEF".split()
     parts += [" ", "\n", "é", "\U0001f600", "0123456789abcdef", "5" * 25, "AKIA12345678", "deadbee"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(1500)]
     texts += ["a" * 31, "a" * 32, "AKIA" + "B" * 11, "AKIA" + "B" * 12, "token=token: 12345678"]
@@ -44,13 +46,17 @@ def test_the_prefilter_loses_nothing_that_a_full_scan_finds(spark):
 
 def test_checksums_tell_secrets_from_lookalikes(spark):
     body, digits = "MadeUpForThisTestOnlyXyzXyzXyz", string.digits + string.ascii_letters.swapcase()
-    checksum = "".join(digits[zlib.crc32(body.encode()) // 62**place % 62] for place in range(5, -1, -1))
+    checksum = "".join(
+        digits[zlib.crc32(body.encode()) // 62**place % 62] for place in range(5, -1, -1)
+    )
     valid = {
         "service_token": f"ghp_{body}{checksum}",
         "payment_card": "4111-1111-1111-1111",
         "age_key": "AGE-SECRET-KEY-1" + "GFPYYSJZ" * 6 + "GFPQ4EGAEX",
     }
-    assert kinds_found(spark, [f"é {text}." for text in valid.values()]) == [[kind] for kind in valid]
+    assert kinds_found(
+        spark, [f"é {text}." for text in valid.values()]
+    ) == [[kind] for kind in valid]
     assert kinds_found(spark, [f"é {text[:-1]}7." for text in valid.values()]) == [[], [], []]
 
 

@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def test_a_row_goes_to_the_shard_that_holds_its_middle(spark):
-    # Sizes 16, 20, 40, 16 and 28 have their middles at 8, 26, 56, 84 and 106; the cuts are 40 apart.
+    # Sizes 16, 20, 40, 16 and 28 have their middles at 8, 26, 56, 84 and 106; cuts are 40 apart.
     rows = [(4, ""), (2, "éé"), (5, "x" * 12), (1, None), (3, "x" * 24)]
     placed = shard_documents(documents(spark, rows), 3).select("doc_id", "size", "shard", "slot")
     expected = [(1, 16, 0, 0), (2, 20, 0, 1), (3, 40, 1, 0), (4, 16, 2, 0), (5, 28, 2, 1)]

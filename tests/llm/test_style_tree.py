@@ -51,7 +51,8 @@ def test_importances_by_hand(spark):
     # Node 1 has unique text. Node 2 has two styles, one block on all four pages and one on two.
     rows = [("s", 1, 0, 1.0, [(page, 500)]) for page in range(4)]
     rows += [("s", 2, page % 2, 1.0, [(7, 30), (8, 10)][: 1 + page % 2]) for page in range(4)]
-    kinds = "site string, node long, style int, trust float, features array<struct<digest int, chars int>>"
+    kinds = "site string, node long, style int, trust float, "
+    kinds += "features array<struct<digest int, chars int>>"
     nodes = merge_trees(spark.createDataFrame(rows, kinds)).collect()
     content = 1 - (30 * 1 + 10 * math.log(2, 4)) / 40
     assert_same_rows(nodes, [(1, 4, 1, 0.0, 1.0), (2, 4, 2, 0.5, content)])
@@ -84,7 +85,7 @@ def test_markup_marks_what_entropy_cannot_see(spark):
         ("</div></p>a<![if x]>b<![ c>d", "abd"),
         ("<b><p>a</b>b</p>c", "ab c"),
         ("<p>a<script>b", "a"),
-        ("a&#" + "9" * 5000 + ";b", "a�b"),
+        ("a&#" + "9" * 5000 + ";b", "a\ufffdb"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<div><a href=x>all</a> <a href=y>links</a></div><div>prose</div>", "prose"),
         ("<a href=x><div>card</a></div><div>prose</div>", "prose"),

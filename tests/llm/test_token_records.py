@@ -39,11 +39,15 @@ def unpacked(payload: bytes) -> list[int]:
 def test_encoding_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(token_encoder, "REMEMBERED_WORDS", 3000)
     chance = random.Random(1)
-    parts = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́가\x00ΣİeA1.'s字\U0001f600", " ", " "]
+    parts = [
+        *" \t\n\r\x0b\x0c\x1c\x85\xa0\u2028\u0301\u1100\u1161\x00ΣİeA1.'s字\U0001f600", " ", " "
+    ]
     parts += ["'ll", "word", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(3000)]
     encoder = TokenEncoder(WORD_LEVEL, by_word=True)
-    payloads = [ids for at in range(0, 3000, 500) for ids in encoder.encode(pa.array(texts[at:][:500]))]
+    payloads = [
+        ids for at in range(0, 3000, 500) for ids in encoder.encode(pa.array(texts[at:][:500]))
+    ]
     assert list(map(unpacked, payloads)) == plain_ids(WORD_LEVEL, texts)
     assert encoder.encode(pa.array(["", " "])) == [b"", b""]
 
@@ -74,12 +78,16 @@ def test_any_damage_to_a_frame_is_noticed():
 @pytest.mark.parametrize("file_name", [WORD_LEVEL, BYTE_LEVEL])
 def test_round_trip(spark, many_partitions, tmp_path, file_name):
     rows = [(at, prose(at, at % 50)) for at in range(200, 0, -1)] + odd_rows()
-    path, encoder = str(tmp_path / "my tökens"), TokenEncoder(file_name, by_word=file_name == WORD_LEVEL)
+    path, encoder = str(tmp_path / "my tökens"), TokenEncoder(
+        file_name, by_word=file_name == WORD_LEVEL
+    )
     write_records(with_clashes(documents(spark, rows)), path, encoder, end_id=2)
 
     epoch = read_records(shuffled(read_index(spark, path), seed=1, partitions=3), path).collect()
     expected = plain_ids(file_name, [text or "" for _, text in rows])
-    assert_same_rows([(r.doc_id, r.ids) for r in epoch], [(r[0], [*ids, 2]) for r, ids in zip(rows, expected)])
+    assert_same_rows(
+        [(r.doc_id, r.ids) for r in epoch], [(r[0], [*ids, 2]) for r, ids in zip(rows, expected)]
+    )
     stored = sorted(epoch, key=lambda row: row.start)
     assert stored != epoch
     assert [row.doc_id for row in stored] == [None, None, *sorted(at for at, _ in rows if at)]
