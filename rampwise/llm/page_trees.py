@@ -63,6 +63,7 @@ class _Branch:
     number: int
     parent: int
     node: int
+    label: str = ""
     is_article: bool = False
     marks: frozenset[str] = frozenset()
     children: list[str] = field(default_factory=list)
@@ -145,7 +146,7 @@ class _PageReader(HTMLParser):
         is_article = tag in ("article", "main") or names in ("main", "articleBody")
         marks = frozenset(words & _FURNITURE_WORDS | {tag} & _FURNITURE)
         self.branches.append(
-            _Branch(tag, len(self.branches), parent.number, node, is_article, marks)
+            _Branch(tag, len(self.branches), parent.number, node, label, is_article, marks)
         )
         return self.branches[-1]
 
@@ -217,5 +218,30 @@ def _read_markup(branches: list[_Branch]) -> tuple[set[int], set[int]]:
             article.add(number)
             if branch.is_article or parent in running and branch.tag not in ("div", "section"):
                 running.add(number)
-    outside = set(range(len(branches))) - article if article else set()
-    return furniture | outside, running
+    everything = set(range(len(branches)))
+    return everything - (article or _implied_article(branches, everything - furniture)), running
+
+
+def _implied_article(branches: list[_Branch], unmarked: set[int]) -> set[int]:
+    """Where no article is declared: the smallest branch that holds the title and the longest text.
+
+    Its siblings continue it if they hold several paragraphs, or one under the same name. On a page
+    without a title, any unmarked branch may be the article.
+    """
+
+    def lineage(number: int) -> set[int]:
+        path = {number}
+        while number := max(branches[number].parent, 0):
+            path.add(number)
+        return path | {0}
+
+    titled = [number for number in unmarked if "h1" in branches[number].children]
+    longest = max(sorted(unmarked), key=lambda at: branches[at].chars - branches[at].link_chars)
+    root = branches[max(lineage(longest) & lineage(min(titled, default=0)))]
+    inside = {root.number}
+    for branch in branches[1:]:
+        needed = 1 if branch.label == root.label else 2
+        continues = branch.parent == root.parent and branch.children.count("p") >= needed
+        if continues or branch.parent in inside:
+            inside.add(branch.number)
+    return inside & unmarked

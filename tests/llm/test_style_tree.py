@@ -78,6 +78,14 @@ def test_markup_marks_what_entropy_cannot_see(spark):
     assert extracted(spark, [("http://a.example", html)]) == [text]
 
 
+def test_a_title_implies_an_article_that_may_go_on_after_an_advert():
+    html = f"""<div class=a>Today's offer</div>
+        <div class=b><div><h1>Title</h1></div><p>{sentence(1)}</p></div>
+        <div class=c><p>Another offer</p></div><div class=b><p>More.</p></div>
+        <div class=d><div><p>A reader</p></div><div><p>Another reader</p></div></div>Imprint"""
+    assert trusted_text(html) == f"Title {sentence(1)} More."
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
