@@ -1,8 +1,15 @@
-"""From raw documents to clean, deduplicated, mixed and sharded training data."""
+"""From raw documents to clean, deduplicated, mixed and sharded training data.
+
+Usage: corpus_pipeline.py DATA_DIR OUT_DIR
+"""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rampwise.llm import stages
+from rampwise.llm.sharding import write_shards
+from rampwise.session import build_session
 
 STAGES = [
     ("quality_rules", stages.keep_good_documents),
@@ -16,3 +23,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mixed documents with their shards, from `documents`, `labels` and `benchmark`."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    write_shards(run(build_session("corpus pipeline"), sys.argv[1]), sys.argv[2])
