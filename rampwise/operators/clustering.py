@@ -74,7 +74,7 @@ class _Space:
         luck = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_trial", *self.identity), 12)
         gap = F.least(F.array_min("_distances"), F.lit(1e300))
         wait = F.try_divide(-F.log((luck + 0.5) / float(1 << 52)), gap)
-        first = F.min_by(F.array(*self.axes), wait)
+        first = F.min_by(F.array(*self.axes), wait).alias("point")
         return self._in_trials(centres).groupBy("_trial").agg(first).dropna().collect()
 
     def lloyd_pass(

@@ -1,4 +1,4 @@
-"""Session defaults, the two size settings that the library reads, and concurrent Spark jobs."""
+"""Session defaults, the size settings that the library reads, and concurrent Spark jobs."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
