@@ -12,6 +12,7 @@ shuffle the batch but not what is already in the index.
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import pairwise
 from uuid import uuid4
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rampwise.functions.columns import unused_name
 from rampwise.llm.columns import WHITE_SPACE, let, text_or_empty, with_fields
-from rampwise.operators.joins import Lookup, join_on, union
+from rampwise.operators.joins import Lookup, join_on
 from rampwise.sources.files import Location, OwnFolder
 from rampwise.sources.scratch import materialize, scratch_folder
 
@@ -95,8 +96,7 @@ class LineIndex:
         for runs in self.levels:
             runs, promoted = [*runs, *promoted], []
             if len(runs) >= self._fan_in:
-                merged = union(*map(self._read_run, runs)).dropDuplicates(list(LINE_HASH))
-                runs, promoted = [], [self._write_run(merged)]
+                runs, promoted = [], [self._write_run(reduce(_merged, map(self._read_run, runs)))]
             levels.append(runs)
         self.levels = [*levels, promoted] if promoted else levels
 
@@ -138,6 +138,12 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE {table}")
 
 
+def _merged(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Unlike a union, a merge join gives each task the same bucket of both runs."""
+    both = older.join(newer.toDF(*LINE_HASH, "newer_id").hint("merge"), list(LINE_HASH), "full")
+    return both.select(*LINE_HASH, F.coalesce("doc_id", "newer_id").alias("doc_id"))
+
+
 def remove_repeats(documents: DataFrame, repeats: DataFrame, min_documents: int = 5) -> DataFrame:
     """Add `n_lines`, `n_dropped` and `kept_text`, given the `LineIndex.repeats` of a corpus."""
     spread = (

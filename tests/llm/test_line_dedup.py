@@ -1,7 +1,9 @@
 import math
 import random
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rampwise.llm.line_dedup import LineIndex, dedup_lines, line_hashes, remove_repeats
@@ -61,6 +63,8 @@ def test_an_index_is_compacted_in_levels_and_can_be_reopened(spark, tmp_path, ro
         index.add(lines.where(f"doc_id div 30 = {batch}"))
         shapes.append([len(runs) for runs in index.levels])
     assert shapes == [[1], [2], [1, 1], [2, 1], [1, 0, 1]]
+    buckets = [pq.read_table(file) for file in Path(path, *index.levels[-1]).glob("*.parquet")]
+    assert len(buckets) == 3 and all(rows == rows.sort_by("hash_a") for rows in buckets)
     result = remove_repeats(table, index.repeats()).select(*RESULT).collect()
     assert_same_rows(result, deduplicated_plainly(rows[:150]))
     assert spark.catalog.listTables(pattern="rampwise_*") == []
