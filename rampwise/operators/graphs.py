@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rampwise.operators.joins import Lookup, union, with_aggregates
 from rampwise.operators.linear import solve_sparse
-from rampwise.sources.scratch import materialize
+from rampwise.sources.scratch import keeps_only_its_result, materialize
 
 
+@keeps_only_its_result
 def component_labels(edges: DataFrame) -> DataFrame:
     """Each `node` on an edge with a `label`: one node of its component, the same for all of them.
 
@@ -40,7 +41,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         # A later pass has fewer nodes, and only a hub is the target of many merges, so what was
         # measured for this pass holds for its labels too.
         later = replace(merges, rows=labels).attach(merges.rows, "later", "label")
-        labels = materialize(later.selectExpr("node", "coalesce(later.label, label) AS label"))
+        labels = later.selectExpr("node", "coalesce(later.label, label) AS label")
     return labels.select("node", "label")
 
 
@@ -52,6 +53,7 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
     )
 
 
+@keeps_only_its_result
 def longest_paths(edges: DataFrame) -> DataFrame:
     """Each `node` of an acyclic graph with its `depth` and its `source`.
 

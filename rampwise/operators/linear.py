@@ -5,13 +5,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.operators.joins import Lookup, union
-from rampwise.sources.scratch import materialize
+from rampwise.sources.scratch import keeps_only_its_result, materialize
 
 # Each unknown carries this many search directions at most; then the search starts anew.
 DIRECTIONS = 40
 MAX_RESTARTS = 50
 
 
+@keeps_only_its_result
 def solve_sparse(
     equations: DataFrame, max_residual: float = 0.0, relative_residual: float = 0.0
 ) -> DataFrame:

@@ -6,9 +6,10 @@ and the planner sees its true size when it chooses a join.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,3 +63,18 @@ def materialize(
     path = f"{scratch_folder(spark).path}/rows"
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def keeps_only_its_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a function of a table that stores many steps: store its result, and remove the steps."""
+
+    @wraps(compute)
+    def tidy(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = f"{scratch_folder(spark).path}/rows"
+        with scratch_scope(spark):
+            result = compute(rows, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return tidy
