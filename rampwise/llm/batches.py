@@ -33,7 +33,7 @@ def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> list[slice]:
 def text_function(
     compute: Callable[..., pa.Array], returns: pa.DataType, piece_bytes: int = PIECE_BYTES
 ) -> Callable[..., Column]:
-    """A column function that gives `compute` pieces of its columns, the first of them texts.
+    """A column function that gives `compute` pieces of the named columns, the first of them texts.
 
     Null texts arrive as empty ones.
     """
@@ -47,7 +47,8 @@ def text_function(
         return pa.chunked_array(parts, returns).combine_chunks()
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
-    return F.arrow_udf(by_pieces, from_arrow_type(returns)).asNondeterministic()
+    function = F.arrow_udf(by_pieces, from_arrow_type(returns)).asNondeterministic()
+    return lambda text, *others: function(F.col(text).cast("string"), *others)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

@@ -15,7 +15,7 @@ SYMBOL = r"[#*$%&|<>]"
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def words_of(text: Column) -> Column:

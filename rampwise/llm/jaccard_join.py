@@ -26,7 +26,7 @@ from rampwise.llm.columns import fingerprint, text_or_empty, with_fields
 from rampwise.llm.minhash import MinHashScheme
 from rampwise.operators.graphs import component_labels
 from rampwise.operators.joins import Lookup
-from rampwise.sources.scratch import materialize
+from rampwise.sources.scratch import keeps_only_its_result, materialize
 
 DEFAULT_SCHEME = MinHashScheme()
 # A block holds about this many texts, each longer text counting once per thousand shingles.
@@ -162,6 +162,11 @@ def _tiles_to_verify(
 
 
 def _linked_texts(documents: DataFrame, scheme: MinHashScheme, block_texts: int) -> Lookup:
+    return Lookup.of(_classify_texts(documents, scheme, block_texts), ["text_key"], demand="copies")
+
+
+@keeps_only_its_result
+def _classify_texts(documents: DataFrame, scheme: MinHashScheme, block_texts: int) -> DataFrame:
     """Each text whose rows have links, with its class, and whether it `leads` that class."""
     texts = _distinct_texts(documents, scheme)
     members = _tiles_to_verify(documents, texts, scheme, block_texts)
@@ -186,11 +191,10 @@ def _linked_texts(documents: DataFrame, scheme: MinHashScheme, block_texts: int)
         F.count("*").alias("texts"),
     )
     named = Lookup.of(classes, ["label"], demand="texts").attach(linked, "class", "label")
-    verdicts = named.selectExpr(
+    return named.selectExpr(
         "text_key",
         "copies",
         "n_links",
         "class.leader.doc_id AS class_id",
         "class.leader.text_key = text_key AS leads",
     )
-    return Lookup.of(verdicts, ["text_key"], demand="copies")

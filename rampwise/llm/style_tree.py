@@ -53,9 +53,11 @@ def extract_main_text(
 
     nodes = merge_trees(parsed.select(F.col(site).alias("site"), F.inline(branches)))
     # Pages with the same branches need the same part of their site's tree.
-    layouts = parsed.groupBy(branches["node"].alias("nodes")).agg(F.count("*").alias("pages"))
-    members = layouts.select(
-        F.xxhash64("nodes").alias("layout"), "pages", F.posexplode("nodes").alias("place", "node")
+    layout = F.xxhash64(branches["node"])
+    members = (
+        parsed.groupBy(layout.alias("layout"), branches["node"].alias("nodes"))
+        .agg(F.count("*").alias("pages"))
+        .select("layout", "pages", F.posexplode("nodes").alias("place", "node"))
     )
     figures = F.struct("place", "merged.styles", "merged.presentation", "merged.content")
     parts = (
@@ -64,9 +66,7 @@ def extract_main_text(
         .groupBy("layout", "pages")
         .agg(F.sort_array(F.collect_list(figures)).alias("figures"))
     )
-    informed = Lookup.of(parts, ["layout"], "pages").attach(
-        parsed, told, F.xxhash64(branches["node"])
-    )
+    informed = Lookup.of(parts, ["layout"], demand="pages").attach(parsed, told, layout)
 
     def judge(*columns: pa.Array) -> pa.Array:
         return pa.array(
