@@ -79,9 +79,8 @@ def test_page_texts_are_the_articles(spark, sample_dir):
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
-    labels, scores = read_table(
-        spark, sample_dir, "labels"
-    ), queries.quality_scores(spark, sample_dir)
+    labels = read_table(spark, sample_dir, "labels")
+    scores = queries.quality_scores(spark, sample_dir)
     labelled = materialize(scores.join(labels, "doc_id"))
     assert labelled.where("held_out").selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
 
