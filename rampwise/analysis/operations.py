@@ -141,9 +141,8 @@ def nested_summary(features: DataFrame, config: ScoringConfig = DEFAULT_CONFIG)
         for share in ("p50", "p90")
     }
     nested = {
-        ratio: F.expr(
-            f"struct({ratio}.*, _{ratio}_p50 AS p50, _{ratio}_p90 AS p90)"
-        ) for ratio in ratios
+        ratio: F.expr(f"struct({ratio}.*, _{ratio}_p50 AS p50, _{ratio}_p90 AS p90)")
+        for ratio in ratios
     }
     told = with_aggregates(summary, [], quantiles, taken_from=metric_quantiles(features, ratios))
     return told.withColumns(nested).drop(*quantiles)

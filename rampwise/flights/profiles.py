@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,6 +94,6 @@ def _score_each(
         )
     ).cast(f"array<struct<{PROFILE}: string, {SCORE}: double>>")
     scored = ranked.select(ROW_ID, DAY, *keep, F.inline(scores))
-    grouping = Grouping((PROFILE, DAY), by_day.table_rows * len(profiles), by_day.oversized)
+    grouping = replace(by_day, keys=(PROFILE, DAY), table_rows=by_day.table_rows * len(profiles))
     standing = with_standing(scored, grouping, config.classification_quantiles)
     return standing.select(PROFILE, ROW_ID, DAY, SCORE, RANK, CLASS, *keep)

@@ -102,6 +102,9 @@ def with_standing(
     A score reaches an interpolated quantile exactly when it reaches the nearest score on that
     side of it. So the cuts are scores picked by rank, and no rounding can move a class.
     """
+    if grouping.hot is not None:
+        apart = partial(with_standing, quantiles=quantiles, ties_by=ties_by)
+        return grouping.by_size(materialize(scored), apart)
     score, dated = F.col(SCORE), F.col(DAY).isNotNull()
     order = [score.isNull(), -score]
     for name in ties_by:

@@ -44,12 +44,9 @@ class Grouping:
         """Do `work` on the small and the oversized groups apart, so only the latter are sliced."""
         if self.hot is None:
             return work(rows, self)
-        small, large = (join_on(rows, self.hot, self.keys, how) for how in ("anti", "semi"))
-        return union(
-            work(
-                small, replace(self, oversized=False, hot=None)
-            ), work(large, replace(self, hot=None))
-        )
+        hot_keys, uniform = self.hot.drop("_tasks").columns, replace(self, hot=None)
+        small, large = (join_on(rows, self.hot, hot_keys, how) for how in ("anti", "semi"))
+        return union(work(small, replace(uniform, oversized=False)), work(large, uniform))
 
 
 def measure_groups(rows: DataFrame, keys: Sequence[str]) -> Grouping:
