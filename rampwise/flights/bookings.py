@@ -77,11 +77,9 @@ def apply_fallbacks(amounts: DataFrame, whole_feed: DataFrame | None = None) ->
 
     `whole_feed` is what the choice rests on, if `amounts` does not hold all of the feed once.
     """
-    unstated = {f"_no_{measure}": F.expr(f"sum({measure}) = 0") for measure in FALLBACKS}
-    settled = {
-        measure: F.expr(f"IF(_no_{measure}, {fallback}, {measure})")
-        for measure, fallback in FALLBACKS.items()
-    }
+    measures = [measure for measure in FALLBACKS if measure in amounts.columns]
+    unstated = {f"_no_{measure}": F.expr(f"sum({measure}) = 0") for measure in measures}
+    settled = {name: F.expr(f"IF(_no_{name}, {FALLBACKS[name]}, {name})") for name in measures}
     decided = with_aggregates(amounts, [], unstated, taken_from=whole_feed)
     return decided.withColumns(settled).drop(*unstated, *FALLBACKS.values())
 

@@ -1,5 +1,6 @@
 """The flight master: every flight row with its booking, request and bag totals."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,12 +35,13 @@ def sum_per_flight(*shares: DataFrame) -> DataFrame:
     return rows.groupBy(*FLIGHT_KEY).agg(*sums(present))
 
 
-def flight_totals(feeds: Feeds) -> DataFrame:
+def flight_totals(feeds: Feeds, without: Collection[str] = ()) -> DataFrame:
     """The measures of every flight key that has bookings or bags, whether or not it is flown.
 
     The legs serve both the booking count and the remark match. Each feed shrinks to flights before
     the two are united, which keeps the rows of the large shuffles narrow. Both readings of each
     booking measure are summed, and one is chosen from the stored totals, so each feed is read once.
+    Spark cannot prune what is stored, so a caller names the measures that it can do `without`.
     """
     rollups = []
     if feeds.bookings is not None:
@@ -49,7 +51,8 @@ def flight_totals(feeds: Feeds) -> DataFrame:
         rollups.append(sum_per_flight(legs))
     if feeds.bags is not None:
         rollups.append(bag_rollup(feeds.bags))
-    totals = reduce(sum_per_flight, rollups)
+    unused = (*without, *(FALLBACKS[measure] for measure in without if measure in FALLBACKS))
+    totals = reduce(sum_per_flight, rollups).drop(*unused)
     return totals if feeds.bookings is None else apply_fallbacks(materialize(totals))
 
 
@@ -59,10 +62,10 @@ def attach_totals(flights: DataFrame, totals: DataFrame) -> DataFrame:
     return join_on(flights.drop(*measures), totals, FLIGHT_KEY).fillna(0, measures)
 
 
-def flight_master(feeds: Feeds) -> DataFrame:
+def flight_master(feeds: Feeds, without: Collection[str] = ()) -> DataFrame:
     """One row per flight row. Bookings, remarks and bags that belong to no flight are left out."""
     require_columns(feeds.flights, FLIGHT_KEY, "the flight feed")
     flights = clean_flights(feeds.flights)
     if feeds.bookings is None and feeds.bags is None:
         return flights
-    return attach_totals(flights, flight_totals(feeds))
+    return attach_totals(flights, flight_totals(feeds, without))

@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rampwise.flights.features import feature_table
+from rampwise.flights.features import REQUEST_RATIOS, feature_table, with_features
+from rampwise.flights.master import flight_master
+from rampwise.flights.requests import REQUEST_COUNTS
 from rampwise.flights.scoring import score_flights
 from rampwise.schema import DAY, ROW_ID, WORKLOAD_FEATURES
 from rampwise.sources.tables import Feeds, read_feeds, read_table
 
+# The measures that no workload feature rests on, each with the columns that need it.
+_DETAILS = {"basic_economy_pax": {"basic_economy_pax"}} | {
+    count: {count, ratio} for count, ratio in zip(REQUEST_COUNTS[1:], REQUEST_RATIOS)
+}
+
 
 def features_of(spark: SparkSession, data_dir: str, *only: str) -> DataFrame:
     """The feature table from all feeds, or from the flights and `only` the named feeds."""
@@ -21,7 +28,8 @@ def schedule_features_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_input(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """Only what scoring needs and the columns in `keep`, since scoring stores its input."""
     columns = dict.fromkeys([ROW_ID, DAY, *WORKLOAD_FEATURES, *keep])
-    return features_of(spark, data_dir).select(*columns)
+    unused = [measure for measure, needed_by in _DETAILS.items() if needed_by.isdisjoint(keep)]
+    return with_features(flight_master(read_feeds(spark, data_dir), unused)).select(*columns)
 
 
 def scores_of(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
