@@ -1,6 +1,7 @@
 """Turning texts into packed token ids with a given file of the `tokenizers` library."""
 
 import os
+import re
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -11,30 +12,33 @@ from tokenizers import Tokenizer
 from rampwise.llm.batches import as_list, split_words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A worker remembers the ids of at most this many words, of at most this many bytes: some 150 MB.
+# A worker remembers the ids of about this many words, of at most this many bytes: some 150 MB.
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_WORD_BYTES = 32
 
-_PROBE = "It's  a\tprobe,\r\n of 12 wörds:\x0bone \x0ćtwo\n\n  Three ."
+_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]?)")
+_PROBE = "It's  a\tProbe,\r\n of 12 wörds:\x0bone \x0c\u0301two\n\n  THREE . why? so! a; b: zq."
 
 
 class TokenEncoder:
     """Encodes without adding special tokens, as little-endian integers of `id_bytes` each.
 
-    Many tokenizers drop white space and never let a token cross it. For those, `by_word` gives the
-    same ids several times faster, since a worker then tokenizes a frequent word only once. It
-    raises `ValueError` for a tokenizer that is seen to work otherwise.
+    `by_word` is for tokenizers that lower-case, drop white space and keep letters apart from
+    punctuation. It gives their ids several times faster: a worker tokenizes a frequent word only
+    once, and a word of plain letters goes straight to the tokenizer's model. It raises `ValueError`
+    for a tokenizer that is seen to work otherwise.
     """
 
     def __init__(self, file_name: str, folder: str | None = None, by_word: bool = False):
-        folder = folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE, "")
-        self._tokenizer = Tokenizer.from_file(str(Path(folder, file_name)))
+        path = str(Path(folder or os.environ.get(TOKENIZER_FOLDER_VARIABLE, ""), file_name))
+        self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
         self._known: dict[bytes, bytes] = {}
         self.id_bytes = 2 if max(self._tokenizer.get_vocab().values()) < 1 << 16 else 4
-        if by_word and self.encode(pa.array([_PROBE])) != self._encode_each([_PROBE]):
+        probe = [_PROBE, *map(str, self._tokenizer.get_added_tokens_decoder().values())]
+        if self.encode(pa.array(probe)) != self._encode_each(probe):
             raise ValueError(f"{file_name} does not encode words independently of each other")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -46,18 +50,36 @@ class TokenEncoder:
         new = [entry for entry, ids in enumerate(encoded) if ids is None]
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known = {word: ids for word, ids in zip(vocabulary, encoded) if ids is not None}
-        for entry, ids in zip(new, self._encode_each([vocabulary[at].decode() for at in new])):
+        for entry, ids in zip(new, self._learn([vocabulary[entry] for entry in new])):
             encoded[entry] = ids
-            if len(vocabulary[entry]) <= REMEMBERED_WORD_BYTES:
-                self._known[vocabulary[entry]] = ids
 
         _, word_starts, ids = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
         return _cut(ids.to_pybytes(), np.frombuffer(word_starts, np.int64)[words.offsets])
 
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words not seen before. Spellings of a plain word share its letters' ids."""
+        known, matches = self._known, map(_PLAIN_WORD.fullmatch, words)
+        halves = [(m[1].lower(), m[2]) if m else (word, b"") for word, m in zip(words, matches)]
+        missing = {part for part in chain.from_iterable(halves) if part not in known}
+        letters, tokenize = set(filter(bytes.isalpha, missing)), self._tokenizer.model.tokenize
+        spelled = [[token.id for token in tokenize(word.decode())] for word in letters]
+        known.update(zip(letters, self._packed(spelled)))
+        others = missing - letters
+        known.update(zip(others, self._encode_each(list(map(bytes.decode, others)))))
+        encoded = [known[stem] + known[ending] for stem, ending in halves]
+        known.update(zip(words, encoded))
+        for word in chain(words, missing):
+            if len(word) > REMEMBERED_WORD_BYTES:
+                known.pop(word, None)
+        return encoded
+
     def _encode_each(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), f"<u{self.id_bytes}")
-        return _cut(ids.tobytes(), np.cumsum([0, *map(len, encodings)]) * self.id_bytes)
+        return self._packed([encoding.ids for encoding in encodings])
+
+    def _packed(self, sequences: list[list[int]]) -> list[bytes]:
+        ids = np.fromiter(chain.from_iterable(sequences), f"<u{self.id_bytes}")
+        return _cut(ids.tobytes(), np.cumsum([0, *map(len, sequences)]) * self.id_bytes)
 
 
 def _cut(data: bytes, edges: np.ndarray) -> list[bytes]:

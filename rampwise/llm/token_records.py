@@ -41,6 +41,8 @@ from rampwise.llm.token_encoder import TokenEncoder
 from rampwise.sources.files import Location
 
 _MASK_OFFSET = 0xA282EAD8
+# The bytes of text that are encoded together. The more, the fewer distinct words per byte.
+_AT_ONCE = 3 * PIECE_BYTES
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -138,7 +140,7 @@ def _write_part(
     part, draft = TaskContext.get().partitionId(), f"{folder}/records/.{uuid4().hex}.draft"
     file, tokens_so_far = None, 0
     with ExitStack() as open_files:
-        for rows in (batch[piece] for batch in batches for piece in text_pieces(batch["text"])):
+        for rows in (batch[at] for batch in batches for at in text_pieces(batch["text"], _AT_ONCE)):
             if file is None:
                 files.create_dir(f"{folder}/records")
                 file = open_files.enter_context(files.open_output_stream(draft, compression=None))
@@ -167,7 +169,9 @@ def _read_entries(
     files, folder = FileSystem.from_uri(uri)
 
     def sequences(entries: pa.RecordBatch) -> Iterator[np.ndarray]:
-        places = zip(*(entries[name].to_numpy().tolist() for name in ("part", "offset", "id_bytes")))
+        places = zip(
+            *(entries[name].to_numpy().tolist() for name in ("part", "offset", "id_bytes"))
+        )
         for part, in_part in groupby(places, itemgetter(0)):
             with files.open_input_file(f"{folder}/records/{_part_name(part)}") as file:
                 for _, offset, id_bytes in in_part:
