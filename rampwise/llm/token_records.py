@@ -41,8 +41,6 @@ from rampwise.llm.token_encoder import TokenEncoder
 from rampwise.sources.files import Location
 
 _MASK_OFFSET = 0xA282EAD8
-# The bytes of text that are encoded together. The more, the fewer distinct words per byte.
-_AT_ONCE = 3 * PIECE_BYTES
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -140,7 +138,7 @@ def _write_part(
     part, draft = TaskContext.get().partitionId(), f"{folder}/records/.{uuid4().hex}.draft"
     file, tokens_so_far = None, 0
     with ExitStack() as open_files:
-        for rows in (batch[at] for batch in batches for at in text_pieces(batch["text"], _AT_ONCE)):
+        for rows in (batch[at] for batch in batches for at in text_pieces(batch["text"])):
             if file is None:
                 files.create_dir(f"{folder}/records")
                 file = open_files.enter_context(files.open_output_stream(draft, compression=None))
