@@ -41,4 +41,5 @@ def minimum_turn_review(flights: DataFrame) -> DataFrame:
     }
     for value, shares in quantiles.items():
         counts = join_on(counts, exact_quantiles(turns, keys, value, shares), keys)
-    return counts
+    last = ("below_minimum_turns", "pct_below_minimum")
+    return counts.select(*counts.drop(*last).columns, *last)
