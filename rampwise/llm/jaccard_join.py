@@ -7,9 +7,9 @@
    posterior probability that it reaches the threshold falls below a tolerance.
 4. Only the nodes that are left fetch their texts, and their pairs are verified exactly.
 
-Pairs exist only inside tasks; none is shuffled, and no bucket or list of partners is capped. A
-group of n different but similar texts still takes n * n comparisons, spread over its tiles, since
-each of its links is counted.
+Pairs exist only inside tasks; none is shuffled, and no bucket or list of partners is capped.
+Counting the links of n different but similar texts takes n * n comparisons, spread over their
+tiles. Finding only their class takes a number in proportion to n.
 """
 
 from collections.abc import Callable
@@ -54,16 +54,19 @@ def similarity_classes(
         "class_id": F.coalesce(found["class_id"], "doc_id"),
         "n_links": F.coalesce(found["n_links"], F.lit(0)),
     }
-    linked = _linked_texts(documents, scheme, block_texts)
+    linked = _linked_texts(documents, _all_links, scheme, block_texts)
     return linked.attach(documents, name, _text_key()).withColumns(figures).drop(name)
 
 
 def drop_near_duplicates(
     documents: DataFrame, scheme: MinHashScheme = DEFAULT_SCHEME, block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
-    """Exactly one row of each of the `similarity_classes`: one with its lowest `doc_id`."""
+    """Exactly one row of each of the `similarity_classes`: one with its lowest `doc_id`.
+
+    No links are counted, so most pairs of a large class are never compared.
+    """
     name = unused_name(documents, "class")
-    found, linked = F.col(name), _linked_texts(documents, scheme, block_texts)
+    found, linked = F.col(name), _linked_texts(documents, _spanning_links, scheme, block_texts)
     leaders = (
         linked.attach(documents, name, _text_key(), how="inner")
         .where(found["leads"] & found["class_id"].eqNullSafe(F.col("doc_id")))
@@ -81,7 +84,9 @@ def similar_pairs(
     A text is named by the lowest id that has it.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    members = _tiles_to_verify(documents, _distinct_texts(documents, scheme), scheme, block_texts)
+    texts = _distinct_texts(documents, scheme)
+    tiled = _tiled(_bucket_members(texts, scheme, block_texts))
+    members = _tiles_to_verify(documents, texts, tiled, scheme)
     pairs = _per_tile(members, tiles.linked_pairs, scheme, f"a {kind}, b {kind}, similarity double")
     return pairs.selectExpr(
         "IF(b < a, b, a) AS left_id", "IF(b < a, a, b) AS right_id", "similarity"
@@ -108,8 +113,8 @@ def _distinct_texts(documents: DataFrame, scheme: MinHashScheme) -> DataFrame:
     )
 
 
-def _tile_members(texts: DataFrame, scheme: MinHashScheme, block_texts: int) -> DataFrame:
-    """Each node of a shared bucket, once for every tile that its `block` is part of."""
+def _bucket_members(texts: DataFrame, scheme: MinHashScheme, block_texts: int) -> DataFrame:
+    """Each node of a shared bucket, with its `weight`, its `block` and the bucket's `blocks`."""
     width = 2 * scheme.band_rows
     band_hash = F.expr(f"xxhash64(substring(signature, band * {width} + 1, {width}))")
     members = (
@@ -130,9 +135,17 @@ def _tile_members(texts: DataFrame, scheme: MinHashScheme, block_texts: int) ->
         .selectExpr(
             "bucket",
             "node",
+            "weight",
             "pmod(xxhash64(node), shared.blocks) AS block",
-            "explode(sequence(0, shared.blocks - 1)) AS other",
+            "shared.blocks",
         )
+    )
+
+
+def _tiled(members: DataFrame, first: str = "0", last: str = "blocks - 1") -> DataFrame:
+    """Each member once per tile that its `block` forms with the blocks from `first` to `last`."""
+    return (
+        members.selectExpr("bucket", "node", "block", f"explode(sequence({first}, {last})) other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
     )
@@ -144,10 +157,10 @@ def _per_tile(members: DataFrame, work: Callable, scheme: MinHashScheme, returns
 
 
 def _tiles_to_verify(
-    documents: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_texts: int
+    documents: DataFrame, texts: DataFrame, tiled: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
     """The tile members that pruning leaves a partner, with their signatures and texts."""
-    signed = _tile_members(texts, scheme, block_texts).join(texts["node", "signature"], "node")
+    signed = tiled.join(texts["node", "signature"], "node")
     unsigned = signed.drop("signature").schema
     hopeful = materialize(_per_tile(signed, tiles.hopeful_members, scheme, unsigned))
 
@@ -161,19 +174,97 @@ def _tiles_to_verify(
     return hopeful.join(fetched, "node")
 
 
-def _linked_texts(documents: DataFrame, scheme: MinHashScheme, block_texts: int) -> Lookup:
-    return Lookup.of(_classify_texts(documents, scheme, block_texts), ["text_key"], demand="copies")
+def _link_summaries(
+    documents: DataFrame, texts: DataFrame, tiled: DataFrame, scheme: MinHashScheme
+) -> DataFrame:
+    members = _tiles_to_verify(documents, texts, tiled, scheme)
+    return materialize(
+        _per_tile(members, tiles.link_summaries, scheme, "node long, root long, links long")
+    )
+
+
+def _class_labels(summaries: DataFrame) -> DataFrame:
+    return component_labels(summaries.where("node != root").toDF("src", "dst", "links"))
+
+
+def _all_links(
+    documents: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_texts: int
+) -> DataFrame:
+    """Summaries that count every link once."""
+    tiled = _tiled(_bucket_members(texts, scheme, block_texts))
+    return _link_summaries(documents, texts, tiled, scheme)
+
+
+def _spanning_links(
+    documents: DataFrame, texts: DataFrame, scheme: MinHashScheme, block_texts: int
+) -> DataFrame:
+    """Summaries of enough links to connect exactly what `_all_links` connect.
+
+    Each block first meets only itself and its two neighbours. That covers a bucket of two blocks
+    whole, and chains up a mass of near copies in a larger one. The larger buckets then compare all
+    pairs except those within their largest class so far, whose links could change nothing.
+    """
+    members = _bucket_members(texts, scheme, block_texts)
+    neighbours = _tiled(members, "greatest(block - 1, 0)", "least(block + 1, blocks - 1)")
+    summaries = _link_summaries(documents, texts, neighbours, scheme)
+    crowded = members.where("blocks > 2")
+    if crowded.isEmpty():
+        return summaries
+    others = _tiled(_largest_class_last(crowded, _class_labels(summaries), block_texts))
+    return summaries.union(_link_summaries(documents, texts, others, scheme))
+
+
+def _largest_class_last(members: DataFrame, labels: DataFrame, block_texts: int) -> DataFrame:
+    """Give each bucket's largest class blocks of its own, behind the `mixed` blocks of the rest.
+
+    For its members `blocks` counts only the mixed ones, so they form no tiles with each other. A
+    bucket of a single class is left out.
+    """
+    labelled = materialize(
+        members.join(labels, "node", "left").selectExpr(
+            "bucket", "node", "weight", "coalesce(label, node) AS label"
+        )
+    )
+    buckets = (
+        labelled.groupBy("bucket", "label")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("nodes"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("label", F.struct("weight", "label")).alias("largest"),
+            F.ceil(F.max("weight") / block_texts).alias("own"),
+            F.ceil((F.sum("weight") - F.max("weight")) / block_texts).alias("mixed"),
+            F.sum("nodes").alias("nodes"),
+        )
+    )
+    return (
+        Lookup.of(buckets.where("mixed > 0"), ["bucket"], demand="nodes")
+        .attach(labelled, "sizes", "bucket", how="inner")
+        .selectExpr("*", "sizes.own", "sizes.mixed", "label = sizes.largest AS in_largest")
+        .withColumn("luck", F.xxhash64("node"))
+        .selectExpr(
+            "bucket",
+            "node",
+            "IF(in_largest, mixed + pmod(luck, own), pmod(luck, mixed)) AS block",
+            "IF(in_largest, mixed, mixed + own) AS blocks",
+        )
+    )
+
+
+def _linked_texts(
+    documents: DataFrame, find_links: Callable, scheme: MinHashScheme, block_texts: int
+) -> Lookup:
+    classified = _classify_texts(documents, find_links, scheme, block_texts)
+    return Lookup.of(classified, ["text_key"], demand="copies")
 
 
 @keeps_only_its_result
-def _classify_texts(documents: DataFrame, scheme: MinHashScheme, block_texts: int) -> DataFrame:
-    """Each text whose rows have links, with its class, and whether it `leads` that class."""
+def _classify_texts(
+    documents: DataFrame, find_links: Callable, scheme: MinHashScheme, block_texts: int
+) -> DataFrame:
+    """Each text whose rows have links, with those found, its class, and whether it `leads` it."""
     texts = _distinct_texts(documents, scheme)
-    members = _tiles_to_verify(documents, texts, scheme, block_texts)
-    summaries = materialize(
-        _per_tile(members, tiles.link_summaries, scheme, "node long, root long, links long")
-    )
-    labels = component_labels(summaries.where("node != root").toDF("src", "dst", "links"))
+    summaries = find_links(documents, texts, scheme, block_texts)
+    labels = _class_labels(summaries)
     links = summaries.groupBy("node").agg(F.sum("links").alias("links")).join(labels, "node")
     linked = materialize(
         texts.join(links, "node", "left")

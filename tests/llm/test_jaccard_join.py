@@ -11,7 +11,7 @@ from rampwise.llm.columns import WORD
 from rampwise.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from rampwise.llm.minhash import MinHashScheme
 from tests.llm.corpora import assert_extras_survive, documents, odd_rows, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, column_of, stages_during
 
 
 def shingles(text: str | None) -> set:
@@ -87,6 +87,29 @@ def test_one_row_of_each_class_stays(spark, rows, expected):
     assert_same_rows(kept.select("doc_id").collect(), class_ids.values())
 
 
+def test_links_between_distant_blocks_of_a_crowded_bucket_are_not_lost(spark):
+    # A common passage puts unlike texts into the buckets of its own near copies.
+    passage = prose(1, 140)
+    crowd = [f"{passage} end{number}" for number in range(30)]
+    # Each of these reaches the crowd only through the one bridge that it extends.
+    bridges = [f"{passage} {prose(seed, 20)}" for seed in range(100, 112)]
+    outliers = [f"{bridge} {prose(seed, 25)}" for seed, bridge in enumerate(bridges, 200)]
+    others = [f"{passage} {prose(seed, 50)}" for seed in range(300, 340)]
+    texts = [*others, *crowd, *bridges, *outliers, *(f"{text} twin" for text in others)]
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), block_texts=4)
+    assert column_of(kept, "doc_id", "doc_id") == list(range(len(others) + 1))
+
+
+def test_dropping_a_mass_of_near_copies_takes_work_in_proportion_to_it(spark):
+    copies, scheme = 600, MinHashScheme()
+    table = documents(spark, [(at, f"{prose(1, 100)} end{at}") for at in range(copies)])
+    with stages_during(spark) as stages:
+        kept = drop_near_duplicates(table, scheme, block_texts=10)
+    assert column_of(kept, "doc_id", "doc_id") == [0]
+    # Tiles for all pairs of blocks would hold each text some 60 times per band.
+    assert max(stage.shuffled for stage in stages) <= 3 * copies * scheme.bands
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
