@@ -1,7 +1,7 @@
 """The flight master: every flight row with its booking, request and bag totals."""
 
 from collections.abc import Collection
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +16,10 @@ from rampwise.flights.bookings import (
 from rampwise.flights.cleaning import clean_flights
 from rampwise.flights.requests import REQUEST_COUNTS, attach_requests, can_match
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import join_on, union
+from rampwise.operators.joins import join_on, salted_lookup, union
+from rampwise.operators.ordered import measure_groups
 from rampwise.schema import FLIGHT_KEY, require_columns
+from rampwise.session import run_together
 from rampwise.sources.scratch import materialize
 from rampwise.sources.tables import Feeds
 
@@ -56,10 +58,11 @@ def flight_totals(feeds: Feeds, without: Collection[str] = ()) -> DataFrame:
     return totals if feeds.bookings is None else apply_fallbacks(materialize(totals))
 
 
-def attach_totals(flights: DataFrame, totals: DataFrame) -> DataFrame:
-    """Give each cleaned flight row the totals of its key, or zeros."""
+def attach_totals(flights: DataFrame, totals: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Give each cleaned flight row the totals of its key, or zeros. `hot` keys are salted."""
     measures = [name for name in MEASURES if name in totals.columns]
-    return join_on(flights.drop(*measures), totals, FLIGHT_KEY).fillna(0, measures)
+    look_up = join_on if hot is None else partial(salted_lookup, hot=hot)
+    return look_up(flights.drop(*measures), totals, FLIGHT_KEY).fillna(0, measures)
 
 
 def flight_master(feeds: Feeds, without: Collection[str] = ()) -> DataFrame:
@@ -68,4 +71,9 @@ def flight_master(feeds: Feeds, without: Collection[str] = ()) -> DataFrame:
     flights = clean_flights(feeds.flights)
     if feeds.bookings is None and feeds.bags is None:
         return flights
-    return attach_totals(flights, flight_totals(feeds, without))
+    totals, by_key = run_together(
+        flights.sparkSession,
+        partial(flight_totals, feeds, without),
+        partial(measure_groups, flights, FLIGHT_KEY),
+    )
+    return attach_totals(flights, totals, by_key.hot)

@@ -17,9 +17,9 @@ from rampwise.flights.bookings import apply_fallbacks, booking_amounts, canonica
 from rampwise.flights.cleaning import clean_flights, clean_key
 from rampwise.flights.master import attach_totals, sum_per_flight
 from rampwise.flights.requests import REMARK_KEY, count_requests
-from rampwise.operators.joins import join_on, union
+from rampwise.operators.joins import fits_broadcast, join_on, union
 from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, require_columns
-from rampwise.session import run_together, task_rows
+from rampwise.session import run_together
 from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
 
 FLIGHTS = "flights"
@@ -113,7 +113,7 @@ def count_bags(commit: Commit, bags: DataFrame, days: Collection[str]) -> DataFr
 def _record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:
     """Append the distinct `rows` that the table does not hold yet, and return them."""
     seen = commit.read_or_empty(name, days, like=rows)
-    if name in commit and rows.count() <= task_rows(commit.spark):
+    if name in commit and fits_broadcast(rows):
         # A small load filters the stored days where they lie, so they are not shuffled.
         seen = join_on(seen, F.broadcast(rows), rows.columns, "semi")
     # One aggregation does the work of a distinct and an anti join.
@@ -124,4 +124,4 @@ def _record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[
 
 def _small_side(added: DataFrame) -> DataFrame:
     """A small load meets the stored days where they lie, so they are not shuffled."""
-    return F.broadcast(added) if added.count() <= task_rows(added.sparkSession) else added
+    return F.broadcast(added) if fits_broadcast(added) else added

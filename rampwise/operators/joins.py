@@ -108,8 +108,7 @@ class Lookup:
         """Store `rows`. Their column `demand` tells about how many rows will ask for each key."""
         spark, stored = rows.sparkSession, materialize(rows)
         tasks = ((F.col(demand) if demand else F.lit(1)) / task_rows(spark)).alias("_tasks")
-        row_bytes = sum(_bytes_of(column(field.name), field.dataType) for field in stored.schema)
-        size, most_tasks = stored.agg(F.sum(row_bytes), F.max(tasks)).first()
+        size, most_tasks = stored.agg(_table_bytes(stored), F.max(tasks)).first()
         small, hot = (size or 0) <= broadcast_bytes(spark), None
         if (most_tasks or 0) > 1:
             crowded = stored.select(*keys, tasks).where("_tasks > 1")
@@ -133,6 +132,15 @@ class Lookup:
         return found.drop(*keys)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the table is small enough, in bytes, to send to every executor. Reads it once."""
+    return (rows.agg(_table_bytes(rows)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+
+
+def _table_bytes(rows: DataFrame) -> Column:
+    return F.sum(sum(_bytes_of(column(field.name), field.dataType) for field in rows.schema))
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About what a value takes in a broadcast row."""
     if isinstance(kind, StringType | BinaryType):

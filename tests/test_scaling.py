@@ -12,7 +12,7 @@ from rampwise.flights.features import feature_table
 from rampwise.flights.master import attach_totals, flight_master, sum_per_flight
 from rampwise.flights.requests import leg_remarks
 from rampwise.network.links import passenger_links
-from rampwise.operators.joins import hot_groups, salted_lookup
+from rampwise.operators.joins import fits_broadcast, hot_groups, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import DATE, FLIGHT_KEY, ORIGIN, SCHEDULED_DEPARTURE
 from rampwise.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
@@ -105,6 +105,20 @@ def test_adaptive_execution_can_split_a_hot_flight_key(spark, set_conf):
     assert "skew=true" in physical_plan(master)
 
 
+def test_the_rows_of_a_hot_flight_key_get_their_totals_in_many_tasks(spark, set_conf):
+    spread_over_many_tasks(set_conf)
+    set_conf("spark.sql.adaptive.skewJoin.enabled", False)
+    master = flight_master(Feeds(skewed_feed(spark), skewed_feed(spark))).select("total_pax")
+    assert largest_task_share(master) < 0.15
+    assert dict(master.groupBy("total_pax").count().collect()) == {1: ROWS / 2, ROWS / 2: ROWS / 2}
+
+
+def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark, set_conf):
+    set_conf(BROADCAST_BYTES_SETTING, 10_000)
+    assert fits_broadcast(spark.range(1_000)) and fits_broadcast(spark.range(0))
+    assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS tag"))
+
+
 def test_seat_blocks_and_repeated_flights_shrink_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(passenger_links(*read_tables(spark, sample_dir, "flights", "bookings")))
     assert re.search(r"WindowGroupLimit \[record_locator.*9, Partial", plan)
