@@ -76,7 +76,7 @@ def add_to_totals(commit: Commit, gains: Sequence[DataFrame]) -> None:
 def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> DataFrame:
     """Remember the legs not seen before, and return them with what each adds to `pnr_count`."""
     legs = canonical_bookings(bookings).select(*FLIGHT_KEY, LOCATOR)
-    new_legs = _record_unseen(commit, SEEN_LEGS, legs, days)
+    new_legs = record_unseen(commit, SEEN_LEGS, legs, days)
     return new_legs.withColumn("pnr_count", F.col(LOCATOR).isNotNull().cast("long"))
 
 
@@ -105,12 +105,12 @@ def count_bags(commit: Commit, bags: DataFrame, days: Collection[str]) -> DataFr
     flagged = flag_transfers(bags)
     tags = flagged.select(*FLIGHT_KEY, BAG_TAG).where(F.col(BAG_TAG).isNotNull())
     return union(
-        _record_unseen(commit, SEEN_TAGS, tags, days).withColumn("total_bags", F.lit(1)),
+        record_unseen(commit, SEEN_TAGS, tags, days).withColumn("total_bags", F.lit(1)),
         flagged.where("is_transfer").select(*FLIGHT_KEY, F.lit(1).alias("transfer_bags")),
     )
 
 
-def _record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:
+def record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:
     """Append the distinct `rows` that the table does not hold yet, and return them."""
     seen = commit.read_or_empty(name, days, like=rows)
     if name in commit and fits_broadcast(rows):

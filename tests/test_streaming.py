@@ -189,3 +189,27 @@ def test_a_small_batch_after_a_long_history_moves_few_rows(spark, inbox, set_con
     with stages_during(spark) as stages:
         inbox.deliver(start, **delivery(10))
     assert 0 < sum(stage.written + stage.shuffled for stage in stages) < 300
+
+
+def test_booking_rollup_keeps_no_leg_in_the_streams_state(inbox):
+    def deliver(*locators: str | None) -> list:
+        rows = [FLIGHT | {"record_locator": name, RECEIVED_AT: at(0)} for name in locators]
+        inbox.deliver(start, bookings=rows)
+        return bookings.booking_rollup(inbox.store).select("total_pax", "pnr_count").collect()
+
+    def start(rows, store):
+        started.append(bookings.start_booking_rollup(rows, store))
+        return started[-1]
+
+    started = []
+    assert deliver("A", "A", "B", None) == [(4, 2)]
+    inbox.forget_last_batch()
+    assert deliver("B", "C", None) == [(7, 3)]
+    assert not any(query.lastProgress["stateOperators"] for query in started)
+
+
+def test_booking_rollup_refuses_totals_whose_legs_are_unknown(spark, inbox):
+    with inbox.store.commit() as commit:
+        commit.write(bookings.BOOKING_TOTALS, spark.range(1))
+    with pytest.raises(ValueError, match="without their legs"):
+        inbox.deliver(bookings.start_booking_rollup, bookings=[FLIGHT])
