@@ -14,7 +14,7 @@ from rampwise.sources.outputs import Outputs
 from rampwise.sources.store import NULL_PARTITION, Store, open_store
 from rampwise.sources.tables import read_table
 from tests.small_extract import write_extract
-from tests.support import assert_same_rows, column_of
+from tests.support import assert_same_rows, column_of, stages_during
 
 AWKWARD_TEXTS = ['a "quoted", word', " padded\t", "two\nlines", "ends in \\", '\\"', "#1", "é確🐕"]
 AWKWARD_TEXTS += ["windows\r\nbreak", "lone\rreturn", "x" * 50_000]
@@ -85,6 +85,21 @@ def test_rows_are_numbered_by_file_name_and_position_whatever_the_files_sizes(sp
     assert sorted(rows.collect()) == [(n, str(n)) for n in range(420)]
 
 
+def test_a_plain_file_is_not_copied_and_may_be_split_anew(spark, set_conf, tmp_path):
+    lines = ["", "number,quoted_text", *(f'{n},"a,b"' for n in range(2_000))]
+    (tmp_path / "plain.csv").write_text("\r\n".join(lines))
+    with stages_during(spark) as stages:
+        rows = read_csv(spark, str(tmp_path))
+    assert sum(stage.written for stage in stages) < 10
+    set_conf("spark.sql.files.maxPartitionBytes", 3000)
+    assert_same_rows(rows.collect(), [(str(n), "a,b") for n in range(2_000)])
+
+
+def test_a_record_that_repeats_the_header_is_data(spark, tmp_path):
+    (tmp_path / "echo.csv").write_text("text\na\ntext\n")
+    assert sorted(read_csv(spark, str(tmp_path)).collect()) == [("a",), ("text",)]
+
+
 def test_a_faulty_file_does_not_stop_the_check_of_the_others(spark, tmp_path):
     write_extract(tmp_path)
     (tmp_path / csv_files.BAG_FILE).write_text('a,b\n1,"2\n')
