@@ -1,6 +1,7 @@
 """Publishing the outputs again, with a list that tells their readers which flights changed."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from rampwise.jobs.score import SCORED_TABLE, SCORES_FILE, write_scores
 from rampwise.jobs.scored_table import read_scored
 from rampwise.operators.joins import union
 from rampwise.schema import CLASS, FLIGHT_KEY, RANK, ROW_ID, SCORE
-from rampwise.sources.outputs import Outputs
+from rampwise.session import run_together
+from rampwise.sources.outputs import Outputs, Release
 from rampwise.sources.scratch import materialize, scratch_scope
 
 CHANGE_LIST = "score_changes"
@@ -30,14 +32,17 @@ def republish(
     The change list compares what other tools see: the plain CSV files of both scored tables.
     """
     spark, weighted = outputs.spark, list(config.difficulty_weights)
+
+    def write_changes(release: Release) -> None:
+        if SCORES_FILE in outputs:
+            paths = (at.path(SCORES_FILE) for at in (outputs, release))
+            reads = (partial(read_scored, spark, path, weighted) for path in paths)
+            release.write(CHANGE_LIST, score_changes(*run_together(spark, *reads), weighted), "csv")
+
     with scratch_scope(spark), outputs.release() as release:
         write_scores(materialize(features), release, config, ties_by)
-        write_explanations(release.read(SCORED_TABLE), airports, release, config)
-        if SCORES_FILE in outputs:
-            old, new = (
-                read_scored(spark, at.path(SCORES_FILE), weighted) for at in (outputs, release)
-            )
-            release.write(CHANGE_LIST, score_changes(old, new, weighted), "csv")
+        explain = partial(write_explanations, release.read(SCORED_TABLE), airports, release, config)
+        run_together(spark, explain, partial(write_changes, release))
 
 
 def score_changes(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:

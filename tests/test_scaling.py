@@ -11,6 +11,7 @@ from rampwise.analysis.replay import scores_before_departure
 from rampwise.flights.features import feature_table
 from rampwise.flights.master import attach_totals, flight_master, sum_per_flight
 from rampwise.flights.requests import leg_remarks
+from rampwise.flights.scoring import score_stored
 from rampwise.network.links import passenger_links
 from rampwise.operators.joins import fits_broadcast, hot_groups, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
@@ -81,6 +82,16 @@ def test_features_stay_in_the_jvm_and_read_only_what_they_need(
     assert "received_at" not in plan
 
 
+def test_scoring_sorts_the_columns_that_it_does_not_touch_as_one(spark):
+    cells = ("string(id) AS `gate.name`", "id AS row_id", "id / 9 AS pax_load_factor")
+    features = spark.range(9).selectExpr(*cells, "date_add(DATE '2024-01-01', int(id % 2)) AS day")
+    scored = score_stored(features)
+    assert scored.columns[:4] == features.columns
+    assert sorted(row[:4] for row in scored.collect()) == features.collect()
+    final = physical_plan(scored).partition("== Initial Plan ==")[0]
+    assert "gate.name" not in final[final.index("Window") : final.rindex("Window")]
+
+
 def test_a_hot_group_is_scanned_by_many_tasks(spark, set_conf):
     spread_over_many_tasks(set_conf)
     scanned = scan_groups(skewed_rows(spark), ["key"], [F.col("id")], {"n": RunningTotal(F.lit(1))})
