@@ -17,7 +17,7 @@ from rampwise.flights.bookings import apply_fallbacks, booking_amounts, canonica
 from rampwise.flights.cleaning import clean_flights, clean_key
 from rampwise.flights.master import attach_totals, sum_per_flight
 from rampwise.flights.requests import REMARK_KEY, count_requests
-from rampwise.operators.joins import fits_broadcast, join_on, union
+from rampwise.operators.joins import fits_broadcast, join_on, possible_matches, union
 from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, require_columns
 from rampwise.session import run_together
 from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
@@ -45,7 +45,7 @@ def apply_load(
     with store.commit() as commit:
         (new_legs, requests), checked_in = run_together(
             store.spark,
-            lambda: match_requests(commit, bookings, remarks, days),
+            lambda: match_requests(commit, canonical_bookings(bookings), remarks, days),
             lambda: count_bags(commit, bags, days),
         )
         add_to_totals(commit, [booking_amounts(bookings), new_legs, requests, checked_in])
@@ -60,7 +60,8 @@ def stored_master(store: Store) -> DataFrame:
 
 def days_of(*feeds: DataFrame) -> list[str]:
     """The stored days that raw rows touch."""
-    return partitions_of(union(*(clean_key(rows.select(DATE)) for rows in feeds)), DATE)
+    spellings = (rows.select(DATE).distinct() for rows in feeds)
+    return partitions_of(union(*map(clean_key, spellings)), DATE)
 
 
 def key_totals(store: Snapshot, days: Collection[str] | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def add_to_totals(commit: Commit, gains: Sequence[DataFrame]) -> None:
 
 def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> DataFrame:
     """Remember the legs not seen before, and return them with what each adds to `pnr_count`."""
-    legs = canonical_bookings(bookings).select(*FLIGHT_KEY, LOCATOR)
+    legs = bookings.select(*FLIGHT_KEY, LOCATOR)
     new_legs = record_unseen(commit, SEEN_LEGS, legs, days)
     return new_legs.withColumn("pnr_count", F.col(LOCATOR).isNotNull().cast("long"))
 
@@ -83,7 +84,11 @@ def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> D
 def match_requests(
     commit: Commit, bookings: DataFrame, remarks: DataFrame, days: Collection[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Remember legs and requests. Returns the new legs, and the counts of the new matches."""
+    """Remember legs and requests. Returns the new legs, and the counts of the new matches.
+
+    `bookings` are `canonical_bookings`. Most legs have no request, so they are left where they lie
+    and only the possible matches are shuffled.
+    """
     require_columns(remarks, REMARK_KEY, "a remark feed that is merged by day")
     counts = count_requests(remarks).where("ssr_total > 0")
     earlier_requests = commit.read_or_empty(SEEN_REQUESTS, days, like=counts)
@@ -92,11 +97,18 @@ def match_requests(
         lambda: record_legs(commit, bookings, days),
         lambda: commit.append(SEEN_REQUESTS, counts, DATE),
     )
+
+    def matches(legs: DataFrame, requests: DataFrame) -> DataFrame:
+        if fits_broadcast(requests):
+            return join_on(legs, F.broadcast(requests), REMARK_KEY, "inner")
+        return join_on(possible_matches(legs, requests, REMARK_KEY), requests, REMARK_KEY, "inner")
+
     # Each pair of leg and request is counted in the load that brings the later of the two.
-    arrived = _small_side(new_legs.drop("pnr_count"))
+    arrived = new_legs.drop("pnr_count")
+    if earlier_requests.count() > arrived.count():
+        earlier_requests = possible_matches(earlier_requests, arrived, REMARK_KEY)
     return new_legs, union(
-        join_on(earlier_requests, arrived, REMARK_KEY, "inner"),
-        join_on(commit.read(SEEN_LEGS, days), _small_side(new_requests), REMARK_KEY, "inner"),
+        matches(arrived, earlier_requests), matches(commit.read(SEEN_LEGS, days), new_requests)
     )
 
 
@@ -120,8 +132,3 @@ def record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[s
     sightings = union(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
     unseen = sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
     return commit.append(name, unseen, DATE)
-
-
-def _small_side(added: DataFrame) -> DataFrame:
-    """A small load meets the stored days where they lie, so they are not shuffled."""
-    return F.broadcast(added) if fits_broadcast(added) else added

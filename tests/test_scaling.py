@@ -13,7 +13,7 @@ from rampwise.flights.master import attach_totals, flight_master, sum_per_flight
 from rampwise.flights.requests import leg_remarks
 from rampwise.flights.scoring import score_stored
 from rampwise.network.links import passenger_links
-from rampwise.operators.joins import fits_broadcast, hot_groups, salted_lookup
+from rampwise.operators.joins import fits_broadcast, hot_groups, possible_matches, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import DATE, FLIGHT_KEY, ORIGIN, SCHEDULED_DEPARTURE
 from rampwise.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
@@ -130,6 +130,15 @@ def test_a_broadcast_is_limited_by_bytes_and_not_by_rows(spark, set_conf):
     assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS tag"))
 
 
+def test_a_key_filter_keeps_every_match_and_few_other_rows(spark, set_conf):
+    set_conf(BROADCAST_BYTES_SETTING, 10_000)
+    rows = spark.range(ROWS).selectExpr("id", "string(nullif(id, 0)) AS key")
+    kept = possible_matches(rows, rows.where("id % 50 = 0"), ["key"])
+    assert kept.where("id % 50 = 0").count() == ROWS / 50
+    assert kept.count() < ROWS / 20
+    assert possible_matches(rows, rows, ["key"]).count() == ROWS
+
+
 def test_seat_blocks_and_repeated_flights_shrink_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(passenger_links(*read_tables(spark, sample_dir, "flights", "bookings")))
     assert re.search(r"WindowGroupLimit \[record_locator.*9, Partial", plan)

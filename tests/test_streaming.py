@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rampwise.schema import BAG_TAG, FLIGHT_KEY, RECEIVED_AT, STREAM_SCHEMAS
+from rampwise.session import BROADCAST_BYTES_SETTING
 from rampwise.sources.store import Store
 from rampwise.sources.tables import read_feeds, read_table
 from rampwise.streaming import bags, boards, bookings
@@ -213,3 +214,15 @@ def test_booking_rollup_refuses_totals_whose_legs_are_unknown(spark, inbox):
         commit.write(bookings.BOOKING_TOTALS, spark.range(1))
     with pytest.raises(ValueError, match="without their legs"):
         inbox.deliver(bookings.start_booking_rollup, bookings=[FLIGHT])
+
+
+def test_remarks_too_many_to_broadcast_leave_the_stored_legs_unshuffled(spark, inbox, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(BROADCAST_BYTES_SETTING, 10_000)
+    legs = [FLIGHT | {"record_locator": str(n), RECEIVED_AT: at(0)} for n in range(20_000)]
+    remarks = [leg | {"special_service_request": "WCHR"} for leg in legs[:500]]
+    inbox.deliver(bookings.start_remark_match, bookings=legs, remarks=[])
+    with stages_during(spark) as stages:
+        inbox.deliver(bookings.start_remark_match, bookings=[], remarks=remarks)
+    assert sum(stage.shuffled for stage in stages) < 5_000
+    assert bookings.request_counts(inbox.store).select("ssr_total").collect() == [(500,)]
