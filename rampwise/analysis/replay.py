@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from rampwise.config import DEFAULT_CONFIG, ScoringConfig
 from rampwise.flights.bags import BAG_COUNTS, flag_transfers
-from rampwise.flights.bookings import PASSENGER_MEASURES, booking_measures, canonical_bookings
+from rampwise.flights.bookings import (
+    BOOKING_AMOUNTS,
+    PASSENGER_MEASURES,
+    apply_fallbacks,
+    booking_amounts,
+    canonical_bookings,
+)
 from rampwise.flights.cleaning import clean_flights, hot_flights
 from rampwise.flights.features import with_features
 from rampwise.flights.requests import REQUEST_COUNTS, count_requests, remark_key
 from rampwise.flights.scoring import score_flights
 from rampwise.functions.columns import sums
-from rampwise.operators.joins import hot_groups, join_on, salted_lookup, union
+from rampwise.operators.joins import hot_groups, join_on, possible_matches, salted_lookup, union
 from rampwise.operators.ordered import RunningTotal, scan_groups
 from rampwise.schema import (
     BAG_TAG,
     CLASS,
+    DATE,
     DAY,
     FLIGHT_KEY,
     LOCATOR,
@@ -44,7 +51,9 @@ def scores_before_departure(
         "*", f"stack(2, true, {early}, false, {_END_OF_TIME}) AS (is_early, cutoff)"
     )
     features = with_features(_with_measures_at_cutoff(views, feeds))
-    scored = score_flights(features, config, within=["is_early", DAY])
+    needed = {ROW_ID, DAY, "is_early", "total_pax", "total_bags", "ssr_total"}
+    unused = set(features.columns) - needed - set(config.difficulty_weights)
+    scored = score_flights(features.drop(*unused), config, within=["is_early", DAY])
     early_figures = {
         "early_pax": "total_pax",
         "early_bags": "total_bags",
@@ -68,7 +77,8 @@ def _matched_requests(
     """
     keys, bookings = remark_key(feeds.remarks), canonical_bookings(feeds.bookings)
     requests = materialize(count_requests(feeds.remarks, RECEIVED_AT).where("ssr_total > 0"))
-    legs = bookings.groupBy(*FLIGHT_KEY, LOCATOR).agg(F.min(RECEIVED_AT).alias("booked_at"))
+    named = possible_matches(bookings, requests, keys)
+    legs = named.groupBy(*FLIGHT_KEY, LOCATOR).agg(F.min(RECEIVED_AT).alias("booked_at"))
     times = requests.groupBy(*keys).agg(F.count("*").alias("times"))
     asking = salted_lookup(legs, times, keys, hot_groups(bookings, keys), "inner")
     asking = materialize(salted_lookup(asking, spans, FLIGHT_KEY, hot_booked, "inner"))
@@ -90,6 +100,19 @@ def _matched_requests(
     return paired, found.where("probes").groupBy(*FLIGHT_KEY, "cutoff").agg(*totals)
 
 
+def _booked(bookings: DataFrame, spans: DataFrame) -> DataFrame:
+    """The passenger measures per flight key and time of receipt, from one scan of the feed.
+
+    Most bookings arrive before the first cutoff of their day. No cutoff tells those apart, so they
+    are summed to one row per flight before they are joined to it.
+    """
+    days = materialize(spans.groupBy(DATE).agg(F.min("opens").alias("opens")))
+    arrivals = join_on(booking_amounts(bookings, RECEIVED_AT), days, [DATE])
+    received = F.expr(f"IF({RECEIVED_AT} < opens, opens, {RECEIVED_AT}) AS {RECEIVED_AT}")
+    summed = arrivals.groupBy(*FLIGHT_KEY, received).agg(*sums(BOOKING_AMOUNTS))
+    return apply_fallbacks(materialize(summed))
+
+
 def _gains(feeds: Feeds, spans: DataFrame, matched: DataFrame, hot_booked: DataFrame) -> DataFrame:
     """What each flight key's measures gained, by the `cutoff` from which it counts.
 
@@ -108,15 +131,16 @@ def _gains(feeds: Feeds, spans: DataFrame, matched: DataFrame, hot_booked: DataF
     def per_cutoff(arrivals: DataFrame, hot: DataFrame) -> DataFrame:
         measures = [name for name in _MEASURES if name in arrivals.columns]
         narrow = arrivals.select(*FLIGHT_KEY, RECEIVED_AT, *measures)
+        # Spans have one short row per key, so hashing them spares the sort of the arrivals.
         return (
-            salted_lookup(narrow, spans, FLIGHT_KEY, hot, "inner")
+            salted_lookup(narrow, spans.hint("shuffle_hash"), FLIGHT_KEY, hot, "inner")
             .groupBy(*FLIGHT_KEY, F.expr(f"{counts_from} AS cutoff"))
             .agg(*sums(measures))
         )
 
     hot_bagged = hot_flights(feeds.bags)
     gains = union(
-        per_cutoff(booking_measures(feeds.bookings, RECEIVED_AT), hot_booked),
+        per_cutoff(_booked(feeds.bookings, spans), hot_booked),
         per_cutoff(matched, hot_booked),
         per_cutoff(tags, hot_bagged),
         per_cutoff(transfers, hot_bagged),

@@ -199,3 +199,15 @@ def test_the_replay_does_not_pair_remark_times_with_routes(spark):
     early = scores_before_departure(Feeds(routes, booked, block, block))
     expected = F.expr("greatest(0, floor((row_id - 3600) / 2) + 1)")
     assert early.agg(F.count_if(F.col("early_ssr") == expected)).first()[0] == ROWS / 2
+
+
+def test_the_replay_does_not_shuffle_early_bookings_without_remarks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "2k")
+    same_flight = dict.fromkeys(set(FLIGHT_KEY) - {DATE}, F.lit("1"))
+    departure = {SCHEDULED_DEPARTURE: F.lit("2024-01-01 23:00")}
+    booked = skewed_feed(spark).withColumns(same_flight | departure)
+    one = booked.where("row_id = 1")
+    with stages_during(spark) as stages:
+        (flight,) = scores_before_departure(Feeds(one, booked, one, one)).collect()
+    assert (flight.early_pax, flight.early_bags, flight.early_ssr) == (ROWS, 1, 1)
+    assert sum(stage.shuffled for stage in stages) < ROWS / 20
