@@ -109,6 +109,23 @@ def test_a_faulty_file_does_not_stop_the_check_of_the_others(spark, tmp_path):
     assert (files["flights"][:2], files["bookings"][:2]) == ((None, 6), (None, 7))
 
 
+def test_only_the_files_with_open_quotes_are_copied_by_the_check(spark, tmp_path):
+    (folder := tmp_path / csv_files.REMARK_FILE).mkdir(parents=True)
+    for name in (csv_files.FLIGHT_FILE, csv_files.BOOKING_FILE, csv_files.BAG_FILE):
+        (folder.parent / name).write_text("column\n1\n")
+    (folder / "plain 100%.csv").write_text("text\n" + "ab\n" * 5_000)
+    (folder / "two lines+1.csv").write_text('text\n"a\nb"\n')
+    (folder / "stray.csv").write_text('text\n"a\n')
+    with stages_during(spark) as stages:
+        files = check_extract(spark, str(folder.parent)).where("table_name = 'remarks'").collect()
+    assert {Path(row.file).name: row[2:] for row in files} == {
+        "plain 100%.csv": (None, 5_000, 10_000),
+        "two lines+1.csv": (None, 1, 3),
+        "stray.csv": ("quoting", 0, 0),
+    }
+    assert sum(stage.written for stage in stages) < 100
+
+
 def test_outputs_are_replaced_in_place_and_foreign_files_stay(spark, tmp_path):
     def publish(parts: int, stop: bool = False) -> None:
         with Outputs(spark, str(tmp_path)).release() as release:
