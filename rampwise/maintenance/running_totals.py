@@ -125,9 +125,9 @@ def count_bags(commit: Commit, bags: DataFrame, days: Collection[str]) -> DataFr
 def record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:
     """Append the distinct `rows` that the table does not hold yet, and return them."""
     seen = commit.read_or_empty(name, days, like=rows)
-    if name in commit and fits_broadcast(rows):
-        # A small load filters the stored days where they lie, so they are not shuffled.
-        seen = join_on(seen, F.broadcast(rows), rows.columns, "semi")
+    if name in commit and commit.paths(name, days):
+        # The load filters the stored days where they lie, so they are not shuffled.
+        seen = possible_matches(seen, rows, rows.columns)
     # One aggregation does the work of a distinct and an anti join.
     sightings = union(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
     unseen = sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")

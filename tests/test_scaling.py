@@ -12,6 +12,7 @@ from rampwise.flights.features import feature_table
 from rampwise.flights.master import attach_totals, flight_master, sum_per_flight
 from rampwise.flights.requests import leg_remarks
 from rampwise.flights.scoring import score_stored
+from rampwise.maintenance.running_totals import apply_load, store_flights, stored_master
 from rampwise.network.links import passenger_links
 from rampwise.operators.joins import fits_broadcast, hot_groups, possible_matches, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
@@ -211,3 +212,17 @@ def test_the_replay_does_not_shuffle_early_bookings_without_remarks(spark, set_c
         (flight,) = scores_before_departure(Feeds(one, booked, one, one)).collect()
     assert (flight.early_pax, flight.early_bags, flight.early_ssr) == (ROWS, 1, 1)
     assert sum(stage.shuffled for stage in stages) < ROWS / 20
+
+
+def test_a_large_load_shuffles_its_own_rows_and_not_the_history(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf(BROADCAST_BYTES_SETTING, 20_000)
+    history, store = skewed_feed(spark).where("row_id % 2 = 1"), open_store(spark)
+    again = history.where("row_id < 2000")
+    store_flights(store, history)
+    apply_load(store, "history", history, history, history)
+    with stages_during(spark) as stages:
+        apply_load(store, "again", again, again, again)
+    assert sum(stage.shuffled for stage in stages) < ROWS / 3
+    totals = stored_master(store).groupBy("total_pax", "pnr_count", "ssr_total", "total_bags")
+    assert sorted(totals.count().collect()) == [(1, 1, 1, 1, 29_000), (2, 1, 2, 1, 1_000)]
