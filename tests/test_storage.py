@@ -100,6 +100,17 @@ def test_a_record_that_repeats_the_header_is_data(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path)).collect()) == [("a",), ("text",)]
 
 
+def test_a_long_record_does_not_get_its_file_copied(spark, set_conf, tmp_path):
+    texts = ["as long as it likes", "same", *map(str, range(2_000))]
+    (tmp_path / "long.csv").write_text("\n".join(["text", *texts]))
+    (tmp_path / "echo.csv").write_text("text\nlonger still\ntext\n")
+    with stages_during(spark) as stages:
+        rows = read_csv(spark, str(tmp_path))
+    assert sum(stage.written for stage in stages) < 20
+    set_conf("spark.sql.files.maxPartitionBytes", 3000)
+    assert sorted(row.text for row in rows.collect()) == sorted([*texts, "longer still", "text"])
+
+
 def test_a_faulty_file_does_not_stop_the_check_of_the_others(spark, tmp_path):
     write_extract(tmp_path)
     (tmp_path / csv_files.BAG_FILE).write_text('a,b\n1,"2\n')
