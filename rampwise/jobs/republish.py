@@ -12,7 +12,7 @@ from rampwise.jobs.explain import write_explanations
 from rampwise.jobs.score import SCORED_TABLE, SCORES_FILE, write_scores
 from rampwise.jobs.scored_table import read_scored
 from rampwise.operators.joins import union
-from rampwise.schema import CLASS, FLIGHT_KEY, RANK, ROW_ID, SCORE
+from rampwise.schema import CLASS, FLIGHT_KEY, FLIGHT_SORT_KEY, RANK, ROW_ID, SCORE
 from rampwise.session import run_together
 from rampwise.sources.outputs import Outputs, Release
 from rampwise.sources.scratch import materialize, scratch_scope
@@ -39,10 +39,12 @@ def republish(
             reads = (partial(read_scored, spark, path, weighted) for path in paths)
             release.write(CHANGE_LIST, score_changes(*run_together(spark, *reads), weighted), "csv")
 
+    def explain(release: Release) -> None:
+        write_explanations(release.read(SCORED_TABLE), airports, release, config)
+
     with scratch_scope(spark), outputs.release() as release:
-        write_scores(materialize(features), release, config, ties_by)
-        explain = partial(write_explanations, release.read(SCORED_TABLE), airports, release, config)
-        run_together(spark, explain, partial(write_changes, release))
+        followers = {SCORED_TABLE: explain, SCORES_FILE: write_changes}
+        write_scores(materialize(features), release, config, ties_by, followers)
 
 
 def score_changes(old: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -67,5 +69,5 @@ def score_changes(old: DataFrame, new: DataFrame, features: Sequence[str]) -> Da
         for short, name in (("score", SCORE), ("rank", RANK), ("class", CLASS))
         for side in ("old", "new")
     )
-    paired = sides.groupBy(*FLIGHT_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    return paired.selectExpr(*FLIGHT_KEY, kind, *figures)
+    latest = (F.max(side).alias(side) for side in ("old", "new"))
+    return sides.groupBy(*FLIGHT_SORT_KEY).agg(*latest).selectExpr(*FLIGHT_KEY, kind, *figures)

@@ -14,7 +14,7 @@ from rampwise.flights.cleaning import clean_flights, cleaned, distinct_flights
 from rampwise.functions.columns import column
 from rampwise.operators.joins import union
 from rampwise.operators.ordered import Neighbour, RunningTotal, scan_groups
-from rampwise.schema import DATE, DAY, FLIGHT_KEY, ROW_ID
+from rampwise.schema import DATE, DAY, FLIGHT_KEY, FLIGHT_SORT_KEY, ROW_ID
 from rampwise.session import run_together
 from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
 
@@ -106,5 +106,5 @@ def _update_versions(updates: DataFrame) -> DataFrame:
 def _winners(versions: DataFrame) -> DataFrame:
     content = F.struct(*map(column, versions.drop(*FLIGHT_KEY, ROW_ID).columns))
     latest = F.max_by(content, F.struct(*_PRECEDENCE)).alias("latest")
-    merged = versions.groupBy(*FLIGHT_KEY).agg(latest, F.max(ROW_ID).alias(ROW_ID))
+    merged = versions.groupBy(*FLIGHT_SORT_KEY).agg(latest, F.max(ROW_ID).alias(ROW_ID))
     return merged.select(ROW_ID, *FLIGHT_KEY, "latest.*")

@@ -24,6 +24,7 @@ from rampwise.maintenance.flight_versions import (
 from rampwise.operators.joins import union
 from rampwise.plans.inputs import features_of, scores_of
 from rampwise.schema import FLIGHT_KEY, SCHEDULED_DEPARTURE, SCORE
+from rampwise.session import run_together
 from rampwise.sources.outputs import Outputs
 from rampwise.sources.scratch import materialize
 from rampwise.sources.store import open_store
@@ -68,11 +69,19 @@ def republish_outputs_job(
     """Publish all outputs, publish them again after the flight updates, and list what changed."""
     feeds = read_feeds(spark, data_dir)
     airports, updates = read_tables(spark, data_dir, "airports", "flight_updates")
-    totals, versions, outputs = flight_totals(feeds), open_store(spark), Outputs(spark, out_dir)
-    for apply, rows in ((store_base, feeds.flights), (merge_updates, updates)):
-        with versions.commit() as commit:
-            apply(commit, rows)
-        features = with_features(attach_totals(current_flights(versions), totals))
+    versions, outputs = open_store(spark), Outputs(spark, out_dir)
+
+    def base_and_merged() -> list[DataFrame]:
+        tables = []
+        for apply, rows in ((store_base, feeds.flights), (merge_updates, updates)):
+            with versions.commit() as commit:
+                apply(commit, rows)
+            tables.append(current_flights(versions))
+        return tables
+
+    totals, flight_tables = run_together(spark, partial(flight_totals, feeds), base_and_merged)
+    for flights in flight_tables:
+        features = with_features(attach_totals(flights, totals))
         republish(features, airports, outputs, ties_by=MERGED_ORDER)
     return outputs.read(CHANGE_LIST)
 

@@ -9,14 +9,27 @@ from pyspark.sql import functions as F
 from rampwise.analysis import quality
 from rampwise.analysis.replay import scores_before_departure
 from rampwise.flights.features import feature_table
-from rampwise.flights.master import attach_totals, flight_master, sum_per_flight
+from rampwise.flights.master import attach_totals, flight_master, flight_totals, sum_per_flight
 from rampwise.flights.requests import leg_remarks
 from rampwise.flights.scoring import score_stored
+from rampwise.jobs.republish import score_changes
+from rampwise.jobs.scored_table import read_scored
 from rampwise.maintenance.running_totals import apply_load, store_flights, stored_master
 from rampwise.network.links import passenger_links
 from rampwise.operators.joins import fits_broadcast, hot_groups, possible_matches, salted_lookup
 from rampwise.operators.ordered import RunningTotal, scan_groups
-from rampwise.schema import DATE, FLIGHT_KEY, ORIGIN, SCHEDULED_DEPARTURE
+from rampwise.schema import (
+    CLASS,
+    DATE,
+    FLIGHT_KEY,
+    FLIGHT_NUMBER,
+    ORIGIN,
+    RANK,
+    ROW_ID,
+    SCHEDULED_DEPARTURE,
+    SCORE,
+    WORKLOAD_FEATURES,
+)
 from rampwise.session import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from rampwise.sources import deliveries
 from rampwise.sources.store import open_store
@@ -152,6 +165,46 @@ def test_the_flight_master_scans_the_bookings_once(spark, sample_dir, set_conf,
     assert plan.count("bookings.parquet") == 1
 
 
+def test_large_feeds_are_shuffled_once_and_give_the_same_totals(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    cells = dict.fromkeys(FLIGHT_KEY, "'X'") | {
+        FLIGHT_NUMBER: "IF(row_id % 3 = 0, '00', '') || nullif(row_id div 8 % 40, 0)",
+        DATE: "IF(row_id div 8 % 7 = 0, 'TBD', '2024-01-01')",
+        ORIGIN: "IF(row_id % 8 = 0, NULL, 'HUB')",
+        "record_locator": "string(IF(row_id < 99, NULL, greatest(row_id div 8 * 8 + 2, row_id)))",
+    }
+    feed = skewed_feed(spark).withColumns({name: F.expr(cell) for name, cell in cells.items()})
+    feeds = Feeds(feed, feed, feed, feed.where("row_id % 5 = 0"))
+    expected = set(flight_totals(feeds).collect())
+    set_conf(TASK_ROWS_SETTING, 10_000)
+    with stages_during(spark) as stages:
+        assert set(flight_totals(feeds).collect()) == expected
+    feed_rows = 2 * ROWS + ROWS / 5
+    assert sum(stage.shuffled for stage in stages) < 1.05 * feed_rows
+
+
+def test_the_bookings_and_bags_of_a_hot_flight_are_counted_by_many_tasks(spark, set_conf):
+    spread_over_many_tasks(set_conf)
+    own = dict.fromkeys(["record_locator", "bag_tag_unique_number"], F.expr("string(row_id)"))
+    feed = skewed_feed(spark).withColumns(own)
+    with stages_during(spark) as stages:
+        hot = flight_totals(Feeds(feed, feed, feed, feed)).where(f"{ORIGIN} = '-1'").first()
+    assert hot.pnr_count == hot.ssr_total == hot.total_bags == ROWS / 2
+    assert max(stage.most_received_by_a_task for stage in stages) < 0.15 * ROWS
+
+
+def test_the_code_that_types_scored_csv_is_short_enough_to_be_compiled(
+    spark, set_conf, tmp_path, capsys
+):
+    set_conf("spark.sql.adaptive.enabled", False)
+    names = [*FLIGHT_KEY, ROW_ID, SCORE, RANK, CLASS, *WORKLOAD_FEATURES]
+    (tmp_path / "scores.csv").write_text(f"{','.join(names)}\n{','.join('1' * len(names))}\n")
+    scored = read_scored(spark, str(tmp_path))
+    score_changes(scored, scored, WORKLOAD_FEATURES).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8_000
+
+
 def test_the_remarks_of_a_hot_leg_are_aligned_by_many_tasks(spark, set_conf):
     spread_over_many_tasks(set_conf)
     assert largest_task_share(leg_remarks(skewed_feed(spark), skewed_feed(spark))) < 0.15
