@@ -9,18 +9,25 @@ them applies.
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rampwise.flights.bags import flag_transfers
-from rampwise.flights.bookings import apply_fallbacks, booking_amounts, canonical_bookings
+from rampwise.flights.bookings import (
+    BOOKING_AMOUNTS,
+    apply_fallbacks,
+    booking_amounts,
+    canonical_bookings,
+)
 from rampwise.flights.cleaning import clean_flights, clean_key
 from rampwise.flights.master import attach_totals, sum_per_flight
 from rampwise.flights.requests import REMARK_KEY, count_requests
+from rampwise.functions.columns import sums
 from rampwise.operators.joins import fits_broadcast, join_on, possible_matches, union
 from rampwise.schema import BAG_TAG, DATE, FLIGHT_KEY, LOCATOR, require_columns
 from rampwise.session import run_together
-from rampwise.sources.store import Commit, Snapshot, Store, partitions_of
+from rampwise.sources.scratch import materialize, scratch_scope
+from rampwise.sources.store import Commit, Snapshot, Store, partition_sums, partitions_of
 
 FLIGHTS = "flights"
 KEY_TOTALS = "key_totals"
@@ -41,25 +48,25 @@ def apply_load(
     applied = store.mark("applied_loads", [])
     if load_id in applied:
         return False
-    days = days_of(bookings, bags, remarks)
-    with store.commit() as commit:
-        (new_legs, requests), checked_in = run_together(
+    with scratch_scope(store.spark), store.commit() as commit:
+        gains = run_together(
             store.spark,
-            lambda: match_requests(commit, canonical_bookings(bookings), remarks, days),
-            lambda: count_bags(commit, bags, days),
+            lambda: count_bookings(commit, bookings, remarks),
+            lambda: count_bags(commit, bags),
         )
-        add_to_totals(commit, [booking_amounts(bookings), new_legs, requests, checked_in])
+        add_to_totals(commit, gains)
         commit.set_mark("applied_loads", [*applied, load_id])
     return True
 
 
 def stored_master(store: Store) -> DataFrame:
     """The flight master as of the last complete load."""
-    return attach_totals(store.read(FLIGHTS), apply_fallbacks(key_totals(store)))
+    totals = apply_fallbacks(key_totals(store), whole_feed=store.read(KEY_TOTALS))
+    return attach_totals(store.read(FLIGHTS), totals)
 
 
 def days_of(*feeds: DataFrame) -> list[str]:
-    """The stored days that raw rows touch."""
+    """The stored days that raw or cleaned rows touch."""
     spellings = (rows.select(DATE).distinct() for rows in feeds)
     return partitions_of(union(*map(clean_key, spellings)), DATE)
 
@@ -74,61 +81,95 @@ def add_to_totals(commit: Commit, gains: Sequence[DataFrame]) -> None:
     commit.append(KEY_TOTALS, sum_per_flight(*gains), DATE, combine=sum_per_flight)
 
 
-def record_legs(commit: Commit, bookings: DataFrame, days: Collection[str]) -> DataFrame:
+def count_bookings(commit: Commit, bookings: DataFrame, remarks: DataFrame) -> DataFrame:
+    """Remember legs and requests, and return what they and the booking rows add."""
+    amounts, days, size = _sum_feed(booking_amounts(bookings), sums(BOOKING_AMOUNTS))
+    new_legs, requests = match_requests(commit, canonical_bookings(bookings), remarks, days, size)
+    return union(amounts, new_legs, requests)
+
+
+def record_legs(
+    commit: Commit, bookings: DataFrame, days: Collection[str], size: int | None = None
+) -> DataFrame:
     """Remember the legs not seen before, and return them with what each adds to `pnr_count`."""
     legs = bookings.select(*FLIGHT_KEY, LOCATOR)
-    new_legs = record_unseen(commit, SEEN_LEGS, legs, days)
+    new_legs = record_unseen(commit, SEEN_LEGS, legs, days, size)
     return new_legs.withColumn("pnr_count", F.col(LOCATOR).isNotNull().cast("long"))
 
 
 def match_requests(
-    commit: Commit, bookings: DataFrame, remarks: DataFrame, days: Collection[str]
+    commit: Commit,
+    bookings: DataFrame,
+    remarks: DataFrame,
+    days: Collection[str],
+    size: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Remember legs and requests. Returns the new legs, and the counts of the new matches.
 
-    `bookings` are `canonical_bookings`. Most legs have no request, so they are left where they lie
-    and only the possible matches are shuffled.
+    `bookings` are `canonical_bookings` that lie on `days`, and `size` is their number, if known.
+    Most legs have no request, so they are left where they lie and only the possible matches are
+    shuffled.
     """
     require_columns(remarks, REMARK_KEY, "a remark feed that is merged by day")
     counts = count_requests(remarks).where("ssr_total > 0")
     earlier_requests = commit.read_or_empty(SEEN_REQUESTS, days, like=counts)
     new_legs, new_requests = run_together(
         commit.spark,
-        lambda: record_legs(commit, bookings, days),
+        lambda: record_legs(commit, bookings, days, size),
         lambda: commit.append(SEEN_REQUESTS, counts, DATE),
     )
 
-    def matches(legs: DataFrame, requests: DataFrame) -> DataFrame:
+    def matches(legs: DataFrame, requests: DataFrame, rows: int | None = None) -> DataFrame:
         if fits_broadcast(requests):
             return join_on(legs, F.broadcast(requests), REMARK_KEY, "inner")
-        return join_on(possible_matches(legs, requests, REMARK_KEY), requests, REMARK_KEY, "inner")
+        named = possible_matches(legs, requests, REMARK_KEY, rows)
+        return join_on(named, requests, REMARK_KEY, "inner")
 
     # Each pair of leg and request is counted in the load that brings the later of the two.
-    arrived = new_legs.drop("pnr_count")
-    if earlier_requests.count() > arrived.count():
-        earlier_requests = possible_matches(earlier_requests, arrived, REMARK_KEY)
-    return new_legs, union(
-        matches(arrived, earlier_requests), matches(commit.read(SEEN_LEGS, days), new_requests)
-    )
+    arrived, waiting = new_legs.drop("pnr_count"), earlier_requests.count()
+    if waiting and waiting > (arrivals := arrived.count()):
+        awaited = possible_matches(earlier_requests, arrived, REMARK_KEY, arrivals)
+        by_new_legs = matches(arrived, awaited)
+    else:
+        by_new_legs = matches(arrived, earlier_requests, waiting)
+    by_new_requests = matches(commit.read(SEEN_LEGS, days_of(new_requests)), new_requests)
+    return new_legs, union(by_new_legs, by_new_requests)
 
 
-def count_bags(commit: Commit, bags: DataFrame, days: Collection[str]) -> DataFrame:
+def count_bags(commit: Commit, bags: DataFrame) -> DataFrame:
     """Remember the tags not seen before, and return what they and the transfer rows add."""
     flagged = flag_transfers(bags)
     tags = flagged.select(*FLIGHT_KEY, BAG_TAG).where(F.col(BAG_TAG).isNotNull())
+    transfer_bags = F.count_if("is_transfer").alias("transfer_bags")
+    transfers, days, size = _sum_feed(flagged, [transfer_bags], counted=BAG_TAG)
     return union(
-        record_unseen(commit, SEEN_TAGS, tags, days).withColumn("total_bags", F.lit(1)),
-        flagged.where("is_transfer").select(*FLIGHT_KEY, F.lit(1).alias("transfer_bags")),
+        record_unseen(commit, SEEN_TAGS, tags, days, size).withColumn("total_bags", F.lit(1)),
+        transfers.where("transfer_bags > 0"),
     )
 
 
-def record_unseen(commit: Commit, name: str, rows: DataFrame, days: Collection[str]) -> DataFrame:
-    """Append the distinct `rows` that the table does not hold yet, and return them."""
+def record_unseen(
+    commit: Commit, name: str, rows: DataFrame, days: Collection[str], size: int | None = None
+) -> DataFrame:
+    """Append the distinct `rows` that the table does not hold yet, and return them.
+
+    A caller that knows their number, repeats included, saves a pass by giving it as `size`.
+    """
     seen = commit.read_or_empty(name, days, like=rows)
     if name in commit and commit.paths(name, days):
         # The load filters the stored days where they lie, so they are not shuffled.
-        seen = possible_matches(seen, rows, rows.columns)
+        seen = possible_matches(seen, rows, rows.columns, size)
     # One aggregation does the work of a distinct and an anti join.
     sightings = union(rows, seen.withColumn("_seen", F.lit(True))).groupBy(*rows.columns)
     unseen = sightings.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
     return commit.append(name, unseen, DATE)
+
+
+def _sum_feed(
+    rows: DataFrame, measures: Sequence[Column], counted: str = "*"
+) -> tuple[DataFrame, list[str], int]:
+    """A feed's `measures` per flight key, its days and its count of `counted`, from one pass."""
+    size = F.count(counted).alias("_size")
+    per_flight = materialize(rows.groupBy(*FLIGHT_KEY).agg(*measures, size))
+    per_day = partition_sums(per_flight, DATE, "_size")
+    return per_flight.drop("_size"), sorted(per_day), sum(per_day.values())

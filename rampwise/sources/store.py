@@ -33,6 +33,11 @@ def partitions_of(rows: DataFrame, by: str) -> list[str]:
     return sorted(row[0] for row in rows.select(_partition_label(by)).distinct().collect())
 
 
+def partition_sums(rows: DataFrame, by: str, amount: str) -> dict[str, int]:
+    """For each of `partitions_of`, the sum of the column `amount`."""
+    return dict(rows.groupBy(_partition_label(by)).agg(F.sum(amount)).collect())
+
+
 class Snapshot:
     """The tables and marks that one record lists."""
 

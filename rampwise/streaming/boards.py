@@ -75,7 +75,7 @@ def start_top_board(
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
         if days := days_of(batch):
-            add_to_totals(commit, [count_bags(commit, batch, days)])
+            add_to_totals(commit, [count_bags(commit, batch)])
             flights, totals = commit.read(_BOOKED_FLIGHTS, days), key_totals(commit, days)
             refresh(commit, attach_totals(flights, totals), days)
 

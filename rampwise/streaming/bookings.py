@@ -83,8 +83,7 @@ def start_remark_match(
 
     def add_batch(commit: Commit, batch: DataFrame) -> None:
         legs, texts = (batch.dropna(subset=feed).select(f"{feed}.*") for feed in feeds)
-        days = days_of(legs, texts)
-        _, matches = match_requests(commit, legs, texts, days)
+        _, matches = match_requests(commit, legs, texts, days_of(legs))
         add_to_totals(commit, [matches])
 
     both = union(*(rows.select(F.struct("*").alias(feed)) for feed, rows in feeds.items()))

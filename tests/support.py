@@ -63,6 +63,7 @@ class StageRows(NamedTuple):
     written: int
     shuffled: int
     most_received_by_a_task: int
+    read: int
 
 
 @contextmanager
@@ -80,4 +81,5 @@ def stages_during(spark: SparkSession) -> Iterator[list[StageRows]]:
             tasks = status.taskList(number, 0, 1000 if stage.shuffleReadRecords() else 1)
             metrics = (tasks.apply(task).taskMetrics().get() for task in range(tasks.size()))
             received = max((task.shuffleReadMetrics().recordsRead() for task in metrics), default=0)
-            found.append(StageRows(stage.outputRecords(), stage.shuffleWriteRecords(), received))
+            written, shuffled = stage.outputRecords(), stage.shuffleWriteRecords()
+            found.append(StageRows(written, shuffled, received, stage.inputRecords()))

@@ -79,3 +79,40 @@ def test_loads_add_up_to_the_flight_master(spark, odd_dir, tmp_path):
     assert not running_totals.apply_load(store, "first", *first)
     master = running_totals.stored_master(store).select(ROW_ID, *FLIGHT_KEY, *MEASURES)
     assert_matches(master, duck(odd_dir, "flight_master"))
+
+
+def test_feeds_may_be_empty_or_bring_null_keys_and_repeats_on_days_of_their_own(spark, tmp_path):
+    def feed(columns: str, *rows: tuple):
+        schema = ", ".join(f"{name} string" for name in (*FLIGHT_KEY, *columns.split()))
+        keyed = [("XX", "012", day, None, "HUB", *cells) for day, *cells in rows]
+        return spark.createDataFrame(keyed, schema).coalesce(1)
+
+    def load(name: str, bookings=(), bags=(), remarks=()) -> None:
+        running_totals.apply_load(
+            store,
+            name,
+            feed("record_locator total_pax", *bookings),
+            feed("bag_tag_unique_number bag_type", *bags),
+            feed("record_locator special_service_request", *remarks),
+        )
+
+    # The flights, locators and tags are made up for this test.
+    friday, saturday, store = "2024-03-01", "2024-03-02", Store(spark, str(tmp_path))
+    running_totals.store_flights(store, feed(ROW_ID, (friday, "1"), (saturday, "2"), (None, "3")))
+    load(
+        "first",
+        bookings=[(friday, "A", "2"), (friday, "A", "2"), (friday, None, "1")],
+        bags=[(None, "T", None), (saturday, None, "Origin")],
+        remarks=[("TBD", None, "WCHR"), (friday, "A", None)],
+    )
+    load("empty")
+    load(
+        "last",
+        bookings=[(None, None, "3")],
+        bags=[("TBD", "T", "Transfer"), (None, None, "Transfer")],
+        remarks=[(friday, "A", "UMNR")] * 2,
+    )
+    measures = ("total_pax", "pnr_count", "ssr_total", "total_bags", "transfer_bags")
+    master = running_totals.stored_master(store).select(ROW_ID, *measures).collect()
+    assert sorted(master) == [("1", 5, 1, 2, 0, 0), ("2", 0, 0, 0, 0, 0), ("3", 3, 0, 1, 1, 2)]
+    assert saturday not in store.partitions(running_totals.KEY_TOTALS)

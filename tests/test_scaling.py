@@ -279,3 +279,11 @@ def test_a_large_load_shuffles_its_own_rows_and_not_the_history(spark, set_conf)
     assert sum(stage.shuffled for stage in stages) < ROWS / 3
     totals = stored_master(store).groupBy("total_pax", "pnr_count", "ssr_total", "total_bags")
     assert sorted(totals.count().collect()) == [(1, 1, 1, 1, 29_000), (2, 1, 2, 1, 1_000)]
+
+
+def test_a_load_reads_its_bookings_and_bags_three_times_and_its_remarks_once(spark):
+    load, store = skewed_feed(spark).where("row_id % 2 = 0"), open_store(spark)
+    apply_load(store, "history", load, load, load)
+    with stages_during(spark) as stages:
+        apply_load(store, "again", load, load, load)
+    assert sum(stage.read for stage in stages) < 7.1 * ROWS
