@@ -111,6 +111,23 @@ def test_a_long_record_does_not_get_its_file_copied(spark, set_conf, tmp_path):
     assert sorted(row.text for row in rows.collect()) == sorted([*texts, "longer still", "text"])
 
 
+def test_dated_records_are_checked_in_one_pass_however_long_they_are(spark, tmp_path):
+    (tmp_path / "dated.csv").write_text("day,leg1\n" + "2024-03-01,a rather long text\n" * 2_000)
+    with stages_during(spark) as stages:
+        rows = read_csv(spark, str(tmp_path))
+    assert sum(stage.read for stage in stages) < 2_100
+    assert rows.collect() == [("2024-03-01", "a rather long text")] * 2_000
+
+
+def test_repeated_headers_and_empty_records_among_dated_ones_are_data(spark, tmp_path):
+    (tmp_path / "echo.csv").write_text("day,text\n2024-03-01,a\nday,text\n")
+    (tmp_path / "dated echo.csv").write_text("day,2024\n,\nday,2024\n")
+    (tmp_path / "nulls.csv").write_text("\nday,text\n2024-03-02,\n\nNA,NULL\n")
+    (tmp_path / "header only.csv").write_text("day,text\n")
+    days = read_csv(spark, str(tmp_path)).select("day").collect()
+    assert_same_rows(days, zip(["2024-03-01", "day", None, "day", "2024-03-02", None]))
+
+
 def test_a_faulty_file_does_not_stop_the_check_of_the_others(spark, tmp_path):
     write_extract(tmp_path)
     (tmp_path / csv_files.BAG_FILE).write_text('a,b\n1,"2\n')
