@@ -154,6 +154,43 @@ def test_only_the_files_with_open_quotes_are_copied_by_the_check(spark, tmp_path
     assert sum(stage.written for stage in stages) < 100
 
 
+def checked_bag_files(spark, folder: Path, contents: dict[str, bytes]) -> dict[str, tuple]:
+    """The fault and control totals of each bag file, in an extract whose other feeds are empty."""
+    (folder / csv_files.FLIGHT_FILE).touch()
+    (folder / csv_files.BOOKING_FILE).write_text("\n")
+    (folder / csv_files.BAG_FILE).mkdir()
+    for name, content in contents.items():
+        (folder / csv_files.BAG_FILE / name).write_bytes(content)
+    return {Path(row.file).name: row[2:] for row in check_extract(spark, str(folder)).collect()}
+
+
+def test_the_check_reads_again_only_the_files_of_another_layout(spark, tmp_path):
+    contents = {
+        "usual.csv": b"tag,received_at\n" + b"abc,2024-03-01\n" * 5_000,
+        "other.csv": b"received_at,tag\n" + b"2024-03-01,ab\n" * 100,
+    }
+    with stages_during(spark) as stages:
+        files = checked_bag_files(spark, tmp_path, contents)
+    assert files == {"usual.csv": (None, 5_000, 15_000), "other.csv": (None, 100, 200)}
+    assert sum(stage.read for stage in stages) < 5_300
+
+
+def test_control_totals_of_odd_files_follow_each_files_own_header(spark, either_plan, tmp_path):
+    # The broken files are made up for this test.
+    cases = {
+        "usual.csv": (b'row_id,tag\n1,"a\nb"\n' + b"1,ab\n" * 30, (None, 31, 63)),
+        "moved.csv": (b'tag,"row_id"\r\n"a\r\nb",77\r\n\r\nNA,\r\nc\r\n', (None, 3, 5)),
+        "plain.csv": (b'tag,note\n,\n"NULL",xy\n', (None, 2, 2)),
+        "echo.csv": (b"row_id,tag\nrow_id,tag\n", (None, 1, 3)),
+        "moved echo.csv": (b"tag,row_id\ntag,row_id\n", (None, 1, 3)),
+        "header only.csv": (b"tag\n", (None, 0, 0)),
+        "stray.csv": (b't"a"g\nab\n', ("quoting", 0, 0)),
+        "latin.csv": (b'row_id,tag\n1,\xe9\n2,"\xe9"\n', ("encoding", 0, 0)),
+    }
+    files = checked_bag_files(spark, tmp_path, {name: case[0] for name, case in cases.items()})
+    assert files == {name: case[1] for name, case in cases.items()}
+
+
 def test_outputs_are_replaced_in_place_and_foreign_files_stay(spark, tmp_path):
     def publish(parts: int, stop: bool = False) -> None:
         with Outputs(spark, str(tmp_path)).release() as release:
